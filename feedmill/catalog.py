@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from feedmill.analytics import queries as analytics
+from feedmill.models import queries as models
 from feedmill.plans import queries as plans
 from feedmill.quality import queries as quality
 from feedmill.streaming import queries as streaming
@@ -15,7 +16,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Functions of ``(spark, data_dir)`` by name; any further parameters have defaults."""
     return {
         name: function
-        for module in (plans, quality, analytics, streaming)
+        for module in (plans, quality, analytics, streaming, models)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -1,10 +1,11 @@
 """Rows that pass cleaning but contradict each other or the other feeds."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.text import loose_id
 from feedmill.operators.joins import look_up, stack
+from feedmill.operators.medians import exact_medians
 from feedmill.plans.silver import SALE_KEY
 from feedmill.storage.scratch import materialize
 
@@ -71,30 +72,10 @@ def orphan_keys(sales: DataFrame, inventory: DataFrame, customers: DataFrame) ->
     return look_up(orphans, matches, ["key_type", "loose"]).drop("loose", "is_known")
 
 
-def median_prices(sales: DataFrame) -> DataFrame:
-    """Each product's exact ``median_price`` over its lines.
-
-    Works on the count of lines per price, so a best seller brings its price list to one task
-    rather than its sales.
-    """
-    histogram = sales.groupBy("product_id", "unit_price").count()
-    product = Window.partitionBy("product_id")
-    lines, reached = F.col("lines"), F.col("reached")
-    counted = histogram.withColumns(
-        {
-            "reached": F.sum("count").over(product.orderBy("unit_price")),
-            "lines": F.sum("count").over(product),
-        }
-    )
-    lower = F.min(F.when(2 * reached >= lines, F.col("unit_price")))
-    upper = F.min(F.when(2 * reached > lines, F.col("unit_price")))
-    return counted.groupBy("product_id").agg(((lower + upper) / 2).alias("median_price"))
-
-
 def price_outliers(sales: DataFrame, factor: int = 3) -> DataFrame:
     """Valid sales priced over ``factor`` times the product's median, or under that fraction."""
-    price, median = F.col("unit_price"), F.col("median_price")
-    medians = materialize(median_prices(sales).where(median > 0))
+    price, median = F.col("unit_price"), F.col("median")
+    medians = materialize(exact_medians(sales, ["product_id"], "unit_price").where(median > 0))
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return (
         look_up(sales, medians, ["product_id"], "inner")

@@ -7,6 +7,7 @@ Values come from short lists, so that rows collide in every way.
 import random
 from datetime import date, datetime, timedelta
 
+from feedmill.functions.csv import BYTE_ORDER_MARK
 from feedmill.sources.feeds import CUSTOMERS, FEEDS, INVENTORY, SALES, Feed
 from tests.support import archived
 
@@ -105,7 +106,7 @@ def _landed_files(feed: Feed, chance: random.Random) -> list[dict]:
     }
     rows = []
     for (name, columns), arrival in zip(layouts.items(), LOADS[2:] + [datetime(2024, 8, 15)]):
-        header = "﻿" + ",".join(f'"{c.upper().replace("_", " ")}"' for c in columns)
+        header = BYTE_ORDER_MARK + ",".join(f'"{c.upper().replace("_", " ")}"' for c in columns)
         records = [_line(feed, columns, chance) for _ in range(120)]
         rows += archived(name, header, *records, "", "  ", "\t", header[1:], "*** end", at=arrival)
     return [

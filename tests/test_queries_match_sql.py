@@ -15,6 +15,13 @@ WITHOUT_FIXED_RESULT = {
     "approx_order_value_quantiles",
     "approx_unique_buyers",
     "bronze_feed_preview",
+    "customer_churn_scores",
+    "customer_segments",
+    "delivery_anomaly_scores",
+    "missing_category_fill",
+    "missing_price_estimates",
+    "product_demand_forecast",
+    "product_recommendations",
     "sales_audit_sample",
 }
 

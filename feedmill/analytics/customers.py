@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from feedmill.functions.dates import month_of
 from feedmill.functions.numbers import AMOUNT, or_zero, ratio, rounded_ratio
 from feedmill.operators.ranking import Ranking, count_rows_ahead
+from feedmill.operators.survivors import keep_first, latest_first
+from feedmill.operators.timelines import join_as_of
 from feedmill.plans import gold
 from feedmill.storage.scratch import materialize
 
@@ -36,6 +38,29 @@ def tier_breakdown(sales: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def tier_revenue(sales: DataFrame, tier_history: DataFrame) -> DataFrame:
+    """Monthly buyers and revenue by the tier that each buyer held on the day of the sale.
+
+    Crediting all of a customer's past to today's tier flatters the upper tiers. A tier counts from
+    the day on which it was loaded; sales before a customer's first record have a null tier.
+    """
+    changes = tier_history.withColumn("sale_date", F.to_date("valid_from"))
+    tiers = keep_first(changes, ["customer_id", "sale_date"], latest_first("valid_from"))
+    visits = sales.groupBy("customer_id", "sale_date").agg(
+        F.count("*").alias("lines"), F.sum("line_revenue").alias("revenue")
+    )
+    held = tiers.select("customer_id", "sale_date", "loyalty_tier")
+    return (
+        join_as_of(visits, held, ["customer_id"], "sale_date")
+        .groupBy(month_of("sale_date").alias("sale_month"), "loyalty_tier")
+        .agg(
+            F.count_distinct("customer_id").alias("buyers"),
+            F.sum("lines").alias("sale_rows"),
+            F.sum("revenue").alias("total_revenue"),
+        )
+    )
+
+
 def top_spenders(sales: DataFrame, customers: DataFrame, count: int = 100) -> DataFrame:
     """The ``count`` known customers who spent most, with their contact details."""
     order = [F.desc("total_spend"), F.asc("customer_id")]
@@ -89,8 +114,10 @@ def rfm_scores(sales: DataFrame, as_of: date) -> DataFrame:
         "m_score": Ranking(F.col("total_spend")),
     }
     buyers = F.lit(habits.count())
-    levels = {name: F.call_function("div", RFM_LEVELS * F.col(name), buyers) for name in worst_first}
-    scores = {name: (level + 1).cast("int") for name, level in levels.items()}
+    scores = {
+        name: (F.call_function("div", RFM_LEVELS * F.col(name), buyers) + 1).cast("int")
+        for name in worst_first
+    }
     return count_rows_ahead(habits, worst_first).withColumns(scores)
 
 

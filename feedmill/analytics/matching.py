@@ -16,8 +16,9 @@ def identity_clusters(customers: DataFrame, max_accounts_per_email: int = 20) ->
     """
     accounts = materialize(customers.select("customer_id", "customer_name", "email", "phone"))
     with_email = accounts.dropna(subset="email")
-    placeholders = with_email.groupBy("email").count().where(F.col("count") > max_accounts_per_email)
-    by_email = look_up(with_email, placeholders.select("email"), ["email"], "anti").select(
+    holders = with_email.groupBy("email").count()
+    placeholders = holders.where(F.col("count") > max_accounts_per_email).select("email")
+    by_email = look_up(with_email, placeholders, ["email"], "anti").select(
         "customer_id", F.array("email").alias("key")
     )
     by_phone = accounts.dropna(subset=["phone", "customer_name"]).select(

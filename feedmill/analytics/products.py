@@ -1,12 +1,13 @@
 """Which products earn the revenue and the profit."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.dates import month_of
-from feedmill.functions.numbers import AMOUNT, ratio
+from feedmill.functions.numbers import AMOUNT, or_zero, ratio
 from feedmill.operators.joins import join_nulls_equal, stack
 from feedmill.operators.ranking import Ranking, count_rows_ahead, running_totals
+from feedmill.operators.timelines import join_as_of
 from feedmill.plans.silver import daily_reports
 from feedmill.storage.scratch import materialize
 
@@ -56,11 +57,7 @@ def abc_classes(totals: DataFrame) -> DataFrame:
 
 
 def margin_at_sale_time(sales: DataFrame, reports: DataFrame) -> DataFrame:
-    """Each product's monthly gross profit at the cost last reported by the day of each sale.
-
-    Sales and costs are reduced to one row per product and day and merged into one timeline, along
-    which the latest cost is carried forward. No sale is paired with more than one report.
-    """
+    """Each product's monthly gross profit at the cost last reported by the day of each sale."""
     costs = daily_reports(reports, "unit_cost").withColumnRenamed("last_updated", "sale_date")
     sold = (
         sales.dropna(subset="quantity")
@@ -71,15 +68,11 @@ def margin_at_sale_time(sales: DataFrame, reports: DataFrame) -> DataFrame:
             F.sum("line_revenue").alias("revenue"),
         )
     )
-    # A report has no lines, so it comes before the sales of its own day.
-    timeline = Window.partitionBy("product_id").orderBy("sale_date", F.asc_nulls_first("lines"))
     cost = F.col("unit_cost")
     revenue = F.sum(F.when(cost.isNotNull(), F.col("revenue")))
     cost_of_goods = F.sum(F.col("units") * cost).cast(AMOUNT)
     return (
-        stack([costs, sold])
-        .withColumn("unit_cost", F.last(cost, ignorenulls=True).over(timeline))
-        .dropna(subset="lines")
+        join_as_of(sold, costs, ["product_id"], "sale_date")
         .groupBy("product_id", month_of("sale_date").alias("sale_month"))
         .agg(
             F.sum("lines").alias("sale_rows"),
@@ -89,3 +82,43 @@ def margin_at_sale_time(sales: DataFrame, reports: DataFrame) -> DataFrame:
             (revenue - cost_of_goods).alias("gross_profit"),
         )
     )
+
+
+def returns(sales: DataFrame) -> DataFrame:
+    """For each product that came back: how much of it, how soon, and how much nobody had bought.
+
+    A return is traced to the same customer's latest purchase of the product up to that day.
+    Units without one are ``untraced_units``, a sign of a wrong id or of fraud.
+    """
+    quantity, key = F.col("quantity"), ["product_id", "customer_id"]
+    days = (
+        sales.dropna(subset="product_id")
+        .groupBy(*key, "sale_date")
+        .agg(
+            F.sum(F.when(quantity > 0, quantity)).alias("bought"),
+            (-F.sum(F.when(quantity < 0, quantity))).alias("returned"),
+            (-F.sum(F.when(quantity < 0, F.col("line_revenue")))).alias("refund"),
+        )
+    )
+    days = materialize(days)
+    came_back = days.dropna(subset="returned").drop("bought")
+    purchases = days.dropna(subset="bought").select(*key, "sale_date", "bought")
+    receipts = purchases.join(came_back, key, "semi").select(
+        *key, "sale_date", F.col("sale_date").alias("bought_on")
+    )
+    traced = join_as_of(came_back, receipts, key, "sale_date")
+    returned, is_traced = F.col("returned"), F.isnotnull("bought_on")
+    unit_days = F.sum(returned * F.datediff("sale_date", "bought_on"))
+    return (
+        stack([traced, purchases])
+        .groupBy("product_id")
+        .agg(
+            or_zero(F.sum("bought")).alias("units_bought"),
+            F.sum(returned).alias("units_returned"),
+            F.sum("refund").alias("refunded"),
+            ratio(F.sum(returned), F.sum("bought")).alias("return_rate"),
+            or_zero(F.sum(F.when(~is_traced, returned))).alias("untraced_units"),
+            ratio(unit_days, F.sum(F.when(is_traced, returned))).alias("mean_days_to_return"),
+        )
+        .dropna(subset="units_returned")
+    )

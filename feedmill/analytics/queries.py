@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.analytics import baskets, customers, matching, products, revenue, sketches, stock
 from feedmill.dataset import PERIOD_END, open_dataset
-from feedmill.plans import gold
+from feedmill.plans import gold, history
 from feedmill.sources.feeds import SALES
 from feedmill.storage.lakehouse import Lakehouse
 
@@ -21,6 +21,17 @@ def store_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.store_trend(open_dataset(spark, data_dir).valid_sales())
 
 
+def store_visit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's visits, their value, and the share of its customers who came again."""
+    return revenue.store_visits(open_dataset(spark, data_dir).valid_sales())
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str, as_of: date = PERIOD_END) -> DataFrame:
+    """Each category's monthly change in revenue, split into volume, price, range and returns."""
+    data = open_dataset(spark, data_dir)
+    return revenue.monthly_bridge(data.valid_sales(), data.inventory(), as_of)
+
+
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of revenue by month, category and store, with all subtotals."""
     data = open_dataset(spark, data_dir)
@@ -46,6 +57,11 @@ def margin_at_sale_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.margin_at_sale_time(data.valid_sales(), data.stock_reports())
 
 
+def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each product comes back, how soon, and how much without a purchase."""
+    return products.returns(open_dataset(spark, data_dir).valid_sales())
+
+
 def supplier_reorder_list(
     spark: SparkSession, data_dir: str, as_of: date = PERIOD_END
 ) -> DataFrame:
@@ -66,12 +82,25 @@ def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.stockout_spells(data.valid_sales(), data.stock_reports())
 
 
+def month_end_stock_value(
+    spark: SparkSession, data_dir: str, as_of: date = PERIOD_END
+) -> DataFrame:
+    """The units and money in stock per category at the end of each month."""
+    return stock.month_end_value(open_dataset(spark, data_dir).stock_reports(), as_of)
+
+
 def loyalty_tier_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, buyers and spend by current loyalty tier."""
     data = open_dataset(spark, data_dir)
     return customers.tier_breakdown(data.valid_sales(), data.current_customers())
 
 
+def tier_revenue_at_sale_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly buyers and revenue by the loyalty tier that was held on the day of each sale."""
+    data = open_dataset(spark, data_dir)
+    return customers.tier_revenue(data.valid_sales(), history.tier_history(data.customers()))
+
+
 def best_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred customers who spent most, with their current contact details."""
     data = open_dataset(spark, data_dir)

@@ -1,10 +1,12 @@
 """How revenue moves over time and divides among stores and categories."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.dates import month_of
-from feedmill.functions.numbers import or_zero, percent_change
+from feedmill.functions.numbers import AMOUNT, or_zero, percent_change, ratio, rounded_ratio
 from feedmill.operators.joins import look_up
 from feedmill.storage.scratch import materialize
 
@@ -54,10 +56,85 @@ def store_trend(sales: DataFrame) -> DataFrame:
     return trend.withColumn("week_change_pct", change)
 
 
+def store_visits(sales: DataFrame) -> DataFrame:
+    """Each store's visits, what a visit is worth, and how many of its customers came again.
+
+    A visit is all of a customer's lines in the store on one day, where Gold's order is one line.
+    """
+    customers = sales.groupBy("store_id", "customer_id").agg(
+        F.count_distinct("sale_date").alias("visits"),
+        F.count("*").alias("lines"),
+        F.sum("line_revenue").alias("revenue"),
+    )
+    visits, revenue = F.sum("visits"), F.sum("revenue")
+    return customers.groupBy("store_id").agg(
+        F.count("*").alias("customers"),
+        visits.alias("visits"),
+        revenue.alias("total_revenue"),
+        rounded_ratio(revenue, visits, 2).cast(AMOUNT).alias("avg_visit_value"),
+        ratio(F.sum("lines"), visits).alias("lines_per_visit"),
+        ratio(F.count_if(F.col("visits") > 1), F.count("*")).alias("returning_share"),
+    )
+
+
+def monthly_bridge(sales: DataFrame, inventory: DataFrame, as_of: date) -> DataFrame:
+    """Why each category's revenue moved from the month before, in effects that add up exactly.
+
+    For a product bought in both months, ``volume_effect`` is its change in units at the earlier
+    mean price, and ``price_effect`` is the rest. ``range_effect`` is the revenue of products
+    bought in only one of the two, and ``returns_effect`` is the change in refunds.
+    """
+    quantity, revenue = F.col("quantity"), F.col("line_revenue")
+    figures = F.struct(
+        F.sum(F.when(quantity > 0, quantity)).alias("units"),
+        or_zero(F.sum(F.when(quantity > 0, revenue))).alias("gross"),
+        or_zero(F.sum(F.when(quantity < 0, revenue))).alias("refunds"),
+    )
+    months = (
+        sales.where(F.col("sale_date") <= as_of)
+        .groupBy("product_id", month_of("sale_date").alias("month"))
+        .agg(figures.alias("figures"))
+    )
+    # Each month of a product is listed twice: as itself, and as the past of the month after it.
+    ahead = F.col("ahead")
+    pairs = (
+        months.withColumn("ahead", F.explode(F.lit([0, 1])))
+        .groupBy("product_id", F.add_months("month", ahead).alias("sale_month"))
+        .agg(
+            F.max(F.when(ahead == 0, F.col("figures"))).alias("now"),
+            F.max(F.when(ahead == 1, F.col("figures"))).alias("before"),
+        )
+        .where(F.col("sale_month") <= as_of)
+    )
+
+    def change(figure: str) -> Column:
+        return or_zero(f"now.{figure}") - or_zero(f"before.{figure}")
+
+    def net(month: str) -> Column:
+        return F.col(f"{month}.gross") + F.col(f"{month}.refunds")
+
+    more_units = F.col("now.units") - F.col("before.units")
+    volume = rounded_ratio(more_units * F.col("before.gross"), F.col("before.units"), 2)
+    amounts = {
+        "previous_revenue": net("before"),
+        "volume_effect": volume,
+        "price_effect": change("gross") - volume,
+        "range_effect": F.when(more_units.isNull(), change("gross")),
+        "returns_effect": change("refunds"),
+        "total_revenue": net("now"),
+    }
+    return (
+        pairs.join(inventory.select("product_id", "category"), "product_id", "left")
+        .groupBy("sale_month", "category")
+        .agg(*(or_zero(F.sum(value)).cast(AMOUNT).alias(name) for name, value in amounts.items()))
+    )
+
+
 def cube(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     """Revenue, units, transactions and exact buyers by month, category, store and all subtotals."""
     categories = materialize(inventory.select("product_id", "category"))
-    lines = look_up(sales, categories, ["product_id"]).withColumn("sale_month", month_of("sale_date"))
+    dated = sales.withColumn("sale_month", month_of("sale_date"))
+    lines = look_up(dated, categories, ["product_id"])
     return lines.cube(*CUBE_FLAGS).agg(
         *((F.grouping(name) == 1).alias(flag) for name, flag in CUBE_FLAGS.items()),
         F.sum("line_revenue").alias("total_revenue"),

@@ -5,10 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmill.functions.dates import month_of
 from feedmill.functions.numbers import AMOUNT, or_zero, ratio
 from feedmill.operators.joins import look_up, stack
+from feedmill.operators.survivors import keep_first
 from feedmill.plans import gold
-from feedmill.plans.silver import daily_reports, purchases
+from feedmill.plans.silver import daily_reports, purchases, report_order
 
 
 def reorder_list(
@@ -96,3 +98,42 @@ def stockout_spells(sales: DataFrame, reports: DataFrame) -> DataFrame:
         .where(F.col("zero_reports") > 0)
         .drop("stretch")
     )
+
+
+def month_end_value(reports: DataFrame, as_of: date) -> DataFrame:
+    """The stock of each category at the end of every month, by the latest report of each product.
+
+    Negative or unknown stock counts as none, and stock without a cost has no value. A report
+    books its figures in its month and takes them out again in the month of the product's next
+    report, so the totals are running sums and no product is repeated for every month.
+    """
+    dated = reports.dropna(subset="product_id").where(F.col("last_updated") <= as_of)
+    monthly = keep_first(
+        dated.withColumn("month", month_of("last_updated")), ["product_id", "month"], report_order()
+    )
+    replaced_in = F.lead("month").over(Window.partitionBy("product_id").orderBy("month"))
+    entries = F.array(
+        F.struct(F.col("month").alias("stock_month"), F.lit(1).alias("sign")),
+        F.struct(F.col("replaced_in").alias("stock_month"), F.lit(-1).alias("sign")),
+    )
+    units = F.greatest(F.col("stock_qty").cast("bigint"), F.lit(0))
+    figures = {
+        "products": F.lit(1),
+        "stock_units": units,
+        "stock_value": or_zero(units * F.col("unit_cost")).cast(AMOUNT),
+    }
+    movements = (
+        monthly.withColumn("replaced_in", replaced_in)
+        .select("*", F.inline(entries))
+        .dropna(subset="stock_month")
+        .groupBy("category", "stock_month")
+        .agg(*(F.sum(F.col("sign") * value).alias(name) for name, value in figures.items()))
+    )
+    so_far = Window.partitionBy("category").orderBy("stock_month")
+    holds_until = F.coalesce(F.add_months(F.lead("stock_month").over(so_far), -1), F.lit(as_of))
+    balances = movements.withColumns(
+        {"until": holds_until, **{name: F.sum(name).over(so_far) for name in figures}}
+    )
+    each_month = F.explode(F.sequence("stock_month", "until", F.make_ym_interval(months=F.lit(1))))
+    stocked = balances.where(F.col("products") > 0)
+    return stocked.select(each_month.alias("stock_month"), "category", *figures)

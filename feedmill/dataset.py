@@ -3,16 +3,21 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedmill.plans import gold, silver
 from feedmill.sources.feeds import CUSTOMERS, INVENTORY, SALES, Feed
 from feedmill.sources.landing import ARCHIVE_SCHEMA, LandedFiles
 from feedmill.storage.files import Folder
 from feedmill.storage.lakehouse import Lakehouse
+from feedmill.storage.scratch import materialize
 
 # The last day of the reporting period, for the queries that are not given an ``as_of`` date.
 PERIOD_END = date(2024, 6, 30)
 
+# Rows are dealt out to idle cores in runs of this length; fewer are not worth a task.
+ROWS_PER_RUN = 16_384
+
 
 class Dataset:
     """Extracts in one folder; Silver and Gold are derived from them as part of each query.
@@ -26,7 +31,8 @@ class Dataset:
         self.path = path
 
     def raw(self, feed: Feed) -> DataFrame:
-        return self.spark.read.schema(feed.schema).parquet(f"{self.path}/{feed.table}.parquet")
+        rows = self.spark.read.schema(feed.schema).parquet(f"{self.path}/{feed.table}.parquet")
+        return _on_all_cores(rows) if feed is SALES else rows
 
     def archive(self, feed: Feed) -> DataFrame:
         reader = self.spark.read.schema(ARCHIVE_SCHEMA)
@@ -38,6 +44,10 @@ class Dataset:
     def sales(self) -> DataFrame:
         return silver.sales(self.raw(SALES))
 
+    def stored_sales(self) -> DataFrame:
+        """``sales`` for a job that reads them more than once, so they are derived only once."""
+        return materialize(self.sales())
+
     def valid_sales(self) -> DataFrame:
         return silver.distinct_sales(self.raw(SALES)).where("is_valid_record").drop("copies")
 
@@ -70,6 +80,9 @@ class StoredDataset(Dataset):
     def sales(self) -> DataFrame:
         return self._lakehouse.silver.read(SALES.name)
 
+    def stored_sales(self) -> DataFrame:
+        return self.sales()
+
     def valid_sales(self) -> DataFrame:
         return silver.valid_sales(self.sales())
 
@@ -87,3 +100,16 @@ def open_dataset(spark: SparkSession, path: str) -> Dataset:
     """A ``StoredDataset`` if the folder has a Silver layer, otherwise a folder of extracts."""
     kind = StoredDataset if Folder(spark, path).contains("silver") else Dataset
     return kind(spark, path)
+
+
+def _on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a Parquet scan that has far fewer splits than there are cores.
+
+    Cleaning costs several times as much as reading, so a small extract would keep one core busy
+    and the others waiting. A large one has splits enough and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    run = F.floor(F.col("_metadata.row_index") / ROWS_PER_RUN)
+    return scan.repartitionById(cores, run.cast("int"))

@@ -36,9 +36,11 @@ def _category_scores(names: DataFrame, words: DataFrame) -> DataFrame:
     of those only the largest matter: two, as one of them may shrink by the product itself.
     """
     candidate = F.col("label").alias("candidate")
-    sizes = materialize(names.dropna(subset="label").groupBy(candidate).agg(F.count("*").alias("size")))
+    sizes = names.dropna(subset="label").groupBy(candidate).agg(F.count("*").alias("size"))
+    sizes = materialize(sizes)
     largest = sizes.orderBy(F.desc("size"), "candidate").limit(2).agg(F.collect_list("candidate"))
-    sightings = words.dropna(subset="label").groupBy("word", candidate).agg(F.count("*").alias("seen"))
+    labelled_words = words.dropna(subset="label")
+    sightings = labelled_words.groupBy("word", candidate).agg(F.count("*").alias("seen"))
     evidence = stack(
         [
             words.join(materialize(sightings), "word"),
@@ -48,10 +50,12 @@ def _category_scores(names: DataFrame, words: DataFrame) -> DataFrame:
     own = F.col("label").eqNullSafe(F.col("candidate")).cast("int")
     others = sizes.agg(F.sum("size")).scalar() - F.isnotnull("label").cast("int")
     support = F.log1p((F.col("seen") - own) / (SMOOTHING * F.col("prior")))
+    # Rounding keeps the order of a floating-point sum from deciding a tie.
+    score = F.round(F.log(F.max("prior")) + F.coalesce(F.sum(support), F.lit(0.0)), 9)
     return (
         look_up(evidence, sizes, ["candidate"])
         .where(F.col("size") > own)
         .withColumn("prior", (F.col("size") - own) / others)
         .groupBy("product_id", "candidate")
-        .agg(F.round(F.log(F.max("prior")) + F.coalesce(F.sum(support), F.lit(0.0)), 9).alias("score"))
+        .agg(score.alias("score"))
     )

@@ -46,7 +46,7 @@ def forecast_demand(sales: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _units_per_period(sales: DataFrame, cutoff: date) -> DataFrame:
-    """One row per product sold before the cutoff. Period 0 starts there, 1 ends there, and so on."""
+    """One row per product sold before the cutoff, where period 1 ends and period 0 starts."""
     period = F.ceil(F.datediff(F.lit(cutoff), "sale_date") / PERIOD_DAYS)
     periods = range(max(LOOKBACK_PERIODS) + TRAINING_PERIODS + 1)
     units = (or_zero(F.sum(F.when(F.col("period") == n, F.col("quantity")))) for n in periods)
@@ -66,10 +66,12 @@ def _units(period: int) -> Column:
 def _rates(target: int) -> list[Column]:
     """The features for a target period, from the earlier periods since the product's first sale."""
     periods_on_sale = F.greatest(F.col("first_period") - target, F.lit(1))
-    return [
-        sum(_units(target + back + 1) for back in range(span)) / F.least(periods_on_sale, F.lit(span))
-        for span in LOOKBACK_PERIODS
-    ]
+
+    def rate(span: int) -> Column:
+        units = sum(_units(target + back + 1) for back in range(span))
+        return units / F.least(periods_on_sale, F.lit(span))
+
+    return [rate(span) for span in LOOKBACK_PERIODS]
 
 
 def _example(target: int) -> Column:

@@ -29,7 +29,8 @@ def estimate_prices(sales: DataFrame, cutoff: date, test_end: date) -> DataFrame
     latest_known_day = F.when(day >= cutoff, F.lit(cutoff - timedelta(1))).otherwise(day)
     lines = sales.select(*SALE_KEY, F.trunc(latest_known_day, "quarter").alias("quarter"))
     medians = materialize(_medians(lines.where((price > 0) & (day < cutoff))))
-    role = F.when(price.isNull(), "missing").when((price > 0) & day.between(cutoff, test_end), "test")
+    is_test = (price > 0) & day.between(cutoff, test_end)
+    role = F.when(price.isNull(), "missing").when(is_test, "test")
     wanted = lines.withColumn("row_role", role).dropna(subset="row_role")
     for level, key in LEVELS.items():
         known = medians.where(F.col("level") == level).select(*key, "median")

@@ -69,7 +69,8 @@ def missing_price_estimates(
     spark: SparkSession, data_dir: str, as_of: date = PERIOD_END
 ) -> DataFrame:
     """Likely prices for the sales without one, tested on the latest month's known prices."""
-    return prices.estimate_prices(open_dataset(spark, data_dir).sales(), as_of.replace(day=1), as_of)
+    sales = open_dataset(spark, data_dir).stored_sales()
+    return prices.estimate_prices(sales, as_of.replace(day=1), as_of)
 
 
 def delivery_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.dates import month_of
-from feedmill.operators.joins import join_nulls_equal, stack
+from feedmill.operators.joins import join_nulls_equal, look_up, stack
 from feedmill.operators.ranking import running_totals
 from feedmill.plans.silver import purchases
+from feedmill.session import shuffle_tasks
 from feedmill.storage.scratch import materialize
 
 FAVOURITES = 3
@@ -24,6 +25,9 @@ CHANCE_MEETINGS = 1
 # Imagined further neighbours, which damp the affinities of rarely bought products.
 AFFINITY_DAMPING = 100
 
+# A longer history, such as that of the walk-in account, is handled in pieces of about this size.
+PRODUCTS_PER_PIECE = 10_000
+
 
 def recommend(sales: DataFrame, cutoff: date, offers: int = 10) -> DataFrame:
     """Each customer's best-scoring products among those they had not bought by ``cutoff``.
@@ -38,8 +42,9 @@ def recommend(sales: DataFrame, cutoff: date, offers: int = 10) -> DataFrame:
         .groupBy("customer_id", "product_id")
         .agg(F.count("*").alias("lines"), F.max("sale_date").alias("last_bought"))
     )
-    lists = _ranked_lists(history)
-    candidates = join_nulls_equal(_places(history, offers), lists, ["favourite", "place"], "inner")
+    customers = materialize(_favourites(history))
+    places, lists = _places(customers, offers), _ranked_lists(history, customers)
+    candidates = join_nulls_equal(places, lists, ["favourite", "place"], "inner")
     owned = history.select("customer_id", "product_id", F.lit(True).alias("owned"))
     scores = (
         stack([candidates, owned])
@@ -54,15 +59,33 @@ def recommend(sales: DataFrame, cutoff: date, offers: int = 10) -> DataFrame:
     )
 
 
-def _ranked_lists(history: DataFrame) -> DataFrame:
+def _favourites(history: DataFrame) -> DataFrame:
+    """Each customer's most bought ``favourites`` and their number of ``products``."""
+    most_bought = Window.partitionBy("customer_id").orderBy(
+        F.desc("lines"), F.desc("last_bought"), "product_id"
+    )
+    return (
+        history.withColumn("liking", F.row_number().over(most_bought))
+        .where(F.col("liking") <= FAVOURITES)
+        .groupBy("customer_id")
+        .agg(F.collect_list("product_id").alias("favourites"))
+        .join(history.groupBy("customer_id").agg(F.count("*").alias("products")), "customer_id")
+    )
+
+
+def _ranked_lists(history: DataFrame, customers: DataFrame) -> DataFrame:
     """Products by ``place`` and ``score`` for each ``favourite``; null heads the overall list."""
-    in_sequence = Window.partitionBy("customer_id", month_of("last_bought")).orderBy(
-        "last_bought", F.xxhash64("customer_id", "product_id"), "product_id"
+    long_histories = customers.where(F.col("products") > PRODUCTS_PER_PIECE).drop("favourites")
+    shuffled = F.xxhash64("customer_id", "product_id")
+    piece = F.pmod(shuffled, F.ceil(F.col("products") / PRODUCTS_PER_PIECE))
+    in_sequence = Window.partitionBy("customer_id", month_of("last_bought"), piece).orderBy(
+        "last_bought", shuffled, "product_id"
     )
-    neighbours = F.array(F.lag("product_id").over(in_sequence), F.lead("product_id").over(in_sequence))
+    neighbours = F.array(*(side("product_id").over(in_sequence) for side in (F.lag, F.lead)))
     sources = F.array_append(F.array_compact("neighbours"), F.lit(None).cast("string"))
     meetings = (
-        history.withColumn("neighbours", neighbours)
+        look_up(history, materialize(long_histories), ["customer_id"])
+        .withColumn("neighbours", neighbours)
         .select(F.explode(sources).alias("favourite"), "product_id")
         .groupBy("favourite", "product_id")
         .count()
@@ -74,25 +97,19 @@ def _ranked_lists(history: DataFrame) -> DataFrame:
         within=["favourite"],
     )
     evidence = F.col("count") - F.when(F.isnull("favourite"), 0).otherwise(CHANCE_MEETINGS)
-    score = evidence / (F.col("met_overall") + AFFINITY_DAMPING)
-    return ranked.where(evidence > 0).select("favourite", "place", "product_id", score.alias("score"))
+    score = (evidence / (F.col("met_overall") + AFFINITY_DAMPING)).alias("score")
+    return ranked.where(evidence > 0).select("favourite", "place", "product_id", score)
 
 
-def _places(history: DataFrame, offers: int) -> DataFrame:
+def _places(customers: DataFrame, offers: int) -> DataFrame:
     """The lists and the places in them that can hold one of a customer's best offers."""
-    most_bought = Window.partitionBy("customer_id").orderBy(
-        F.desc("lines"), F.desc("last_bought"), "product_id"
-    )
-    favourites = (
-        history.withColumn("liking", F.row_number().over(most_bought))
-        .where(F.col("liking") <= FAVOURITES)
-        .groupBy("customer_id")
-        .agg(F.array_append(F.collect_list("product_id"), F.lit(None).cast("string")).alias("lists"))
-    )
-    owned = history.groupBy("customer_id").count()
+    lists = F.array_append("favourites", F.lit(None).cast("string"))
+    depth, step = F.col("products") + offers, F.lit(PRODUCTS_PER_PIECE)
+    piece_end = F.least(F.col("piece_start") + step - 1, depth)
     return (
-        favourites.join(owned, "customer_id")
-        .withColumn("favourite", F.explode("lists"))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("count") + offers)))
-        .select("customer_id", "favourite", "place")
+        customers.withColumn("piece_start", F.explode(F.sequence(F.lit(1), depth, step)))
+        .repartition(shuffle_tasks(customers), "customer_id", "piece_start")
+        .withColumn("favourite", F.explode(lists))
+        .select("customer_id", "favourite", F.explode(F.sequence("piece_start", piece_end)))
+        .toDF("customer_id", "favourite", "place")
     )

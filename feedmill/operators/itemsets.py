@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.numbers import or_zero
 from feedmill.operators.joins import look_up, stack
+from feedmill.session import shuffle_tasks
 from feedmill.storage.scratch import materialize
 
 # Baskets of up to this many items are handled as arrays; larger ones stay rows and are joined.
@@ -34,8 +35,9 @@ class Baskets:
         sizes = materialize(_sizes(members).where(F.col("size") > self._small_basket))
         large = materialize(look_up(members, sizes, ["basket"], "inner"))
         in_small = materialize(_pairs_in_small(look_up(members, sizes, ["basket"], "anti")))
-        candidates = stack([in_small.drop("baskets"), self._pairs_worth_checking(large, min_baskets)])
-        in_large = _count_baskets(_holding(candidates.distinct(), large), "first", "second")
+        likely = self._pairs_worth_checking(large, min_baskets)
+        candidates = stack([in_small.drop("baskets"), likely]).distinct()
+        in_large = _count_baskets(_holding(candidates, large), "first", "second")
         pairs = stack([in_small, in_large]).groupBy("first", "second")
         return pairs.agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= min_baskets)
 
@@ -65,10 +67,9 @@ class Baskets:
         blocks = rest.groupBy("basket", block).agg(F.collect_list("item"))
         left = blocks.toDF("basket", "left_block", "first")
         right = blocks.toDF("basket", "right_block", "second")
-        tasks = self._members.sparkSession.sparkContext.defaultParallelism
         return (
             left.join(right, "basket")
-            .repartition(tasks, "basket", "left_block", "right_block")
+            .repartition(shuffle_tasks(large), "basket", "left_block", "right_block")
             .select(F.explode("first").alias("first"), "second")
             .withColumn("second", F.explode("second"))
             .where(F.col("first") < F.col("second"))
@@ -79,8 +80,7 @@ class Baskets:
         baskets = materialize(_as_arrays(self._members))
         # Half a basket less keeps floating point from rounding the threshold up.
         support = min(1.0, (min_baskets - 0.5) / max(baskets.count(), 1))
-        tasks = baskets.sparkSession.sparkContext.defaultParallelism
-        model = FPGrowth(minSupport=support, numPartitions=tasks).fit(baskets)
+        model = FPGrowth(minSupport=support, numPartitions=shuffle_tasks(baskets)).fit(baskets)
         return model.freqItemsets.toDF("items", "baskets").where(F.col("baskets") >= min_baskets)
 
     def _sets_level_by_level(self, min_baskets: int) -> DataFrame:

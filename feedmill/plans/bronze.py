@@ -1,10 +1,11 @@
 """Bronze: the vendors' rows exactly as sent, with where and when they came from."""
 
+import logging
 from collections.abc import Iterable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.dates import moment, utc_now
@@ -23,6 +24,12 @@ from feedmill.sources.feeds import (
 from feedmill.sources.landing import LandedFiles, column_positions
 from feedmill.storage.lakehouse import Builders, Namespace
 from feedmill.storage.scratch import materialize
+from feedmill.storage.table import Table, Tags
+
+log = logging.getLogger(__name__)
+
+# The run number under which a full load lists its files; incremental runs count from 1.
+FULL_LOAD = 0
 
 # The columns whose missing values a load reports.
 WATCHED_COLUMNS = {
@@ -32,34 +39,53 @@ WATCHED_COLUMNS = {
 }
 
 
-def builders(
-    spark: SparkSession, landing_dir: str, ingested_at: datetime, feeds: Iterable[Feed] = FEEDS
-) -> Builders:
+def builders(landing_dir: str, bronze: Namespace, ingested_at: datetime) -> Builders:
+    """Full loads of the feeds. Each lists its files, so no incremental load adds them again."""
+
     def read(feed: Feed) -> DataFrame:
-        return LandedFiles.from_folder(spark, landing_dir, feed).rows(moment(ingested_at))
+        landed = LandedFiles.from_folder(bronze.spark, landing_dir, feed)
+        files = landed.names.withColumn("loaded_in_run", F.lit(FULL_LOAD))
+        file_ledger(feed, bronze).overwrite(files)
+        return landed.rows(moment(ingested_at))
+
+    return {feed.table: partial(read, feed) for feed in FEEDS}
+
 
-    return {feed.table: partial(read, feed) for feed in feeds}
+def file_ledger(feed: Feed, bronze: Namespace) -> Table:
+    """The files whose rows a Bronze table holds, with the run that loaded each."""
+    return bronze.table(f"loaded_{feed.name}_files")
 
 
 def load_feed(landing_dir: str, feed: Feed, bronze: Namespace) -> DataFrame:
     """Overwrite one feed's Bronze table from the landing folder and return the stored rows."""
-    bronze.rebuild(builders(bronze.spark, landing_dir, utc_now(), [feed]))
+    bronze.rebuild({feed.table: builders(landing_dir, bronze, utc_now())[feed.table]})
     return bronze.read(feed.table)
 
 
 def load_layer(landing_dir: str, bronze: Namespace) -> DataFrame:
     """Overwrite all Bronze tables under one ingestion time and return their ``load_profile``.
 
-    Each table's schema is reported in the log as the table is stored.
+    The schema of each stored table is reported in the log.
     """
-    bronze.rebuild(builders(bronze.spark, landing_dir, utc_now()))
+    bronze.rebuild(builders(landing_dir, bronze, utc_now()))
+    log_schemas(bronze)
     return load_profile(bronze)
 
 
+def log_schemas(bronze: Namespace) -> None:
+    for feed, rows in stored_feeds(bronze).items():
+        log.info("schema of %s.%s:\n%s", bronze.name, feed.table, rows.schema.treeString())
+
+
 def stored_feeds(bronze: Namespace) -> dict[Feed, DataFrame]:
     return {feed: bronze.read(feed.table) for feed in FEEDS}
 
 
+def stored_versions(bronze: Namespace) -> Tags:
+    """The current version of each Bronze table, to tag the Silver tables built from them."""
+    return {feed.table: bronze.table(feed.table).current().number for feed in FEEDS}
+
+
 def load_profile(bronze: Namespace) -> DataFrame:
     """Each stored feed's rows and missing values, from one scan of each table."""
 

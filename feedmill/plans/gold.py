@@ -15,6 +15,7 @@ from feedmill.operators.joins import look_up, stack
 from feedmill.plans.silver import valid_sales
 from feedmill.sources.feeds import CUSTOMERS, INVENTORY, SALES
 from feedmill.storage.lakehouse import Builders, Namespace
+from feedmill.storage.scratch import materialize, scratch_scope
 
 OUT_OF_STOCK = "OUT OF STOCK"
 REORDER_NOW = "REORDER NOW"
@@ -137,12 +138,14 @@ def executive_kpis(sales: DataFrame) -> DataFrame:
 
 
 def builders(silver: Namespace) -> Builders:
+    """The five tables from stored Silver; two of them share one aggregation by product."""
     sales = valid_sales(silver.read(SALES.name))
+    totals = materialize(product_totals(sales))
     inventory, customers = silver.read(INVENTORY.name), silver.read(CUSTOMERS.name)
     return {
         "daily_revenue": lambda: daily_revenue(sales),
-        "product_performance": lambda: product_performance(product_totals(sales), inventory),
-        "inventory_health": lambda: inventory_health(product_totals(sales), inventory),
+        "product_performance": lambda: product_performance(totals, inventory),
+        "inventory_health": lambda: inventory_health(totals, inventory),
         "customer_summary": lambda: customer_summary(sales, customers),
         "executive_kpis": lambda: executive_kpis(sales),
     }
@@ -150,7 +153,8 @@ def builders(silver: Namespace) -> Builders:
 
 def build_layer(silver: Namespace, gold: Namespace) -> DataFrame:
     """Rebuild the five Gold tables from stored Silver and report their control totals."""
-    gold.rebuild(builders(silver))
+    with scratch_scope():
+        gold.rebuild(builders(silver))
     return control_totals(gold)
 
 

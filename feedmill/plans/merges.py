@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedmill.operators.joins import join_nulls_equal
 from feedmill.plans import gold, silver
 from feedmill.storage.scratch import materialize
-from feedmill.storage.table import Table
+from feedmill.storage.table import Table, Tags
 
 DAILY_FIGURES = ("total_revenue", "total_transactions", "total_units_sold", "avg_order_value")
 
@@ -34,7 +34,7 @@ class MergeResult:
         return labelled.fillna({"merge_action": self.action_if_absent})
 
 
-def merge_sales(table: Table, delivery: DataFrame) -> MergeResult:
+def merge_sales(table: Table, delivery: DataFrame, tags: Tags | None = None) -> MergeResult:
     """Merge Bronze sales of any age into Silver; each is "inserted", "replaced" or "kept".
 
     Only the stored sales of the days that the delivery mentions are compared with it.
@@ -42,16 +42,16 @@ def merge_sales(table: Table, delivery: DataFrame) -> MergeResult:
     key, batch = silver.SALE_KEY, materialize(silver.sales(delivery))
     same_days = table.read().where(_on_days_of(batch))
     contest = _contest(batch, same_days, key, silver.sale_order())
-    outcome = _store_winners(table, silver.in_date_order(contest), key)
+    outcome = _store_winners(table, silver.in_date_order(contest), key, tags)
     action = _action(if_won="replaced", if_lost="kept")
     return MergeResult(table.read(), outcome.select(*key, action), key, "kept")
 
 
-def upsert_inventory(table: Table, delivery: DataFrame) -> MergeResult:
+def upsert_inventory(table: Table, delivery: DataFrame, tags: Tags | None = None) -> MergeResult:
     """Upsert Bronze stock reports; a product is "inserted", "updated", "stale" or "untouched"."""
     key, batch = ["product_id"], materialize(silver.inventory(delivery))
     contest = _contest(batch, table.read(), key, silver.report_order())
-    outcome = _store_winners(table, contest, key)
+    outcome = _store_winners(table, contest, key, tags)
     action = _action(if_won="updated", if_lost="stale")
     return MergeResult(table.read(), outcome.select(*key, action), key, "untouched")
 
@@ -117,11 +117,13 @@ def _contest(
     )
 
 
-def _store_winners(table: Table, contest: DataFrame, key: Sequence[str]) -> DataFrame:
+def _store_winners(
+    table: Table, contest: DataFrame, key: Sequence[str], tags: Tags | None = None
+) -> DataFrame:
     outcome = materialize(contest)
     winners = outcome.where("wins").drop("wins", "differs")
     inserted, replacing = (winners.where(test).drop("is_new") for test in ("is_new", "NOT is_new"))
-    table.upsert(replacing, key, new_rows=inserted)
+    table.upsert(replacing, key, new_rows=inserted, tags=tags)
     return outcome
 
 

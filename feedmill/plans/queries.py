@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.dataset import open_dataset
-from feedmill.functions.dates import moment
-from feedmill.operators.joins import look_up, stack
-from feedmill.plans import bronze, gold, history, merges, refresh, silver
+from feedmill.operators.joins import stack
+from feedmill.plans import bronze, gold, history, merges, refresh, silver, update
 from feedmill.session import run_together
 from feedmill.sources.feeds import CUSTOMERS, FEEDS, INVENTORY, SALES, Feed
-from feedmill.sources.replay import restore_files
+from feedmill.sources.replay import restore_feeds, restore_files, split_by_arrival
 from feedmill.storage.lakehouse import Lakehouse
 from feedmill.storage.scratch import scratch_folder
 from feedmill.streaming import ingest
@@ -55,10 +54,9 @@ def bronze_incremental_load(
     and the third finds nothing new.
     """
     archive = open_dataset(spark, data_dir).archive(SALES)
-    early = archive.where(F.col("landed_at") < moment(first_run_at)).select("file_name").distinct()
     namespace, landing_dir = Lakehouse.temporary(spark).bronze, scratch_folder(spark).path
-    for how in ("semi", "anti"):
-        restore_files(look_up(archive, early, ["file_name"], how), f"{landing_dir}/{SALES.name}")
+    for arrivals in split_by_arrival(archive, first_run_at):
+        restore_files(arrivals, f"{landing_dir}/{SALES.name}")
         ingest.load_new_files(landing_dir, SALES, namespace)
     ingest.load_new_files(landing_dir, SALES, namespace)
     return ingest.loaded_files(SALES, namespace)
@@ -171,6 +169,22 @@ def full_refresh_resume(
     return refresh.table_states(lakehouse)
 
 
+def incremental_refresh(
+    spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_LOAD_AT
+) -> DataFrame:
+    """Refresh from the files landed by a time, update with the later ones, and sum up.
+
+    The summary is that of one full refresh over all files.
+    """
+    data, lakehouse = open_dataset(spark, data_dir), Lakehouse.temporary(spark)
+    landing_dir = scratch_folder(spark).path
+    arrivals = [split_by_arrival(data.archive(feed), first_run_at) for feed in FEEDS]
+    for job, archives in zip((refresh.start, update.run), zip(*arrivals)):
+        restore_feeds(spark, dict(zip(FEEDS, archives)), landing_dir)
+        job(landing_dir, lakehouse)
+    return refresh.summary(lakehouse)
+
+
 def silver_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver sales after the landed sales are merged in, with what happened to each."""
     data = open_dataset(spark, data_dir)
@@ -243,8 +257,7 @@ def _ingest(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 def _landing(spark: SparkSession, data_dir: str, feeds: Iterable[Feed]) -> str:
     """A new landing folder that holds the dataset's archived files."""
     data, folder = open_dataset(spark, data_dir), scratch_folder(spark).path
-    jobs = [partial(restore_files, data.archive(feed), f"{folder}/{feed.name}") for feed in feeds]
-    run_together(spark, jobs)
+    restore_feeds(spark, {feed: data.archive(feed) for feed in feeds}, folder)
     return folder
 
 

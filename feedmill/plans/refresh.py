@@ -18,6 +18,7 @@ from feedmill.plans import bronze, gold, silver
 from feedmill.sources.feeds import FEEDS
 from feedmill.storage.journal import Journal
 from feedmill.storage.lakehouse import Builders, Lakehouse
+from feedmill.storage.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +38,7 @@ class Run:
     run_no: int
     landing_dir: str
     ingested_at: str
+    finished: bool = False
 
 
 def start(landing_dir: str, lakehouse: Lakehouse, stop_after: str = STEPS[-1]) -> None:
@@ -53,7 +55,14 @@ def resume(lakehouse: Lakehouse) -> None:
     if record is None:
         raise FileNotFoundError(f"no refresh has been started in {lakehouse.bronze.path}")
     last = Run(**record)
-    _carry_out(replace(last, run_no=last.run_no + 1), lakehouse, STEPS)
+    if not last.finished:
+        _carry_out(replace(last, run_no=last.run_no + 1), lakehouse, STEPS)
+
+
+def is_unfinished(lakehouse: Lakehouse) -> bool:
+    """Whether the latest refresh stopped before all of its tables were complete."""
+    record = _runs(lakehouse).latest()
+    return record is not None and not record["finished"]
 
 
 def summary(lakehouse: Lakehouse) -> DataFrame:
@@ -94,18 +103,27 @@ def _carry_out(run: Run, lakehouse: Lakehouse, steps: list[str]) -> None:
         ]
         if not pending:
             continue
-        builders = _builders(layer, run, lakehouse)
         tags = {"refresh_id": run.refresh_id, "run_no": run.run_no}
-        namespace.rebuild({name: builders[name] for name in pending}, tags)
-        if layer == "bronze" and log.isEnabledFor(logging.INFO):
-            for feed, metric, count in bronze.load_profile(namespace).collect():
-                log.info("loaded %s: %s = %d", feed, metric, count)
+        if layer == "silver":
+            _report_load(lakehouse)
+            tags |= bronze.stored_versions(lakehouse.bronze)
+        with scratch_scope():
+            builders = _builders(layer, run, lakehouse)
+            namespace.rebuild({name: builders[name] for name in pending}, tags)
+    if steps == STEPS:
+        runs.add(len(runs), asdict(replace(run, finished=True)))
+
+
+def _report_load(lakehouse: Lakehouse) -> None:
+    bronze.log_schemas(lakehouse.bronze)
+    for feed, metric, count in bronze.load_profile(lakehouse.bronze).collect():
+        log.info("Bronze %s: %s = %d", feed, metric, count)
 
 
 def _builders(layer: str, run: Run, lakehouse: Lakehouse) -> Builders:
     if layer == "bronze":
         ingested_at = datetime.fromisoformat(run.ingested_at)
-        return bronze.builders(lakehouse.bronze.spark, run.landing_dir, ingested_at)
+        return bronze.builders(run.landing_dir, lakehouse.bronze, ingested_at)
     if layer == "silver":
         return silver.builders(bronze.stored_feeds(lakehouse.bronze))
     return gold.builders(lakehouse.silver)

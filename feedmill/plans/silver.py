@@ -13,6 +13,7 @@ from feedmill.operators.joins import stack
 from feedmill.operators.survivors import group_by_wide_key, keep_first, latest_first, smallest_first
 from feedmill.sources.feeds import CUSTOMERS, INGESTED_AT, INVENTORY, SALES, SOURCE_FILE, Feed
 from feedmill.storage.lakehouse import Builders, Namespace
+from feedmill.storage.table import Tags
 
 UNKNOWN_SUPPLIER = "Unknown"
 
@@ -184,9 +185,11 @@ def builders(bronze: Mapping[Feed, DataFrame]) -> Builders:
     }
 
 
-def build_layer(bronze: Mapping[Feed, DataFrame], silver: Namespace) -> DataFrame:
-    """Rebuild the three Silver tables and report the rows that went in, came out and are flagged."""
-    silver.rebuild(builders(bronze))
+def build_layer(
+    bronze: Mapping[Feed, DataFrame], silver: Namespace, tags: Tags | None = None
+) -> DataFrame:
+    """Rebuild the three Silver tables and report their rows read, stored and flagged."""
+    silver.rebuild(builders(bronze), tags)
 
     def counts(feed: Feed) -> DataFrame:
         read = bronze[feed].select(F.lit(True).alias("read"))

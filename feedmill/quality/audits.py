@@ -29,7 +29,8 @@ def exclusion_audit(raw: DataFrame) -> DataFrame:
         group_by_wide_key(rows, SALE_KEY)
         .agg(survivor.alias("kept"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
-        .select(*SALE_KEY, F.col("kept.row").alias("kept_row"), F.col("kept.details.sale_id").alias("kept_id"))
+        .select(*SALE_KEY, "kept.row", "kept.details.sale_id")
+        .toDF(*SALE_KEY, "kept_row", "kept_id")
     )
     is_duplicate = F.col("row") != F.col("kept_row")
     outcome = F.when(is_duplicate, "duplicate").when(F.col("is_valid_record"), "included")
@@ -83,8 +84,9 @@ def reconcile(raw: DataFrame, sales: DataFrame, daily_revenue: DataFrame) -> Dat
 
 def vendor_scorecard(raw: DataFrame, sales: DataFrame) -> DataFrame:
     """Each vendor's files and its duplicate, invalid, valid and late rows per month of loading."""
-    period = [vendor_of(SOURCE_FILE).alias("vendor"), month_of(F.to_date(INGESTED_AT)).alias("load_month")]
-    delay = F.datediff(F.to_date(INGESTED_AT), silver.checked_values(SALES)["sale_date"])
+    load_day = F.to_date(INGESTED_AT)
+    period = [vendor_of(SOURCE_FILE).alias("vendor"), month_of(load_day).alias("load_month")]
+    delay = F.datediff(load_day, silver.checked_values(SALES)["sale_date"])
     delivered = raw.groupBy(period).agg(
         F.count_distinct(SOURCE_FILE).alias("files"),
         F.count("*").alias("total_rows"),

@@ -54,8 +54,11 @@ def column_profile(raw: DataFrame, feed: Feed) -> DataFrame:
         F.lit(feed.table).alias("table_name"),
         F.explode(F.lit(list(feed.columns))).alias("column_name"),
     )
-    profile = every_column.join(figures, "column_name", "left").select("table_name", *figures.columns)
-    return profile.fillna(0, ["total_rows", "null_rows", "blank_rows", "distinct_values"])
+    return (
+        every_column.join(figures, "column_name", "left")
+        .select("table_name", *figures.columns)
+        .fillna(0, ["total_rows", "null_rows", "blank_rows", "distinct_values"])
+    )
 
 
 def inferred_types(landed: LandedFiles) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.dataset import open_dataset
 from feedmill.operators.joins import stack
-from feedmill.quality import audits, conflicts, profiles
+from feedmill.plans.silver import valid_sales
+from feedmill.quality import audits, conflicts, profiles, repairs, timeliness
 from feedmill.session import run_together
 from feedmill.sources.feeds import FEEDS, SALES, Feed
 
@@ -32,6 +33,21 @@ def rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_each_feed(spark, data_dir, profiles.rejected_values)
 
 
+def rejected_value_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with each rejected value, and what the vendor probably meant."""
+    return _for_each_feed(spark, data_dir, repairs.suggest_repairs)
+
+
+def vendor_delivery_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each vendor sends each feed, and which vendors have fallen silent."""
+    return _for_each_feed(spark, data_dir, timeliness.delivery_cadence)
+
+
+def sales_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of sales and revenue that has been loaded a given number of days after the sale."""
+    return timeliness.arrival_delays(open_dataset(spark, data_dir).raw(SALES))
+
+
 def feed_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of every landed file, inferred from all of its values."""
     data = open_dataset(spark, data_dir)
@@ -79,7 +95,7 @@ def orphan_sales_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid sales priced far from the product's usual price, as by a slipped decimal point."""
-    return conflicts.price_outliers(open_dataset(spark, data_dir).valid_sales())
+    return conflicts.price_outliers(valid_sales(open_dataset(spark, data_dir).stored_sales()))
 
 
 def _for_each_feed(

@@ -4,10 +4,11 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -19,6 +20,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Jobs that run side by side share one session, so they take turns at changing its settings.
+_settings_lock = RLock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; master and sizing are left to spark-submit."""
@@ -29,17 +33,26 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and put the caller's own back afterwards."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    with _settings_lock:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The session's shuffle width, for spreading few rows that each stand for much work.
+
+    Adaptive execution would judge them by their bytes and merge them into one task.
+    """
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

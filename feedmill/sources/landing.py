@@ -32,17 +32,19 @@ class LandedFiles:
     ``lines`` has an archive's columns and ``file_id``, which tells physical files apart.
     ``headers`` has ``file_id``, ``file_name`` and ``header``, the names on line 1, for the files
     that have one. It is stored, so the planner knows its size and broadcasts it only if small.
+    ``names`` has the ``file_id`` and ``file_name`` of every file.
     """
 
     feed: Feed
     lines: DataFrame
     headers: DataFrame
+    names: DataFrame
 
     @classmethod
     def from_archive(cls, archive: DataFrame, feed: Feed) -> Self:
         lines = archive.withColumn("file_id", F.col("file_name"))
         first_lines = lines.where(F.col("line_no") == 1).drop("line_no", "landed_at")
-        return cls(feed, lines, _headers(materialize(first_lines)))
+        return cls(feed, lines, _headers(materialize(first_lines)), _names(lines))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, landing_dir: str, feed: Feed) -> Self:
@@ -80,11 +82,16 @@ class LandedFiles:
             "file_id",
         )
         first_lines = extents.where((F.col("split_start") == 0) & (F.col("first_line") != ""))
-        return cls(feed, lines, _headers(first_lines.withColumnRenamed("first_line", "line_text")))
+        headers = _headers(first_lines.withColumnRenamed("first_line", "line_text"))
+        return cls(feed, lines, headers, _names(extents))
 
     def only(self, files: DataFrame) -> Self:
         """Just the files whose ``file_id`` is listed."""
-        return replace(self, lines=self.lines.join(files.select("file_id"), "file_id", "semi"))
+        return self._filtered(files, "semi")
+
+    def without(self, files: DataFrame) -> Self:
+        """All but the files whose ``file_id`` is listed."""
+        return self._filtered(files, "anti")
 
     def files(self) -> DataFrame:
         """One row per file: ``file_id``, ``file_name``, ``records`` and ``header`` (or null)."""
@@ -129,6 +136,13 @@ class LandedFiles:
         )
         return picked.withColumns({name: field_value(F.col(name)) for name in self.feed.columns})
 
+    def _filtered(self, files: DataFrame, how: str) -> Self:
+        lines, headers, names = (
+            rows.join(files.select("file_id"), "file_id", how)
+            for rows in (self.lines, self.headers, self.names)
+        )
+        return replace(self, lines=lines, headers=headers, names=names)
+
 
 def column_positions(header: Column, feed: Feed) -> Column:
     """For each of the feed's columns, the index of the first header name that means it, or -1."""
@@ -161,5 +175,9 @@ def _headers(first_lines: DataFrame) -> DataFrame:
     return first_lines.select("file_id", "file_name", header.alias("header"))
 
 
+def _names(rows: DataFrame) -> DataFrame:
+    return rows.select("file_id", "file_name").distinct()
+
+
 def _is_record() -> Column:
     return (F.col("line_no") != 1) & (F.trim("line_text") != "")

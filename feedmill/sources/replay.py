@@ -1,12 +1,17 @@
 """Delivering archived data again, for backfills and for rehearsing a restart."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from datetime import datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.csv import BYTE_ORDER_MARK
-from feedmill.sources.feeds import SOURCE_FILE
+from feedmill.functions.dates import moment
+from feedmill.operators.joins import look_up
+from feedmill.session import run_together
+from feedmill.sources.feeds import SOURCE_FILE, Feed
 from feedmill.storage.scratch import scratch_folder
 
 LINES_PER_PART = 2_000_000
@@ -41,6 +46,19 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_P
     )
 
 
+def restore_feeds(spark: SparkSession, archives: Mapping[Feed, DataFrame], folder: str) -> None:
+    """Add the files of several feeds' archives to ``<folder>/<feed>``."""
+    folders = {f"{folder}/{feed.name}": archive for feed, archive in archives.items()}
+    run_together(spark, [partial(restore_files, rows, path) for path, rows in folders.items()])
+
+
+def split_by_arrival(archive: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    """The lines of the files that began to arrive before a time, and those of all others."""
+    early = archive.where(F.col("landed_at") < moment(cutoff)).select("file_name").distinct()
+    before, after = (look_up(archive, early, ["file_name"], how) for how in ("semi", "anti"))
+    return before, after
+
+
 def wave_of(file_name: Column | str, waves: int = WAVES) -> Column:
     """Deal whole files into waves regardless of their age, so that many rows arrive late."""
     return F.pmod(F.xxhash64(file_name), F.lit(waves))

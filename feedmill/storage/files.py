@@ -21,6 +21,11 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def names(self) -> list[str]:
+        """What lies directly in the folder, in order; nothing if the folder does not exist."""
+        entries = self._fs.globStatus(self._child("*")) or []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def size(self, name: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._child(name)).getLength()

@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.session import run_together
+from feedmill.storage.files import Folder
 from feedmill.storage.scratch import scratch_folder, scratch_scope
 from feedmill.storage.table import Table, Tags
 
@@ -32,6 +33,11 @@ class Namespace:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def tables(self) -> list[Table]:
+        """The tables that have been written, by name."""
+        found = map(self.table, Folder(self.spark, self.path).names())
+        return [table for table in found if table.current()]
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite a table and return its stored rows."""
         table = self.table(name)
@@ -66,4 +72,12 @@ class Lakehouse:
         return cls.at(spark, scratch_folder(spark).path, f"feedmill_{uuid4().hex[:12]}")
 
     def layer(self, name: str) -> Namespace:
+        if name not in LAYERS:
+            raise ValueError(f"the layer must be one of {LAYERS}, not {name!r}")
         return getattr(self, name)
+
+    def publish(self) -> None:
+        """Register every stored table for SQL, in a session whose catalog does not know them."""
+        for layer in LAYERS:
+            for table in self.layer(layer).tables():
+                table.publish()

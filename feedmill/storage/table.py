@@ -22,18 +22,26 @@ log = logging.getLogger(__name__)
 
 Tags = Mapping[str, str | int]
 
-# Upserts are folded into the table before they get too many to open or too large to broadcast.
-MAX_CHANGE_SETS = 32
-MAX_CHANGE_BYTES = 32 * 2**20
+# Upserted rows are folded into the table once they outweigh both of these. A rewrite is then paid
+# for by changes in proportion to its size, however large the table is.
+FOLD_ABOVE_BYTES = 32 * 2**20
+FOLD_ABOVE_SHARE = 0.25
+
+# More folders of upserted rows than this are merged with each other, not with the table.
+MAX_CHANGE_FOLDERS = 32
+
+LATEST_CHANGES = """
+    SELECT * EXCEPT (_age) FROM (
+        SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _version DESC) AS _age
+        FROM {{changes}}
+    ) WHERE _age = 1
+"""
 
 ROWS_WITH_CHANGES = """
     SELECT {columns} FROM {{rows}} AS stored
     LEFT ANTI JOIN {{changes}} AS changed ON {same_key}
     UNION ALL
-    SELECT {columns} FROM (
-        SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _version DESC) AS _age
-        FROM {{changes}}
-    ) WHERE _age = 1 AND NOT _deleted
+    SELECT {columns} FROM ({latest_changes}) WHERE NOT _deleted
 """
 
 
@@ -43,7 +51,7 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: folders of plain rows, overlaid by folders of keyed changes."""
+    """One state of a table: folders of plain rows, overlaid by folders of upserted rows."""
 
     number: int
     schema: dict
@@ -88,15 +96,19 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of one version, by default the latest. Later writes do not affect them."""
-        state = self.current() if version is None else Version(**self._versions[version])
-        if state is None:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
+        state = self._version(version)
         rows = self._scan(state.folders, state.row_type)
         if not state.changes:
             return rows
-        change_type = state.row_type.add("_version", "integer").add("_deleted", "boolean")
-        changes = self._scan(state.changes, change_type)
-        return self.spark.sql(_select(state), rows=rows, changes=changes)
+        return self.spark.sql(_rows_query(state), rows=rows, changes=self._scan_changes(state))
+
+    def read_appended(self, since: int, version: int | None = None) -> DataFrame | None:
+        """The rows appended after version ``since``; None if anything else has happened too."""
+        earlier, later = self._version(since), self._version(version)
+        known = len(earlier.folders)
+        if later.folders[:known] != earlier.folders or later.changes != earlier.changes:
+            return None
+        return self._scan(later.folders[known:], later.row_type)
 
     def create(self, schema: StructType) -> None:
         """Publish the table without rows, unless it exists."""
@@ -134,15 +146,16 @@ class Table:
         state = self._successor(*inputs)
         if state.changes and state.key != list(key):
             raise SchemaMismatch(f"{self.name} is keyed by {state.key}, not by {list(key)}")
+        state = replace(state, key=list(key))
         if new_rows is not None:
             state.folders.append(self._write(new_rows))
-        change_set = rows.withColumns({"_version": F.lit(state.number), "_deleted": deleted})
-        state.changes.append(self._write(change_set))
-        state = self._commit(replace(state, key=list(key)), "upsert", tags)
-        change_bytes = sum(map(self._data.size, state.changes))
-        if len(state.changes) > MAX_CHANGE_SETS or change_bytes > MAX_CHANGE_BYTES:
-            return self.compact()
-        return state
+        changed = rows.withColumns({"_version": F.lit(state.number), "_deleted": deleted})
+        state.changes.append(self._write(changed))
+        if len(state.changes) > MAX_CHANGE_FOLDERS:
+            latest = self.spark.sql(_changes_query(state), changes=self._scan_changes(state))
+            state = replace(state, changes=[self._write(latest)])
+        state = self._commit(state, "upsert", tags)
+        return self.compact() if self._has_many_changes(state) else state
 
     def compact(self) -> Version:
         """Store the same rows again as one folder, after many appends or upserts."""
@@ -152,9 +165,29 @@ class Table:
 
     def restore(self, version: int) -> Version:
         """Make an earlier version current again, as a new version; no rows are copied."""
-        state = replace(Version(**self._versions[version]), number=len(self._versions))
+        state = replace(self._version(version), number=len(self._versions))
         return self._commit(state, f"restore {version}", None)
 
+    def publish(self) -> None:
+        """Create the namespace if it is missing and point the view at the latest version."""
+        state = self._version(None)
+        rows, changes = (
+            f"parquet.`{self._data.path}/{{{','.join(folders)}}}`"
+            for folders in (state.folders, state.changes)
+        )
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION :location",
+            {"location": Folder(self.spark, self._namespace_path).path},
+        )
+        query = _rows_query(state).format(rows=rows, changes=changes)
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.namespace}`.`{self.name}` AS {query}")
+
+    def _version(self, number: int | None) -> Version:
+        state = self.current() if number is None else Version(**self._versions[number])
+        if state is None:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        return state
+
     def _successor(self, *inputs: DataFrame) -> Version:
         """A draft of the next version, after checking that the inputs fit the table."""
         self.create(inputs[0].schema)
@@ -165,6 +198,12 @@ class Table:
                 raise SchemaMismatch(f"{self.name} has {expected}, not {dict(rows.dtypes)}")
         return replace(current, number=current.number + 1)
 
+    def _has_many_changes(self, state: Version) -> bool:
+        changed = sum(map(self._data.size, state.changes))
+        if changed <= FOLD_ABOVE_BYTES:
+            return False
+        return changed > FOLD_ABOVE_SHARE * sum(map(self._data.size, state.folders))
+
     def _write(self, rows: DataFrame) -> str:
         folder = uuid4().hex
         rows.write.parquet(f"{self._data.path}/{folder}")
@@ -174,42 +213,39 @@ class Table:
         paths = [f"{self._data.path}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _scan_changes(self, state: Version) -> DataFrame:
+        change_type = state.row_type.add("_version", "integer").add("_deleted", "boolean")
+        return self._scan(state.changes, change_type)
+
     def _commit(self, state: Version, operation: str, tags: Tags | None) -> Version:
         all_tags = {**state.tags, **(tags or {})}
         state = replace(state, operation=operation, tags=all_tags, written_at=utc_now().isoformat())
         self._versions.add(state.number, asdict(state))
         self.publish()
-        schema = state.row_type.simpleString()
-        log.info("%s of %s gave version %d: %s", operation, self.path, state.number, schema)
+        log.info("%s of %s.%s gave version %d", operation, self.namespace, self.name, state.number)
         return state
 
-    def publish(self) -> None:
-        """Create the namespace if it is missing and point the view at the latest version."""
-        state = self.current()
-        rows, changes = (
-            f"parquet.`{self._data.path}/{{{','.join(folders)}}}`"
-            for folders in (state.folders, state.changes)
-        )
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION :location",
-            {"location": Folder(self.spark, self._namespace_path).path},
-        )
-        query = _select(state).format(rows=rows, changes=changes)
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.namespace}`.`{self.name}` AS {query}")
-
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     typed = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
     return spark.range(0).select(*typed)
 
 
-def _select(state: Version) -> str:
+def _rows_query(state: Version) -> str:
     """The query that gives a version's rows, with ``{rows}`` and ``{changes}`` left open."""
-    columns = ", ".join(f"`{name}`" for name in state.row_type.names)
+    columns = _quoted(state.row_type.names)
     if not state.changes:
         return f"SELECT {columns} FROM {{rows}}"
     return ROWS_WITH_CHANGES.format(
         columns=columns,
-        key=", ".join(f"`{name}`" for name in state.key),
         same_key=" AND ".join(f"stored.`{name}` <=> changed.`{name}`" for name in state.key),
+        latest_changes=_changes_query(state),
     )
+
+
+def _changes_query(state: Version) -> str:
+    return LATEST_CHANGES.format(key=_quoted(state.key))
+
+
+def _quoted(names: Sequence[str]) -> str:
+    return ", ".join(f"`{name}`" for name in names)

@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedmill.functions.dates import moment, utc_now
+from feedmill.plans.bronze import FULL_LOAD, file_ledger
 from feedmill.sources.feeds import CORRUPT_RECORD, SOURCE_FILE, Feed
 from feedmill.sources.landing import LandedFiles, locate_lines
 from feedmill.storage.journal import Journal
 from feedmill.storage.lakehouse import Namespace
 from feedmill.storage.scratch import scratch_scope
-from feedmill.storage.table import Table
 from feedmill.streaming.runtime import (
     BATCH_TAG,
     StreamOptions,
@@ -28,11 +28,13 @@ def ingest_files(
 ) -> StreamingQuery:
     """Start appending the files below ``<landing_dir>/<feed>`` that no earlier run loaded.
 
-    Every loaded file, even one without records, is also listed in ``loaded_<feed>_files``.
+    Spark's saved progress knows the files of earlier runs, and the file ledger those of a full
+    load. Every loaded file, even one without records, is added to the ledger.
     """
-    spark, table, ledger = bronze.spark, bronze.table(feed.table), _ledger(feed, bronze)
+    spark, table, ledger = bronze.spark, bronze.table(feed.table), file_ledger(feed, bronze)
     table.create(feed.bronze_schema)
     ledger.create(StructType.fromDDL(LEDGER_SCHEMA))
+    fully_loaded = ledger.read().where(F.col("loaded_in_run") == FULL_LOAD)
     runs = Journal(spark, f"{table.path}/runs")
     run_no = len(runs) + 1
     runs.add(run_no - 1, {"landing_dir": landing_dir, "started_at": utc_now().isoformat()})
@@ -40,13 +42,12 @@ def ingest_files(
     def load(lines: DataFrame, batch_id: int) -> None:
         tags = {BATCH_TAG: batch_id, "run_no": run_no}
         with scratch_scope():
-            landed = LandedFiles.from_scan(lines, feed)
+            landed = LandedFiles.from_scan(lines, feed).without(fully_loaded)
             if not has_batch(table, batch_id):
                 table.append(landed.rows(moment(utc_now())), tags)
             if not has_batch(ledger, batch_id):
-                stored_by = F.lit(table.tags()["run_no"]).alias("loaded_in_run")
-                files = landed.lines.select("file_id", "file_name", stored_by).distinct()
-                ledger.append(files, tags)
+                stored_by = F.lit(table.tags()["run_no"])
+                ledger.append(landed.names.withColumn("loaded_in_run", stored_by), tags)
 
     text = file_reader(spark, options).text(f"{landing_dir}/{feed.name}")
     return start_batches(locate_lines(text), load, table, options)
@@ -59,14 +60,10 @@ def load_new_files(landing_dir: str, feed: Feed, bronze: Namespace) -> None:
 
 def loaded_files(feed: Feed, bronze: Namespace) -> DataFrame:
     """Every loaded file with the run that loaded it and the rows that Bronze now holds of it."""
-    listed = _ledger(feed, bronze).read().groupBy("file_name")
+    listed = file_ledger(feed, bronze).read().groupBy("file_name")
     stored = bronze.read(feed.table).groupBy(F.col(SOURCE_FILE).alias("file_name"))
     counts = stored.agg(
         F.count("*").alias("row_count"), F.count(CORRUPT_RECORD).alias("corrupt_rows")
     )
     runs = listed.agg(F.min("loaded_in_run").alias("loaded_in_run"))
     return runs.join(counts, "file_name", "left").fillna(0)
-
-
-def _ledger(feed: Feed, bronze: Namespace) -> Table:
-    return bronze.table(f"loaded_{feed.name}_files")

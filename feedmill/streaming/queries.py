@@ -86,7 +86,8 @@ def _replay(
         replays = run_together(spark, [partial(BronzeReplay, data.raw(feed)) for feed in feeds])
         needed = sum(replay.total_bytes for replay in replays) // INPUT_BYTES_PER_STATE_PARTITION
         options = StreamOptions(state_partitions=max(needed, spark.sparkContext.defaultParallelism))
-        streams = [watch(spark, replay.inbox, feed, options) for replay, feed in zip(replays, feeds)]
+        inboxes = {feed: replay.inbox for feed, replay in zip(feeds, replays)}
+        streams = [watch(spark, inbox, feed, options) for feed, inbox in inboxes.items()]
         for _ in zip(*replays):
             job(*streams, table=table, options=options).awaitTermination()
     return table.read()

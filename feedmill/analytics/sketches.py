@@ -79,12 +79,11 @@ def dominant_products(raw: DataFrame, min_share: float = 0.0045) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col("product_id"), tracked).alias("sketch"),
         F.count("*").alias("total_rows"),
     )
-    merged = groups.agg(
+    # Without a grouping key, an empty partition would send a blank sketch, which cannot be merged.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("total_rows").alias("total_rows"),
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
-    return (
-        merged.select(F.inline(leaders).alias("product_id", "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= min_share * F.col("total_rows"))
-    )
+    estimates = merged.select(F.inline(leaders).alias("product_id", "estimated_rows"), "total_rows")
+    return estimates.where(F.col("estimated_rows") >= min_share * F.col("total_rows"))

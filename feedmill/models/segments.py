@@ -18,12 +18,15 @@ def segment_buyers(habits: DataFrame, segments: int = 5, seed: int = 0) -> DataF
     claim segments for themselves.
     """
     habits = materialize(habits)
+    one_segment = habits.withColumn("segment", F.lit(0))
     if habits.isEmpty():
-        return habits.withColumn("segment", F.lit(0))
+        return one_segment
     logs = (F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES)
     points = habits.withColumn("logs", array_to_vector(F.array(*logs)))
-    scaler = StandardScaler(withMean=True, inputCol="logs", outputCol="features")
-    points = scaler.fit(points).transform(points)
+    scaler = StandardScaler(withMean=True, inputCol="logs", outputCol="features").fit(points)
+    if not any(scaler.std):
+        return one_segment
+    points = scaler.transform(points)
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005).fit(points)
     spend = [centre[MEASURES.index("total_spend")] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spend)), key=spend.__getitem__)

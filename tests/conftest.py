@@ -5,15 +5,18 @@ import pytest
 
 from feedmill.session import build_session
 from feedmill.storage.lakehouse import Lakehouse
+from tests.messy_data import messy_tables
+from tests.support import write_dataset
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session that, like a cluster, tries a failed task again."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
-            "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
+            "spark.master": "local[4, 2]",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
@@ -31,6 +34,21 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def generated_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("messy"), **messy_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def lakehouse(spark) -> Lakehouse:
     return Lakehouse.temporary(spark)

@@ -30,9 +30,8 @@ BAD_DATES = [
     "2034-06-03",
     "9999-12-31",
 ]
-DATES = [
-    day.strftime(layout) for day in DAYS for layout in ("%Y-%m-%d", "%m/%d/%Y", "%b %d %Y", "%Y/%m/%d")
-] + BAD_DATES
+LAYOUTS = ("%Y-%m-%d", "%m/%d/%Y", "%b %d %Y", "%Y/%m/%d")
+DATES = [day.strftime(layout) for day in DAYS for layout in LAYOUTS] + BAD_DATES
 INTEGERS = ["0", "0", "1", "1", "2", "3", "+2", "002", " 2\t", "-1", "10", "15", "16"]
 BAD_INTEGERS = [None, "", "2 pcs", "2.0", "1e1", "2000000418273", "２"]
 PRICES = ["4.50", "4.5", " 4.504", "45e-1", "1.005", "-1.005", "0", ".5", "5.", "13.50", "45.00"]
@@ -125,5 +124,6 @@ def _line(feed: Feed, columns: list[str], chance: random.Random) -> str:
         return quoted if "," in value or '"' in value or chance.random() < 0.1 else value
 
     fields = [field(name) for name in columns]
-    broken = [fields[:3], fields + ["", "x"], [*fields[:-1], '"open, to the end'], [""] * len(fields)]
+    unclosed = [*fields[:-1], '"open, to the end']
+    broken = [fields[:3], fields + ["", "x"], unclosed, [""] * len(fields)]
     return ",".join(chance.choice(broken) if chance.random() < 0.1 else fields)

@@ -1,14 +1,19 @@
 """Small datasets built from rows, and comparison of results that come in any order."""
 
 import math
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmill.crosscheck import statement
 from feedmill.sources.feeds import CUSTOMERS, FEEDS, INVENTORY, SALES, Feed
 
 LOADED_AT = datetime(2024, 3, 10, 8)
@@ -86,6 +91,37 @@ def run_sql(data_dir: Path | str, query: str) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
+def expected_frame(data_dir: str, name: str) -> pd.DataFrame:
+    """What a named SQL statement gives on a dataset."""
+    return run_sql(data_dir, statement(name)).to_pandas()
+
+
+def write_csv(path: Path, feed: Feed, *lines: str) -> None:
+    """A vendor file with the feed's usual header."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("\n".join([",".join(feed.columns), *lines]) + "\n", encoding="utf-8")
+
+
+@contextmanager
+def running_ahead(
+    spark: SparkSession, queries: Mapping[str, Callable[..., DataFrame]], data_dir: str
+) -> Iterator[dict[str, Future]]:
+    """Run queries a few at a time, since on small data each leaves most cores idle."""
+
+    def rows(query: Callable[..., DataFrame]) -> pa.Table:
+        return query(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(rows, query) for name, query in queries.items()}
+        pool.shutdown(cancel_futures=True)
+
+
+def selected_names(request) -> set[str]:
+    """The ``name`` parameters of the tests that were selected from the requesting module."""
+    items = [item for item in request.session.items if item.module is request.module]
+    return {item.callspec.params.get("name") for item in items if hasattr(item, "callspec")}
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The rows as sorted tuples, or as sorted plain values if there is one column."""
     found = _sorted_tuples((rows.select(*columns) if columns else rows).toArrow())

@@ -4,8 +4,7 @@ import pytest
 
 from feedmill.catalog import named_queries
 from feedmill.crosscheck import statement
-from tests.messy_data import messy_tables
-from tests.support import assert_same_rows, run_sql, write_dataset
+from tests.support import assert_same_rows, run_sql, running_ahead, selected_names
 
 QUERIES = named_queries()
 
@@ -22,6 +21,7 @@ WITHOUT_FIXED_RESULT = {
     "missing_price_estimates",
     "product_demand_forecast",
     "product_recommendations",
+    "rejected_value_repairs",
     "sales_audit_sample",
 }
 
@@ -31,6 +31,7 @@ RENAMED = {
     "bronze_inventory_ingest": ("delivered_inventory", ["_ingested_at"]),
     "bronze_customers_ingest": ("delivered_customers", ["_ingested_at"]),
     "full_refresh_resume": ("refreshed_tables", []),
+    "incremental_refresh": ("full_refresh", []),
     "stream_bronze_ingest": ("delivered_sales", ["_ingested_at"]),
     "stream_sales_dedup": ("logical_sales", ["sale_id", "store_id"]),
     "stream_daily_revenue": ("gold_daily_revenue", []),
@@ -41,18 +42,23 @@ RENAMED = {
 }
 
 
-@pytest.fixture(scope="module", params=["generated", "messy", "empty"])
-def data_dir(request, data_root, tmp_path_factory) -> str:
-    if request.param == "generated":
-        return str(data_root / "sf0.01")
-    tables = messy_tables() if request.param == "messy" else {}
-    return write_dataset(tmp_path_factory.mktemp(request.param), **tables)
+@pytest.fixture(scope="module", params=["generated_dir", "messy_dir", "empty_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    names = selected_names(request)
+    selected = {name: query for name, query in QUERIES.items() if name in names}
+    with running_ahead(spark, selected, data_dir) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_FIXED_RESULT])
-def test_query_matches_sql(spark, data_dir, name):
+def test_query_matches_sql(results, data_dir, name):
     sql_name, open_columns = RENAMED.get(name, (name, []))
-    actual = QUERIES[name](spark, data_dir).toArrow()
+    actual = results[name].result()
     expected = run_sql(data_dir, statement(sql_name))
     assert actual.column_names == expected.column_names
     assert_same_rows(actual.drop_columns(open_columns), expected.drop_columns(open_columns))

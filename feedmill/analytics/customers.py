@@ -21,9 +21,8 @@ RFM_LEVELS = 5
 
 def tier_breakdown(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers, buyers, orders and spend by current loyalty tier."""
-    buyers = sales.groupBy("customer_id").agg(
-        *gold.customer_measures(), F.count("line_revenue").alias("priced_lines")
-    )
+    figures = gold.measures(["total_orders", "total_spend", "priced_lines"])
+    buyers = sales.groupBy("customer_id").agg(*figures)
     spend = F.sum("total_spend")
     return (
         customers.join(buyers, "customer_id", "left")
@@ -144,3 +143,32 @@ def cohort_retention(sales: DataFrame, customers: DataFrame) -> DataFrame:
         "revenue",
         ratio(F.col("active_customers"), F.col("cohort_size")).alias("retention"),
     )
+
+
+def lifecycle(sales: DataFrame, as_of: date) -> DataFrame:
+    """Each month's buyers by ``stage``, which shows where growth in their number comes from.
+
+    A buyer is "new" in their first month, "retained" if they also bought the month before, and
+    otherwise "won back". Those who bought the month before but not now have "lapsed", and their
+    ``revenue`` is what they spent then. The window runs over one row per buyer and month.
+    """
+    month = F.col("sale_month")
+    months_bought = Window.partitionBy("customer_id").orderBy(month)
+    previous, following = F.lag(month).over(months_bought), F.lead(month).over(months_bought)
+    stage = (
+        F.when(previous.isNull(), "new")
+        .when(previous == F.add_months(month, -1), "retained")
+        .otherwise("won back")
+    )
+    lapse = F.struct(F.add_months(month, 1).alias("sale_month"), F.lit("lapsed").alias("stage"))
+    entries = F.array(F.struct(month, "stage"), F.when(~F.col("stays"), lapse))
+    return (
+        sales.where(F.col("sale_date") <= as_of)
+        .groupBy("customer_id", month_of("sale_date").alias("sale_month"))
+        .agg(F.sum("line_revenue").alias("revenue"))
+        .withColumns({"stage": stage, "stays": following.eqNullSafe(F.add_months(month, 1))})
+        .select(F.inline(entries), "revenue")
+        .where(month <= as_of)
+        .groupBy("sale_month", "stage")
+        .agg(F.count("*").alias("customers"), F.sum("revenue").alias("revenue"))
+    )

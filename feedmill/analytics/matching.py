@@ -1,33 +1,61 @@
 """Finding the records that stand for one person or one supplier, without comparing pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.functions.numbers import or_zero
 from feedmill.operators.components import label_groups
 from feedmill.operators.joins import look_up, stack
-from feedmill.plans.silver import UNKNOWN_SUPPLIER
+from feedmill.operators.survivors import latest_first
+from feedmill.plans.silver import UNKNOWN_SUPPLIER, current_customers
+from feedmill.sources.feeds import INGESTED_AT
 from feedmill.storage.scratch import materialize
 
+# An email on more accounts than this is a placeholder: it links nobody and reaches nobody.
+MAX_ACCOUNTS_PER_EMAIL = 20
 
-def identity_clusters(customers: DataFrame, max_accounts_per_email: int = 20) -> DataFrame:
-    """The accounts joined by chains of a shared email, or a shared phone and name.
+IDENTIFYING_COLUMNS = ("customer_id", "customer_name", "email", "phone")
+MASTER_DETAILS = ("customer_name", "email", "phone", "city", "loyalty_tier")
 
-    An email on more than ``max_accounts_per_email`` accounts is a placeholder and links nobody.
+
+def identity_clusters(customers: DataFrame) -> DataFrame:
+    """The accounts joined by chains of a shared email, or a shared phone and name."""
+    clusters = _cluster_ids(materialize(customers.select(*IDENTIFYING_COLUMNS)))
+    sizes = clusters.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    return look_up(clusters, sizes, ["cluster_id"])
+
+
+def master_records(records: DataFrame, totals: DataFrame) -> DataFrame:
+    """One row per identity cluster, from all Silver ``records`` and Gold's ``customer_totals``.
+
+    Unlike a current record, which is kept whole, each detail is the last one that any of the
+    person's accounts gave, so a later record with a gap erases nothing.
     """
-    accounts = materialize(customers.select("customer_id", "customer_name", "email", "phone"))
-    with_email = accounts.dropna(subset="email")
-    holders = with_email.groupBy("email").count()
-    placeholders = holders.where(F.col("count") > max_accounts_per_email).select("email")
-    by_email = look_up(with_email, placeholders, ["email"], "anti").select(
-        "customer_id", F.array("email").alias("key")
+
+    def latest_known(name: str) -> Column:
+        sighting = F.struct(latest_first(INGESTED_AT), F.col(name).alias("value"))
+        return F.min(F.when(F.isnotnull(name), sighting)).alias(name)
+
+    accounts = materialize(current_customers(records).select(*IDENTIFYING_COLUMNS))
+    details = (
+        look_up(records, materialize(_placeholders(accounts)), ["email"])
+        .withColumn("email", F.when(F.isnull("holders"), F.col("email")))
+        .groupBy("customer_id")
+        .agg(*map(latest_known, MASTER_DETAILS), F.min("signup_date").alias("signup_date"))
     )
-    by_phone = accounts.dropna(subset=["phone", "customer_name"]).select(
-        "customer_id", F.array("phone", "customer_name").alias("key")
+    return (
+        details.join(_cluster_ids(accounts), "customer_id")
+        .join(totals, "customer_id", "left")
+        .groupBy("cluster_id")
+        .agg(
+            F.count("*").alias("accounts"),
+            *(F.min(name)["value"].alias(name) for name in MASTER_DETAILS),
+            F.min("signup_date").alias("first_signup"),
+            or_zero(F.sum("total_orders")).alias("total_orders"),
+            F.sum("total_spend").alias("total_spend"),
+            F.max("last_purchase").alias("last_purchase"),
+        )
     )
-    labelled = label_groups(accounts, "customer_id", stack([by_email, by_phone]))
-    clusters = labelled.select("customer_id", F.col("group_id").alias("cluster_id"))
-    sizes = clusters.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return look_up(clusters, sizes, ["cluster_id"])
 
 
 def supplier_groups(reports: DataFrame) -> DataFrame:
@@ -42,6 +70,23 @@ def supplier_groups(reports: DataFrame) -> DataFrame:
     return look_up(labelled, groups, ["group_id"]).drop("group_id")
 
 
+def _placeholders(accounts: DataFrame) -> DataFrame:
+    emails = accounts.dropna(subset="email").groupBy("email").agg(F.count("*").alias("holders"))
+    return emails.where(F.col("holders") > MAX_ACCOUNTS_PER_EMAIL)
+
+
+def _cluster_ids(accounts: DataFrame) -> DataFrame:
+    with_email = accounts.dropna(subset="email")
+    with_email = look_up(with_email, _placeholders(accounts), ["email"], "anti")
+    with_phone = accounts.dropna(subset=["phone", "customer_name"])
+    keys = [
+        with_email.select("customer_id", F.array("email").alias("key")),
+        with_phone.select("customer_id", F.array("phone", "customer_name").alias("key")),
+    ]
+    labelled = label_groups(accounts, "customer_id", stack(keys))
+    return labelled.select("customer_id", F.col("group_id").alias("cluster_id"))
+
+
 def _typo_keys(spellings: DataFrame) -> DataFrame:
     """Keys that two spellings share exactly if they are at most one edit apart, ignoring case.
 

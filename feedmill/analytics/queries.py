@@ -70,6 +70,14 @@ def supplier_reorder_list(
     return stock.reorder_list(data.valid_sales(), data.inventory(), as_of)
 
 
+def reorder_level_review(
+    spark: SparkSession, data_dir: str, as_of: date = PERIOD_END
+) -> DataFrame:
+    """Which reorder levels are too low or too high for the demand of the latest quarter."""
+    data = open_dataset(spark, data_dir)
+    return stock.review_reorder_levels(data.valid_sales(), data.inventory(), as_of)
+
+
 def dead_stock(spark: SparkSession, data_dir: str, as_of: date = PERIOD_END) -> DataFrame:
     """Products in stock that have not sold for 90 days, and the money tied up in them."""
     data = open_dataset(spark, data_dir)
@@ -82,6 +90,12 @@ def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.stockout_spells(data.valid_sales(), data.stock_reports())
 
 
+def stock_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries and losses that are implied between one stock count and the next."""
+    data = open_dataset(spark, data_dir)
+    return stock.reconcile_counts(data.valid_sales(), data.stock_reports())
+
+
 def month_end_stock_value(
     spark: SparkSession, data_dir: str, as_of: date = PERIOD_END
 ) -> DataFrame:
@@ -123,6 +137,11 @@ def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(data.valid_sales(), data.current_customers())
 
 
+def customer_lifecycle(spark: SparkSession, data_dir: str, as_of: date = PERIOD_END) -> DataFrame:
+    """Each month's new, retained, won-back and lapsed buyers, with their revenue."""
+    return customers.lifecycle(open_dataset(spark, data_dir).valid_sales(), as_of)
+
+
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that are bought together, with their lift."""
     return baskets.product_pairs(open_dataset(spark, data_dir).valid_sales())
@@ -154,6 +173,12 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.identity_clusters(open_dataset(spark, data_dir).current_customers())
 
 
+def customer_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per person, with the best known details and the spend of all their accounts."""
+    data = open_dataset(spark, data_dir)
+    return matching.master_records(data.customers(), gold.customer_totals(data.valid_sales()))
+
+
 def supplier_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of each supplier's name, typos included, under one standard name."""
     return matching.supplier_groups(open_dataset(spark, data_dir).stock_reports())

@@ -1,5 +1,6 @@
 """How revenue moves over time and divides among stores and categories."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,10 +9,19 @@ from pyspark.sql import functions as F
 from feedmill.functions.dates import month_of
 from feedmill.functions.numbers import AMOUNT, or_zero, percent_change, ratio, rounded_ratio
 from feedmill.operators.joins import look_up
+from feedmill.plans import gold
 from feedmill.storage.scratch import materialize
 
 # The cube's dimensions, each with the flag that marks rows summed over it.
 CUBE_FLAGS = {"sale_month": "all_months", "category": "all_categories", "store_id": "all_stores"}
+CUBE_SUMS = ("total_revenue", "total_units_sold", "total_transactions")
+
+# Sort orders whose leading columns, taken together, give every subset of the dimensions.
+CUBE_ORDERS = (
+    ("sale_month", "category", "store_id"),
+    ("category", "store_id"),
+    ("store_id", "sale_month"),
+)
 
 
 def day_over_day(daily_revenue: DataFrame) -> DataFrame:
@@ -131,14 +141,42 @@ def monthly_bridge(sales: DataFrame, inventory: DataFrame, as_of: date) -> DataF
 
 
 def cube(sales: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Revenue, units, transactions and exact buyers by month, category, store and all subtotals."""
+    """Revenue, units, transactions and exact buyers by month, category, store and all subtotals.
+
+    A distinct count over a cube shuffles every line eight times. Here one of a buyer's cells is
+    marked in each subtotal instead, which makes buyers add up like the other figures, and the
+    cube is taken over the cells alone. No buyer has more rows than the cube has cells.
+    """
     categories = materialize(inventory.select("product_id", "category"))
     dated = sales.withColumn("sale_month", month_of("sale_date"))
     lines = look_up(dated, categories, ["product_id"])
-    return lines.cube(*CUBE_FLAGS).agg(
+    marks = _buyer_marks()
+    sums = [F.sum(name).alias(name) for name in CUBE_SUMS]
+    cells = (
+        lines.groupBy("customer_id", *CUBE_FLAGS)
+        .agg(*gold.measures(CUBE_SUMS))
+        .withColumns(marks)
+        .groupBy(*CUBE_FLAGS)
+        .agg(*sums, *(F.count_if(name).alias(name) for name in marks))
+    )
+    return cells.cube(*CUBE_FLAGS).agg(
         *((F.grouping(name) == 1).alias(flag) for name, flag in CUBE_FLAGS.items()),
-        F.sum("line_revenue").alias("total_revenue"),
-        F.sum("quantity").alias("total_units_sold"),
-        F.sum("transactions").alias("total_transactions"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+        *sums,
+        F.array(*map(F.sum, marks))[F.grouping_id()].alias("unique_customers"),
     )
+
+
+def _buyer_marks() -> dict[str, Column]:
+    """Whether a cell is its buyer's first in a subtotal, for each in order of ``grouping_id``."""
+
+    def mark_name(kept: Sequence[str]) -> str:
+        return "first_in_" + "".join("0" if name in kept else "1" for name in CUBE_FLAGS)
+
+    marks = {}
+    for order in CUBE_ORDERS:
+        buyers_cells = Window.partitionBy("customer_id").orderBy(*order)
+        is_first = marks[mark_name(())] = F.row_number().over(buyers_cells) == 1
+        for length, name in enumerate(order, 1):
+            is_first = is_first | ~F.lag(name).over(buyers_cells).eqNullSafe(F.col(name))
+            marks[mark_name(order[:length])] = is_first
+    return dict(sorted(marks.items()))

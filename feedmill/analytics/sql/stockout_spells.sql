@@ -1,23 +1,14 @@
 -- The runs of reports of no stock, and the units sold meanwhile.
--- uses: stock_reports, valid_sales
-WITH counts AS (
-    SELECT
-        product_id,
-        last_updated AS day,
-        first(stock_qty ORDER BY _ingested_at DESC, stock_qty) AS stock
-    FROM stock_reports
-    WHERE product_id IS NOT NULL AND last_updated IS NOT NULL AND stock_qty IS NOT NULL
-    GROUP BY ALL
-),
-empty_days AS (
+-- uses: stock_counts, valid_sales
+WITH empty_days AS (
     SELECT
         *,
         (
             SELECT min(later.day)
-            FROM counts later
+            FROM stock_counts later
             WHERE later.product_id = c.product_id AND later.day > c.day AND later.stock <> 0
         ) AS back_on
-    FROM counts c
+    FROM stock_counts c
     WHERE stock = 0
 ),
 spells AS (

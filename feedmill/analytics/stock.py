@@ -1,8 +1,9 @@
 """What to reorder, what does not move, and when shelves stood empty."""
 
 from datetime import date, timedelta
+from statistics import NormalDist
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedmill.functions.dates import month_of
@@ -12,6 +13,9 @@ from feedmill.operators.survivors import keep_first
 from feedmill.plans import gold
 from feedmill.plans.silver import daily_reports, purchases, report_order
 
+# A reorder level above this multiple of the suggested one ties up money for nothing.
+EXCESS_FACTOR = 2
+
 
 def reorder_list(
     sales: DataFrame, inventory: DataFrame, as_of: date, demand_days: int = 28
@@ -43,6 +47,47 @@ def reorder_list(
     return look_up(products, bills, ["supplier"])
 
 
+def review_reorder_levels(
+    sales: DataFrame,
+    inventory: DataFrame,
+    as_of: date,
+    demand_days: int = 91,
+    lead_days: int = 14,
+    service_level: float = 0.95,
+) -> DataFrame:
+    """Each product's reorder level beside the one that its recent demand calls for.
+
+    The suggested level lasts through the ``lead_days`` of a delivery with a probability of
+    ``service_level``: mean demand plus safety stock, days without a purchase counting 0.
+    """
+    recent = F.col("sale_date").between(as_of - timedelta(demand_days - 1), as_of)
+    demand = (
+        _units_per_day(purchases(sales).where(recent))
+        .groupBy("product_id")
+        .agg(F.sum("units").alias("units"), F.sum(F.pow("units", 2)).alias("squares"))
+    )
+    mean = or_zero("units") / demand_days
+    variance = F.greatest(or_zero("squares") / demand_days - mean * mean, F.lit(0.0))
+    safety_stock = NormalDist().inv_cdf(service_level) * F.sqrt(variance * lead_days)
+    level, suggested = F.col("reorder_level"), F.ceil(mean * lead_days + safety_stock)
+    verdict = (
+        F.when(level.isNull(), "not set")
+        .when(level < suggested, "too low")
+        .when(level > EXCESS_FACTOR * suggested, "too high")
+        .otherwise("fitting")
+    )
+    products = inventory.dropna(subset="product_id").join(demand, "product_id", "left")
+    return products.select(
+        "product_id",
+        "supplier",
+        level,
+        mean.alias("daily_demand"),
+        safety_stock.alias("safety_stock"),
+        suggested.alias("suggested_level"),
+        verdict.alias("verdict"),
+    )
+
+
 def dead_stock(
     sales: DataFrame, inventory: DataFrame, as_of: date, idle_days: int = 90
 ) -> DataFrame:
@@ -71,14 +116,9 @@ def stockout_spells(sales: DataFrame, reports: DataFrame) -> DataFrame:
     A product's reports and sales form one timeline of at most two rows per day. Every report of
     stock closes a stretch of it, and the stretches that contain a report of none are the spells.
     """
-    counts = daily_reports(reports, "stock_qty").withColumnRenamed("last_updated", "day")
-    sold = sales.groupBy("product_id", F.col("sale_date").alias("day")).agg(
-        F.sum("quantity").alias("units")
-    )
-    stock = F.col("stock_qty")
-    timeline = Window.partitionBy("product_id").orderBy("day", stock.asc_nulls_last())
+    stock, timeline = F.col("stock_qty"), _timeline()
     so_far, before = (timeline.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
-    events = stack([counts, sold]).withColumns(
+    events = _counts_and_sales(sales, reports).withColumns(
         {
             "stretch": F.count_if(stock != 0).over(before),
             "is_out": F.last(stock, ignorenulls=True).over(so_far) == 0,
@@ -100,6 +140,35 @@ def stockout_spells(sales: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_counts(sales: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each stock count set against the count before it and the units sold in between.
+
+    More stock than the sales leave implies a delivery. Less is an ``unexplained_loss``: breakage,
+    theft, or sales that were never sent. A count is taken to precede the sales of its day.
+    """
+    stock, timeline = F.col("stock_qty"), _timeline()
+    counts = (
+        _counts_and_sales(sales, reports)
+        .withColumn("sold_so_far", or_zero(F.sum("units").over(timeline)))
+        .dropna(subset="stock_qty")
+    )
+    periods = counts.select(
+        "product_id",
+        F.lag("day").over(timeline).alias("previous_count_on"),
+        F.col("day").alias("counted_on"),
+        F.lag(stock).over(timeline).alias("previous_stock"),
+        (F.col("sold_so_far") - F.lag("sold_so_far").over(timeline)).alias("units_sold"),
+        stock,
+    )
+    surplus = F.col("units_sold") + stock - F.col("previous_stock")
+    return periods.dropna(subset="previous_count_on").withColumns(
+        {
+            "implied_receipts": F.greatest(surplus, F.lit(0)),
+            "unexplained_loss": F.greatest(-surplus, F.lit(0)),
+        }
+    )
+
+
 def month_end_value(reports: DataFrame, as_of: date) -> DataFrame:
     """The stock of each category at the end of every month, by the latest report of each product.
 
@@ -137,3 +206,19 @@ def month_end_value(reports: DataFrame, as_of: date) -> DataFrame:
     each_month = F.explode(F.sequence("stock_month", "until", F.make_ym_interval(months=F.lit(1))))
     stocked = balances.where(F.col("products") > 0)
     return stocked.select(each_month.alias("stock_month"), "category", *figures)
+
+
+def _units_per_day(sales: DataFrame) -> DataFrame:
+    days = sales.groupBy("product_id", F.col("sale_date").alias("day"))
+    return days.agg(F.sum("quantity").alias("units"))
+
+
+def _counts_and_sales(sales: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per product and ``day``, a row of ``stock_qty`` if counted and one of ``units`` if sold."""
+    counts = daily_reports(reports, "stock_qty").withColumnRenamed("last_updated", "day")
+    return stack([counts, _units_per_day(sales)])
+
+
+def _timeline() -> WindowSpec:
+    """A product's ``_counts_and_sales`` by day, the count before the sales."""
+    return Window.partitionBy("product_id").orderBy("day", F.asc_nulls_last("stock_qty"))

@@ -100,12 +100,16 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Keep a live table current from Parquet files of Bronze rows as they appear."""
-    job, feeds = STREAMS[args.table]
+    """Keep a live table current from the rows that arrive in Bronze."""
+    lakehouse, (job, feeds) = _lakehouse(spark, args), STREAMS[args.table]
     if job is sales.keep_product_performance:
-        job = partial(job, inventory=_lakehouse(spark, args).silver.table(INVENTORY.name))
-    options = StreamOptions(interval=args.interval)
-    streams = [watch(spark, f"{args.source}/{feed.table}", feed, options) for feed in feeds]
+        job = partial(job, inventory=lakehouse.silver.table(INVENTORY.name))
+
+    def source(table: str) -> str:
+        return f"{args.source}/{table}" if args.source else lakehouse.bronze.table(table).arrivals
+
+    options = StreamOptions(interval=args.interval, state_partitions=args.state_partitions)
+    streams = [watch(spark, source(feed.table), feed, options) for feed in feeds]
     job(*streams, table=_table(spark, args), options=options).awaitTermination()
 
 
@@ -190,7 +194,8 @@ def _parser() -> ArgumentParser:
     command(_ingest, landing, stored, streamed).add_argument("feed", choices=FEEDS_BY_NAME)
     stream = command(_stream, stored, streamed)
     stream.add_argument("table", choices=STREAMS)
-    stream.add_argument("--source", required=True, help="folder with raw_sales/ and the like")
+    stream.add_argument("--source", help="follow Parquet files in <source>/raw_<feed> instead")
+    stream.add_argument("--state-partitions", type=int, help="tasks that share the state")
     query = command(_query, shown)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--data", required=True, help="a lakehouse's root or a folder of extracts")

@@ -44,9 +44,9 @@ class Dataset:
     def sales(self) -> DataFrame:
         return silver.sales(self.raw(SALES))
 
-    def stored_sales(self) -> DataFrame:
-        """``sales`` for a job that reads them more than once, so they are derived only once."""
-        return materialize(self.sales())
+    def reusable(self, selection: DataFrame) -> DataFrame:
+        """Rows and columns of a layer for a job that reads them repeatedly; derived only once."""
+        return materialize(selection)
 
     def valid_sales(self) -> DataFrame:
         return silver.distinct_sales(self.raw(SALES)).where("is_valid_record").drop("copies")
@@ -80,8 +80,8 @@ class StoredDataset(Dataset):
     def sales(self) -> DataFrame:
         return self._lakehouse.silver.read(SALES.name)
 
-    def stored_sales(self) -> DataFrame:
-        return self.sales()
+    def reusable(self, selection: DataFrame) -> DataFrame:
+        return selection
 
     def valid_sales(self) -> DataFrame:
         return silver.valid_sales(self.sales())

@@ -4,6 +4,8 @@
 differ in width, and the count is what tells a broken line from a sound one.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,11 +15,12 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 QUOTED_TEXT = '(?:[^"]++|"")*+'
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: Column, separator: str = ",") -> Column:
     """The line's fields, quotes still on. An unclosed quote runs to the end of the line."""
-    after_comma = F.lit(f',((?:"{QUOTED_TEXT})?+[^,]*+)')
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), line), after_comma)
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ",", -1))
+    mark = re.escape(separator)
+    next_field = F.lit(f'{mark}((?:"{QUOTED_TEXT})?+[^{mark}]*+)')
+    quote_aware = F.regexp_extract_all(F.concat(F.lit(separator), line), next_field)
+    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, mark, -1))
 
 
 def field_value(field: Column) -> Column:

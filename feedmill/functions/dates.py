@@ -53,5 +53,12 @@ def _read_as(text: Column, pattern: str) -> Column:
     # A failed parse costs a JVM exception, so only text of the right shape is parsed.
     parts = re.findall("[A-Za-z]+|.", pattern)
     shape = "".join(FIELD_SHAPES[part] if part.isalpha() else re.escape(part) for part in parts)
-    parsed = text.try_cast("date") if pattern == ISO_DATE else F.try_to_date(text, pattern)
-    return F.when(has_shape(text, shape), parsed)
+    fits = text.contains(parts[1]) & has_shape(text, shape)
+    if pattern == ISO_DATE:
+        return F.when(fits, text.try_cast("date"))
+    iso_fields = ISO_DATE.split("-")
+    if set(iso_fields) <= set(parts):
+        # Casting the fields in ISO order is several times faster than the general date parser.
+        fields = (text.substr(pattern.index(field) + 1, len(field)) for field in iso_fields)
+        return F.when(fits, F.concat_ws("-", *fields).try_cast("date"))
+    return F.when(fits, F.try_to_date(text, pattern))

@@ -21,7 +21,9 @@ def has_shape(text: Column, shape: str, padded: bool = False) -> Column:
 
 def read_integer(text: Column) -> Column:
     """Optionally signed digits as an int; null for "2 pcs", "1.0" or a number beyond 32 bits."""
-    return F.when(has_shape(text, INTEGER_SHAPE, padded=True), text.try_cast("int"))
+    # Most quantities are one digit, which the cast judges rightly without a regular expression.
+    plausible = (F.octet_length(text) == 1) | has_shape(text, INTEGER_SHAPE, padded=True)
+    return F.when(plausible, text.try_cast("int"))
 
 
 def read_price(text: Column) -> Column:

@@ -23,7 +23,7 @@ def predict_categories(inventory: DataFrame) -> DataFrame:
     names = products.withColumn("label", empty_as_null(F.col("category"))).drop("category")
     tokens = F.regexp_extract_all(F.lower(F.upper("product_name")), F.lit(r"[\p{L}\p{N}]+"), 0)
     words = names.select("product_id", "label", F.explode(F.array_distinct(tokens)).alias("word"))
-    scores = _category_scores(names, words)
+    scores = _category_scores(names, materialize(words))
     best = F.min_by("candidate", F.struct(-F.col("score"), "candidate"))
     predictions = scores.groupBy("product_id").agg(best.alias("predicted_category"))
     return products.join(predictions, "product_id", "left")

@@ -28,57 +28,63 @@ def forecast_demand(sales: DataFrame, cutoff: date) -> DataFrame:
     their level, since the variance of a count grows with it.
     """
     series = materialize(_units_per_period(sales, cutoff))
-    examples = F.array(*(_example(period + 1) for period in range(TRAINING_PERIODS)))
-    training = series.select(F.inline(examples)).where("was_on_sale")
+    training = _examples(series)
     rates = _rates(0)
     forecast = rates[-1]
     if not training.isEmpty():
-        features = training.withColumn("features", array_to_vector("rates"))
-        model = LinearRegression(weightCol="weight").fit(features)
+        model = LinearRegression(weightCol="weight").fit(training)
         terms = (float(factor) * rate for factor, rate in zip(model.coefficients, rates))
         forecast = F.greatest(sum(terms, model.intercept), F.lit(0.0))
     return series.select(
         "product_id",
         _units(1).alias("previous_units"),
-        _units(0).alias("actual_units"),
+        "actual_units",
         forecast.alias("forecast_units"),
     )
 
 
 def _units_per_period(sales: DataFrame, cutoff: date) -> DataFrame:
-    """One row per product sold before the cutoff, where period 1 ends and period 0 starts."""
-    period = F.ceil(F.datediff(F.lit(cutoff), "sale_date") / PERIOD_DAYS)
+    """One row per product sold before the cutoff, where period 1 ends and period 0 starts.
+
+    Element n of ``units_back_to`` holds the units of periods 1 through n.
+    """
+
+    def units_in(latest: int, earliest: int) -> Column:
+        return or_zero(F.sum(F.when(F.col("period").between(latest, earliest), F.col("quantity"))))
+
     periods = range(max(LOOKBACK_PERIODS) + TRAINING_PERIODS + 1)
-    units = (or_zero(F.sum(F.when(F.col("period") == n, F.col("quantity")))) for n in periods)
     return (
         purchases(sales)
-        .withColumn("period", period)
+        .withColumn("period", F.ceil(F.datediff(F.lit(cutoff), "sale_date") / PERIOD_DAYS))
         .groupBy("product_id")
-        .agg(F.max("period").alias("first_period"), F.array(*units).alias("units"))
+        .agg(
+            F.max("period").alias("first_period"),
+            F.array(*(units_in(1, period) for period in periods)).alias("units_back_to"),
+            units_in(0, 0).alias("actual_units"),
+        )
         .where(F.col("first_period") > 0)
     )
 
 
-def _units(period: int) -> Column:
-    return F.col("units")[period]
+def _units(latest: Column | int, span: int = 1) -> Column:
+    """The units of ``span`` periods, going back from the period ``latest``."""
+    back_to = F.col("units_back_to")
+    return back_to[latest - 1 + span] - back_to[latest - 1]
 
 
-def _rates(target: int) -> list[Column]:
+def _rates(target: Column | int) -> list[Column]:
     """The features for a target period, from the earlier periods since the product's first sale."""
-    periods_on_sale = F.greatest(F.col("first_period") - target, F.lit(1))
-
-    def rate(span: int) -> Column:
-        units = sum(_units(target + back + 1) for back in range(span))
-        return units / F.least(periods_on_sale, F.lit(span))
-
-    return [rate(span) for span in LOOKBACK_PERIODS]
+    on_sale = F.greatest(F.col("first_period") - target, F.lit(1))
+    return [_units(target + 1, span) / F.least(on_sale, F.lit(span)) for span in LOOKBACK_PERIODS]
 
 
-def _example(target: int) -> Column:
+def _examples(series: DataFrame) -> DataFrame:
+    """One training row per product and recent period before which it had already sold."""
+    target = F.col("target")
+    periods = series.withColumn("target", F.explode(F.sequence(F.lit(1), F.lit(TRAINING_PERIODS))))
     rates = _rates(target)
-    return F.struct(
-        F.array(*rates).alias("rates"),
+    return periods.where(F.col("first_period") > target).select(
+        array_to_vector(F.array(*rates)).alias("features"),
         _units(target).alias("label"),
         (1 / (rates[-1] + 1)).alias("weight"),
-        (F.col("first_period") > target).alias("was_on_sale"),
     )

@@ -16,6 +16,7 @@ from feedmill.models import (
     revenue_trend,
     segments,
 )
+from feedmill.plans.silver import SALE_KEY
 from feedmill.sources.feeds import SALES
 
 # Eighteen months.
@@ -69,7 +70,8 @@ def missing_price_estimates(
     spark: SparkSession, data_dir: str, as_of: date = PERIOD_END
 ) -> DataFrame:
     """Likely prices for the sales without one, tested on the latest month's known prices."""
-    sales = open_dataset(spark, data_dir).stored_sales()
+    data = open_dataset(spark, data_dir)
+    sales = data.reusable(data.sales().select(*SALE_KEY))
     return prices.estimate_prices(sales, as_of.replace(day=1), as_of)
 
 

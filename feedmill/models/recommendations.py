@@ -5,9 +5,10 @@ the customer's favourite products. Affinity is learned from neighbours in purcha
 there are two pairs per purchase rather than all pairs of a history.
 """
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.dates import month_of
@@ -28,6 +29,9 @@ AFFINITY_DAMPING = 100
 # A longer history, such as that of the walk-in account, is handled in pieces of about this size.
 PRODUCTS_PER_PIECE = 10_000
 
+# Ranked lists are joined to customers in pages of this many places, instead of place by place.
+PLACES_PER_PAGE = 32
+
 
 def recommend(sales: DataFrame, cutoff: date, offers: int = 10) -> DataFrame:
     """Each customer's best-scoring products among those they had not bought by ``cutoff``.
@@ -43,8 +47,7 @@ def recommend(sales: DataFrame, cutoff: date, offers: int = 10) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("sale_date").alias("last_bought"))
     )
     customers = materialize(_favourites(history))
-    places, lists = _places(customers, offers), _ranked_lists(history, customers)
-    candidates = join_nulls_equal(places, lists, ["favourite", "place"], "inner")
+    candidates = _candidates(customers, _ranked_lists(history, customers), offers)
     owned = history.select("customer_id", "product_id", F.lit(True).alias("owned"))
     scores = (
         stack([candidates, owned])
@@ -82,7 +85,7 @@ def _ranked_lists(history: DataFrame, customers: DataFrame) -> DataFrame:
         "last_bought", shuffled, "product_id"
     )
     neighbours = F.array(*(side("product_id").over(in_sequence) for side in (F.lag, F.lead)))
-    sources = F.array_append(F.array_compact("neighbours"), F.lit(None).cast("string"))
+    sources = _with_overall_list(F.array_compact("neighbours"))
     meetings = (
         look_up(history, materialize(long_histories), ["customer_id"])
         .withColumn("neighbours", neighbours)
@@ -101,15 +104,31 @@ def _ranked_lists(history: DataFrame, customers: DataFrame) -> DataFrame:
     return ranked.where(evidence > 0).select("favourite", "place", "product_id", score)
 
 
-def _places(customers: DataFrame, offers: int) -> DataFrame:
-    """The lists and the places in them that can hold one of a customer's best offers."""
-    lists = F.array_append("favourites", F.lit(None).cast("string"))
-    depth, step = F.col("products") + offers, F.lit(PRODUCTS_PER_PIECE)
-    piece_end = F.least(F.col("piece_start") + step - 1, depth)
-    return (
-        customers.withColumn("piece_start", F.explode(F.sequence(F.lit(1), depth, step)))
+def _candidates(customers: DataFrame, lists: DataFrame, offers: int) -> DataFrame:
+    """The products of a customer's lists, down to the last place that can hold a best offer."""
+
+    def page_of(place: str) -> Column:
+        return F.floor((F.col(place) - 1) / PLACES_PER_PAGE)
+
+    entries = F.collect_list(F.struct("place", "product_id", "score")).alias("entries")
+    pages = materialize(lists.groupBy("favourite", page_of("place").alias("page")).agg(entries))
+    pages_per_piece = F.lit(math.ceil(PRODUCTS_PER_PIECE / PLACES_PER_PAGE))
+    piece_starts = F.sequence(F.lit(0), page_of("depth"), pages_per_piece)
+    piece_end = F.least(F.col("piece_start") + pages_per_piece - 1, page_of("depth"))
+    wanted = (
+        customers.withColumn("depth", F.col("products") + offers)
+        .withColumn("piece_start", F.explode(piece_starts))
         .repartition(shuffle_tasks(customers), "customer_id", "piece_start")
-        .withColumn("favourite", F.explode(lists))
-        .select("customer_id", "favourite", F.explode(F.sequence("piece_start", piece_end)))
-        .toDF("customer_id", "favourite", "place")
+        .withColumn("favourite", F.explode(_with_overall_list(F.col("favourites"))))
+        .withColumn("page", F.explode(F.sequence("piece_start", piece_end)))
     )
+    # The planner underrates exploded rows. The kept side of an outer join is never broadcast.
+    return (
+        join_nulls_equal(wanted, pages, ["favourite", "page"], "left")
+        .select("customer_id", "depth", F.inline_outer("entries"))
+        .where(F.col("place") <= F.col("depth"))
+    )
+
+
+def _with_overall_list(favourites: Column) -> Column:
+    return F.array_append(favourites, F.lit(None).cast("string"))

@@ -18,6 +18,7 @@ def label_groups(records: DataFrame, id_column: str, keys: DataFrame) -> DataFra
     ``keys`` has the id column and ``key``. Records that share a key are linked to its smallest
     holder only, which connects them all with one link each.
     """
+    keys = materialize(keys)
     hubs = keys.groupBy("key").agg(F.min(id_column).alias("low"), F.count("*").alias("holders"))
     shared = look_up(keys, hubs.where(F.col("holders") > 1), ["key"], "inner")
     links = shared.select(F.col(id_column).alias("high"), "low").where("high != low")

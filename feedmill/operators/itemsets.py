@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.numbers import or_zero
 from feedmill.operators.joins import look_up, stack
+from feedmill.operators.survivors import group_by_wide_key
 from feedmill.session import shuffle_tasks
 from feedmill.storage.scratch import materialize
 
@@ -115,7 +116,8 @@ def _count_baskets(occurrences: DataFrame, *of: str) -> DataFrame:
 def _as_arrays(small_members: DataFrame) -> DataFrame:
     """The sorted ``items`` of each small basket that has more than one."""
     items = F.sort_array(F.collect_list("item")).alias("items")
-    return small_members.groupBy("basket").agg(items).where(F.size("items") > 1).select("items")
+    baskets = group_by_wide_key(small_members, ["basket"]).agg(items)
+    return baskets.where(F.size("items") > 1).select("items")
 
 
 def _pairs_in_small(small_members: DataFrame) -> DataFrame:

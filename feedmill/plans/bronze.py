@@ -21,8 +21,8 @@ from feedmill.sources.feeds import (
     SOURCE_FILE,
     Feed,
 )
-from feedmill.sources.landing import LandedFiles, column_positions
-from feedmill.storage.lakehouse import Builders, Namespace
+from feedmill.sources.landing import LandedFiles, column_positions, missing_columns
+from feedmill.storage.lakehouse import Namespace
 from feedmill.storage.scratch import materialize
 from feedmill.storage.table import Table, Tags
 
@@ -31,6 +31,9 @@ log = logging.getLogger(__name__)
 # The run number under which a full load lists its files; incremental runs count from 1.
 FULL_LOAD = 0
 
+# The tag by which a table and its file ledger are known to stem from the same full load.
+FULL_LOAD_TAG = "full_load"
+
 # The columns whose missing values a load reports.
 WATCHED_COLUMNS = {
     SALES: ("customer_id", "unit_price"),
@@ -39,16 +42,23 @@ WATCHED_COLUMNS = {
 }
 
 
-def builders(landing_dir: str, bronze: Namespace, ingested_at: datetime) -> Builders:
-    """Full loads of the feeds. Each lists its files, so no incremental load adds them again."""
+def load(
+    landing_dir: str,
+    feeds: Iterable[Feed],
+    bronze: Namespace,
+    ingested_at: datetime,
+    tags: Tags | None = None,
+) -> None:
+    """Overwrite the feeds' tables, and list their files so that no later run adds them again."""
+    tags = {**(tags or {}), FULL_LOAD_TAG: ingested_at.isoformat()}
 
     def read(feed: Feed) -> DataFrame:
         landed = LandedFiles.from_folder(bronze.spark, landing_dir, feed)
         files = landed.names.withColumn("loaded_in_run", F.lit(FULL_LOAD))
-        file_ledger(feed, bronze).overwrite(files)
+        file_ledger(feed, bronze).overwrite(files, tags)
         return landed.rows(moment(ingested_at))
 
-    return {feed.table: partial(read, feed) for feed in FEEDS}
+    bronze.rebuild({feed.table: partial(read, feed) for feed in feeds}, tags)
 
 
 def file_ledger(feed: Feed, bronze: Namespace) -> Table:
@@ -56,9 +66,17 @@ def file_ledger(feed: Feed, bronze: Namespace) -> Table:
     return bronze.table(f"loaded_{feed.name}_files")
 
 
+def fully_loaded_files(feed: Feed, bronze: Namespace) -> DataFrame:
+    """The files of the latest full load; an error if it listed them but never stored them."""
+    ledger, table = file_ledger(feed, bronze), bronze.table(feed.table)
+    if ledger.tags().get(FULL_LOAD_TAG) != table.tags().get(FULL_LOAD_TAG):
+        raise RuntimeError(f"the latest full load of {feed.name} is unfinished; run it again")
+    return ledger.read().where(F.col("loaded_in_run") == FULL_LOAD)
+
+
 def load_feed(landing_dir: str, feed: Feed, bronze: Namespace) -> DataFrame:
     """Overwrite one feed's Bronze table from the landing folder and return the stored rows."""
-    bronze.rebuild({feed.table: builders(landing_dir, bronze, utc_now())[feed.table]})
+    load(landing_dir, [feed], bronze, utc_now())
     return bronze.read(feed.table)
 
 
@@ -67,7 +85,7 @@ def load_layer(landing_dir: str, bronze: Namespace) -> DataFrame:
 
     The schema of each stored table is reported in the log.
     """
-    bronze.rebuild(builders(landing_dir, bronze, utc_now()))
+    load(landing_dir, FEEDS, bronze, utc_now())
     log_schemas(bronze)
     return load_profile(bronze)
 
@@ -110,13 +128,11 @@ def check_headers(landed: LandedFiles) -> DataFrame:
     A file is ``accepted`` if there are none of either; case, order and punctuation are free.
     """
     feed = landed.feed
-    position = {name: F.col("positions")[index] for index, name in enumerate(feed.columns)}
-    missing = F.array_compact(F.array(*(F.when(position[c] < 0, c) for c in sorted(position))))
     matched = len(feed.columns) - F.size("missing")
     return (
         landed.files()
         .withColumn("positions", column_positions(F.col("header"), feed))
-        .withColumn("missing", missing)
+        .withColumn("missing", missing_columns(F.col("positions"), feed))
         .withColumn("unexpected_fields", or_zero(F.array_size("header")) - matched)
         .select(
             "file_id",

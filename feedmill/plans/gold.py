@@ -5,7 +5,9 @@ sales line. Sales are aggregated before they meet another table, so no join sees
 a best seller or of the walk-in account.
 """
 
+from collections.abc import Iterable
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,19 @@ STOCK_OK = "OK"
 # Stock up to this multiple of the reorder level is worth watching.
 WATCH_FACTOR = Decimal("1.5")
 
+# The columns by which sales are totalled, each with the figures that Gold shows for it.
+FIGURES = {
+    "sale_date": ("total_revenue", "total_transactions", "total_units_sold", "avg_order_value"),
+    "product_id": ("total_units_sold", "total_revenue", "avg_selling_price"),
+    "customer_id": (
+        "total_orders",
+        "total_spend",
+        "avg_order_value",
+        "first_purchase",
+        "last_purchase",
+    ),
+}
+
 # Each table's revenue and units columns, whose sums are its control totals.
 CONTROL_COLUMNS = {
     "daily_revenue": ("total_revenue", "total_units_sold"),
@@ -35,23 +50,34 @@ CONTROL_COLUMNS = {
 }
 
 
+def measures(names: Iterable[str]) -> list[Column]:
+    """Aggregates: the named business figures of a group of sales."""
+    return [_definitions()[name].alias(name) for name in names]
+
+
 def daily_revenue(sales: DataFrame) -> DataFrame:
     """Revenue, transactions, units and average order value of every day with sales."""
-    return sales.groupBy("sale_date").agg(
-        F.sum("line_revenue").alias("total_revenue"),
-        F.sum("transactions").alias("total_transactions"),
-        F.sum("quantity").alias("total_units_sold"),
-        mean_to_cents("line_revenue").alias("avg_order_value"),
-    )
+    return _totals_by(sales, "sale_date")
 
 
 def product_totals(sales: DataFrame) -> DataFrame:
     """Units, revenue and the mean price per line (not per unit) of every product sold."""
-    return sales.groupBy("product_id").agg(
-        F.sum("quantity").alias("total_units_sold"),
-        F.sum("line_revenue").alias("total_revenue"),
-        mean_to_cents("unit_price").cast(PRICE).alias("avg_selling_price"),
-    )
+    return _totals_by(sales, "product_id")
+
+
+def customer_totals(sales: DataFrame) -> DataFrame:
+    """Orders, spend and the first and last purchase of every buyer."""
+    return _totals_by(sales, "customer_id")
+
+
+def all_totals(sales: DataFrame) -> DataFrame:
+    """Every figure per day, per product and per customer, from one pass over the sales.
+
+    ``grain`` names the column that a row is the total for; the other two are null in it.
+    """
+    grain = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in FIGURES))
+    groups = sales.groupingSets([[name] for name in FIGURES], *FIGURES)
+    return groups.agg(grain.alias("grain"), *measures(_definitions()))
 
 
 def product_performance(totals: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -103,51 +129,48 @@ def inventory_health(totals: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
-def customer_measures() -> list[Column]:
-    """Aggregates: a customer's orders, spend and first and last purchase."""
-    return [
-        F.sum("transactions").alias("total_orders"),
-        F.sum("line_revenue").alias("total_spend"),
-        mean_to_cents("line_revenue").alias("avg_order_value"),
-        F.min("sale_date").alias("first_purchase"),
-        F.max("sale_date").alias("last_purchase"),
-    ]
-
+def customer_summary(totals: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every customer record with its id's ``customer_totals``, which are null without sales."""
+    return look_up(customers, totals, ["customer_id"])
 
-def customer_totals(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("customer_id").agg(*customer_measures())
 
+def executive_kpis(totals: DataFrame) -> DataFrame:
+    """The one-row summary of ``all_totals``, also when there are no sales.
 
-def customer_summary(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every customer record with its id's figures, which are all null without sales."""
-    return look_up(customers, customer_totals(sales), ["customer_id"])
+    Each buyer and product has one row there, so counting them is an exact distinct count.
+    """
 
+    def over_all_days(figure: str) -> Column:
+        return F.sum(F.when(F.col("grain") == "sale_date", F.col(figure)))
 
-def executive_kpis(sales: DataFrame) -> DataFrame:
-    """The one-row summary of the whole business, also when there are no sales."""
-    return sales.agg(
-        F.sum("line_revenue").alias("total_revenue"),
-        or_zero(F.sum("transactions")).alias("total_transactions"),
-        mean_to_cents("line_revenue").alias("avg_order_value"),
-        F.sum("quantity").alias("total_units_sold"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.count_distinct("product_id").alias("unique_products_sold"),
+    revenue = over_all_days("total_revenue")
+    mean = rounded_ratio(revenue, over_all_days("priced_lines"), 2)
+    return totals.agg(
+        revenue.alias("total_revenue"),
+        or_zero(over_all_days("total_transactions")).alias("total_transactions"),
+        mean.cast(AMOUNT).alias("avg_order_value"),
+        over_all_days("total_units_sold").alias("total_units_sold"),
+        F.count("customer_id").alias("unique_customers"),
+        F.count("product_id").alias("unique_products_sold"),
         F.min("sale_date").alias("period_start"),
         F.max("sale_date").alias("period_end"),
     )
 
 
 def builders(silver: Namespace) -> Builders:
-    """The five tables from stored Silver; two of them share one aggregation by product."""
-    sales = valid_sales(silver.read(SALES.name))
-    totals = materialize(product_totals(sales))
+    """The five tables from stored Silver, whose sales are read once for all of them."""
+    totals = materialize(all_totals(valid_sales(silver.read(SALES.name))))
+    days, products, buyers = (
+        totals.where(F.col("grain") == grain).select(grain, *figures)
+        for grain, figures in FIGURES.items()
+    )
     inventory, customers = silver.read(INVENTORY.name), silver.read(CUSTOMERS.name)
     return {
-        "daily_revenue": lambda: daily_revenue(sales),
-        "product_performance": lambda: product_performance(totals, inventory),
-        "inventory_health": lambda: inventory_health(totals, inventory),
-        "customer_summary": lambda: customer_summary(sales, customers),
-        "executive_kpis": lambda: executive_kpis(sales),
+        "daily_revenue": lambda: days.hint("rebalance"),
+        "product_performance": lambda: product_performance(products, inventory),
+        "inventory_health": lambda: inventory_health(products, inventory),
+        "customer_summary": lambda: customer_summary(buyers, customers),
+        "executive_kpis": lambda: executive_kpis(totals),
     }
 
 
@@ -173,3 +196,24 @@ def control_totals(gold: Namespace) -> DataFrame:
         )
         for name, (revenue, units) in CONTROL_COLUMNS.items()
     )
+
+
+def _totals_by(sales: DataFrame, grain: str) -> DataFrame:
+    return sales.groupBy(grain).agg(*measures(FIGURES[grain]))
+
+
+@cache
+def _definitions() -> dict[str, Column]:
+    revenue, transactions = F.sum("line_revenue"), F.sum("transactions")
+    return {
+        "total_revenue": revenue,
+        "total_spend": revenue,
+        "total_transactions": transactions,
+        "total_orders": transactions,
+        "total_units_sold": F.sum("quantity"),
+        "priced_lines": F.count("line_revenue"),
+        "avg_order_value": mean_to_cents("line_revenue"),
+        "avg_selling_price": mean_to_cents("unit_price").cast(PRICE),
+        "first_purchase": F.min("sale_date"),
+        "last_purchase": F.max("sale_date"),
+    }

@@ -5,68 +5,92 @@ rebuild, so the table ends up as if it had been built from all deliveries at onc
 delivery twice changes nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.operators.joins import join_nulls_equal
+from feedmill.operators.joins import join_nulls_equal, stack
 from feedmill.plans import gold, silver
 from feedmill.storage.scratch import materialize
 from feedmill.storage.table import Table, Tags
 
-DAILY_FIGURES = ("total_revenue", "total_transactions", "total_units_sold", "avg_order_value")
-
 
 @dataclass(frozen=True)
-class MergeResult:
-    """The table after a merge, and a ``merge_action`` for each key of the delivery."""
+class Merge:
+    """A delivery's ``batch``, with one row per key, set against the table as it was ``before``.
+
+    ``matches`` holds the batch rows whose key the table had. Each tells whether it ``wins`` over
+    the stored row, and has a ``merge_action``. Stored rows without a match get ``idle_action``.
+    """
 
-    rows: DataFrame
-    actions: DataFrame
+    before: DataFrame
+    batch: DataFrame
+    matches: DataFrame
     key: Sequence[str]
-    action_if_absent: str
+    idle_action: str
 
-    def labelled_rows(self) -> DataFrame:
-        """The whole table, each row with what the merge did to it."""
-        labelled = join_nulls_equal(self.rows, self.actions, self.key)
-        return labelled.fillna({"merge_action": self.action_if_absent})
+    def inserted(self) -> DataFrame:
+        return join_nulls_equal(self.batch, self.matches.select(*self.key), self.key, "anti")
 
+    def replacing(self) -> DataFrame:
+        return self.matches.where("wins").drop("wins")
 
-def merge_sales(table: Table, delivery: DataFrame, tags: Tags | None = None) -> MergeResult:
+    def labelled_rows(self) -> DataFrame:
+        """The whole table after the merge, each row with what the merge did to it.
+
+        Only the matches are joined to the table, so the new rows add nothing to that join.
+        """
+        verdicts = self.matches.select(*self.key, "wins", "merge_action")
+        staying = join_nulls_equal(self.before, verdicts, self.key).where("wins IS NOT TRUE")
+        return stack(
+            [
+                staying.drop("wins").fillna({"merge_action": self.idle_action}),
+                self.replacing(),
+                self.inserted().withColumn("merge_action", F.lit("inserted")),
+            ]
+        )
+
+
+def merge_sales(table: Table, delivery: DataFrame, tags: Tags | None = None) -> Merge:
     """Merge Bronze sales of any age into Silver; each is "inserted", "replaced" or "kept".
 
     Only the stored sales of the days that the delivery mentions are compared with it.
     """
-    key, batch = silver.SALE_KEY, materialize(silver.sales(delivery))
-    same_days = table.read().where(_on_days_of(batch))
-    contest = _contest(batch, same_days, key, silver.sale_order())
-    outcome = _store_winners(table, silver.in_date_order(contest), key, tags)
-    action = _action(if_won="replaced", if_lost="kept")
-    return MergeResult(table.read(), outcome.select(*key, action), key, "kept")
+    key, before, batch = silver.SALE_KEY, table.read(), materialize(silver.sales(delivery))
+    action = F.when(F.col("wins"), "replaced").otherwise("kept")
+    matches = _match(batch, before.where(_on_days_of(batch)), key, silver.sale_order(), action)
+    merge = Merge(before, batch, matches, key, idle_action="kept")
+    _store(table, merge, tags, arrange=silver.in_date_order)
+    return merge
 
 
-def upsert_inventory(table: Table, delivery: DataFrame, tags: Tags | None = None) -> MergeResult:
+def upsert_inventory(table: Table, delivery: DataFrame, tags: Tags | None = None) -> Merge:
     """Upsert Bronze stock reports; a product is "inserted", "updated", "stale" or "untouched"."""
-    key, batch = ["product_id"], materialize(silver.inventory(delivery))
-    contest = _contest(batch, table.read(), key, silver.report_order())
-    outcome = _store_winners(table, contest, key, tags)
-    action = _action(if_won="updated", if_lost="stale")
-    return MergeResult(table.read(), outcome.select(*key, action), key, "untouched")
+    key, before, batch = ["product_id"], table.read(), materialize(silver.inventory(delivery))
+    action = F.when(F.col("wins"), "updated").otherwise("stale")
+    matches = _match(batch, before, key, silver.report_order(), action)
+    merge = Merge(before, batch, matches, key, idle_action="untouched")
+    _store(table, merge, tags)
+    return merge
 
 
-def upsert_customers(table: Table, delivery: DataFrame) -> MergeResult:
+def upsert_customers(table: Table, delivery: DataFrame, tags: Tags | None = None) -> Merge:
     """Upsert Bronze records into the current customers: "inserted", "updated" or "unchanged".
 
     A record that is merely sent again moves the load time but counts as unchanged.
     """
-    key = ["customer_id"]
+    key, before = ["customer_id"], table.read()
     batch = materialize(silver.current_customers(silver.customers(delivery)))
-    contest = _contest(batch, table.read(), key, silver.customer_order(), silver.CUSTOMER_DETAILS)
-    outcome = _store_winners(table, contest, key)
-    action = _action(F.when(F.col("differs"), "updated").otherwise("unchanged"), "unchanged")
-    return MergeResult(table.read(), outcome.select(*key, action), key, "unchanged")
+    sent, stored = (
+        F.struct(*(f"{side}{name}" for name in silver.CUSTOMER_DETAILS)) for side in ("", "stored.")
+    )
+    action = F.when(F.col("wins") & (sent != stored), "updated").otherwise("unchanged")
+    matches = _match(batch, before, key, silver.customer_order(), action, silver.CUSTOMER_DETAILS)
+    merge = Merge(before, batch, matches, key, idle_action="unchanged")
+    _store(table, merge, tags)
+    return merge
 
 
 def restate_daily_revenue(sales: Table, daily_revenue: Table, delivery: DataFrame) -> DataFrame:
@@ -76,13 +100,14 @@ def restate_daily_revenue(sales: Table, daily_revenue: Table, delivery: DataFram
     repairs a run that stopped between the two tables. Returns every day with the revenue it had
     before and a ``day_status`` of "new", "restated" or "unchanged".
     """
-    before = daily_revenue.read().select("sale_date", F.struct(*DAILY_FIGURES).alias("before"))
-    merged = merge_sales(sales, delivery)
-    touched = silver.valid_sales(merged.rows).where(_on_days_of(merged.actions))
+    figures = F.struct(*gold.FIGURES["sale_date"])
+    before = daily_revenue.read().select("sale_date", figures.alias("before"))
+    merge = merge_sales(sales, delivery)
+    touched = silver.valid_sales(sales.read()).where(_on_days_of(merge.batch))
     daily_revenue.upsert(gold.daily_revenue(touched), ["sale_date"])
     status = (
         F.when(F.isnull("before"), "new")
-        .when(F.col("before") == F.struct(*DAILY_FIGURES), "unchanged")
+        .when(F.col("before") == figures, "unchanged")
         .otherwise("restated")
     )
     return (
@@ -93,43 +118,32 @@ def restate_daily_revenue(sales: Table, daily_revenue: Table, delivery: DataFram
     )
 
 
-def _contest(
+def _match(
     batch: DataFrame,
     stored: DataFrame,
     key: Sequence[str],
     order: Column,
+    action: Column,
     compared: Sequence[str] = (),
 ) -> DataFrame:
-    """Each batch row with whether it ``is_new``, ``wins``, and ``differs`` in ``compared``.
+    """A ``Merge``'s matches; ``action`` may use ``wins`` and ``stored.<compared column>``.
 
-    The semi join comes first so that a batch small enough to broadcast spares the table a shuffle.
+    The join is an inner one, so a batch small enough to broadcast spares the table a shuffle.
     """
-    values = F.struct(*compared)
-    rivals = join_nulls_equal(stored, batch.select(*key), key, "semi").select(
-        *key, order.alias("stored_order"), values.alias("stored_values")
-    )
-    is_new = F.isnull("stored_order")
-    return join_nulls_equal(batch, rivals, key).select(
-        *batch.columns,
-        is_new.alias("is_new"),
-        (is_new | (order < F.col("stored_order"))).alias("wins"),
-        (values != F.col("stored_values")).alias("differs"),
-    )
-
-
-def _store_winners(
-    table: Table, contest: DataFrame, key: Sequence[str], tags: Tags | None = None
-) -> DataFrame:
-    outcome = materialize(contest)
-    winners = outcome.where("wins").drop("wins", "differs")
-    inserted, replacing = (winners.where(test).drop("is_new") for test in ("is_new", "NOT is_new"))
-    table.upsert(replacing, key, new_rows=inserted, tags=tags)
-    return outcome
-
-
-def _action(if_won: Column | str, if_lost: str) -> Column:
-    action = F.when(F.col("is_new"), "inserted").when(F.col("wins"), if_won).otherwise(if_lost)
-    return action.alias("merge_action")
+    rivals = stored.select(*key, order.alias("stored_order"), F.struct(*compared).alias("stored"))
+    pairs = join_nulls_equal(batch, rivals, key, "inner")
+    judged = pairs.withColumn("wins", order < F.col("stored_order"))
+    return materialize(judged.select(*batch.columns, "wins", action.alias("merge_action")))
+
+
+def _store(
+    table: Table,
+    merge: Merge,
+    tags: Tags | None,
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    replacing = merge.replacing().drop("merge_action").hint("rebalance")
+    table.upsert(replacing, merge.key, new_rows=arrange(merge.inserted()), tags=tags)
 
 
 def _on_days_of(sales: DataFrame) -> Column:

@@ -133,7 +133,7 @@ def gold_inventory_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer record with its orders, spend and purchase dates, highest spend first."""
     data = open_dataset(spark, data_dir)
-    rows = gold.customer_summary(data.valid_sales(), data.customers())
+    rows = gold.customer_summary(gold.customer_totals(data.valid_sales()), data.customers())
     stored = Lakehouse.temporary(spark).gold.store("customer_summary", rows)
     # The last term lets the sort spread the many records of one account over several tasks.
     return stored.orderBy(F.desc("total_spend"), "customer_id", F.spark_partition_id())
@@ -141,7 +141,7 @@ def gold_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of revenue, orders, buyers, products and the period that they cover."""
-    rows = gold.executive_kpis(open_dataset(spark, data_dir).valid_sales())
+    rows = gold.executive_kpis(gold.all_totals(open_dataset(spark, data_dir).valid_sales()))
     return Lakehouse.temporary(spark).gold.store("executive_kpis", rows)
 
 

@@ -17,7 +17,7 @@ from feedmill.operators.joins import stack
 from feedmill.plans import bronze, gold, silver
 from feedmill.sources.feeds import FEEDS
 from feedmill.storage.journal import Journal
-from feedmill.storage.lakehouse import Builders, Lakehouse
+from feedmill.storage.lakehouse import Lakehouse
 from feedmill.storage.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
@@ -101,33 +101,34 @@ def _carry_out(run: Run, lakehouse: Lakehouse, steps: list[str]) -> None:
             if f"{layer}.{name}" in steps
             and namespace.table(name).tags().get("refresh_id") != run.refresh_id
         ]
-        if not pending:
-            continue
-        tags = {"refresh_id": run.refresh_id, "run_no": run.run_no}
-        if layer == "silver":
-            _report_load(lakehouse)
-            tags |= bronze.stored_versions(lakehouse.bronze)
-        with scratch_scope():
-            builders = _builders(layer, run, lakehouse)
-            namespace.rebuild({name: builders[name] for name in pending}, tags)
+        if pending:
+            with scratch_scope():
+                _build(layer, pending, run, lakehouse)
     if steps == STEPS:
         runs.add(len(runs), asdict(replace(run, finished=True)))
 
 
+def _build(layer: str, names: list[str], run: Run, lakehouse: Lakehouse) -> None:
+    tags = {"refresh_id": run.refresh_id, "run_no": run.run_no}
+    if layer == "bronze":
+        feeds = [feed for feed in FEEDS if feed.table in names]
+        ingested_at = datetime.fromisoformat(run.ingested_at)
+        bronze.load(run.landing_dir, feeds, lakehouse.bronze, ingested_at, tags)
+        _report_load(lakehouse)
+        return
+    if layer == "silver":
+        builders = silver.builders(bronze.stored_feeds(lakehouse.bronze))
+        tags |= bronze.stored_versions(lakehouse.bronze)
+    else:
+        builders = gold.builders(lakehouse.silver)
+    lakehouse.layer(layer).rebuild({name: builders[name] for name in names}, tags)
+
+
 def _report_load(lakehouse: Lakehouse) -> None:
     bronze.log_schemas(lakehouse.bronze)
     for feed, metric, count in bronze.load_profile(lakehouse.bronze).collect():
         log.info("Bronze %s: %s = %d", feed, metric, count)
 
 
-def _builders(layer: str, run: Run, lakehouse: Lakehouse) -> Builders:
-    if layer == "bronze":
-        ingested_at = datetime.fromisoformat(run.ingested_at)
-        return bronze.builders(run.landing_dir, lakehouse.bronze, ingested_at)
-    if layer == "silver":
-        return silver.builders(bronze.stored_feeds(lakehouse.bronze))
-    return gold.builders(lakehouse.silver)
-
-
 def _runs(lakehouse: Lakehouse) -> Journal:
     return Journal(lakehouse.bronze.spark, f"{lakehouse.bronze.path}/refresh_runs")

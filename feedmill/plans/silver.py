@@ -1,6 +1,7 @@
 """Silver: typed, standardised and deduplicated rows. Bad rows are flagged, never dropped."""
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +51,8 @@ VALUE_READERS = {
 }
 
 
-def checked_values(feed: Feed) -> dict[str, Column]:
+@cache
+def checked_values(feed: Feed) -> Mapping[str, Column]:
     """The cleaned form of every column of a feed that cleaning may reject, by column name."""
     values = {name: read(F.col(name)) for name, read in VALUE_READERS[feed].items()}
     return {**values, feed.date_column: read_date(F.col(feed.date_column), feed.date_patterns)}

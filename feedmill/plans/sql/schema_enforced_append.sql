@@ -1,20 +1,6 @@
 -- Whether each landed file's header fits its feed, and the rows appended.
--- uses: landed_files
-WITH feeds (feed, loaded_rows, column_names) AS (
-    SELECT 'sales', count(*), [
-        'sale_id', 'product_id', 'customer_id', 'sale_date', 'quantity', 'unit_price',
-        'store_id', 'notes'
-    ] FROM raw_sales
-    UNION ALL SELECT 'inventory', count(*), [
-        'product_id', 'product_name', 'category', 'stock_qty', 'reorder_level',
-        'unit_cost', 'last_updated', 'supplier'
-    ] FROM raw_inventory
-    UNION ALL SELECT 'customers', count(*), [
-        'customer_id', 'full_name', 'email', 'phone', 'city', 'signup_date',
-        'loyalty_tier'
-    ] FROM raw_customers
-),
-checked AS (
+-- uses: landed_files, feed_columns
+WITH checked AS (
     SELECT
         *,
         [c FOR c IN column_names IF NOT list_contains(names, replace(c, '_', ''))] AS missing,
@@ -22,7 +8,7 @@ checked AS (
         len(missing) = 0 AND unexpected_fields = 0 AS accepted,
         if(accepted, records, 0) AS rows_appended
     FROM landed_files
-    JOIN feeds USING (feed)
+    JOIN feed_columns USING (feed)
 )
 SELECT
     feed,

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.dataset import open_dataset
 from feedmill.operators.joins import stack
-from feedmill.plans.silver import valid_sales
-from feedmill.quality import audits, conflicts, profiles, repairs, timeliness
+from feedmill.plans.silver import SALE_KEY
+from feedmill.quality import audits, conflicts, layouts, profiles, repairs, timeliness
 from feedmill.session import run_together
 from feedmill.sources.feeds import FEEDS, SALES, Feed
+from feedmill.sources.landing import LandedFiles
 
 
 def bronze_feed_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +39,12 @@ def rejected_value_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_each_feed(spark, data_dir, repairs.suggest_repairs)
 
 
+def recoverable_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales and revenue that each month would gain if the rejected values were repaired."""
+    data = open_dataset(spark, data_dir)
+    return repairs.recoverable_revenue(data.raw(SALES), data.valid_sales())
+
+
 def vendor_delivery_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each vendor sends each feed, and which vendors have fallen silent."""
     return _for_each_feed(spark, data_dir, timeliness.delivery_cadence)
@@ -50,9 +57,17 @@ def sales_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of every landed file, inferred from all of its values."""
-    data = open_dataset(spark, data_dir)
-    deliveries = run_together(spark, [partial(data.landed, feed) for feed in FEEDS])
-    return stack(map(profiles.inferred_types, deliveries))
+    return _for_landed_files(spark, data_dir, profiles.inferred_types)
+
+
+def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headers that each vendor has used, and the values lost to fields that match nothing."""
+    return _for_landed_files(spark, data_dir, layouts.header_drift)
+
+
+def corrupt_record_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What broke each malformed line, and the line as it was probably meant."""
+    return _for_landed_files(spark, data_dir, layouts.diagnose_corrupt_records)
 
 
 def sales_exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +110,8 @@ def orphan_sales_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid sales priced far from the product's usual price, as by a slipped decimal point."""
-    return conflicts.price_outliers(valid_sales(open_dataset(spark, data_dir).stored_sales()))
+    data = open_dataset(spark, data_dir)
+    return conflicts.price_outliers(data.reusable(data.valid_sales().select("sale_id", *SALE_KEY)))
 
 
 def _for_each_feed(
@@ -103,3 +119,10 @@ def _for_each_feed(
 ) -> DataFrame:
     data = open_dataset(spark, data_dir)
     return stack(report(data.raw(feed), feed) for feed in FEEDS)
+
+
+def _for_landed_files(
+    spark: SparkSession, data_dir: str, report: Callable[[LandedFiles], DataFrame]
+) -> DataFrame:
+    data = open_dataset(spark, data_dir)
+    return stack(map(report, run_together(spark, [partial(data.landed, feed) for feed in FEEDS])))

@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions import text
-from feedmill.functions.dates import read_date
-from feedmill.functions.numbers import read_integer, read_price
-from feedmill.plans.silver import VALUE_READERS
+from feedmill.functions.dates import month_of, read_date
+from feedmill.functions.numbers import or_zero, read_integer, read_price
+from feedmill.operators.joins import look_up, stack
+from feedmill.plans.silver import VALUE_READERS, checked_values, distinct_sales
 from feedmill.quality.profiles import rejected_values
-from feedmill.sources.feeds import Feed
+from feedmill.sources.feeds import SALES, Feed
+from feedmill.storage.scratch import materialize
 
 Reader = Callable[[Column], Column]
 
@@ -62,6 +64,37 @@ def suggest_repairs(raw: DataFrame, feed: Feed) -> DataFrame:
     return rejected.select("table_name", column, value, "row_count", "diagnosis.*")
 
 
+def apply_repairs(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The Bronze rows as they would be had the vendors sent every suggested value."""
+    suggestions = materialize(suggest_repairs(raw, feed)).dropna(subset="suggested_value")
+    for name in checked_values(feed):
+        of_column = suggestions.where(F.col("column_name") == name)
+        meanings = of_column.select("raw_value", "suggested_value").toDF(name, "meant")
+        raw = look_up(raw, meanings, [name]).withColumn(name, F.coalesce("meant", name))
+        raw = raw.drop("meant")
+    return raw
+
+
+def recoverable_revenue(raw: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per month, the valid ``sales`` and their revenue, and what the repairs would add to both.
+
+    The repaired rows are deduplicated with all others, so a broken copy of a sale that is already
+    counted adds nothing.
+    """
+    repaired = distinct_sales(apply_repairs(raw, SALES)).where("is_valid_record")
+    entries = stack(
+        rows.select("sale_date", "line_revenue", F.lit(sign).alias("sign"))
+        for rows, sign in ((sales, -1), (repaired, 1))
+    )
+    sign, revenue = F.col("sign"), F.col("line_revenue")
+    return entries.groupBy(month_of("sale_date").alias("sale_month")).agg(
+        F.count_if(sign < 0).alias("sale_rows"),
+        or_zero(F.sum(F.when(sign < 0, revenue))).alias("revenue"),
+        F.sum(sign).alias("recoverable_rows"),
+        or_zero(F.sum(F.when(sign < 0, -revenue).otherwise(revenue))).alias("recoverable_revenue"),
+    )
+
+
 def _rewrites(read: Reader) -> dict[str, Reader]:
     def repair(pattern: str, replacement: str, value: Column) -> Column:
         return read(F.regexp_replace(value, pattern, replacement))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.csv import field_value, header_names, split_fields
 from feedmill.functions.numbers import or_zero
+from feedmill.functions.projection import computed_once
 from feedmill.functions.text import empty_as_null, letters_only
 from feedmill.sources.feeds import CORRUPT_RECORD, INGESTED_AT, SOURCE_FILE, Feed
 from feedmill.storage.files import Folder
@@ -43,8 +44,7 @@ class LandedFiles:
     @classmethod
     def from_archive(cls, archive: DataFrame, feed: Feed) -> Self:
         lines = archive.withColumn("file_id", F.col("file_name"))
-        first_lines = lines.where(F.col("line_no") == 1).drop("line_no", "landed_at")
-        return cls(feed, lines, _headers(materialize(first_lines)), _names(lines))
+        return cls(feed, lines, _headers(lines.where(F.col("line_no") == 1)), _names(lines))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, landing_dir: str, feed: Feed) -> Self:
@@ -66,24 +66,18 @@ class LandedFiles:
         snapshot = materialize(scan.withColumn("position", F.monotonically_increasing_id()))
         split = ["file_id", "split_start"]
         extents = snapshot.groupBy(*split, "file_name").agg(
-            F.min("position").alias("first_position"),
-            F.count("*").alias("line_count"),
-            F.min_by("line_text", "position").alias("first_line"),
+            F.min("position").alias("first_position"), F.count("*").alias("line_count")
         )
-        extents = materialize(extents)
         in_file = Window.partitionBy("file_id").orderBy("split_start")
         lines_before = F.sum("line_count").over(in_file) - F.col("line_count")
-        shifts = extents.select(*split, (lines_before + 1 - F.col("first_position")).alias("shift"))
-        lines = snapshot.join(shifts, split).select(
-            "file_name",
-            (F.col("position") + F.col("shift")).alias("line_no"),
-            "line_text",
-            "landed_at",
-            "file_id",
+        shift = (lines_before + 1 - F.col("first_position")).alias("shift")
+        shifts = materialize(extents.select(*split, "file_name", shift))
+        lines = snapshot.join(shifts.drop("file_name"), split).withColumn(
+            "line_no", F.col("position") + F.col("shift")
         )
-        first_lines = extents.where((F.col("split_start") == 0) & (F.col("first_line") != ""))
-        headers = _headers(first_lines.withColumnRenamed("first_line", "line_text"))
-        return cls(feed, lines, headers, _names(extents))
+        first_lines = lines.where("split_start = 0 AND line_no = 1 AND line_text != ''")
+        numbered = lines.drop("split_start", "position", "shift")
+        return cls(feed, numbered, _headers(first_lines), _names(shifts))
 
     def only(self, files: DataFrame) -> Self:
         """Just the files whose ``file_id`` is listed."""
@@ -114,7 +108,7 @@ class LandedFiles:
             self.lines.where(_is_record())
             .join(layouts, "file_id", "left")
             .withColumn("expected_fields", or_zero("expected_fields"))
-            .withColumn("fields", split_fields(F.col("line_text")))
+            .select("*", computed_once(fields=split_fields(F.col("line_text"))))
             .withColumn("found_fields", F.size("fields"))
             .withColumn("is_corrupt", F.col("found_fields") != F.col("expected_fields"))
         )
@@ -151,6 +145,12 @@ def column_positions(header: Column, feed: Feed) -> Column:
     return F.array(*((or_zero(place) - 1).cast("int") for place in found))
 
 
+def missing_columns(positions: Column, feed: Feed) -> Column:
+    """The sorted names of the columns that ``column_positions`` did not find."""
+    names = (F.when(positions[index] < 0, name) for index, name in enumerate(feed.columns))
+    return F.sort_array(F.array_compact(F.array(*names)))
+
+
 def locate_lines(text: DataFrame) -> DataFrame:
     """The lines of a batch or streaming text scan, each with the file and split it came from."""
     path = F.col("_metadata.file_path")
@@ -172,7 +172,7 @@ def _unescape(path_part: Column) -> Column:
 
 def _headers(first_lines: DataFrame) -> DataFrame:
     header = header_names(F.col("line_text"))
-    return first_lines.select("file_id", "file_name", header.alias("header"))
+    return materialize(first_lines.select("file_id", "file_name", header.alias("header")))
 
 
 def _names(rows: DataFrame) -> DataFrame:

@@ -22,6 +22,10 @@ log = logging.getLogger(__name__)
 
 Tags = Mapping[str, str | int]
 
+# Rows that are merely stored again lie apart from arriving ones, which a stream may be following.
+ARRIVING = "data"
+COMPACTED = "compacted"
+
 # Upserted rows are folded into the table once they outweigh both of these. A rewrite is then paid
 # for by changes in proportion to its size, however large the table is.
 FOLD_ABOVE_BYTES = 32 * 2**20
@@ -79,8 +83,9 @@ class Table:
         self.namespace = namespace
         self.name = name
         self.path = f"{namespace_path}/{name}"
+        self.arrivals = f"{self.path}/{ARRIVING}"
         self._namespace_path = namespace_path
-        self._data = Folder(spark, f"{self.path}/data")
+        self._files = Folder(spark, self.path)
         self._versions = Journal(spark, f"{self.path}/versions")
 
     def current(self) -> Version | None:
@@ -153,14 +158,14 @@ class Table:
         state.changes.append(self._write(changed))
         if len(state.changes) > MAX_CHANGE_FOLDERS:
             latest = self.spark.sql(_changes_query(state), changes=self._scan_changes(state))
-            state = replace(state, changes=[self._write(latest)])
+            state = replace(state, changes=[self._write(latest, COMPACTED)])
         state = self._commit(state, "upsert", tags)
         return self.compact() if self._has_many_changes(state) else state
 
     def compact(self) -> Version:
         """Store the same rows again as one folder, after many appends or upserts."""
         number, rows = len(self._versions), self.read()
-        state = Version(number, rows.schema.jsonValue(), [self._write(rows)])
+        state = Version(number, rows.schema.jsonValue(), [self._write(rows, COMPACTED)])
         return self._commit(state, "compact", self.tags())
 
     def restore(self, version: int) -> Version:
@@ -172,7 +177,7 @@ class Table:
         """Create the namespace if it is missing and point the view at the latest version."""
         state = self._version(None)
         rows, changes = (
-            f"parquet.`{self._data.path}/{{{','.join(folders)}}}`"
+            f"parquet.`{self._files.path}/{{{','.join(folders)}}}`"
             for folders in (state.folders, state.changes)
         )
         self.spark.sql(
@@ -199,18 +204,18 @@ class Table:
         return replace(current, number=current.number + 1)
 
     def _has_many_changes(self, state: Version) -> bool:
-        changed = sum(map(self._data.size, state.changes))
+        changed = sum(map(self._files.size, state.changes))
         if changed <= FOLD_ABOVE_BYTES:
             return False
-        return changed > FOLD_ABOVE_SHARE * sum(map(self._data.size, state.folders))
+        return changed > FOLD_ABOVE_SHARE * sum(map(self._files.size, state.folders))
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = uuid4().hex
-        rows.write.parquet(f"{self._data.path}/{folder}")
+    def _write(self, rows: DataFrame, area: str = ARRIVING) -> str:
+        folder = f"{area}/{uuid4().hex}"
+        rows.write.parquet(f"{self._files.path}/{folder}")
         return folder
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        paths = [f"{self._data.path}/{folder}" for folder in folders]
+        paths = [f"{self._files.path}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _scan_changes(self, state: Version) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedmill.functions.dates import moment, utc_now
-from feedmill.plans.bronze import FULL_LOAD, file_ledger
+from feedmill.plans.bronze import file_ledger, fully_loaded_files
 from feedmill.sources.feeds import CORRUPT_RECORD, SOURCE_FILE, Feed
 from feedmill.sources.landing import LandedFiles, locate_lines
 from feedmill.storage.journal import Journal
@@ -34,7 +34,7 @@ def ingest_files(
     spark, table, ledger = bronze.spark, bronze.table(feed.table), file_ledger(feed, bronze)
     table.create(feed.bronze_schema)
     ledger.create(StructType.fromDDL(LEDGER_SCHEMA))
-    fully_loaded = ledger.read().where(F.col("loaded_in_run") == FULL_LOAD)
+    fully_loaded = fully_loaded_files(feed, bronze)
     runs = Journal(spark, f"{table.path}/runs")
     run_no = len(runs) + 1
     runs.add(run_no - 1, {"landing_dir": landing_dir, "started_at": utc_now().isoformat()})

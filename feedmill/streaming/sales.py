@@ -106,7 +106,7 @@ def keep_customer_summary(
         .groupBy("customer_id")
         .agg(
             F.min_by("details", "record_order").alias("details"),
-            F.struct(*gold.customer_measures()).alias("figures"),
+            F.struct(*gold.measures(gold.FIGURES["customer_id"])).alias("figures"),
         )
         .where(F.isnotnull("details"))
         .select("customer_id", "details.*", "figures.*")

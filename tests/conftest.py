@@ -8,6 +8,9 @@ from feedmill.storage.lakehouse import Lakehouse
 from tests.messy_data import messy_tables
 from tests.support import write_dataset
 
+# On small data the JVM would spend more time optimising code than running it.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4, 2]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
@@ -49,6 +53,11 @@ def empty_dir(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module", params=["generated_dir", "messy_dir", "empty_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def lakehouse(spark) -> Lakehouse:
     return Lakehouse.temporary(spark)

@@ -6,7 +6,7 @@ import pytest
 
 from feedmill.catalog import named_queries
 from feedmill.cli import main
-from feedmill.sources.feeds import INVENTORY
+from feedmill.sources.feeds import INVENTORY, SALES
 from tests.shop import FIRST_DELIVERY, SECOND_DELIVERY, deliver
 from tests.support import bronze_frame, report, values
 
@@ -57,6 +57,16 @@ def test_streams_catch_up_and_stop(spark, run, tmp_path):
     assert "OUT OF STOCK" in run("show", "gold.live_low_stock")
 
 
+def test_stream_follows_bronze_and_is_not_misled_by_compaction(spark, run, tmp_path):
+    for name, delivery in {"first": FIRST_DELIVERY, "second": SECOND_DELIVERY}.items():
+        run("ingest", "sales", "--landing", deliver(tmp_path / "landing", name, delivery))
+        run("compact", "bronze.raw_sales")
+        run("stream", "gold.live_feed_quality", "--state-partitions", 2)
+    windows = spark.table(f"{tmp_path.name}_gold.live_feed_quality")
+    lines = len(FIRST_DELIVERY[SALES]) + len(SECOND_DELIVERY[SALES])
+    assert sum(values(windows, "total_rows")) == 4 * lines
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

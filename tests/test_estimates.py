@@ -1,4 +1,4 @@
-"""Sketches, samples and suggestions against exact answers."""
+"""Sketches and samples against exact answers."""
 
 import random
 from collections import Counter
@@ -15,22 +15,7 @@ from feedmill.quality import audits
 from feedmill.quality import queries as quality
 from feedmill.quality.profiles import PREVIEWS
 from feedmill.sources.feeds import SALES
-from tests.support import (
-    assert_same_rows,
-    bronze_frame,
-    customer,
-    expected_frame,
-    report,
-    run_sql,
-    sale,
-    values,
-    write_dataset,
-)
-
-
-@pytest.fixture(params=["generated_dir", "messy_dir", "empty_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+from tests.support import assert_same_rows, bronze_frame, expected_frame, run_sql, sale, values
 
 
 def valid_sales(data_dir: str) -> pd.DataFrame:
@@ -122,55 +107,3 @@ def test_preview_shows_uncleaned_input_rows(spark, data_dir):
         assert sorted(row["row_no"] for row in shown) == list(range(1, min(limit, len(sent)) + 1))
         shown_values = Counter(tuple(row[name] for name in columns) for row in shown)
         assert shown_values <= Counter(tuple(row.values()) for row in sent)
-
-
-# Deliberately broken values, made up for the test, with their fault and what they meant.
-BROKEN = {
-    (sale, "quantity"): {
-        "2 pcs": ("unit after number", "2"),
-        "3.0": ("zero fraction", "3"),
-        "1.5": ("unreadable", None),
-        " ": ("blank", None),
-    },
-    (sale, "sale_date"): {
-        " 2024-03-09": ("padded", "2024-03-09"),
-        "2024-03-09T10:15:00Z": ("time of day", "2024-03-09"),
-        "3/9/2024": ("other format", "2024-03-09"),
-        "31/01/2024": ("day first", "2024-01-31"),
-        "09.03.2024": ("day first", "2024-03-09"),
-        "02/30/2024": ("unreadable", None),
-    },
-    (report, "unit_cost"): {
-        "€4.5": ("currency sign", "4.50"),
-        "4,45": ("decimal comma", "4.45"),
-        "1,234.50": ("thousands separator", "1234.50"),
-        "1,234": ("unreadable", None),
-    },
-    (customer, "phone"): {
-        "+1 (212) 555-0101": ("area code", "555-0101"),
-        "555-0101 x12": ("extension", "555-0101"),
-        "555-010": ("unreadable", None),
-    },
-    (customer, "email"): {"Ada@@shop.example": ("doubled @", "ada@shop.example")},
-}
-
-
-def test_repairs_restore_what_was_meant(spark, tmp_path):
-    tables = {sale: [sale()], report: [report(unit_cost=None)], customer: []}
-    for (row, column), faults in BROKEN.items():
-        tables[row] += [row(**{column: text}) for text in faults] * 2
-    names = ("raw_sales", "raw_inventory", "raw_customers")
-    data_dir = write_dataset(tmp_path, **dict(zip(names, tables.values())))
-    expected = [
-        (column, text, 2, *repair)
-        for (_, column), faults in BROKEN.items()
-        for text, repair in faults.items()
-    ]
-    repairs = quality.rejected_value_repairs(spark, data_dir).drop("table_name")
-    assert values(repairs) == sorted(expected)
-
-
-def test_repairs_cover_every_rejected_value(spark, data_dir):
-    columns = ["table_name", "column_name", "raw_value", "row_count"]
-    repairs = quality.rejected_value_repairs(spark, data_dir).select(columns)
-    assert_same_rows(repairs, run_sql(data_dir, statement("rejected_values")).select(columns))

@@ -61,7 +61,7 @@ def test_no_gold_table_forces_a_broadcast(plan_of, data):
     tables = [
         gold.product_performance(totals, data.inventory()),
         gold.inventory_health(totals, data.inventory()),
-        gold.customer_summary(data.valid_sales(), data.customers()),
+        gold.customer_summary(gold.customer_totals(data.valid_sales()), data.customers()),
     ]
     assert not re.search("Broadcast|Cartesian", "".join(map(plan_of, tables)))
 

@@ -8,12 +8,13 @@ from tests.support import assert_same_rows, run_sql, running_ahead, selected_nam
 
 QUERIES = named_queries()
 
-# Estimates, samples and models have tests of their own.
+# Estimates, samples, repairs and models have tests of their own.
 WITHOUT_FIXED_RESULT = {
     "approx_best_sellers",
     "approx_order_value_quantiles",
     "approx_unique_buyers",
     "bronze_feed_preview",
+    "corrupt_record_repairs",
     "customer_churn_scores",
     "customer_segments",
     "delivery_anomaly_scores",
@@ -21,6 +22,7 @@ WITHOUT_FIXED_RESULT = {
     "missing_price_estimates",
     "product_demand_forecast",
     "product_recommendations",
+    "recoverable_revenue",
     "rejected_value_repairs",
     "sales_audit_sample",
 }
@@ -42,11 +44,6 @@ RENAMED = {
 }
 
 
-@pytest.fixture(scope="module", params=["generated_dir", "messy_dir", "empty_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
     names = selected_names(request)

@@ -8,9 +8,10 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
-from feedmill.plans import gold, merges, refresh, silver, update
+from feedmill.dataset import Dataset
+from feedmill.plans import bronze, gold, merges, refresh, silver, update
 from feedmill.quality import audits
-from feedmill.sources.feeds import INVENTORY, SALES
+from feedmill.sources.feeds import CUSTOMERS, INVENTORY, SALES
 from feedmill.storage.lakehouse import Lakehouse
 from feedmill.storage.table import Table
 from feedmill.streaming import ingest, monitors, sales
@@ -96,6 +97,37 @@ def test_updates_alone_build_the_lakehouse(lakehouse, tmp_path, undisturbed):
     assert_same_layers(lakehouse, undisturbed)
 
 
+def test_files_of_an_unfinished_full_load_do_not_pass_for_loaded(lakehouse, tmp_path):
+    landing = deliver(tmp_path, "first", FIRST_DELIVERY)
+    with power_cut("raw_sales"):
+        bronze.load_feed(landing, SALES, lakehouse.bronze)
+    with pytest.raises(RuntimeError, match="unfinished"):
+        ingest.load_new_files(landing, SALES, lakehouse.bronze)
+    bronze.load_feed(landing, SALES, lakehouse.bronze)
+    ingest.load_new_files(landing, SALES, lakehouse.bronze)
+    assert lakehouse.bronze.read(SALES.table).count() == len(FIRST_DELIVERY[SALES])
+
+
+@pytest.mark.parametrize(
+    ("feed", "target", "merge"),
+    [
+        (SALES, Dataset.sales, merges.merge_sales),
+        (INVENTORY, Dataset.inventory, merges.upsert_inventory),
+        (CUSTOMERS, Dataset.current_customers, merges.upsert_customers),
+    ],
+)
+def test_merge_stores_the_rows_it_reports_however_often_it_runs(
+    spark, lakehouse, messy_dir, feed, target, merge
+):
+    data, table = Dataset(spark, messy_dir), lakehouse.silver.table(feed.name)
+    table.overwrite(target(data))
+    delivery = data.landed(feed).rows()
+    reported = merge(table, delivery).labelled_rows().drop("merge_action").toArrow()
+    assert_same_rows(table.read(), reported)
+    merge(table, delivery)
+    assert_same_rows(table.read(), reported)
+
+
 def test_restatement_repairs_a_stop_between_silver_and_gold(spark, lakehouse):
     stored, daily = lakehouse.silver.table("sales"), lakehouse.gold.table("daily_revenue")
     loaded = [sale(sale_id="S5"), sale(sale_date="2024-03-10")]
@@ -117,7 +149,7 @@ def test_repeated_upsert_changes_nothing(spark, lakehouse):
     reports = [report(stock_qty="7", last_updated="Mar 10 2024"), report(product_id=None)]
     for actions in (["inserted", "updated"], ["stale", "stale"]):
         merged = merges.upsert_inventory(table, bronze_frame(spark, INVENTORY, reports))
-        assert values(merged.actions, "merge_action") == actions
+        assert values(merged.labelled_rows(), "merge_action") == actions
         assert values(table.read(), "product_id", "stock_qty") == [(None, 50), ("PRD-1", 7)]
 
 

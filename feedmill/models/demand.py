@@ -1,90 +1,92 @@
-"""How many units of each product will sell in the next four weeks."""
+"""How many units of each product will sell in the next four weeks.
+
+A forecast is the product's share of all units sold, times the units of the latest period. Shares
+are free of the growth and the seasons that all products have in common, so a long history can be
+used. Periods count backwards: period 1 ends at the cutoff, and period 0 is the one to forecast.
+"""
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.numbers import or_zero
+from feedmill.functions.numbers import or_zero, ratio
 from feedmill.plans.silver import purchases
 from feedmill.storage.scratch import materialize
 
 PERIOD_DAYS = 28
+LOOKBACK_PERIODS = 13
+TRAINING_PERIODS = 4
+KNOWN_PERIODS = range(1, LOOKBACK_PERIODS + TRAINING_PERIODS + 1)
 
-# The features are the mean units per period over the last period, quarter and year.
-LOOKBACK_PERIODS = (1, 3, 13)
+# The weights tried for a period relative to the next: from the latest alone to a plain mean.
+DECAYS = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
 
-# Each product gives one training example for each of this many periods before the cutoff.
-TRAINING_PERIODS = 4
+# A period counts for at most FREAK_FACTOR * (the product's second best + FREAK_ALLOWANCE) units,
+# so that a bar code scanned as a quantity does not become demand.
+FREAK_FACTOR = 10
+FREAK_ALLOWANCE = 10
 
 
 def forecast_demand(sales: DataFrame, cutoff: date) -> DataFrame:
-    """Each product's forecast units for the period from ``cutoff``, beside the actual ones.
-
-    One regression over all products learns how far to trust a recent spike against the long-run
-    rate, which a single product's sparse sales could not tell. Examples are weighted against
-    their level, since the variance of a count grows with it.
-    """
+    """Each product's forecast units for the period from ``cutoff``, beside the actual ones."""
     series = materialize(_units_per_period(sales, cutoff))
-    training = _examples(series)
-    rates = _rates(0)
-    forecast = rates[-1]
-    if not training.isEmpty():
-        model = LinearRegression(weightCol="weight").fit(training)
-        terms = (float(factor) * rate for factor, rate in zip(model.coefficients, rates))
-        forecast = F.greatest(sum(terms, model.intercept), F.lit(0.0))
+    sums = (or_zero(F.sum(F.element_at("units", period))) for period in KNOWN_PERIODS)
+    market = F.lit([float(units) for units in series.agg(*sums).first()])
+    share = _share(market, decay=F.lit(_best_decay(series, market)), target=F.lit(0))
     return series.select(
-        "product_id",
-        _units(1).alias("previous_units"),
-        "actual_units",
-        forecast.alias("forecast_units"),
+        "product_id", "previous_units", "actual_units", (share * market[0]).alias("forecast_units")
     )
 
 
 def _units_per_period(sales: DataFrame, cutoff: date) -> DataFrame:
-    """One row per product sold before the cutoff, where period 1 ends and period 0 starts.
+    """One row per product sold before the cutoff, with its ``units`` in the known periods."""
 
-    Element n of ``units_back_to`` holds the units of periods 1 through n.
-    """
+    def units_in(period: int) -> Column:
+        return or_zero(F.sum(F.when(F.col("period") == period, F.col("quantity"))))
 
-    def units_in(latest: int, earliest: int) -> Column:
-        return or_zero(F.sum(F.when(F.col("period").between(latest, earliest), F.col("quantity"))))
-
-    periods = range(max(LOOKBACK_PERIODS) + TRAINING_PERIODS + 1)
+    second_best = F.sort_array("units", asc=False)[1]
     return (
         purchases(sales)
         .withColumn("period", F.ceil(F.datediff(F.lit(cutoff), "sale_date") / PERIOD_DAYS))
         .groupBy("product_id")
         .agg(
-            F.max("period").alias("first_period"),
-            F.array(*(units_in(1, period) for period in periods)).alias("units_back_to"),
-            units_in(0, 0).alias("actual_units"),
+            F.max("period").cast("int").alias("first_period"),
+            F.array(*map(units_in, KNOWN_PERIODS)).alias("units"),
+            units_in(1).alias("previous_units"),
+            units_in(0).alias("actual_units"),
         )
         .where(F.col("first_period") > 0)
+        .withColumn("credible", FREAK_FACTOR * (second_best + FREAK_ALLOWANCE))
+        .withColumn("units", F.transform("units", lambda units: F.least(units, "credible")))
     )
 
 
-def _units(latest: Column | int, span: int = 1) -> Column:
-    """The units of ``span`` periods, going back from the period ``latest``."""
-    back_to = F.col("units_back_to")
-    return back_to[latest - 1 + span] - back_to[latest - 1]
+def _best_decay(series: DataFrame, market: Column) -> float:
+    """The decay that would have split the latest periods best among all products.
 
+    One product's sparse sales could not tell how far to trust a recent spike; all together can.
+    """
+    target, decay = F.col("target"), F.col("decay")
+    predicted = _share(market, decay, target) * F.element_at(market, target)
+    error = F.abs(predicted - F.element_at("units", target))
+    errors = (
+        series.withColumn("target", F.explode(F.sequence(F.lit(1), F.lit(TRAINING_PERIODS))))
+        .where(F.col("first_period") > target)
+        .withColumn("decay", F.explode(F.lit(DECAYS)))
+        .groupBy(decay)
+        .agg(F.sum(error.cast("decimal(28,6)")).alias("error"))
+    )
+    best = errors.orderBy("error", decay.desc()).first()
+    return best["decay"] if best else DECAYS[-1]
 
-def _rates(target: Column | int) -> list[Column]:
-    """The features for a target period, from the earlier periods since the product's first sale."""
-    on_sale = F.greatest(F.col("first_period") - target, F.lit(1))
-    return [_units(target + 1, span) / F.least(on_sale, F.lit(span)) for span in LOOKBACK_PERIODS]
 
+def _share(market: Column, decay: Column, target: Column) -> Column:
+    """A product's smoothed share of the market before a period, since its first sale."""
+    periods_on_sale = F.least(F.col("first_period") - target, F.lit(LOOKBACK_PERIODS))
 
-def _examples(series: DataFrame) -> DataFrame:
-    """One training row per product and recent period before which it had already sold."""
-    target = F.col("target")
-    periods = series.withColumn("target", F.explode(F.sequence(F.lit(1), F.lit(TRAINING_PERIODS))))
-    rates = _rates(target)
-    return periods.where(F.col("first_period") > target).select(
-        array_to_vector(F.array(*rates)).alias("features"),
-        _units(target).alias("label"),
-        (1 / (rates[-1] + 1)).alias("weight"),
-    )
+    def faded_sum(per_period: Column) -> Column:
+        oldest_first = F.reverse(F.slice(per_period, target + 1, periods_on_sale))
+        return F.aggregate(oldest_first, F.lit(0.0), lambda total, units: total * decay + units)
+
+    return or_zero(ratio(faded_sum(F.col("units")), faded_sum(market)))

@@ -1,7 +1,9 @@
 -- The current customers over loaded and delivered records, and who really changed.
 -- uses: typed_customers, customer_dedup
 WITH latest AS (
-    SELECT * EXCLUDE (is_delivery, sent), email IS NOT NULL AND phone IS NOT NULL AS has_full_contact
+    SELECT
+        * EXCLUDE (is_delivery, sent),
+        email IS NOT NULL AND phone IS NOT NULL AS has_full_contact
     FROM typed_customers
     WHERE customer_id IS NOT NULL
     QUALIFY row_number() OVER (

@@ -14,8 +14,8 @@ readings AS (
             WHEN regexp_full_match(date_text, '\d{4}-\d\d-\d\d') THEN 'yyyy-MM-dd'
             WHEN feed = 'customers' THEN 'unparsed'
             WHEN regexp_full_match(date_text, '\d\d/\d\d/\d{4}') THEN 'MM/dd/yyyy'
-            WHEN feed = 'inventory'
-                THEN if(regexp_full_match(date_text, '\pL{3} \d\d? \d{4}'), 'MMM d yyyy', 'unparsed')
+            WHEN feed = 'inventory' THEN
+                if(regexp_full_match(date_text, '\pL{3} \d\d? \d{4}'), 'MMM d yyyy', 'unparsed')
             WHEN regexp_full_match(date_text, '\pL{3} \d\d \d{4}') THEN 'MMM dd yyyy'
             WHEN regexp_full_match(date_text, '\d{4}/\d\d/\d\d') THEN 'yyyy/MM/dd'
             ELSE 'unparsed'

@@ -3,7 +3,8 @@
 WITH placed AS (
     SELECT
         *,
-        time_bucket(INTERVAL 6 HOUR, _ingested_at) - to_hours(unnest([0, 6, 12, 18])) AS window_start
+        time_bucket(INTERVAL 6 HOUR, _ingested_at)
+            - to_hours(unnest([0, 6, 12, 18])) AS window_start
     FROM cleaned_sales
 )
 SELECT

@@ -86,6 +86,16 @@ def test_demand_forecast_beats_repeating_the_last_period(spark, data_dir):
     assert found.forecast_units.sum() == pytest.approx(found.actual_units.sum(), rel=0.25)
 
 
+def test_bar_code_scanned_as_a_quantity_does_not_become_demand(spark, shop_dir, tmp_path):
+    scan = sale(product_id="P0", sale_date="2024-03-20", quantity="40170725")
+    spoiled_dir = write_dataset(tmp_path, raw_sales=[*shop_sales(), scan])
+    usual, spoiled = (
+        sum(values(queries.product_demand_forecast(spark, folder), "forecast_units"))
+        for folder in (shop_dir, spoiled_dir)
+    )
+    assert spoiled == pytest.approx(usual, rel=0.05)
+
+
 def test_churn_scores_rank_leavers_first_and_are_calibrated(spark, data_dir):
     found = queries.customer_churn_scores(spark, data_dir).toPandas().set_index("customer_id")
     sales = expected_frame(data_dir, "valid_sales")

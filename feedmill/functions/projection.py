@@ -1,4 +1,6 @@
-"""Control over how often Spark evaluates a costly expression."""
+"""Control over how Spark evaluates a costly expression."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +14,12 @@ def computed_once(**columns: Column) -> Column:
     one-row generator stays inside whole-stage code generation.
     """
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+
+
+def rarely_needed(expression: Callable[[Column], Column], value: Column) -> Column:
+    """``expression(value)``, interpreted for the few rows that reach it.
+
+    Written into the generated code, a long expression makes the method too large for the JVM to
+    compile, which slows down every row. The body of a higher-order function stays out of it.
+    """
+    return F.transform(F.array(value), expression)[0]

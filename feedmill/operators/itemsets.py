@@ -13,6 +13,8 @@ from feedmill.storage.scratch import materialize
 # Baskets of up to this many items are handled as arrays; larger ones stay rows and are joined.
 SMALL_BASKET = 100
 
+PAIR = ["first", "second"]
+
 
 class Baskets:
     """The baskets in rows of a non-null ``basket`` and ``item``; repeated rows count once."""
@@ -30,17 +32,10 @@ class Baskets:
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """``first`` and ``second`` item, ascending, and their ``baskets``, if enough."""
-        members = self._frequent_members(min_baskets)
         if self._all_small:
-            return _pairs_in_small(members).where(F.col("baskets") >= min_baskets)
-        sizes = materialize(_sizes(members).where(F.col("size") > self._small_basket))
-        large = materialize(look_up(members, sizes, ["basket"], "inner"))
-        in_small = materialize(_pairs_in_small(look_up(members, sizes, ["basket"], "anti")))
-        likely = self._pairs_worth_checking(large, min_baskets)
-        candidates = stack([in_small.drop("baskets"), likely]).distinct()
-        in_large = _count_baskets(_holding(candidates, large), "first", "second")
-        pairs = stack([in_small, in_large]).groupBy("first", "second")
-        return pairs.agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= min_baskets)
+            occurrences = _pairs_in(_as_arrays(self._frequent_members(min_baskets)))
+            return _count_baskets(occurrences, *PAIR).where(F.col("baskets") >= min_baskets)
+        return self._pairs_in_both(*self._split(min_baskets), min_baskets).select(*PAIR, "baskets")
 
     def frequent_sets(self, min_baskets: int) -> DataFrame:
         """Every set of two or more ``items``, ascending, that enough ``baskets`` contain."""
@@ -54,6 +49,29 @@ class Baskets:
         frequent = materialize(self.item_counts().where(F.col("baskets") >= min_baskets))
         return look_up(self._members, frequent.select("item"), ["item"], "semi")
 
+    def _split(self, min_baskets: int) -> tuple[DataFrame, DataFrame]:
+        """The frequent items of the small baskets as arrays, and of the large ones as rows."""
+        members = self._frequent_members(min_baskets)
+        sizes = materialize(_sizes(members).where(F.col("size") > self._small_basket))
+        small, large = (look_up(members, sizes, ["basket"], how) for how in ("anti", "inner"))
+        return materialize(_as_arrays(small)), materialize(large)
+
+    def _pairs_in_both(self, small: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
+        """The frequent pairs. Large baskets are searched only for those that could still be."""
+        sightings = [
+            _pairs_in(small).select(*PAIR, F.lit(1).alias("baskets")),
+            self._pairs_worth_checking(large, min_baskets).withColumn("baskets", F.lit(0)),
+        ]
+        seen = stack(sightings).groupBy(PAIR).agg(F.sum("baskets").alias("baskets"))
+        at_most = F.col("baskets") + F.col("rarer.baskets")
+        hopeful = materialize(_with_rarer_item(seen, large).where(at_most >= min_baskets))
+        in_large = _holding(hopeful, large).groupBy(PAIR).agg(F.count("*").alias("in_large"))
+        return (
+            hopeful.join(in_large, PAIR, "left")
+            .withColumn("baskets", F.col("baskets") + or_zero("in_large"))
+            .where(F.col("baskets") >= min_baskets)
+        )
+
     def _pairs_worth_checking(self, large: DataFrame, min_baskets: int) -> DataFrame:
         """A superset of the pairs that are frequent in the large baskets alone.
 
@@ -78,26 +96,25 @@ class Baskets:
 
     def _sets_by_pattern_growth(self, min_baskets: int) -> DataFrame:
         """FP-growth keeps the frequent items in memory: at most ``small_basket / support``."""
-        baskets = materialize(_as_arrays(self._members))
+        baskets = materialize(_as_arrays(self._members).select("items"))
         # Half a basket less keeps floating point from rounding the threshold up.
         support = min(1.0, (min_baskets - 0.5) / max(baskets.count(), 1))
         model = FPGrowth(minSupport=support, numPartitions=shuffle_tasks(baskets)).fit(baskets)
         return model.freqItemsets.toDF("items", "baskets").where(F.col("baskets") >= min_baskets)
 
     def _sets_level_by_level(self, min_baskets: int) -> DataFrame:
-        """Grow each occurrence of a frequent set by the frequent partners of its last item."""
-        pairs = materialize(self.frequent_pairs(min_baskets))
-        levels = [pairs.select(F.array("first", "second").alias("items"), "baskets")]
-        partners = pairs.select(F.col("first").alias("last"), F.col("second").alias("item"))
-        occurrences = _holding(pairs.drop("baskets"), self._members).select(
-            "basket", F.array("first", "second").alias("items")
-        )
+        """Grow each occurrence of a frequent set by the frequent pairs in the same basket."""
+        small, large = self._split(min_baskets)
+        pairs = materialize(self._pairs_in_both(small, large, min_baskets))
+        in_small = look_up(_pairs_in(small), pairs, PAIR, "semi")
+        links = materialize(stack([in_small, _holding(pairs, large)]))
+        levels = [pairs.select(F.array(PAIR).alias("items"), "baskets")]
+        occurrences = links.select("basket", F.array(PAIR).alias("items"))
         while not levels[-1].isEmpty():
             grown = materialize(
-                occurrences.withColumn("last", F.element_at("items", -1))
-                .join(partners, "last")
-                .join(self._members, ["basket", "item"], "semi")
-                .select("basket", F.array_append("items", F.col("item")).alias("items"))
+                occurrences.withColumn("first", F.element_at("items", -1))
+                .join(links, ["basket", "first"])
+                .select("basket", F.array_append("items", F.col("second")).alias("items"))
             )
             frequent = _count_baskets(grown, "items").where(F.col("baskets") >= min_baskets)
             levels.append(materialize(frequent))
@@ -117,29 +134,34 @@ def _as_arrays(small_members: DataFrame) -> DataFrame:
     """The sorted ``items`` of each small basket that has more than one."""
     items = F.sort_array(F.collect_list("item")).alias("items")
     baskets = group_by_wide_key(small_members, ["basket"]).agg(items)
-    return baskets.where(F.size("items") > 1).select("items")
+    return baskets.where(F.size("items") > 1).select("basket", "items")
 
 
-def _pairs_in_small(small_members: DataFrame) -> DataFrame:
-    firsts = _as_arrays(small_members).select("items", F.posexplode("items").alias("at", "first"))
+def _pairs_in(small: DataFrame) -> DataFrame:
+    firsts = small.select("*", F.posexplode("items").alias("at", "first"))
     later_items = F.slice("items", F.col("at") + 2, F.size("items"))
-    pairs = firsts.select("first", F.explode(later_items).alias("second"))
-    return _count_baskets(pairs, "first", "second")
+    return firsts.select("basket", "first", F.explode(later_items).alias("second"))
 
 
-def _holding(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Each pair with every ``basket`` that holds it, found by way of the pair's rarer item."""
-    counts = _count_baskets(members, "item")
-    for end in ("first", "second"):
-        pairs = look_up(pairs, counts.toDF(end, f"{end}_baskets"), [end], "inner")
+def _with_rarer_item(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add each pair's ``rarer`` and ``commoner`` item, with its ``baskets`` among ``members``."""
+    counts, counted = materialize(_count_baskets(members, "item")), pairs
+    for end in PAIR:
+        counted = look_up(counted, counts.toDF(end, f"{end}_baskets"), [end])
     ends = [
-        F.struct(F.col(f"{end}_baskets").alias("baskets"), F.col(end).alias("item"))
-        for end in ("first", "second")
+        F.struct(or_zero(f"{end}_baskets").alias("baskets"), F.col(end).alias("item"))
+        for end in PAIR
     ]
+    rarer, commoner = F.least(*ends).alias("rarer"), F.greatest(*ends).alias("commoner")
+    return counted.select(*pairs.columns, rarer, commoner)
+
+
+def _holding(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Each pair with every ``basket`` that holds it, found by way of the pair's ``rarer`` item."""
     return (
-        pairs.withColumn("item", F.least(*ends)["item"])
+        pairs.withColumn("item", F.col("rarer.item"))
         .join(members.select("basket", "item"), "item")
-        .withColumn("item", F.greatest(*ends)["item"])
+        .withColumn("item", F.col("commoner.item"))
         .join(members, ["basket", "item"], "semi")
-        .select("basket", "first", "second")
+        .select("basket", *PAIR)
     )

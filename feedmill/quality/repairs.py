@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from feedmill.functions import text
 from feedmill.functions.dates import month_of, read_date
 from feedmill.functions.numbers import or_zero, read_integer, read_price
-from feedmill.operators.joins import look_up, stack
+from feedmill.functions.projection import rarely_needed
+from feedmill.operators.joins import stack
 from feedmill.plans.silver import VALUE_READERS, checked_values, distinct_sales
 from feedmill.quality.profiles import rejected_values
 from feedmill.sources.feeds import SALES, Feed
-from feedmill.storage.scratch import materialize
 
 Reader = Callable[[Column], Column]
 
@@ -51,28 +51,20 @@ def suggest_repairs(raw: DataFrame, feed: Feed) -> DataFrame:
     Values are counted before they are examined, so each spelling is examined once.
     """
     value, column = F.col("raw_value"), F.col("column_name")
-    repairs = {name: _rewrites(read) for name, read in VALUE_READERS[feed].items()}
-    repairs[feed.date_column] = _date_repairs(feed)
-    diagnoses = (
-        F.when((column == name) & repair(value).isNotNull(), _diagnosis(fault, repair(value)))
-        for name, by_fault in repairs.items()
-        for fault, repair in by_fault.items()
-    )
-    blank = F.when(value.rlike(r"\A\s*+\z"), _diagnosis("blank", F.lit(None)))
-    diagnosis = F.coalesce(blank, *diagnoses, _diagnosis("unreadable", F.lit(None)))
-    rejected = rejected_values(raw, feed).withColumn("diagnosis", diagnosis)
+    names = checked_values(feed)
+    diagnoses = (F.when(column == name, _examine(value, feed, name)) for name in names)
+    rejected = rejected_values(raw, feed).withColumn("diagnosis", F.coalesce(*diagnoses))
     return rejected.select("table_name", column, value, "row_count", "diagnosis.*")
 
 
 def apply_repairs(raw: DataFrame, feed: Feed) -> DataFrame:
     """The Bronze rows as they would be had the vendors sent every suggested value."""
-    suggestions = materialize(suggest_repairs(raw, feed)).dropna(subset="suggested_value")
-    for name in checked_values(feed):
-        of_column = suggestions.where(F.col("column_name") == name)
-        meanings = of_column.select("raw_value", "suggested_value").toDF(name, "meant")
-        raw = look_up(raw, meanings, [name]).withColumn(name, F.coalesce("meant", name))
-        raw = raw.drop("meant")
-    return raw
+
+    def meant(name: str, cleaned: Column) -> Column:
+        suggestion = _examine(F.col(name), feed, name)["suggested_value"]
+        return F.coalesce(F.when(cleaned.isNull() & F.isnotnull(name), suggestion), name)
+
+    return raw.withColumns({name: meant(name, read) for name, read in checked_values(feed).items()})
 
 
 def recoverable_revenue(raw: DataFrame, sales: DataFrame) -> DataFrame:
@@ -95,6 +87,20 @@ def recoverable_revenue(raw: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
+def _examine(rejected: Column, feed: Feed, column: str) -> Column:
+    """The ``fault`` and ``suggested_value`` by the first repair that makes a value readable."""
+    is_date = column == feed.date_column
+    repairs = _date_repairs(feed) if is_date else _rewrites(VALUE_READERS[feed][column])
+
+    def diagnose(value: Column) -> Column:
+        blank = F.when(value.rlike(r"\A\s*+\z"), _diagnosis("blank", F.lit(None)))
+        attempts = ((fault, repair(value)) for fault, repair in repairs.items())
+        undone = (F.when(meant.isNotNull(), _diagnosis(fault, meant)) for fault, meant in attempts)
+        return F.coalesce(blank, *undone, _diagnosis("unreadable", F.lit(None)))
+
+    return rarely_needed(diagnose, rejected)
+
+
 def _rewrites(read: Reader) -> dict[str, Reader]:
     def repair(pattern: str, replacement: str, value: Column) -> Column:
         return read(F.regexp_replace(value, pattern, replacement))

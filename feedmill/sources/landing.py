@@ -18,6 +18,7 @@ from feedmill.functions.csv import field_value, header_names, split_fields
 from feedmill.functions.numbers import or_zero
 from feedmill.functions.projection import computed_once
 from feedmill.functions.text import empty_as_null, letters_only
+from feedmill.operators.joins import look_up
 from feedmill.sources.feeds import CORRUPT_RECORD, INGESTED_AT, SOURCE_FILE, Feed
 from feedmill.storage.files import Folder
 from feedmill.storage.scratch import materialize
@@ -25,6 +26,10 @@ from feedmill.storage.scratch import materialize
 # An archive keeps landed files as a table with one row per physical line.
 ARCHIVE_SCHEMA = "file_name string, line_no bigint, line_text string, landed_at timestamp_ntz"
 
+# Up to this many files or splits, a path and a few numbers each, are broadcast to their lines.
+# That is far above Spark's own limit, because the other way is to shuffle every line.
+MAX_BROADCAST_FILES = 2_000_000
+
 
 @dataclass(frozen=True)
 class LandedFiles:
@@ -32,19 +37,21 @@ class LandedFiles:
 
     ``lines`` has an archive's columns and ``file_id``, which tells physical files apart.
     ``headers`` has ``file_id``, ``file_name`` and ``header``, the names on line 1, for the files
-    that have one. It is stored, so the planner knows its size and broadcasts it only if small.
-    ``names`` has the ``file_id`` and ``file_name`` of every file.
+    that have one, and at most ``file_count`` rows. ``names`` has the ``file_id`` and ``file_name``
+    of every file.
     """
 
     feed: Feed
     lines: DataFrame
     headers: DataFrame
     names: DataFrame
+    file_count: int
 
     @classmethod
     def from_archive(cls, archive: DataFrame, feed: Feed) -> Self:
         lines = archive.withColumn("file_id", F.col("file_name"))
-        return cls(feed, lines, _headers(lines.where(F.col("line_no") == 1)), _names(lines))
+        headers = _headers(lines.where(F.col("line_no") == 1))
+        return cls(feed, lines, headers, _names(lines), headers.count())
 
     @classmethod
     def from_folder(cls, spark: SparkSession, landing_dir: str, feed: Feed) -> Self:
@@ -72,12 +79,13 @@ class LandedFiles:
         lines_before = F.sum("line_count").over(in_file) - F.col("line_count")
         shift = (lines_before + 1 - F.col("first_position")).alias("shift")
         shifts = materialize(extents.select(*split, "file_name", shift))
-        lines = snapshot.join(shifts.drop("file_name"), split).withColumn(
+        split_count = shifts.count()
+        lines = _add_to_lines(snapshot, shifts.drop("file_name"), split, split_count).withColumn(
             "line_no", F.col("position") + F.col("shift")
         )
         first_lines = lines.where("split_start = 0 AND line_no = 1 AND line_text != ''")
         numbered = lines.drop("split_start", "position", "shift")
-        return cls(feed, numbered, _headers(first_lines), _names(shifts))
+        return cls(feed, numbered, _headers(first_lines), _names(shifts), split_count)
 
     def only(self, files: DataFrame) -> Self:
         """Just the files whose ``file_id`` is listed."""
@@ -105,8 +113,7 @@ class LandedFiles:
             column_positions(F.col("header"), self.feed).alias("positions"),
         )
         return (
-            self.lines.where(_is_record())
-            .join(layouts, "file_id", "left")
+            _add_to_lines(self.lines.where(_is_record()), layouts, ["file_id"], self.file_count)
             .withColumn("expected_fields", or_zero("expected_fields"))
             .select("*", computed_once(fields=split_fields(F.col("line_text"))))
             .withColumn("found_fields", F.size("fields"))
@@ -170,6 +177,10 @@ def _unescape(path_part: Column) -> Column:
     return F.try_url_decode(F.replace(path_part, F.lit("+"), F.lit("%2B")))
 
 
+def _add_to_lines(lines: DataFrame, facts: DataFrame, key: list[str], count: int) -> DataFrame:
+    return look_up(lines, F.broadcast(facts) if count <= MAX_BROADCAST_FILES else facts, key)
+
+
 def _headers(first_lines: DataFrame) -> DataFrame:
     header = header_names(F.col("line_text"))
     return materialize(first_lines.select("file_id", "file_name", header.alias("header")))

@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.master": "local[4, 2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

@@ -6,11 +6,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.crosscheck import statement
 from feedmill.dataset import Dataset
 from feedmill.operators.joins import look_up
 from feedmill.plans import gold, silver
+from feedmill.quality import repairs
 from feedmill.session import session_settings
+from feedmill.sources import landing
 from feedmill.sources.feeds import SALES
+from tests.support import assert_same_rows, run_sql
 
 # As if no table were small, and a few kilobytes made a partition large.
 LARGE_INPUT = {
@@ -72,3 +76,24 @@ def test_a_hot_key_is_split_in_a_look_up(spark, plan_of):
     joined = look_up(rows, rows.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 100_000
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize(("limit", "broadcast"), [(1000, True), (1, False)])
+def test_headers_are_broadcast_only_up_to_a_number_of_files(
+    plan_of, data, monkeypatch, limit, broadcast
+):
+    monkeypatch.setattr(landing, "MAX_BROADCAST_FILES", limit)
+    rows = data.landed(SALES).rows().drop("_ingested_at")
+    assert ("Broadcast" in plan_of(rows)) == broadcast
+    expected = run_sql(data.path, statement("delivered_sales"))
+    assert_same_rows(rows, expected.drop_columns("_ingested_at"))
+
+
+def test_one_scan_and_one_shuffle_of_silver_feed_all_of_gold(plan_of, data, lakehouse):
+    stored = silver.valid_sales(lakehouse.silver.store(SALES.name, data.sales()))
+    plan = plan_of(gold.all_totals(stored))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
+def test_repairs_are_applied_without_a_shuffle(plan_of, data):
+    assert "Exchange" not in plan_of(repairs.apply_repairs(data.raw(SALES), SALES))

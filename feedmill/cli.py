@@ -64,7 +64,7 @@ def _resume(spark: SparkSession, args: Namespace) -> DataFrame:
 def _update(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load only the new files and bring all three layers up to date."""
     lakehouse = _lakehouse(spark, args)
-    update.run(args.landing, lakehouse)
+    update.run(args.landing, lakehouse, args.strict)
     return refresh.summary(lakehouse)
 
 
@@ -96,7 +96,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Append a feed's CSV files to Bronze as they land."""
     feed, namespace = FEEDS_BY_NAME[args.feed], _lakehouse(spark, args).bronze
     options = StreamOptions(interval=args.interval)
-    ingest.ingest_files(args.landing, feed, namespace, options).awaitTermination()
+    ingest.ingest_files(args.landing, feed, namespace, options, args.strict).awaitTermination()
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -164,10 +164,12 @@ def _table(spark: SparkSession, args: Namespace) -> Table:
 
 
 def _parser() -> ArgumentParser:
-    stored, landing, table, shown, streamed = (ArgumentParser(add_help=False) for _ in range(5))
+    shared_options = (ArgumentParser(add_help=False) for _ in range(6))
+    stored, landing, strict, table, shown, streamed = shared_options
     stored.add_argument("--root", required=True, help="folder of the lakehouse")
     stored.add_argument("--prefix", default="retail", help="start of the namespaces' names")
     landing.add_argument("--landing", required=True, help="folder of the vendors' CSV files")
+    strict.add_argument("--strict", action="store_true", help="refuse files with other columns")
     table.add_argument("table", help="layer and name, such as gold.daily_revenue")
     shown.add_argument("--rows", type=int, default=20, help="how many rows to print")
     shown.add_argument("--output", help="new folder to write the whole result to, as Parquet")
@@ -182,8 +184,9 @@ def _parser() -> ArgumentParser:
         sub.set_defaults(command=run)
         return sub
 
-    for run in (_refresh, _update, _bronze, _quarantine):
+    for run in (_refresh, _bronze, _quarantine):
         command(run, landing, stored, shown)
+    command(_update, landing, strict, stored, shown)
     for run in (_resume, _silver, _gold):
         command(run, stored, shown)
     for run in (_history, _compact):
@@ -191,7 +194,7 @@ def _parser() -> ArgumentParser:
     command(_show, table, stored, shown).add_argument("--version", type=int)
     command(_rollback, table, stored).add_argument("--version", type=int, required=True)
     command(_sql, stored, shown).add_argument("statement")
-    command(_ingest, landing, stored, streamed).add_argument("feed", choices=FEEDS_BY_NAME)
+    command(_ingest, landing, strict, stored, streamed).add_argument("feed", choices=FEEDS_BY_NAME)
     stream = command(_stream, stored, streamed)
     stream.add_argument("table", choices=STREAMS)
     stream.add_argument("--source", help="follow Parquet files in <source>/raw_<feed> instead")

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedmill.plans import gold, silver
 from feedmill.sources.feeds import CUSTOMERS, INVENTORY, SALES, Feed
@@ -15,8 +16,10 @@ from feedmill.storage.scratch import materialize
 # The last day of the reporting period, for the queries that are not given an ``as_of`` date.
 PERIOD_END = date(2024, 6, 30)
 
-# Rows are dealt out to idle cores in runs of this length; fewer are not worth a task.
-ROWS_PER_RUN = 16_384
+# An extract between these sizes is dealt out to all cores, in runs of this many rows.
+SPREAD_ABOVE_BYTES = 2**20
+SPREAD_BELOW_BYTES = 16 * 2**20
+ROWS_PER_RUN = 8_192
 
 
 class Dataset:
@@ -31,15 +34,14 @@ class Dataset:
         self.path = path
 
     def raw(self, feed: Feed) -> DataFrame:
-        rows = self.spark.read.schema(feed.schema).parquet(f"{self.path}/{feed.table}.parquet")
-        return _on_all_cores(rows) if feed is SALES else rows
+        return self._read_on_all_cores(feed.table, feed.schema)
 
     def archive(self, feed: Feed) -> DataFrame:
-        reader = self.spark.read.schema(ARCHIVE_SCHEMA)
-        return reader.parquet(f"{self.path}/landed_{feed.name}.parquet")
+        return self._read(f"landed_{feed.name}", ARCHIVE_SCHEMA)
 
     def landed(self, feed: Feed) -> LandedFiles:
-        return LandedFiles.from_archive(self.archive(feed), feed)
+        archive = self._read_on_all_cores(f"landed_{feed.name}", ARCHIVE_SCHEMA)
+        return LandedFiles.from_archive(archive, feed)
 
     def sales(self) -> DataFrame:
         return silver.sales(self.raw(SALES))
@@ -66,6 +68,23 @@ class Dataset:
     def daily_revenue(self) -> DataFrame:
         return gold.daily_revenue(self.valid_sales())
 
+    def _read(self, extract: str, schema: StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{extract}.parquet")
+
+    def _read_on_all_cores(self, extract: str, schema: StructType | str) -> DataFrame:
+        """Spread an extract of only a few splits; a large one has enough and is not shuffled.
+
+        Cleaning costs several times as much as reading, and would leave most cores waiting.
+        """
+        scan = self._read(extract, schema)
+        size = Folder(self.spark, self.path).size(f"{extract}.parquet")
+        if not SPREAD_ABOVE_BYTES < size < SPREAD_BELOW_BYTES:
+            return scan
+        run = F.floor(F.col("_metadata.row_index") / ROWS_PER_RUN)
+        cores = self.spark.sparkContext.defaultParallelism
+        core = F.pmod(F.hash("_metadata.file_name") + run, F.lit(cores))
+        return scan.repartitionById(cores, core.cast("int"))
+
 
 class StoredDataset(Dataset):
     """The root of a lakehouse, whose stored layers are read instead of being derived again."""
@@ -100,16 +119,3 @@ def open_dataset(spark: SparkSession, path: str) -> Dataset:
     """A ``StoredDataset`` if the folder has a Silver layer, otherwise a folder of extracts."""
     kind = StoredDataset if Folder(spark, path).contains("silver") else Dataset
     return kind(spark, path)
-
-
-def _on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a Parquet scan that has far fewer splits than there are cores.
-
-    Cleaning costs several times as much as reading, so a small extract would keep one core busy
-    and the others waiting. A large one has splits enough and is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    run = F.floor(F.col("_metadata.row_index") / ROWS_PER_RUN)
-    return scan.repartitionById(cores, run.cast("int"))

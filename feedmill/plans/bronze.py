@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.dates import moment, utc_now
@@ -145,16 +145,21 @@ def check_headers(landed: LandedFiles) -> DataFrame:
     )
 
 
-def append_conforming(landed: LandedFiles, bronze: Namespace) -> DataFrame:
-    """Append the files whose header fits the feed, and report on every file.
+def refusal_log(feed: Feed, bronze: Namespace) -> Table:
+    """The files of which nothing was loaded because of their header, with the reason."""
+    return bronze.table(f"refused_{feed.name}_files")
 
-    Nothing of a refused file is loaded; it is listed with the reason in ``refused_<feed>_files``.
-    """
+
+def refusals(verdicts: DataFrame, refused_at: Column) -> DataFrame:
+    """The entries for the ``refusal_log`` among the verdicts of ``check_headers``."""
+    return verdicts.where("NOT accepted").drop("accepted").withColumn("refused_at", refused_at)
+
+
+def append_conforming(landed: LandedFiles, bronze: Namespace) -> DataFrame:
+    """Append the files whose header fits the feed, log the others, and report on every file."""
     feed, now = landed.feed, moment(utc_now())
-    verdicts = materialize(check_headers(landed))
-    accepted = F.col("accepted")
-    refused = verdicts.where(~accepted).drop("accepted").withColumn("refused_at", now)
-    bronze.table(f"refused_{feed.name}_files").append(refused)
+    verdicts, accepted = materialize(check_headers(landed)), F.col("accepted")
+    refusal_log(feed, bronze).append(refusals(verdicts, now))
     bronze.table(feed.table).append(landed.only(verdicts.where(accepted)).rows(now))
     return verdicts.select(
         F.lit(feed.name).alias("feed"),

@@ -4,7 +4,8 @@ Each works in a temporary lakehouse of its own, so it can be tried on production
 touching production tables. The functions it calls take the namespaces to write to.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
@@ -18,7 +19,7 @@ from feedmill.session import run_together
 from feedmill.sources.feeds import CUSTOMERS, FEEDS, INVENTORY, SALES, Feed
 from feedmill.sources.replay import restore_feeds, restore_files, split_by_arrival
 from feedmill.storage.lakehouse import Lakehouse
-from feedmill.storage.scratch import scratch_folder
+from feedmill.storage.scratch import scratch_folder, scratch_scope
 from feedmill.streaming import ingest
 
 FIRST_LOAD_AT = datetime(2024, 8, 15)
@@ -42,7 +43,9 @@ def bronze_customers_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all three feeds into Bronze and report their rows and missing values."""
-    return bronze.load_layer(_landing(spark, data_dir, FEEDS), Lakehouse.temporary(spark).bronze)
+    namespace = Lakehouse.temporary(spark).bronze
+    with _landing(spark, data_dir, FEEDS) as landing_dir:
+        return bronze.load_layer(landing_dir, namespace)
 
 
 def bronze_incremental_load(
@@ -54,11 +57,12 @@ def bronze_incremental_load(
     and the third finds nothing new.
     """
     archive = open_dataset(spark, data_dir).archive(SALES)
-    namespace, landing_dir = Lakehouse.temporary(spark).bronze, scratch_folder(spark).path
-    for arrivals in split_by_arrival(archive, first_run_at):
-        restore_files(arrivals, f"{landing_dir}/{SALES.name}")
+    namespace = Lakehouse.temporary(spark).bronze
+    with _landing(spark, data_dir) as landing_dir:
+        for arrivals in split_by_arrival(archive, first_run_at):
+            restore_files(arrivals, f"{landing_dir}/{SALES.name}")
+            ingest.load_new_files(landing_dir, SALES, namespace)
         ingest.load_new_files(landing_dir, SALES, namespace)
-    ingest.load_new_files(landing_dir, SALES, namespace)
     return ingest.loaded_files(SALES, namespace)
 
 
@@ -155,7 +159,8 @@ def gold_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all three layers from the landed CSV files and return the executive summary."""
     lakehouse = Lakehouse.temporary(spark)
-    refresh.start(_landing(spark, data_dir, FEEDS), lakehouse)
+    with _landing(spark, data_dir, FEEDS) as landing_dir:
+        refresh.start(landing_dir, lakehouse)
     return refresh.summary(lakehouse)
 
 
@@ -164,7 +169,8 @@ def full_refresh_resume(
 ) -> DataFrame:
     """Stop a full refresh halfway, resume it, and report which run wrote each table."""
     lakehouse = Lakehouse.temporary(spark)
-    refresh.start(_landing(spark, data_dir, FEEDS), lakehouse, stop_after)
+    with _landing(spark, data_dir, FEEDS) as landing_dir:
+        refresh.start(landing_dir, lakehouse, stop_after)
     refresh.resume(lakehouse)
     return refresh.table_states(lakehouse)
 
@@ -177,11 +183,11 @@ def incremental_refresh(
     The summary is that of one full refresh over all files.
     """
     data, lakehouse = open_dataset(spark, data_dir), Lakehouse.temporary(spark)
-    landing_dir = scratch_folder(spark).path
     arrivals = [split_by_arrival(data.archive(feed), first_run_at) for feed in FEEDS]
-    for job, archives in zip((refresh.start, update.run), zip(*arrivals)):
-        restore_feeds(spark, dict(zip(FEEDS, archives)), landing_dir)
-        job(landing_dir, lakehouse)
+    with _landing(spark, data_dir) as landing_dir:
+        for job, archives in zip((refresh.start, update.run), zip(*arrivals)):
+            restore_feeds(spark, dict(zip(FEEDS, archives)), landing_dir)
+            job(landing_dir, lakehouse)
     return refresh.summary(lakehouse)
 
 
@@ -250,15 +256,18 @@ def gold_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    landing_dir = _landing(spark, data_dir, [feed])
-    return bronze.load_feed(landing_dir, feed, Lakehouse.temporary(spark).bronze)
-
-
-def _landing(spark: SparkSession, data_dir: str, feeds: Iterable[Feed]) -> str:
-    """A new landing folder that holds the dataset's archived files."""
-    data, folder = open_dataset(spark, data_dir), scratch_folder(spark).path
-    restore_feeds(spark, {feed: data.archive(feed) for feed in feeds}, folder)
-    return folder
+    namespace = Lakehouse.temporary(spark).bronze
+    with _landing(spark, data_dir, [feed]) as landing_dir:
+        return bronze.load_feed(landing_dir, feed, namespace)
+
+
+@contextmanager
+def _landing(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = ()) -> Iterator[str]:
+    """A landing folder that starts with the feeds' archived files and lasts for the block."""
+    with scratch_scope():
+        data, folder = open_dataset(spark, data_dir), scratch_folder(spark).path
+        restore_feeds(spark, {feed: data.archive(feed) for feed in feeds}, folder)
+        yield folder
 
 
 def _raw_feeds(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:

@@ -29,24 +29,24 @@ MERGES = {
 }
 
 
-def run(landing_dir: str, lakehouse: Lakehouse) -> None:
+def run(landing_dir: str, lakehouse: Lakehouse, strict: bool = False) -> None:
     """Bring all three layers up to date with the files below ``<landing_dir>/<feed>``.
 
-    Works on an empty lakehouse and after a full refresh alike. Gold holds totals over all time and
-    is aggregated again from Silver.
+    Works on an empty lakehouse and after a full refresh alike. If ``strict``, files whose header
+    does not fit are refused. Gold holds totals over all time and is aggregated again from Silver.
     """
     if refresh.is_unfinished(lakehouse):
         raise RuntimeError("the latest full refresh is unfinished; resume it before updating")
-    spark = lakehouse.bronze.spark
-    run_together(spark, [partial(_update_feed, landing_dir, feed, lakehouse) for feed in FEEDS])
+    updates = [partial(_update_feed, landing_dir, feed, lakehouse, strict) for feed in FEEDS]
+    run_together(lakehouse.bronze.spark, updates)
     gold.build_layer(lakehouse.silver, lakehouse.gold)
 
 
-def _update_feed(landing_dir: str, feed: Feed, lakehouse: Lakehouse) -> None:
+def _update_feed(landing_dir: str, feed: Feed, lakehouse: Lakehouse, strict: bool) -> None:
     source, target = lakehouse.bronze.table(feed.table), lakehouse.silver.table(feed.name)
     source.create(feed.bronze_schema)
     if Folder(source.spark, landing_dir).contains(feed.name):
-        ingest.load_new_files(landing_dir, feed, lakehouse.bronze)
+        ingest.load_new_files(landing_dir, feed, lakehouse.bronze, strict)
     loaded, merged = source.current().number, target.tags().get(feed.table)
     if merged == loaded:
         return

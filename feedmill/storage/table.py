@@ -34,6 +34,10 @@ FOLD_ABOVE_SHARE = 0.25
 # More folders of upserted rows than this are merged with each other, not with the table.
 MAX_CHANGE_FOLDERS = 32
 
+# A stream appends a folder per batch. After this many, those under this size are merged into one.
+MERGE_APPENDS_EVERY = 64
+SMALL_FOLDER_BYTES = 128 * 2**20
+
 LATEST_CHANGES = """
     SELECT * EXCEPT (_age) FROM (
         SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _version DESC) AS _age
@@ -108,12 +112,13 @@ class Table:
         return self.spark.sql(_rows_query(state), rows=rows, changes=self._scan_changes(state))
 
     def read_appended(self, since: int, version: int | None = None) -> DataFrame | None:
-        """The rows appended after version ``since``; None if anything else has happened too."""
-        earlier, later = self._version(since), self._version(version)
-        known = len(earlier.folders)
-        if later.folders[:known] != earlier.folders or later.changes != earlier.changes:
+        """The rows appended after version ``since``; None if rows were also replaced or removed."""
+        last = self._version(version)
+        later = [self._version(number) for number in range(since + 1, last.number + 1)]
+        if any(state.operation not in ("append", "compact") for state in later):
             return None
-        return self._scan(later.folders[known:], later.row_type)
+        appended = [state.folders[-1] for state in later if state.operation == "append"]
+        return self._scan(appended, last.row_type)
 
     def create(self, schema: StructType) -> None:
         """Publish the table without rows, unless it exists."""
@@ -131,7 +136,8 @@ class Table:
             return self.overwrite(rows, tags)
         state = self._successor(rows)
         state.folders.append(self._write(rows))
-        return self._commit(state, "append", tags)
+        state = self._commit(state, "append", tags)
+        return state if len(state.folders) % MERGE_APPENDS_EVERY else self._merge_appends(state)
 
     def upsert(
         self,
@@ -203,6 +209,15 @@ class Table:
                 raise SchemaMismatch(f"{self.name} has {expected}, not {dict(rows.dtypes)}")
         return replace(current, number=current.number + 1)
 
+    def _merge_appends(self, state: Version) -> Version:
+        recent = state.folders[-MERGE_APPENDS_EVERY:]
+        small = [folder for folder in recent if self._files.size(folder) < SMALL_FOLDER_BYTES]
+        if len(small) < 2:
+            return state
+        merged = self._write(self._scan(small, state.row_type).hint("rebalance"), COMPACTED)
+        folders = [*(folder for folder in state.folders if folder not in small), merged]
+        return self._commit(replace(state, number=state.number + 1, folders=folders), "compact", {})
+
     def _has_many_changes(self, state: Version) -> bool:
         changed = sum(map(self._files.size, state.changes))
         if changed <= FOLD_ABOVE_BYTES:

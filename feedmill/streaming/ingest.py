@@ -6,12 +6,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedmill.functions.dates import moment, utc_now
-from feedmill.plans.bronze import file_ledger, fully_loaded_files
+from feedmill.plans.bronze import (
+    check_headers,
+    file_ledger,
+    fully_loaded_files,
+    refusal_log,
+    refusals,
+)
 from feedmill.sources.feeds import CORRUPT_RECORD, SOURCE_FILE, Feed
 from feedmill.sources.landing import LandedFiles, locate_lines
 from feedmill.storage.journal import Journal
 from feedmill.storage.lakehouse import Namespace
-from feedmill.storage.scratch import scratch_scope
+from feedmill.storage.scratch import materialize, scratch_scope
 from feedmill.streaming.runtime import (
     BATCH_TAG,
     StreamOptions,
@@ -24,12 +30,17 @@ LEDGER_SCHEMA = "file_id string, file_name string, loaded_in_run int"
 
 
 def ingest_files(
-    landing_dir: str, feed: Feed, bronze: Namespace, options: StreamOptions = StreamOptions()
+    landing_dir: str,
+    feed: Feed,
+    bronze: Namespace,
+    options: StreamOptions = StreamOptions(),
+    strict: bool = False,
 ) -> StreamingQuery:
     """Start appending the files below ``<landing_dir>/<feed>`` that no earlier run loaded.
 
     Spark's saved progress knows the files of earlier runs, and the file ledger those of a full
-    load. Every loaded file, even one without records, is added to the ledger.
+    load. Every loaded file, even one without records, is added to the ledger. If ``strict``, a
+    file whose header does not fit the feed goes to the refusal log instead.
     """
     spark, table, ledger = bronze.spark, bronze.table(feed.table), file_ledger(feed, bronze)
     table.create(feed.bronze_schema)
@@ -40,11 +51,16 @@ def ingest_files(
     runs.add(run_no - 1, {"landing_dir": landing_dir, "started_at": utc_now().isoformat()})
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        tags = {BATCH_TAG: batch_id, "run_no": run_no}
+        tags, now = {BATCH_TAG: batch_id, "run_no": run_no}, moment(utc_now())
         with scratch_scope():
             landed = LandedFiles.from_scan(lines, feed).without(fully_loaded)
+            if strict:
+                verdicts, refused = materialize(check_headers(landed)), refusal_log(feed, bronze)
+                if not has_batch(refused, batch_id):
+                    refused.append(refusals(verdicts, now), tags)
+                landed = landed.only(verdicts.where("accepted"))
             if not has_batch(table, batch_id):
-                table.append(landed.rows(moment(utc_now())), tags)
+                table.append(landed.rows(now), tags)
             if not has_batch(ledger, batch_id):
                 stored_by = F.lit(table.tags()["run_no"])
                 ledger.append(landed.names.withColumn("loaded_in_run", stored_by), tags)
@@ -53,9 +69,10 @@ def ingest_files(
     return start_batches(locate_lines(text), load, table, options)
 
 
-def load_new_files(landing_dir: str, feed: Feed, bronze: Namespace) -> None:
+def load_new_files(landing_dir: str, feed: Feed, bronze: Namespace, strict: bool = False) -> None:
     """Load all that has landed since the last run, as one batch, and return when it is stored."""
-    ingest_files(landing_dir, feed, bronze, StreamOptions(max_batch_bytes=None)).awaitTermination()
+    options = StreamOptions(max_batch_bytes=None)
+    ingest_files(landing_dir, feed, bronze, options, strict).awaitTermination()
 
 
 def loaded_files(feed: Feed, bronze: Namespace) -> DataFrame:

@@ -97,6 +97,18 @@ def test_updates_alone_build_the_lakehouse(lakehouse, tmp_path, undisturbed):
     assert_same_layers(lakehouse, undisturbed)
 
 
+def test_strict_load_refuses_a_misfit_once_and_loads_the_rest(lakehouse, tmp_path):
+    landing = deliver(tmp_path, "first", FIRST_DELIVERY)
+    (tmp_path / "sales" / "v02_misfit.csv").write_text("sale_id,colour\nS1,red\n")
+    with power_cut("raw_sales"):
+        ingest.load_new_files(landing, SALES, lakehouse.bronze, strict=True)
+    ingest.load_new_files(landing, SALES, lakehouse.bronze, strict=True)
+    refused = bronze.refusal_log(SALES, lakehouse.bronze).read()
+    assert values(refused, "file_name", "unexpected_fields") == [("v02_misfit.csv", 1)]
+    assert values(ingest.loaded_files(SALES, lakehouse.bronze)) == [("v01_first.csv", 2, 8, 1)]
+    assert lakehouse.bronze.read(SALES.table).count() == 8
+
+
 def test_files_of_an_unfinished_full_load_do_not_pass_for_loaded(lakehouse, tmp_path):
     landing = deliver(tmp_path, "first", FIRST_DELIVERY)
     with power_cut("raw_sales"):

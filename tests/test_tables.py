@@ -88,6 +88,19 @@ def test_appended_rows_can_be_read_alone(table, stock):
     assert table.read_appended(0) is None
 
 
+def test_small_appends_are_merged_and_large_ones_left_alone(spark, table, stock, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_APPENDS_EVERY", 4)
+    monkeypatch.setattr(tables, "SMALL_FOLDER_BYTES", 50_000)
+    many = spark.range(20_000).selectExpr("md5(hex(id))", "1").toDF(*stock().columns)
+    first = table.overwrite(many)
+    for batch in range(5):
+        table.append(stock((f"new {batch}", batch)), {"batch": batch})
+    assert table.current().folders[:-1] == first.folders
+    assert table.tags() == {"batch": 4}
+    assert table.read().count() == 20_005
+    assert values(table.read_appended(first.number)) == [(f"new {n}", n) for n in range(5)]
+
+
 def test_rows_of_another_shape_are_refused(table, stock):
     table.overwrite(stock(("a", 1)))
     for rows in (stock().drop("units"), stock().withColumn("units", F.lit("many"))):

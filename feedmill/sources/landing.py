@@ -4,8 +4,8 @@ Spark's CSV source applies one column order to a whole folder, so a vendor who s
 would have prices loaded as quantities. Here the files are scanned as lines, in splits, and each
 line is matched with the header of its own file.
 
-A delivery is one CSV file or, when exported in parallel, a folder ``file_name=<name>`` of parts
-that each start with the header. No record spans lines.
+A delivery is one CSV file or, when exported in parallel, a folder ``file_name=<name>.parts`` of
+files that each start with the header. No record spans lines.
 """
 
 from dataclasses import dataclass, replace
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.csv import field_value, header_names, split_fields
 from feedmill.functions.numbers import or_zero
 from feedmill.functions.projection import computed_once
-from feedmill.functions.text import empty_as_null, letters_only
+from feedmill.functions.text import letters_only
 from feedmill.operators.joins import look_up
 from feedmill.sources.feeds import CORRUPT_RECORD, INGESTED_AT, SOURCE_FILE, Feed
 from feedmill.storage.files import Folder
@@ -26,6 +26,9 @@ from feedmill.storage.scratch import materialize
 # An archive keeps landed files as a table with one row per physical line.
 ARCHIVE_SCHEMA = "file_name string, line_no bigint, line_text string, landed_at timestamp_ntz"
 
+PARTS_FOLDER = r"/file_name=([^/]*)\.parts/[^/]+$"
+SPLIT = ["file_id", "split_start"]
+
 # Up to this many files or splits, a path and a few numbers each, are broadcast to their lines.
 # That is far above Spark's own limit, because the other way is to shuffle every line.
 MAX_BROADCAST_FILES = 2_000_000
@@ -71,21 +74,14 @@ class LandedFiles:
         Counting the lines per split then tells where in its file every split begins.
         """
         snapshot = materialize(scan.withColumn("position", F.monotonically_increasing_id()))
-        split = ["file_id", "split_start"]
-        extents = snapshot.groupBy(*split, "file_name").agg(
-            F.min("position").alias("first_position"), F.count("*").alias("line_count")
-        )
-        in_file = Window.partitionBy("file_id").orderBy("split_start")
-        lines_before = F.sum("line_count").over(in_file) - F.col("line_count")
-        shift = (lines_before + 1 - F.col("first_position")).alias("shift")
-        shifts = materialize(extents.select(*split, "file_name", shift))
-        split_count = shifts.count()
-        lines = _add_to_lines(snapshot, shifts.drop("file_name"), split, split_count).withColumn(
+        splits = materialize(_describe_splits(snapshot))
+        split_count = splits.count()
+        lines = _add_to_lines(snapshot.drop("modified"), splits, SPLIT, split_count).withColumn(
             "line_no", F.col("position") + F.col("shift")
         )
         first_lines = lines.where("split_start = 0 AND line_no = 1 AND line_text != ''")
         numbered = lines.drop("split_start", "position", "shift")
-        return cls(feed, numbered, _headers(first_lines), _names(shifts), split_count)
+        return cls(feed, numbered, _headers(first_lines), _names(splits), split_count)
 
     def only(self, files: DataFrame) -> Self:
         """Just the files whose ``file_id`` is listed."""
@@ -158,21 +154,45 @@ def missing_columns(positions: Column, feed: Feed) -> Column:
     return F.sort_array(F.array_compact(F.array(*names)))
 
 
+def parts_label(file_name: Column | str) -> Column:
+    """The ``file_name`` partition value for a delivery's parts: plain ASCII and never empty."""
+    return F.concat(F.url_encode(file_name), F.lit(".parts"))
+
+
 def locate_lines(text: DataFrame) -> DataFrame:
     """The lines of a batch or streaming text scan, each with the file and split it came from."""
-    path = F.col("_metadata.file_path")
-    parts_folder = empty_as_null(F.regexp_extract(path, "/file_name=([^/]+)/[^/]+$", 1))
-    name = F.coalesce(_unescape(_unescape(parts_folder)), _unescape(F.col("_metadata.file_name")))
-    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     return text.select(
-        path.alias("file_id"),
-        name.alias("file_name"),
-        F.convert_timezone(None, F.lit("UTC"), modified).alias("landed_at"),
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_modification_time").alias("modified"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
 
 
+def _describe_splits(snapshot: DataFrame) -> DataFrame:
+    """Each split's file name and arrival, and the ``shift`` from position to line number."""
+    extents = snapshot.groupBy(SPLIT).agg(
+        F.min("position").alias("first_position"),
+        F.count("*").alias("line_count"),
+        F.min("modified").cast("timestamp_ntz").alias("modified"),
+    )
+    in_file = Window.partitionBy("file_id").orderBy("split_start")
+    lines_before = F.sum("line_count").over(in_file) - F.col("line_count")
+    return extents.select(
+        *SPLIT,
+        _delivery_name(F.col("file_id")).alias("file_name"),
+        F.convert_timezone(None, F.lit("UTC"), "modified").alias("landed_at"),
+        (lines_before + 1 - F.col("first_position")).alias("shift"),
+    )
+
+
+def _delivery_name(path: Column) -> Column:
+    # A label was escaped twice more: as a partition value, and as part of a URI.
+    label = _unescape(_unescape(F.regexp_extract(path, PARTS_FOLDER, 1)))
+    own_name = _unescape(F.substring_index(path, "/", -1))
+    return F.when(path.rlike(PARTS_FOLDER), F.try_url_decode(label)).otherwise(own_name)
+
+
 def _unescape(path_part: Column) -> Column:
     return F.try_url_decode(F.replace(path_part, F.lit("+"), F.lit("%2B")))
 

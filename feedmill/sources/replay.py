@@ -12,6 +12,7 @@ from feedmill.functions.dates import moment
 from feedmill.operators.joins import look_up
 from feedmill.session import run_together
 from feedmill.sources.feeds import SOURCE_FILE, Feed
+from feedmill.sources.landing import parts_label
 from feedmill.storage.scratch import scratch_folder
 
 LINES_PER_PART = 2_000_000
@@ -37,6 +38,7 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_P
     (
         lines.where(~is_header)
         .unionByName(openings, allowMissingColumns=True)
+        .withColumn("file_name", parts_label("file_name"))
         .repartition("part", "file_name")
         .sortWithinPartitions("part", "file_name", F.asc_nulls_first("line_no"))
         .select("line_text", "part", "file_name")

@@ -112,6 +112,8 @@ def _landed_files(feed: Feed, chance: random.Random) -> list[dict]:
         *rows,
         *archived("v06_header_only.csv", ",".join(usual)),
         *archived("v07_no_header.csv", "lonely", _line(feed, usual, chance), first_line_no=2),
+        *archived("vö_a:b=c#[x]*😀.csv.gz", ",".join(usual), "odd name"),
+        *archived("", ",".join(usual), "no name"),
         *archived("v08_empty_header.csv", "", "lonely", ",".join(usual)),
         *archived("v09_types.csv", "a,b,c,d,,f", "1,1,1,2024-01-01,x,", "+2,3000000000,.5e3,,1,"),
     ]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedmill.plans import gold, silver
+from feedmill.plans import bronze, gold, silver
 from feedmill.sources.feeds import CUSTOMERS, INVENTORY, SALES, Feed
 from feedmill.sources.landing import ARCHIVE_SCHEMA, LandedFiles
 from feedmill.storage.files import Folder
@@ -96,6 +96,13 @@ class StoredDataset(Dataset):
     def raw(self, feed: Feed) -> DataFrame:
         return self._lakehouse.bronze.read(feed.table).select(feed.schema.names)
 
+    def landed(self, feed: Feed) -> LandedFiles:
+        """The files in the landing folder from which the feed's Bronze table was last loaded."""
+        landing_dir = self._lakehouse.bronze.table(feed.table).tags().get(bronze.LANDING_TAG)
+        if landing_dir is None:
+            raise FileNotFoundError(f"no {feed.name} files have been loaded into {self.path}")
+        return LandedFiles.from_folder(self.spark, landing_dir, feed)
+
     def sales(self) -> DataFrame:
         return self._lakehouse.silver.read(SALES.name)
 

@@ -22,6 +22,7 @@ from feedmill.sources.feeds import (
     Feed,
 )
 from feedmill.sources.landing import LandedFiles, column_positions, missing_columns
+from feedmill.storage.files import Folder
 from feedmill.storage.lakehouse import Namespace
 from feedmill.storage.scratch import materialize
 from feedmill.storage.table import Table, Tags
@@ -34,6 +35,9 @@ FULL_LOAD = 0
 # The tag by which a table and its file ledger are known to stem from the same full load.
 FULL_LOAD_TAG = "full_load"
 
+# The tag that names the folder from which a table was last loaded.
+LANDING_TAG = "landing_dir"
+
 # The columns whose missing values a load reports.
 WATCHED_COLUMNS = {
     SALES: ("customer_id", "unit_price"),
@@ -50,7 +54,8 @@ def load(
     tags: Tags | None = None,
 ) -> None:
     """Overwrite the feeds' tables, and list their files so that no later run adds them again."""
-    tags = {**(tags or {}), FULL_LOAD_TAG: ingested_at.isoformat()}
+    landing_dir = Folder(bronze.spark, landing_dir).path
+    tags = {**(tags or {}), FULL_LOAD_TAG: ingested_at.isoformat(), LANDING_TAG: landing_dir}
 
     def read(feed: Feed) -> DataFrame:
         landed = LandedFiles.from_folder(bronze.spark, landing_dir, feed)

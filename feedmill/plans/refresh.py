@@ -16,6 +16,7 @@ from feedmill.functions.dates import utc_now
 from feedmill.operators.joins import stack
 from feedmill.plans import bronze, gold, silver
 from feedmill.sources.feeds import FEEDS
+from feedmill.storage.files import Folder
 from feedmill.storage.journal import Journal
 from feedmill.storage.lakehouse import Lakehouse
 from feedmill.storage.scratch import scratch_scope
@@ -45,7 +46,8 @@ def start(landing_dir: str, lakehouse: Lakehouse, stop_after: str = STEPS[-1]) -
     """Rebuild every table, or those up to a step such as "silver.sales", from the vendor files."""
     if stop_after not in STEPS:
         raise ValueError(f"stop_after must be one of {STEPS}, not {stop_after!r}")
-    run = Run(uuid4().hex, 1, landing_dir, utc_now().isoformat())
+    landing = Folder(lakehouse.bronze.spark, landing_dir)
+    run = Run(uuid4().hex, 1, landing.path, utc_now().isoformat())
     _carry_out(run, lakehouse, STEPS[: STEPS.index(stop_after) + 1])
 
 

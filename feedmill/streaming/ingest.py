@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from feedmill.functions.dates import moment, utc_now
 from feedmill.plans.bronze import (
+    LANDING_TAG,
     check_headers,
     file_ledger,
     fully_loaded_files,
@@ -15,6 +16,7 @@ from feedmill.plans.bronze import (
 )
 from feedmill.sources.feeds import CORRUPT_RECORD, SOURCE_FILE, Feed
 from feedmill.sources.landing import LandedFiles, locate_lines
+from feedmill.storage.files import Folder
 from feedmill.storage.journal import Journal
 from feedmill.storage.lakehouse import Namespace
 from feedmill.storage.scratch import materialize, scratch_scope
@@ -47,11 +49,11 @@ def ingest_files(
     ledger.create(StructType.fromDDL(LEDGER_SCHEMA))
     fully_loaded = fully_loaded_files(feed, bronze)
     runs = Journal(spark, f"{table.path}/runs")
-    run_no = len(runs) + 1
-    runs.add(run_no - 1, {"landing_dir": landing_dir, "started_at": utc_now().isoformat()})
+    run = {"run_no": len(runs) + 1, LANDING_TAG: Folder(spark, landing_dir).path}
+    runs.add(run["run_no"] - 1, {**run, "started_at": utc_now().isoformat()})
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        tags, now = {BATCH_TAG: batch_id, "run_no": run_no}, moment(utc_now())
+        tags, now = {**run, BATCH_TAG: batch_id}, moment(utc_now())
         with scratch_scope():
             landed = LandedFiles.from_scan(lines, feed).without(fully_loaded)
             if strict:

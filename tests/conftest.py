@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
-            "spark.master": "local[4, 2]",
+            "spark.master": "local[*, 2]",
+            "spark.default.parallelism": "4",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.artifact.isolation.enabled": "false",

@@ -111,7 +111,7 @@ def running_ahead(
     def rows(query: Callable[..., DataFrame]) -> pa.Table:
         return query(spark, data_dir).toArrow()
 
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(rows, query) for name, query in queries.items()}
         pool.shutdown(cancel_futures=True)
 

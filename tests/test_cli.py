@@ -46,6 +46,8 @@ def test_refresh_then_reports_from_the_stored_layers(spark, run, tmp_path):
     main([*query, "--as-of", "2024-03-01", "--output", str(output)])
     scores = spark.read.parquet(str(output))
     assert values(scores, "customer_id", "total_spend") == [("C1", Decimal("44.99"))]
+    faults = named_queries()["corrupt_record_repairs"](spark, str(tmp_path / "lake"))
+    assert values(faults, "line_no", "fault") == [(9, "cut short")]
 
 
 def test_streams_catch_up_and_stop(spark, run, tmp_path):

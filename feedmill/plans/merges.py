@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.joins import join_nulls_equal, stack
+from feedmill.operators.pruning import likely_matches, on_days_of
 from feedmill.plans import gold, silver
 from feedmill.storage.scratch import materialize
 from feedmill.storage.table import Table, Tags
@@ -56,11 +57,12 @@ class Merge:
 def merge_sales(table: Table, delivery: DataFrame, tags: Tags | None = None) -> Merge:
     """Merge Bronze sales of any age into Silver; each is "inserted", "replaced" or "kept".
 
-    Only the stored sales of the days that the delivery mentions are compared with it.
+    Only the stored sales of the days that the delivery mentions are read.
     """
     key, before, batch = silver.SALE_KEY, table.read(), materialize(silver.sales(delivery))
     action = F.when(F.col("wins"), "replaced").otherwise("kept")
-    matches = _match(batch, before.where(_on_days_of(batch)), key, silver.sale_order(), action)
+    rivals = likely_matches(batch, on_days_of(batch, before, "sale_date"), key)
+    matches = _match(batch, rivals, key, silver.sale_order(), action)
     merge = Merge(before, batch, matches, key, idle_action="kept")
     _store(table, merge, tags, arrange=silver.in_date_order)
     return merge
@@ -103,7 +105,7 @@ def restate_daily_revenue(sales: Table, daily_revenue: Table, delivery: DataFram
     figures = F.struct(*gold.FIGURES["sale_date"])
     before = daily_revenue.read().select("sale_date", figures.alias("before"))
     merge = merge_sales(sales, delivery)
-    touched = silver.valid_sales(sales.read()).where(_on_days_of(merge.batch))
+    touched = on_days_of(merge.batch, silver.valid_sales(sales.read()), "sale_date")
     daily_revenue.upsert(gold.daily_revenue(touched), ["sale_date"])
     status = (
         F.when(F.isnull("before"), "new")
@@ -144,13 +146,3 @@ def _store(
 ) -> None:
     replacing = merge.replacing().drop("merge_action").hint("rebalance")
     table.upsert(replacing, merge.key, new_rows=arrange(merge.inserted()), tags=tags)
-
-
-def _on_days_of(sales: DataFrame) -> Column:
-    """A filter on the dates among ``sales`` that reaches the Parquet scan.
-
-    The list is bounded by the calendar, however many sales there are.
-    """
-    days = [day for (day,) in sales.select("sale_date").distinct().collect()]
-    listed = ", ".join(f"DATE '{day}'" for day in days if day) or "NULL"
-    return F.expr(f"sale_date IN ({listed})") | (F.isnull("sale_date") & F.lit(None in days))

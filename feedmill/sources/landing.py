@@ -31,7 +31,7 @@ SPLIT = ["file_id", "split_start"]
 
 # Up to this many files or splits, a path and a few numbers each, are broadcast to their lines.
 # That is far above Spark's own limit, because the other way is to shuffle every line.
-MAX_BROADCAST_FILES = 2_000_000
+MAX_BROADCAST_FILES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -135,7 +135,7 @@ class LandedFiles:
 
     def _filtered(self, files: DataFrame, how: str) -> Self:
         lines, headers, names = (
-            rows.join(files.select("file_id"), "file_id", how)
+            look_up(rows, files.select("file_id"), ["file_id"], how)
             for rows in (self.lines, self.headers, self.names)
         )
         return replace(self, lines=lines, headers=headers, names=names)

@@ -155,6 +155,12 @@ def test_customer_with_nearly_everything_is_offered_the_rest(spark, monkeypatch)
     assert values(offers.where("customer_id = 'C2'"), "offer_rank") == list(range(1, 11))
 
 
+def test_offers_do_not_depend_on_how_the_lists_are_paged(spark, shop_dir, monkeypatch):
+    whole = queries.product_recommendations(spark, shop_dir).toArrow()
+    monkeypatch.setattr(recommendations, "PLACES_PER_PAGE", 3)
+    assert_same_rows(queries.product_recommendations(spark, shop_dir), whole)
+
+
 def test_price_estimates_are_close_to_held_out_prices(spark, data_dir):
     found = queries.missing_price_estimates(spark, data_dir).toPandas()
     sales = expected_frame(data_dir, "silver_sales")

@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from feedmill.operators import pruning
 from feedmill.operators.components import label_groups
 from feedmill.operators.itemsets import Baskets
 from feedmill.operators.joins import join_nulls_equal, look_up
@@ -137,3 +138,21 @@ def test_itemsets_whether_baskets_count_as_small_or_large(spark, small_basket):
     assert found.count == len(baskets)
     assert values(found.frequent_pairs(4)) == pairs
     assert {tuple(items): count for items, count in values(found.frequent_sets(4))} == frequent
+
+
+@pytest.mark.parametrize("limit", [0, 1000])
+@pytest.mark.parametrize("wanted", [[], [None], [3], [None, 0, 1, 2, 40, 41, 43, 70, 99, 500]])
+def test_pruning_keeps_every_row_that_a_batch_concerns(spark, monkeypatch, wanted, limit):
+    monkeypatch.setattr(pruning, "MAX_DAY_RANGES", 3)
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_HASHES", limit)
+
+    def days(numbers):
+        rows = spark.createDataFrame([(number,) for number in numbers], "number int")
+        return rows.withColumn("day", F.date_from_unix_date("number"))
+
+    numbers = [None, *range(100)]
+    table, batch = days(numbers), days(wanted * 2)
+    expected = [number for number in wanted if number in numbers]
+    assert values(pruning.on_days_of(batch, table, "day"), "number") == expected
+    likely = pruning.likely_matches(batch, table, ["day"])
+    assert values(likely, "number") == (expected if limit or not wanted else numbers)

@@ -1,14 +1,14 @@
-"""Grouping records that are joined by chains of shared keys.
+"""Grouping records that are joined by chains of links or shared keys.
 
 Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014), which halve a chain with every pass. Neighbourhoods are reduced by
-aggregation and never collected, so a hub with millions of links is no burden on any one task.
+aggregation and joined back under a salt, so no task gets all links of a hub.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.operators.joins import look_up
+from feedmill.operators.joins import salted_look_up
 from feedmill.storage.scratch import materialize
 
 
@@ -18,21 +18,24 @@ def label_groups(records: DataFrame, id_column: str, keys: DataFrame) -> DataFra
     ``keys`` has the id column and ``key``. Records that share a key are linked to its smallest
     holder only, which connects them all with one link each.
     """
-    keys = materialize(keys)
-    hubs = keys.groupBy("key").agg(F.min(id_column).alias("low"), F.count("*").alias("holders"))
-    shared = look_up(keys, hubs.where(F.col("holders") > 1), ["key"], "inner")
-    links = shared.select(F.col(id_column).alias("high"), "low").where("high != low")
-    roots = _to_stars(links).toDF(id_column, "group_id")
-    labelled = records.join(roots, id_column, "left")
+    keys = materialize(keys.where(F.col("key").isNotNull()))
+    hubs = keys.groupBy("key").agg(F.min(id_column).alias("hub"))
+    links = salted_look_up(keys, hubs, ["key"], spread_by=id_column).select(id_column, "hub")
+    labelled = records.join(component_roots(links).toDF(id_column, "group_id"), id_column, "left")
     return labelled.withColumn("group_id", F.coalesce("group_id", id_column))
 
 
-def _to_stars(links: DataFrame) -> DataFrame:
-    """Rewire links from ``high`` to ``low`` ids until each points at its component's smallest."""
-    links = materialize(links.distinct())
+def component_roots(links: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node of its component, for every node but the roots.
+
+    ``links`` has two columns with the ends of each link, in either order.
+    """
+    ends = links.columns
+    links = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    links = materialize(links.where("high != low").distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+        links = materialize(_large_star(materialize(_small_star(links))))
+    return links.toDF("node", "root")
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -44,17 +47,18 @@ def _are_stars(links: DataFrame) -> bool:
     return degrees.where("links_down AND links > 1").isEmpty()
 
 
-def _with_parent(links: DataFrame, end: str) -> DataFrame:
+def _with_parent(links: DataFrame, end: str, other_end: str) -> DataFrame:
     parents = links.groupBy("high").agg(F.min("low")).toDF(end, "parent")
-    return look_up(links, parents, [end])
+    return salted_look_up(links, parents, [end], spread_by=other_end)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's lower end to that end's smallest neighbour."""
-    return _with_parent(links, "low").select("high", F.coalesce("parent", "low").alias("low"))
+    moved = _with_parent(links, "low", "high").select("high", F.coalesce("parent", "low"))
+    return moved.toDF("high", "low").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave each id one link down, and hang its other lower neighbours on the same parent."""
     upper_end = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
-    return _with_parent(links, "high").select(upper_end, "parent").toDF("high", "low").distinct()
+    return _with_parent(links, "high", "low").select(upper_end, "parent").toDF("high", "low")

@@ -3,9 +3,11 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.session import shuffle_tasks
+
 
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "left"
@@ -27,6 +29,20 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "l
     return join_nulls_equal(rows, table.dropna(subset=list(key)), key, how)
 
 
+def salted_look_up(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Column | str
+) -> DataFrame:
+    """A left join to a table with one row per key, in which no task gets all rows of a key.
+
+    A key's rows are dealt over the shuffle partitions by ``spread_by``, and its row of the table
+    is copied only to the partitions that ask for it. Null matches null. ``rows`` is read twice
+    and should be stored.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_tasks(rows))))
+    copies = join_nulls_equal(salted.select(*key, "_salt").distinct(), table, key, "inner")
+    return join_nulls_equal(salted, copies, [*key, "_salt"]).drop("_salt")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)

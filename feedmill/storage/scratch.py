@@ -7,6 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmill.session import session_settings
 from feedmill.storage.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -50,3 +51,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession).path}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_and_free(rows: DataFrame) -> DataFrame:
+    """``materialize`` a small result of large shuffles, and free their disk space at once.
+
+    Spark would otherwise keep shuffle files until their plan happens to be garbage-collected.
+    """
+    cleaning = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with session_settings(rows.sparkSession, cleaning):
+        return materialize(rows)

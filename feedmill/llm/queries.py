@@ -7,17 +7,19 @@ role, text), each as ``<name>.parquet``.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.llm import (
     chats,
     decontamination,
+    extraction,
     packing,
     quality_rules,
     repeats,
     simhash,
     token_counts,
+    toxicity,
     url_filters,
 )
 from feedmill.llm.url_filters import ALLOW, BLOCK, Rule
@@ -53,6 +55,23 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out() -> Column:
+    """The quarter of the documents whose labels are kept for testing the toxicity classifier."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_classifier(spark: SparkSession, data_dir: str) -> toxicity.Model:
+    """The classifier trained on the folder's labelled documents that are not ``held_out``."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity.train(docs, labels.where(~held_out()))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article on each web page, without menus, adverts, comments and other boilerplate."""
+    extracted = extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in repeated passages, and a digest of the words left."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -106,6 +125,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was kept from the classifier."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = toxicity.score_documents(docs, toxicity_classifier(spark, data_dir))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near copies."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))

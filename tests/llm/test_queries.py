@@ -1,7 +1,9 @@
 """The named queries on whole generated tables, against brute force and round trips."""
 
+import re
 import zlib
 from hashlib import sha256
+from html import unescape
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -27,6 +29,16 @@ def texts(generated_dir) -> dict[int, str]:
     return dict(stored(generated_dir, "documents", "doc_id", "text"))
 
 
+def test_main_texts_are_the_articles(spark, generated_dir):
+    expected = []
+    for page_id, url, html in stored(generated_dir, "pages", "page_id", "url", "html"):
+        article = "".join(re.findall("(?s)<article>(.*)</article>", html or ""))
+        blocks = (" ".join(unescape(block).split()) for block in re.split("<[^>]*>", article))
+        text = "\n\n".join(filter(None, blocks))
+        expected.append((page_id, url, text, len(text)))
+    assert values(queries.main_texts(spark, generated_dir)) == expected
+
+
 def test_repeat_removal(spark, generated_dir, texts):
     expected = [
         (doc_id, n := len(brute_force.words(text)), n - len(left), digest(" ".join(left)))
@@ -106,6 +118,19 @@ def test_benchmark_overlap(spark, generated_dir, texts):
     assert any(row[-1] for row in expected)
 
 
+def test_toxicity_scores_on_held_out_labels(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    scores = queries.toxicity_scores(spark, folder).toPandas()
+    assert sorted(scores.doc_id) == [doc_id for (doc_id,) in stored(folder, "documents", "doc_id")]
+    assert scores.held_out.tolist() == [zlib.crc32(b"%d" % i) % 4 == 2 for i in scores.doc_id]
+    assert scores.score.between(0, 1).all()
+    assert (scores.predicted == (scores.score >= 0.3)).all()
+
+    unseen = scores[scores.held_out].merge(pq.read_table(f"{folder}/labels.parquet").to_pandas())
+    assert unseen[unseen.toxic == 1].predicted.mean() > 0.88
+    assert unseen[unseen.toxic == 0].predicted.mean() < 0.02
+
+
 def test_simhash_groups(spark, generated_dir, texts):
     ids, prints = list(texts), [brute_force.fingerprint(text) for text in texts.values()]
     firsts = brute_force.components(prints, 4)

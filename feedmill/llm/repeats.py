@@ -15,6 +15,7 @@ as the corpus grows, so one extension in about 10^12 is taken for another.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.llm.columns import row_key, struct_array, unused_name, utf8, with_fields
+from feedmill.llm.columns import row_key, struct_array, unused_name, utf8
 from feedmill.llm.runs import (
     bounds_of,
     combine,
@@ -74,11 +75,13 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.concat_arrays([_cut(texts[at].to_pylist(), spans[at]) for at in chunks(texts)])
 
-    spans = unused_name(docs, "spans")
-    result = cut(utf8("text"), F.col(spans))
-    result = result.withField("text", F.coalesce(result["text"].cast("string"), "text"))
-    marked = _with_spans(docs, spans, min_words)
-    return with_fields(marked, result, ["text", "n_words", "n_removed"]).drop(spans)
+    # Declared nondeterministic so that a later filter on the counts does not cut every text twice.
+    held = unused_name(docs, "spans")
+    result = cut.asNondeterministic()(utf8("text"), F.col(held))
+    fields = {name: F.col(held)[name] for name in ("text", "n_words", "n_removed")}
+    fields["text"] = F.coalesce(fields["text"].cast("string"), "text")
+    marked = _with_spans(docs, held, min_words)
+    return marked.withColumn(held, result).withColumns(fields).drop(held)
 
 
 def _with_spans(docs: DataFrame, name: str, min_words: int) -> DataFrame:
@@ -89,9 +92,9 @@ def _with_spans(docs: DataFrame, name: str, min_words: int) -> DataFrame:
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = max(shuffle_tasks(docs), -(-size // SHARD_BYTES))
 
-    hits = _recurring(texts, lambda batch: _blocks_and_probes(batch, block), shards)
+    hits = _recurring(texts, partial(_blocks_and_probes, block), np.uint32, shards)
     anchored = texts.join(materialize_and_free(hits), "doc")
-    agreed = _recurring(anchored, lambda batch: _extensions(batch, block, min_words), shards)
+    agreed = _recurring(anchored, partial(_extensions, block, min_words), np.uint64, shards)
 
     @F.arrow_udf("array<struct<start: int, end: int>>")
     def chained(positions: pa.Array) -> pa.Array:
@@ -102,7 +105,7 @@ def _with_spans(docs: DataFrame, name: str, min_words: int) -> DataFrame:
     return docs.join(spans, row_key() == F.col(key), "left").drop(key)
 
 
-def _blocks_and_probes(batch: pa.RecordBatch, block: int) -> Keyed:
+def _blocks_and_probes(block: int, batch: pa.RecordBatch) -> Keyed:
     words = Words(batch["text"].to_pylist())
     starts = words.window_starts(block)
     aligned = (starts - words.bounds[words.text_of(starts)]) % block == 0
@@ -111,7 +114,7 @@ def _blocks_and_probes(batch: pa.RecordBatch, block: int) -> Keyed:
     return Keyed(hashes >> 32, hashes.astype(np.uint32), _places(batch, words, starts[aligned]))
 
 
-def _extensions(batch: pa.RecordBatch, block: int, min_words: int) -> Keyed:
+def _extensions(block: int, min_words: int, batch: pa.RecordBatch) -> Keyed:
     """Every window of ``min_words`` that contains a block at one of the batch's ``positions``."""
     words = Words(batch["text"].to_pylist())
     text = pc.list_parent_indices(batch["positions"]).to_numpy()
@@ -135,51 +138,55 @@ def _places(batch: pa.RecordBatch, words: Words, starts: np.ndarray) -> np.ndarr
     return places
 
 
-def _recurring(texts: DataFrame, keyed: Callable[[pa.RecordBatch], Keyed], shards: int) -> DataFrame:
+def _recurring(
+    texts: DataFrame, keyed: Callable[[pa.RecordBatch], Keyed], key_type: type, shards: int
+) -> DataFrame:
     """Per ``doc``, the sorted ``positions`` of the placed windows whose key occurs again.
 
-    Keys travel in packed arrays, one per chunk of text and shard. Places that a chunk has already
-    settled ride along in ``found``.
+    Keys go out to their shard, and the places found go back to their document's. Both travel in
+    packed arrays, one for each sender and shard.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked_batches(batches, REDUCED_BYTES):
-            yield _parcels(keyed(batch), shards)
-
-    parcels = texts.mapInArrow(send, "shard int, width int, keys binary, places binary, found binary")
-    found = parcels.repartitionById(shards, "shard").mapInArrow(
-        _match_shard, "doc binary, positions array<int>"
+            yield _questions(keyed(batch), shards)
+
+    return (
+        texts.mapInArrow(send, "shard int, indexed binary, places binary, probes binary, found binary")
+        .repartitionById(shards, "shard")
+        .mapInArrow(lambda batches: _answers(batches, key_type, shards), "shard int, found binary")
+        .repartitionById(shards, "shard")
+        .mapInArrow(_by_document, "doc binary, positions array<int>")
     )
-    positions = F.sort_array(F.array_distinct(F.flatten(F.collect_set("positions"))))
-    return found.groupBy("doc").agg(positions.alias("positions"))
 
 
-def _parcels(keyed: Keyed, shards: int) -> pa.RecordBatch:
-    """One row per shard, with each different key once: first those that still need an answer."""
+def _questions(keyed: Keyed, shards: int) -> pa.RecordBatch:
+    """Each different key of a chunk once, and the places that the chunk has settled itself."""
     kept, repeated = _first_occurrences(combine(keyed.routes, keyed.keys))
-    placed = np.arange(len(kept)) < len(keyed.places)
-    shard = (keyed.routes % shards).astype(np.min_scalar_type(shards))
-
-    def by_shard(values: np.ndarray, *selections: np.ndarray) -> pa.Array:
-        chosen = np.concatenate([np.flatnonzero(selection) for selection in selections])
-        packed = values[chosen[np.argsort(shard[chosen], kind="stable")]]
-        sizes = np.bincount(shard[chosen], minlength=shards)[used] * packed.itemsize
-        buffers = [bounds_of(sizes).astype(np.int32), packed.view(np.uint8)]
-        return pa.Array.from_buffers(pa.binary(), len(used), [None, *map(pa.py_buffer, buffers)])
-
-    used = np.flatnonzero(np.bincount(shard, minlength=shards)).astype(np.int32)
-    asking = placed & ~repeated
-    return pa.record_batch(
-        {
-            "shard": used,
-            "width": np.full(len(used), keyed.keys.itemsize, np.int32),
-            "keys": by_shard(keyed.keys, asking, kept & ~asking),
-            "places": by_shard(keyed.places, asking),
-            "found": by_shard(keyed.places, placed & repeated),
-        }
+    asking = np.flatnonzero(~repeated[: len(keyed.places)])
+    kept[asking] = False
+    found = keyed.places[repeated[: len(keyed.places)]]
+    return _parcels(
+        shards,
+        indexed=(keyed.keys[asking], keyed.routes[asking]),
+        places=(keyed.places[asking], keyed.routes[asking]),
+        probes=(keyed.keys[kept], keyed.routes[kept]),
+        found=(found, found["doc"][:, 0]),
     )
 
 
+def _parcels(shards: int, **contents: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
+    """A row for each shard that gets anything, from named pairs of values and their routes."""
+    columns, load = {"shard": np.arange(shards, dtype=np.int32)}, 0
+    for name, (values, routes) in contents.items():
+        shard = (routes % shards).astype(np.min_scalar_type(shards))
+        sizes = np.bincount(shard, minlength=shards) * values.itemsize
+        packed = values[np.argsort(shard, kind="stable")].view(np.uint8)
+        buffers = [None, pa.py_buffer(bounds_of(sizes).astype(np.int32)), pa.py_buffer(packed)]
+        columns[name], load = pa.Array.from_buffers(pa.binary(), shards, buffers), load + sizes
+    return pa.record_batch(columns).filter(load > 0)
+
+
 def _first_occurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Flags for one occurrence of each key, and for all occurrences of the keys that repeat."""
     order = np.argsort(keys)
@@ -190,34 +197,47 @@ def _first_occurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return kept, repeated
 
 
-def _match_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answers(
+    batches: Iterator[pa.RecordBatch], key_type: type, shards: int
+) -> Iterator[pa.RecordBatch]:
     """Probe a shard's index as the parcels come in, holding each different key only once."""
-    seen = indexed = np.empty(0, np.uint32)
+    seen = indexed = np.empty(0, key_type)
     places = np.empty(0, PLACE)
-    for batch in batches:
-        width = batch["width"][0].as_py()
-        keys = _unpacked(batch["keys"], f"<u{width}")
-        firsts = bounds_of(pc.binary_length(batch["keys"]).to_numpy() // width)[:-1]
-        asking = pc.binary_length(batch["places"]).to_numpy() // PLACE.itemsize
-        indexed = np.concatenate([indexed, keys[covered(len(keys), firsts, firsts + asking)]])
+    for batch in _gathered(batches):
+        arrived = _unpacked(batch["indexed"], key_type)
+        indexed = np.concatenate([indexed, arrived])
         places = np.concatenate([places, _unpacked(batch["places"], PLACE)])
-
-        seen = np.concatenate([seen, keys])
+        seen = np.concatenate([seen, arrived, _unpacked(batch["probes"], key_type)])
         seen.sort()
         again = np.flatnonzero(seen[1:] == seen[:-1])
         hit = pc.is_in(pa.array(indexed), pa.array(seen[again])).to_numpy(zero_copy_only=False)
-        yield _by_document(np.concatenate([places[hit], _unpacked(batch["found"], PLACE)]))
+        found = np.concatenate([places[hit], _unpacked(batch["found"], PLACE)])
+        yield _parcels(shards, found=(found, found["doc"][:, 0]))
         seen, indexed, places = np.delete(seen, again), indexed[~hit], places[~hit]
 
 
-def _by_document(places: np.ndarray) -> pa.RecordBatch:
-    places = places[np.lexsort([places["position"], places["doc"][:, 0]])]
-    places = places[run_starts(*places["doc"].T, places["position"])]
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    places = np.empty(0, PLACE)
+    for batch in _gathered(batches):
+        places = np.concatenate([places, _unpacked(batch["found"], PLACE)])
+        places = places[np.lexsort([places["position"], *places["doc"].T])]
+        places = places[run_starts(*places["doc"].T, places["position"])]
     firsts = run_starts(*places["doc"].T)
-    docs = pa.py_buffer(places["doc"][firsts].tobytes())
-    docs = pa.Array.from_buffers(pa.binary(16), len(firsts), [None, docs]).cast(pa.binary())
+    docs = pa.array(map(bytes, places["doc"][firsts]), pa.binary())
     positions = pa.ListArray.from_arrays(np.append(firsts, len(places)), places["position"].copy())
-    return pa.record_batch({"doc": docs, "positions": positions})
+    yield pa.record_batch({"doc": docs, "positions": positions})
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small batches joined, so that a shard's state is sorted a few times and not for each."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (size := size + batch.nbytes) > SHARD_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def _unpacked(packed: pa.Array, dtype) -> np.ndarray:

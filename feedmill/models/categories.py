@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.text import empty_as_null
-from feedmill.operators.joins import look_up, stack
+from feedmill.operators.joins import look_up, salted_look_up, stack
 from feedmill.storage.scratch import materialize
 
 # Each word is treated as also having been seen this often in a typical mix of categories.
@@ -41,9 +41,10 @@ def _category_scores(names: DataFrame, words: DataFrame) -> DataFrame:
     largest = sizes.orderBy(F.desc("size"), "candidate").limit(2).agg(F.collect_list("candidate"))
     labelled_words = words.dropna(subset="label")
     sightings = labelled_words.groupBy("word", candidate).agg(F.count("*").alias("seen"))
+    seen_as = salted_look_up(words, sightings, ["word"], spread_by="product_id")
     evidence = stack(
         [
-            words.join(materialize(sightings), "word"),
+            seen_as.dropna(subset="candidate"),
             names.select("product_id", "label", F.explode(largest.scalar()).alias("candidate")),
         ]
     )

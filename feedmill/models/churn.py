@@ -1,5 +1,6 @@
 """Which buyers will not come back in the next quarter."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -19,17 +20,23 @@ LOOKBACK_DAYS = (28, 91, 182, 364)
 UNINFORMED = 0.5
 
 
-def churn_scores(sales: DataFrame, cutoff: date, horizon_days: int = QUARTER_DAYS) -> DataFrame:
+def churn_scores(
+    sales: DataFrame,
+    cutoff: date,
+    horizon_days: int = QUARTER_DAYS,
+    lookback_days: Sequence[int] = LOOKBACK_DAYS,
+) -> DataFrame:
     """Each earlier buyer's probability of buying nothing in the ``horizon_days`` from ``cutoff``.
 
     A logistic regression learns from the same question one horizon earlier, whose answers are all
     known by the cutoff. ``churned`` is what then really happened, for judging the model.
     """
+    earlier_cutoff = cutoff - timedelta(horizon_days)
     visits = sales.select("customer_id", "sale_date").distinct()
     buyers = materialize(
         visits.groupBy("customer_id").agg(
-            _standing(cutoff - timedelta(horizon_days), horizon_days).alias("earlier"),
-            _standing(cutoff, horizon_days).alias("current"),
+            _standing(earlier_cutoff, horizon_days, lookback_days).alias("earlier"),
+            _standing(cutoff, horizon_days, lookback_days).alias("current"),
         )
     )
     training, scored = (
@@ -48,15 +55,15 @@ def churn_scores(sales: DataFrame, cutoff: date, horizon_days: int = QUARTER_DAY
     )
 
 
-def _standing(cutoff: date, horizon_days: int) -> Column:
+def _standing(cutoff: date, horizon_days: int, lookback_days: Sequence[int]) -> Column:
     """Aggregate over a customer's visits: features from before a cutoff, and the outcome after."""
     days_before = F.datediff(F.lit(cutoff), "sale_date")
     age = F.when(days_before > 0, days_before)
-    oldest = F.lit(max(LOOKBACK_DAYS))
+    oldest = F.lit(max(lookback_days))
     measures = [
         F.least(F.min(age), oldest),
         F.least(F.max(age), oldest),
-        *(F.count_if(age <= span) for span in LOOKBACK_DAYS),
+        *(F.count_if(age <= span) for span in lookback_days),
     ]
     return F.struct(
         F.date_sub(F.lit(cutoff), F.min(age)).alias("last_purchase"),

@@ -1,8 +1,8 @@
 """How many units of each product will sell in the next four weeks.
 
-A forecast is the product's share of all units sold, times the units of the latest period. Shares
-are free of the growth and the seasons that all products have in common, so a long history can be
-used. Periods count backwards: period 1 ends at the cutoff, and period 0 is the one to forecast.
+A forecast is the product's expected purchase lines times its usual quantity. Lines are an average
+over all periods since its first sale, in which older ones fade at a rate learned from all products
+together. Periods count backwards: period 1 ends at the cutoff, and period 0 is the one to forecast.
 """
 
 from datetime import date
@@ -10,83 +10,93 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.numbers import or_zero, ratio
+from feedmill.functions.numbers import or_zero
 from feedmill.plans.silver import purchases
 from feedmill.storage.scratch import materialize
 
 PERIOD_DAYS = 28
-LOOKBACK_PERIODS = 13
 TRAINING_PERIODS = 4
-KNOWN_PERIODS = range(1, LOOKBACK_PERIODS + TRAINING_PERIODS + 1)
 
 # The weights tried for a period relative to the next: from the latest alone to a plain mean.
 DECAYS = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
 
-# A period counts for at most FREAK_FACTOR * (the product's second best + FREAK_ALLOWANCE) units,
-# so that a bar code scanned as a quantity does not become demand.
-FREAK_FACTOR = 10
-FREAK_ALLOWANCE = 10
+# In a product's usual quantity, a line of this many times the median quantity counts half.
+DOUBTFUL_RATIO = 30
 
 
 def forecast_demand(sales: DataFrame, cutoff: date) -> DataFrame:
     """Each product's forecast units for the period from ``cutoff``, beside the actual ones."""
-    series = materialize(_units_per_period(sales, cutoff))
-    sums = (or_zero(F.sum(F.element_at("units", period))) for period in KNOWN_PERIODS)
-    market = F.lit([float(units) for units in series.agg(*sums).first()])
-    share = _share(market, decay=F.lit(_best_decay(series, market)), target=F.lit(0))
-    return series.select(
-        "product_id", "previous_units", "actual_units", (share * market[0]).alias("forecast_units")
+    period = F.ceil(F.datediff(F.lit(cutoff), "sale_date") / PERIOD_DAYS).alias("period")
+    lines = materialize(purchases(sales).groupBy("product_id", period, "quantity").count())
+    series = materialize(_series(lines))
+    expected = _expected_lines(decay=F.lit(_best_decay(series)), target=F.lit(0))
+    return series.join(_usual_quantities(lines.where("period > 0")), "product_id").select(
+        "product_id",
+        "previous_units",
+        "actual_units",
+        (expected * F.col("usual_quantity")).alias("forecast_units"),
     )
 
 
-def _units_per_period(sales: DataFrame, cutoff: date) -> DataFrame:
-    """One row per product sold before the cutoff, with its ``units`` in the known periods."""
+def _series(lines: DataFrame) -> DataFrame:
+    """One row per product sold before the cutoff, with the ``history`` of its lines per period."""
 
     def units_in(period: int) -> Column:
-        return or_zero(F.sum(F.when(F.col("period") == period, F.col("quantity"))))
+        return or_zero(F.sum(F.when(F.col("period") == period, F.col("units"))))
 
-    second_best = F.sort_array("units", asc=False)[1]
+    units = F.sum(F.col("count") * F.col("quantity")).alias("units")
     return (
-        purchases(sales)
-        .withColumn("period", F.ceil(F.datediff(F.lit(cutoff), "sale_date") / PERIOD_DAYS))
+        lines.groupBy("product_id", "period")
+        .agg(F.sum("count").alias("lines"), units)
         .groupBy("product_id")
         .agg(
-            F.max("period").cast("int").alias("first_period"),
-            F.array(*map(units_in, KNOWN_PERIODS)).alias("units"),
+            F.max("period").alias("first_period"),
+            F.sort_array(F.collect_list(F.struct("period", "lines"))).alias("history"),
             units_in(1).alias("previous_units"),
             units_in(0).alias("actual_units"),
         )
         .where(F.col("first_period") > 0)
-        .withColumn("credible", FREAK_FACTOR * (second_best + FREAK_ALLOWANCE))
-        .withColumn("units", F.transform("units", lambda units: F.least(units, "credible")))
     )
 
 
-def _best_decay(series: DataFrame, market: Column) -> float:
-    """The decay that would have split the latest periods best among all products.
+def _usual_quantities(lines: DataFrame) -> DataFrame:
+    """A mean quantity per product whose weights fall off with the distance from the median.
+
+    A bar code scanned as a quantity thus counts as one ordinary line, while a product that is
+    always sold by the thousand keeps its size.
+    """
+    quantity, count = F.col("quantity"), F.col("count")
+    medians = lines.groupBy("product_id").agg(F.percentile(F.log(quantity), 0.5, count).alias("mid"))
+    weight = count / (1 + (quantity / F.exp("mid") / DOUBTFUL_RATIO) ** 4)
+    usual = (F.sum(weight * quantity) / F.sum(weight)).alias("usual_quantity")
+    return lines.join(medians, "product_id").groupBy("product_id").agg(usual)
+
+
+def _best_decay(series: DataFrame) -> float:
+    """The decay that would have forecast the latest periods best over all products.
 
     One product's sparse sales could not tell how far to trust a recent spike; all together can.
     """
     target, decay = F.col("target"), F.col("decay")
-    predicted = _share(market, decay, target) * F.element_at(market, target)
-    error = F.abs(predicted - F.element_at("units", target))
+    actual = or_zero(F.map_from_entries("history")[target])
     errors = (
         series.withColumn("target", F.explode(F.sequence(F.lit(1), F.lit(TRAINING_PERIODS))))
         .where(F.col("first_period") > target)
         .withColumn("decay", F.explode(F.lit(DECAYS)))
         .groupBy(decay)
-        .agg(F.sum(error.cast("decimal(28,6)")).alias("error"))
+        .agg(F.sum(F.abs(_expected_lines(decay, target) - actual).cast("decimal(28,6)")).alias("error"))
     )
     best = errors.orderBy("error", decay.desc()).first()
     return best["decay"] if best else DECAYS[-1]
 
 
-def _share(market: Column, decay: Column, target: Column) -> Column:
-    """A product's smoothed share of the market before a period, since its first sale."""
-    periods_on_sale = F.least(F.col("first_period") - target, F.lit(LOOKBACK_PERIODS))
-
-    def faded_sum(per_period: Column) -> Column:
-        oldest_first = F.reverse(F.slice(per_period, target + 1, periods_on_sale))
-        return F.aggregate(oldest_first, F.lit(0.0), lambda total, units: total * decay + units)
-
-    return or_zero(ratio(faded_sum(F.col("units")), faded_sum(market)))
+def _expected_lines(decay: Column, target: Column) -> Column:
+    """The faded mean of a product's lines in all periods from its first up to the target."""
+    earlier = F.filter("history", lambda entry: entry.period > target)
+    faded = F.aggregate(
+        earlier,
+        F.lit(0.0),
+        lambda total, entry: total + entry.lines * F.pow(decay, entry.period - target - 1),
+    )
+    periods = F.col("first_period") - target
+    return faded / F.when(decay == 1, periods).otherwise((1 - F.pow(decay, periods)) / (1 - decay))

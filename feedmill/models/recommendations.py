@@ -1,56 +1,48 @@
 """Which products to offer each customer next.
 
 A product's score for a customer is the highest of its overall popularity and its affinities to
-the customer's favourite products. Affinity is learned from neighbours in purchase histories, so
-there are two pairs per purchase rather than all pairs of a history.
+all the products that the customer has bought. Affinity is learned from neighbours in purchase
+histories, so there are two pairs per purchase rather than all pairs of a history.
 """
 
-import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmill.functions.dates import month_of
-from feedmill.operators.joins import join_nulls_equal, look_up, stack
+from feedmill.operators.joins import salted_look_up, stack
 from feedmill.operators.ranking import running_totals
 from feedmill.plans.silver import purchases
-from feedmill.session import shuffle_tasks
 from feedmill.storage.scratch import materialize
 
-FAVOURITES = 3
-
 # Being neighbours once is taken for chance and is deducted from every count.
 CHANCE_MEETINGS = 1
 
 # Imagined further neighbours, which damp the affinities of rarely bought products.
 AFFINITY_DAMPING = 100
 
-# A longer history, such as that of the walk-in account, is handled in pieces of about this size.
-PRODUCTS_PER_PIECE = 10_000
+# A smaller share of a product's neighbours is noise. Shares add up to less than one, so no product
+# has more than 125 affinities.
+LEAST_AFFINITY = 0.008
 
-# Ranked lists are joined to customers in pages of this many places, instead of place by place.
+# The popularity list is joined to customers in pages of this many places, not place by place.
 PLACES_PER_PAGE = 32
 
 
 def recommend(sales: DataFrame, cutoff: date, offers: int = 10) -> DataFrame:
-    """Each customer's best-scoring products among those they had not bought by ``cutoff``.
-
-    Every source of scores is a ranked list. A customer who owns n products finds their best offers
-    within the first n + ``offers`` places of their lists, so reading just those gives the exact
-    top of the whole catalogue, with work in proportion to the history.
-    """
-    history = materialize(
-        purchases(sales)
-        .where(F.col("sale_date") < cutoff)
-        .groupBy("customer_id", "product_id")
-        .agg(F.count("*").alias("lines"), F.max("sale_date").alias("last_bought"))
-    )
-    customers = materialize(_favourites(history))
-    candidates = _candidates(customers, _ranked_lists(history, customers), offers)
-    owned = history.select("customer_id", "product_id", F.lit(True).alias("owned"))
+    """Each customer's best-scoring products among those they had not bought by ``cutoff``."""
+    history = materialize(_histories(sales, cutoff))
+    buyers = materialize(history.groupBy("product_id").agg(F.count("*").alias("buyers")))
+    affinities = materialize(_affinities(history, buyers))
+    owned = history.select("customer_id", "product_id")
+    liked = salted_look_up(owned, affinities, ["product_id"], spread_by="customer_id")
+    candidates = [
+        liked.select("customer_id", F.inline("entries")),
+        _popular(history, buyers, offers),
+        owned.withColumn("owned", F.lit(True)),
+    ]
     scores = (
-        stack([candidates, owned])
+        stack(candidates)
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("score"), F.max("owned").alias("owned"))
         .where(F.isnull("owned"))
@@ -62,73 +54,57 @@ def recommend(sales: DataFrame, cutoff: date, offers: int = 10) -> DataFrame:
     )
 
 
-def _favourites(history: DataFrame) -> DataFrame:
-    """Each customer's most bought ``favourites`` and their number of ``products``."""
-    most_bought = Window.partitionBy("customer_id").orderBy(
-        F.desc("lines"), F.desc("last_bought"), "product_id"
-    )
+def _histories(sales: DataFrame, cutoff: date) -> DataFrame:
+    """Each customer's products by ``step``, in the order in which they were last bought.
+
+    They are numbered range by range, so the walk-in account's history is shared among tasks.
+    """
+    bought = purchases(sales).where(F.col("sale_date") < cutoff)
+    latest = bought.groupBy("customer_id", "product_id").agg(F.max("sale_date").alias("day"))
+    order = [F.col("day"), F.xxhash64("customer_id", "product_id"), F.col("product_id")]
+    return running_totals(latest, order, {"step": F.lit(1)}, within=["customer_id"]).drop("day")
+
+
+def _affinities(history: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Per product, ``entries``: other products, scored by their share of its neighbours."""
+    following = history.selectExpr("customer_id", "step - 1 AS step", "product_id AS next")
+    both_ways = F.stack(F.lit(2), "product_id", "next", "next", "product_id")
+    meetings = history.join(following, ["customer_id", "step"]).select(both_ways)
+    counts = meetings.toDF("product_id", "neighbour").groupBy("product_id", "neighbour").count()
+    counts = materialize(counts.where(F.col("count") > CHANCE_MEETINGS))
+    score = (F.col("count") - CHANCE_MEETINGS) / (2 * F.col("buyers") + AFFINITY_DAMPING)
+    entry = F.struct(F.col("neighbour").alias("product_id"), score.alias("score"))
     return (
-        history.withColumn("liking", F.row_number().over(most_bought))
-        .where(F.col("liking") <= FAVOURITES)
-        .groupBy("customer_id")
-        .agg(F.collect_list("product_id").alias("favourites"))
-        .join(history.groupBy("customer_id").agg(F.count("*").alias("products")), "customer_id")
+        salted_look_up(counts, buyers, ["product_id"], spread_by="neighbour")
+        .where(score >= LEAST_AFFINITY)
+        .groupBy("product_id")
+        .agg(F.collect_list(entry).alias("entries"))
     )
 
 
-def _ranked_lists(history: DataFrame, customers: DataFrame) -> DataFrame:
-    """Products by ``place`` and ``score`` for each ``favourite``; null heads the overall list."""
-    long_histories = customers.where(F.col("products") > PRODUCTS_PER_PIECE).drop("favourites")
-    shuffled = F.xxhash64("customer_id", "product_id")
-    piece = F.pmod(shuffled, F.ceil(F.col("products") / PRODUCTS_PER_PIECE))
-    in_sequence = Window.partitionBy("customer_id", month_of("last_bought"), piece).orderBy(
-        "last_bought", shuffled, "product_id"
-    )
-    neighbours = F.array(*(side("product_id").over(in_sequence) for side in (F.lag, F.lead)))
-    sources = _with_overall_list(F.array_compact("neighbours"))
-    meetings = (
-        look_up(history, materialize(long_histories), ["customer_id"])
-        .withColumn("neighbours", neighbours)
-        .select(F.explode(sources).alias("favourite"), "product_id")
-        .groupBy("favourite", "product_id")
-        .count()
-    )
-    ranked = running_totals(
-        meetings,
-        order=[F.desc("count"), F.asc("product_id")],
-        amounts={"place": F.lit(1), "met": F.col("count")},
-        within=["favourite"],
-    )
-    evidence = F.col("count") - F.when(F.isnull("favourite"), 0).otherwise(CHANCE_MEETINGS)
-    score = (evidence / (F.col("met_overall") + AFFINITY_DAMPING)).alias("score")
-    return ranked.where(evidence > 0).select("favourite", "place", "product_id", score)
-
+def _popular(history: DataFrame, buyers: DataFrame, offers: int) -> DataFrame:
+    """For each customer, the most popular products down to the last that could be offered.
 
-def _candidates(customers: DataFrame, lists: DataFrame, offers: int) -> DataFrame:
-    """The products of a customer's lists, down to the last place that can hold a best offer."""
+    Someone who owns n products finds enough others within the first n + ``offers`` places, so the
+    work is in proportion to the history and the result is that of scoring the whole catalogue.
+    """
 
     def page_of(place: str) -> Column:
         return F.floor((F.col(place) - 1) / PLACES_PER_PAGE)
 
-    entries = F.collect_list(F.struct("place", "product_id", "score")).alias("entries")
-    pages = materialize(lists.groupBy("favourite", page_of("place").alias("page")).agg(entries))
-    pages_per_piece = F.lit(math.ceil(PRODUCTS_PER_PIECE / PLACES_PER_PAGE))
-    piece_starts = F.sequence(F.lit(0), page_of("depth"), pages_per_piece)
-    piece_end = F.least(F.col("piece_start") + pages_per_piece - 1, page_of("depth"))
+    amounts = {"place": F.lit(1), "bought": F.col("buyers")}
+    ranked = running_totals(buyers, [F.desc("buyers"), F.asc("product_id")], amounts)
+    score = (F.col("buyers") / (F.col("bought_overall") + AFFINITY_DAMPING)).alias("score")
+    entries = F.collect_list(F.struct("place", "product_id", score)).alias("entries")
+    pages = ranked.groupBy(page_of("place").alias("page")).agg(entries)
     wanted = (
-        customers.withColumn("depth", F.col("products") + offers)
-        .withColumn("piece_start", F.explode(piece_starts))
-        .repartition(shuffle_tasks(customers), "customer_id", "piece_start")
-        .withColumn("favourite", F.explode(_with_overall_list(F.col("favourites"))))
-        .withColumn("page", F.explode(F.sequence("piece_start", piece_end)))
+        history.where("step = 1")
+        .select("customer_id", (F.col("step_overall") + offers).alias("depth"))
+        .withColumn("page", F.explode(F.sequence(F.lit(0), page_of("depth"))))
     )
-    # The planner underrates exploded rows. The kept side of an outer join is never broadcast.
     return (
-        join_nulls_equal(wanted, pages, ["favourite", "page"], "left")
+        salted_look_up(wanted, pages, ["page"], spread_by="customer_id")
         .select("customer_id", "depth", F.inline_outer("entries"))
         .where(F.col("place") <= F.col("depth"))
+        .select("customer_id", "product_id", "score")
     )
-
-
-def _with_overall_list(favourites: Column) -> Column:
-    return F.array_append(favourites, F.lit(None).cast("string"))

@@ -1,17 +1,21 @@
-"""Exact counts of the items that occur together in baskets, however large some baskets are."""
+"""Exact counts of the items that occur together in baskets, however large some baskets are.
+
+Every basket is cut into blocks of items, and pairs are formed block against block, so many tasks
+share a large one. Each item's largest baskets are spared even that: a frequent pair shows up often
+enough without them, and only then is it looked for there. A walk-in basket with the whole catalogue
+therefore costs no more than its rows.
+"""
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.numbers import or_zero
-from feedmill.operators.joins import look_up, stack
-from feedmill.operators.survivors import group_by_wide_key
+from feedmill.operators.joins import salted_look_up, stack
 from feedmill.session import shuffle_tasks
 from feedmill.storage.scratch import materialize
 
-# Baskets of up to this many items are handled as arrays; larger ones stay rows and are joined.
-SMALL_BASKET = 100
+BLOCK_ITEMS = 256
+SPARED_BASKETS = 2
 
 PAIR = ["first", "second"]
 
@@ -19,149 +23,108 @@ PAIR = ["first", "second"]
 class Baskets:
     """The baskets in rows of a non-null ``basket`` and ``item``; repeated rows count once."""
 
-    def __init__(self, rows: DataFrame, small_basket: int = SMALL_BASKET):
-        self._small_basket = small_basket
+    def __init__(self, rows: DataFrame, block_items: int = BLOCK_ITEMS):
+        self._block_items = block_items
         self._members = materialize(rows.select("basket", "item").distinct())
-        totals = _sizes(self._members).agg(F.count("*"), or_zero(F.max("size")))
-        self.count, largest = totals.first()
-        self._all_small = largest <= small_basket
+        self._sizes = materialize(self._members.groupBy("basket").agg(F.count("*").alias("size")))
+        self.count = self._sizes.count()
 
     def item_counts(self) -> DataFrame:
         """``item`` and the number of ``baskets`` that hold it."""
-        return _count_baskets(self._members, "item")
+        return _frequent(self._members, ["item"], 1)
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """``first`` and ``second`` item, ascending, and their ``baskets``, if enough."""
-        if self._all_small:
-            occurrences = _pairs_in(_as_arrays(self._frequent_members(min_baskets)))
-            return _count_baskets(occurrences, *PAIR).where(F.col("baskets") >= min_baskets)
-        return self._pairs_in_both(*self._split(min_baskets), min_baskets).select(*PAIR, "baskets")
+        return self._pairs_and_occurrences(min_baskets)[0]
 
     def frequent_sets(self, min_baskets: int) -> DataFrame:
-        """Every set of two or more ``items``, ascending, that enough ``baskets`` contain."""
-        if self._all_small:
-            found = self._sets_by_pattern_growth(min_baskets)
-        else:
-            found = self._sets_level_by_level(min_baskets)
-        return found.where(F.size("items") > 1).withColumn("items", F.sort_array("items"))
-
-    def _frequent_members(self, min_baskets: int) -> DataFrame:
-        frequent = materialize(self.item_counts().where(F.col("baskets") >= min_baskets))
-        return look_up(self._members, frequent.select("item"), ["item"], "semi")
-
-    def _split(self, min_baskets: int) -> tuple[DataFrame, DataFrame]:
-        """The frequent items of the small baskets as arrays, and of the large ones as rows."""
-        members = self._frequent_members(min_baskets)
-        sizes = materialize(_sizes(members).where(F.col("size") > self._small_basket))
-        small, large = (look_up(members, sizes, ["basket"], how) for how in ("anti", "inner"))
-        return materialize(_as_arrays(small)), materialize(large)
-
-    def _pairs_in_both(self, small: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
-        """The frequent pairs. Large baskets are searched only for those that could still be."""
-        sightings = [
-            _pairs_in(small).select(*PAIR, F.lit(1).alias("baskets")),
-            self._pairs_worth_checking(large, min_baskets).withColumn("baskets", F.lit(0)),
-        ]
-        seen = stack(sightings).groupBy(PAIR).agg(F.sum("baskets").alias("baskets"))
-        at_most = F.col("baskets") + F.col("rarer.baskets")
-        hopeful = materialize(_with_rarer_item(seen, large).where(at_most >= min_baskets))
-        in_large = _holding(hopeful, large).groupBy(PAIR).agg(F.count("*").alias("in_large"))
-        return (
-            hopeful.join(in_large, PAIR, "left")
-            .withColumn("baskets", F.col("baskets") + or_zero("in_large"))
-            .where(F.col("baskets") >= min_baskets)
-        )
-
-    def _pairs_worth_checking(self, large: DataFrame, min_baskets: int) -> DataFrame:
-        """A superset of the pairs that are frequent in the large baskets alone.
+        """Every set of two or more ``items``, ascending, that enough ``baskets`` contain.
 
-        The smallest of ``min_baskets`` shared baskets cannot be among the ``min_baskets - 1``
-        largest of either item. Leaving those out loses no pair and spares the giant baskets. The
-        rest is cut into blocks, so that many tasks share the work on one basket.
+        Each occurrence of a frequent set is grown by the frequent pairs that its last item has in
+        the same basket. Only the occurrences of sets that prove frequent are stored.
         """
-        by_size = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-        largest = large.withColumn("place", F.row_number().over(by_size))
-        rest = large.join(largest.where(F.col("place") < min_baskets), ["basket", "item"], "anti")
-        block = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / self._small_basket))
-        blocks = rest.groupBy("basket", block).agg(F.collect_list("item"))
-        left = blocks.toDF("basket", "left_block", "first")
-        right = blocks.toDF("basket", "right_block", "second")
-        return (
-            left.join(right, "basket")
-            .repartition(shuffle_tasks(large), "basket", "left_block", "right_block")
-            .select(F.explode("first").alias("first"), "second")
-            .withColumn("second", F.explode("second"))
-            .where(F.col("first") < F.col("second"))
-        )
-
-    def _sets_by_pattern_growth(self, min_baskets: int) -> DataFrame:
-        """FP-growth keeps the frequent items in memory: at most ``small_basket / support``."""
-        baskets = materialize(_as_arrays(self._members).select("items"))
-        # Half a basket less keeps floating point from rounding the threshold up.
-        support = min(1.0, (min_baskets - 0.5) / max(baskets.count(), 1))
-        model = FPGrowth(minSupport=support, numPartitions=shuffle_tasks(baskets)).fit(baskets)
-        return model.freqItemsets.toDF("items", "baskets").where(F.col("baskets") >= min_baskets)
-
-    def _sets_level_by_level(self, min_baskets: int) -> DataFrame:
-        """Grow each occurrence of a frequent set by the frequent pairs in the same basket."""
-        small, large = self._split(min_baskets)
-        pairs = materialize(self._pairs_in_both(small, large, min_baskets))
-        in_small = look_up(_pairs_in(small), pairs, PAIR, "semi")
-        links = materialize(stack([in_small, _holding(pairs, large)]))
+        pairs, occurrences = self._pairs_and_occurrences(min_baskets)
+        pairs = materialize(pairs)
+        links = materialize(occurrences.join(pairs, PAIR, "semi"))
         levels = [pairs.select(F.array(PAIR).alias("items"), "baskets")]
         occurrences = links.select("basket", F.array(PAIR).alias("items"))
-        while not levels[-1].isEmpty():
-            grown = materialize(
+        while True:
+            grown = (
                 occurrences.withColumn("first", F.element_at("items", -1))
                 .join(links, ["basket", "first"])
                 .select("basket", F.array_append("items", F.col("second")).alias("items"))
             )
-            frequent = _count_baskets(grown, "items").where(F.col("baskets") >= min_baskets)
-            levels.append(materialize(frequent))
-            occurrences = grown.join(levels[-1], "items", "semi")
-        return stack(levels)
-
-
-def _sizes(members: DataFrame) -> DataFrame:
-    return members.groupBy("basket").agg(F.count("*").alias("size"))
-
-
-def _count_baskets(occurrences: DataFrame, *of: str) -> DataFrame:
-    return occurrences.groupBy(*of).agg(F.count("*").alias("baskets"))
-
+            levels.append(materialize(_frequent(grown, ["items"], min_baskets)))
+            if levels[-1].isEmpty():
+                return stack(levels)
+            occurrences = materialize(grown.join(levels[-1], "items", "semi"))
+
+    def _pairs_and_occurrences(self, min_baskets: int) -> tuple[DataFrame, DataFrame]:
+        """The frequent pairs, and each ``basket`` with at least the frequent pairs that it holds."""
+        counts = _frequent(self._members, ["item"], min_baskets)
+        members = salted_look_up(self._members, self._sizes, ["basket"], spread_by="item")
+        members = materialize(members.where("size > 1"))
+        members = salted_look_up(members, counts, ["item"], spread_by="basket")
+        members = materialize(members.dropna(subset="baskets").drop("baskets"))
+
+        # Of the baskets that two items share, at most this many are spared for either of them.
+        spare = min(SPARED_BASKETS, min_baskets - 1)
+        place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+        spared = members.select("basket", "item", place.alias("place"))
+        spared = materialize(spared.where(F.col("place") <= spare).drop("place"))
+
+        formed = pairs_in(members.join(spared, ["basket", "item"], "anti"), self._block_items)
+        hopeful = materialize(_frequent(formed, PAIR, min_baskets - spare))
+        looked_up = materialize(_in_spared_baskets(hopeful.select(PAIR), spared, members))
+        pairs = (
+            hopeful.join(looked_up.groupBy(PAIR).count(), PAIR, "left")
+            .select(*PAIR, (F.col("baskets") + or_zero("count")).alias("baskets"))
+            .where(F.col("baskets") >= min_baskets)
+        )
+        return pairs, formed.unionByName(looked_up)
 
-def _as_arrays(small_members: DataFrame) -> DataFrame:
-    """The sorted ``items`` of each small basket that has more than one."""
-    items = F.sort_array(F.collect_list("item")).alias("items")
-    baskets = group_by_wide_key(small_members, ["basket"]).agg(items)
-    return baskets.where(F.size("items") > 1).select("basket", "items")
 
+def pairs_in(members: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """Each ``basket`` with its ascending pairs, from rows of ``basket``, ``item`` and ``size``.
 
-def _pairs_in(small: DataFrame) -> DataFrame:
-    firsts = small.select("*", F.posexplode("items").alias("at", "first"))
-    later_items = F.slice("items", F.col("at") + 2, F.size("items"))
-    return firsts.select("basket", "first", F.explode(later_items).alias("second"))
+    An item is sent to a cell for its own block and each partner block. A cell thus holds two
+    blocks' items, and forms just the pairs between them.
+    """
+    blocks = F.ceil(F.col("size") / block_items)
+    block, partner = F.col("block"), F.col("partner")
+    cell = ["basket", F.least(block, partner), F.greatest(block, partner)]
+    return (
+        members.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("cell", F.xxhash64(*cell))
+        .repartition(shuffle_tasks(members), "cell")
+        .groupBy("cell", *cell)
+        .agg(
+            F.collect_list(F.when(block <= partner, F.col("item"))).alias("ones"),
+            F.collect_list(F.when(block >= partner, F.col("item"))).alias("others"),
+            F.max(block != partner).alias("two_blocks"),
+        )
+        .withColumn("one", F.explode("ones"))
+        .withColumn("other", F.explode("others"))
+        .where("two_blocks OR one < other")
+        .select("basket", F.least("one", "other"), F.greatest("one", "other"))
+        .toDF("basket", *PAIR)
+    )
 
 
-def _with_rarer_item(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Add each pair's ``rarer`` and ``commoner`` item, with its ``baskets`` among ``members``."""
-    counts, counted = materialize(_count_baskets(members, "item")), pairs
-    for end in PAIR:
-        counted = look_up(counted, counts.toDF(end, f"{end}_baskets"), [end])
-    ends = [
-        F.struct(or_zero(f"{end}_baskets").alias("baskets"), F.col(end).alias("item"))
-        for end in PAIR
-    ]
-    rarer, commoner = F.least(*ends).alias("rarer"), F.greatest(*ends).alias("commoner")
-    return counted.select(*pairs.columns, rarer, commoner)
+def _frequent(occurrences: DataFrame, of: list[str], min_baskets: int) -> DataFrame:
+    counts = occurrences.groupBy(of).agg(F.count("*").alias("baskets"))
+    return counts.where(F.col("baskets") >= min_baskets)
 
 
-def _holding(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Each pair with every ``basket`` that holds it, found by way of the pair's ``rarer`` item."""
+def _in_spared_baskets(pairs: DataFrame, spared: DataFrame, members: DataFrame) -> DataFrame:
+    """Each pair with every ``basket`` that holds it and is spared for one of its items."""
+    lists = spared.groupBy(F.col("item").alias("own")).agg(F.collect_list("basket").alias("spared"))
+    ends = pairs.select("*", F.stack(F.lit(2), *PAIR, *reversed(PAIR)).alias("own", "item"))
     return (
-        pairs.withColumn("item", F.col("rarer.item"))
-        .join(members.select("basket", "item"), "item")
-        .withColumn("item", F.col("commoner.item"))
+        salted_look_up(ends, lists, ["own"], spread_by="item")
+        .select(F.explode("spared").alias("basket"), "item", *PAIR)
         .join(members, ["basket", "item"], "semi")
-        .select("basket", *PAIR)
+        .drop("item")
+        .distinct()
     )

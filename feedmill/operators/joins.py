@@ -32,10 +32,10 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "l
 def salted_look_up(
     rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Column | str
 ) -> DataFrame:
-    """A left join to a table with one row per key, in which no task gets all rows of a key.
+    """A left join to a table with few rows per key, in which no task gets all rows of a key.
 
-    A key's rows are dealt over the shuffle partitions by ``spread_by``, and its row of the table
-    is copied only to the partitions that ask for it. Null matches null. ``rows`` is read twice
+    A key's rows are dealt over the shuffle partitions by ``spread_by``, and its rows of the table
+    are copied only to the partitions that ask for it. Null matches null. ``rows`` is read twice
     and should be stored.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_tasks(rows))))

@@ -2,23 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.operators.ranking import running_totals
+
 
 def exact_medians(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Per key, the ``median`` of the non-null values and the number of ``observations``.
 
-    Works on how often each value occurs, so a best seller brings its price list to one task, not
-    its sales. For an even number of values the median is the mean of the middle two.
+    Works on how often each value occurs, summed range by range, so no task gets all values of a
+    key. For an even number of values the median is the mean of the middle two.
     """
     histogram = rows.dropna(subset=value).groupBy(*key, value).count()
-    group = Window.partitionBy(*key)
-    counted = histogram.withColumns(
-        {"reached": F.sum("count").over(group.orderBy(value)), "total": F.sum("count").over(group)}
-    )
-    lower = F.min(F.when(2 * F.col("reached") >= F.col("total"), F.col(value)))
-    upper = F.min(F.when(2 * F.col("reached") > F.col("total"), F.col(value)))
+    counted = running_totals(histogram, [F.col(value)], {"reached": F.col("count")}, within=key)
+    lower = F.min(F.when(2 * F.col("reached") >= F.col("reached_overall"), F.col(value)))
+    upper = F.min(F.when(2 * F.col("reached") > F.col("reached_overall"), F.col(value)))
     return counted.groupBy(*key).agg(
         ((lower + upper) / 2).alias("median"), F.sum("count").alias("observations")
     )

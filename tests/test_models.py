@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from feedmill.models import categories, queries, recommendations
+from feedmill.models import categories, demand, queries, recommendations
 from feedmill.plans import silver
 from feedmill.sources.feeds import INVENTORY, SALES
 from tests.support import (
@@ -96,6 +96,21 @@ def test_bar_code_scanned_as_a_quantity_does_not_become_demand(spark, shop_dir,
     assert spoiled == pytest.approx(usual, rel=0.05)
 
 
+@pytest.mark.parametrize("lines", [1, 28, 560])
+def test_a_large_launch_is_forecast_in_full_and_moves_no_other_product(spark, lines):
+    cutoff = date(2024, 6, 3)
+
+    def sold(product, units, days_before, buyer=0):
+        day = str(cutoff - timedelta(days_before))
+        return sale(product_id=product, quantity=str(units), sale_date=day, customer_id=f"C{buyer}")
+
+    rows = [sold("STEADY", 10, days) for days in range(1, 20 * 28 + 1)]
+    rows += [sold("LAUNCH", 5600 // lines, 1 + line % 28, line) for line in range(lines)]
+    sales = silver.valid_sales(silver.sales(bronze_frame(spark, SALES, rows)))
+    forecasts = dict(values(demand.forecast_demand(sales, cutoff), "product_id", "forecast_units"))
+    assert forecasts == pytest.approx({"LAUNCH": 5600, "STEADY": 280})
+
+
 def test_churn_scores_rank_leavers_first_and_are_calibrated(spark, data_dir):
     found = queries.customer_churn_scores(spark, data_dir).toPandas().set_index("customer_id")
     sales = expected_frame(data_dir, "valid_sales")
@@ -145,8 +160,7 @@ def test_offers_are_new_varied_and_taken_up(spark, data_dir):
     assert found.product_id.nunique() >= 0.15 * len(popular)
 
 
-def test_customer_with_nearly_everything_is_offered_the_rest(spark, monkeypatch):
-    monkeypatch.setattr(recommendations, "PRODUCTS_PER_PIECE", 7)
+def test_customer_with_nearly_everything_is_offered_the_rest(spark):
     rows = [sale(customer_id="walk-in", product_id=f"P{number}") for number in range(40)]
     rows += [sale(customer_id="C2", product_id=product) for product in ("X", "Y", "P1")]
     sales = silver.valid_sales(silver.sales(bronze_frame(spark, SALES, rows)))
@@ -155,6 +169,16 @@ def test_customer_with_nearly_everything_is_offered_the_rest(spark, monkeypatch)
     assert values(offers.where("customer_id = 'C2'"), "offer_rank") == list(range(1, 11))
 
 
+def test_the_least_bought_product_of_a_history_still_leads_to_an_offer(spark):
+    rows = [sale(customer_id=f"C{n}", product_id=name) for n in range(9) for name in ("INK", "PEN")]
+    rows += [sale(customer_id=f"D{n}", product_id=f"P{n % 20}") for n in range(400)]
+    rows += [sale(customer_id="me", product_id=f"P{n % 8}", quantity=str(n)) for n in range(1, 40)]
+    rows += [sale(customer_id="me", product_id="PEN", sale_date="2023-01-01")]
+    sales = silver.valid_sales(silver.sales(bronze_frame(spark, SALES, rows)))
+    best = recommendations.recommend(sales, QUARTER_START, offers=1)
+    assert values(best.where("customer_id = 'me'"), "product_id") == ["INK"]
+
+
 def test_offers_do_not_depend_on_how_the_lists_are_paged(spark, shop_dir, monkeypatch):
     whole = queries.product_recommendations(spark, shop_dir).toArrow()
     monkeypatch.setattr(recommendations, "PLACES_PER_PAGE", 3)

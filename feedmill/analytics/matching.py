@@ -14,6 +14,9 @@ from feedmill.storage.scratch import materialize
 # An email on more accounts than this is a placeholder: it links nobody and reaches nobody.
 MAX_ACCOUNTS_PER_EMAIL = 20
 
+# A phone number of one repeated digit, such as 000-0000, was typed in to fill the field.
+PLACEHOLDER_PHONE = r"\A([0-9])(?:\1|-)*+\z"
+
 IDENTIFYING_COLUMNS = ("customer_id", "customer_name", "email", "phone")
 MASTER_DETAILS = ("customer_name", "email", "phone", "city", "loyalty_tier")
 
@@ -29,17 +32,19 @@ def master_records(records: DataFrame, totals: DataFrame) -> DataFrame:
     """One row per identity cluster, from all Silver ``records`` and Gold's ``customer_totals``.
 
     Unlike a current record, which is kept whole, each detail is the last one that any of the
-    person's accounts gave, so a later record with a gap erases nothing.
+    person's accounts gave, so a later record with a gap erases nothing. Blanks and placeholder
+    emails and phones are gaps.
     """
 
     def latest_known(name: str) -> Column:
         sighting = F.struct(latest_first(INGESTED_AT), F.col(name).alias("value"))
-        return F.min(F.when(F.isnotnull(name), sighting)).alias(name)
+        return F.min(F.when(F.col(name).rlike(r"[^\s\p{Z}]"), sighting)).alias(name)
 
     accounts = materialize(current_customers(records).select(*IDENTIFYING_COLUMNS))
     details = (
         look_up(records, materialize(_placeholders(accounts)), ["email"])
         .withColumn("email", F.when(F.isnull("holders"), F.col("email")))
+        .withColumn("phone", F.when(~F.col("phone").rlike(PLACEHOLDER_PHONE), F.col("phone")))
         .groupBy("customer_id")
         .agg(*map(latest_known, MASTER_DETAILS), F.min("signup_date").alias("signup_date"))
     )

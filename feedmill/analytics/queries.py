@@ -32,11 +32,11 @@ def revenue_bridge(spark: SparkSession, data_dir: str, as_of: date = PERIOD_END)
     return revenue.monthly_bridge(data.valid_sales(), data.inventory(), as_of)
 
 
-def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_cube(spark: SparkSession, data_dir: str, into: Lakehouse | None = None) -> DataFrame:
     """A stored table of revenue by month, category and store, with all subtotals."""
     data = open_dataset(spark, data_dir)
     cube = revenue.cube(data.valid_sales(), data.inventory())
-    return Lakehouse.temporary(spark).gold.store("revenue_cube", cube)
+    return (into or Lakehouse.temporary(spark)).gold.store("revenue_cube", cube)
 
 
 def product_rank_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,15 +152,20 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.product_sets(open_dataset(spark, data_dir).valid_sales())
 
 
-def approx_unique_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_unique_buyers(
+    spark: SparkSession, data_dir: str, into: Lakehouse | None = None
+) -> DataFrame:
     """Estimated distinct buyers and products per day, month and overall, from stored sketches."""
     daily = sketches.daily_sketches(open_dataset(spark, data_dir).valid_sales())
-    return sketches.unique_buyers(Lakehouse.temporary(spark).gold.store("daily_sketches", daily))
+    stored = (into or Lakehouse.temporary(spark)).gold.store("daily_sketches", daily)
+    return sketches.unique_buyers(stored)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of order value per month."""
-    return sketches.order_value_quantiles(open_dataset(spark, data_dir).valid_sales())
+    data = open_dataset(spark, data_dir)
+    amounts = data.reusable(data.valid_sales().select("sale_date", "line_revenue"))
+    return sketches.order_value_quantiles(amounts)
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:

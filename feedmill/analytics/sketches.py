@@ -56,16 +56,22 @@ def unique_buyers(sketches: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(sales: DataFrame) -> DataFrame:
-    """The median and upper percentiles of line revenue per month."""
-    estimates = F.percentile_approx("line_revenue", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        sales.dropna(subset="line_revenue")
-        .groupBy(month_of("sale_date").alias("sale_month"))
-        .agg(
-            F.count("*").alias("sale_rows"),
-            *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)),
-        )
+    """The median and upper percentiles of line revenue per month, each a value of that month.
+
+    The sketch holds doubles, so a second pass finds the exact amount behind each estimate.
+    ``sales`` is read twice and should be stored.
+    """
+    revenue = F.col("line_revenue")
+    lines = sales.select(month_of("sale_date").alias("sale_month"), revenue).dropna()
+    estimates = F.percentile_approx(revenue.cast("double"), [*QUANTILES.values()], QUANTILE_ACCURACY)
+    months = lines.groupBy("sale_month").agg(estimates.alias("estimates"))
+    snapped = (
+        F.min(F.when(revenue.cast("double") == F.col("estimates")[index], revenue)).alias(name)
+        for index, name in enumerate(QUANTILES)
     )
+    # The calendar has fewer than 120,000 months.
+    joined = lines.join(F.broadcast(months), "sale_month")
+    return joined.groupBy("sale_month").agg(F.count("*").alias("sale_rows"), *snapped)
 
 
 def dominant_products(raw: DataFrame, min_share: float = 0.0045) -> DataFrame:

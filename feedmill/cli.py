@@ -5,19 +5,19 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from feedmill.catalog import named_queries
-from feedmill.plans import bronze, gold, refresh, silver, update
+from feedmill.plans import bronze, erasure, gold, refresh, retraction, silver, update
 from feedmill.session import build_session
-from feedmill.sources.feeds import CUSTOMERS, FEEDS, INVENTORY, SALES
+from feedmill.sources.feeds import CUSTOMERS, FEEDS, INVENTORY, SALES, Feed
 from feedmill.sources.landing import LandedFiles
 from feedmill.storage.lakehouse import Lakehouse
 from feedmill.storage.table import Table
 from feedmill.streaming import ingest, monitors, sales
-from feedmill.streaming.runtime import StreamOptions, watch
+from feedmill.streaming.runtime import Source, StreamOptions, follow, watch
 
 FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 
@@ -92,25 +92,53 @@ def _quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
     return bronze.quarantine(deliveries, _lakehouse(spark, args).bronze)
 
 
+def _unmatched(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the landed values that fill no Bronze column, with their file, line and field."""
+    return bronze.store_unmatched_fields(args.landing, _lakehouse(spark, args).bronze)
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take recalled sales files out of Silver and Gold; Bronze keeps them for audit."""
+    lakehouse = _lakehouse(spark, args)
+    retraction.withdraw(lakehouse, spark.createDataFrame(args.files, "string"))
+    return refresh.summary(lakehouse)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase the details of inactive customers, and name the old folders that still hold them."""
+    for folder in erasure.erase_inactive(_lakehouse(spark, args), args.inactive_since):
+        print(f"still to be deleted: {folder}")
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Append a feed's CSV files to Bronze as they land."""
     feed, namespace = FEEDS_BY_NAME[args.feed], _lakehouse(spark, args).bronze
     options = StreamOptions(interval=args.interval)
-    ingest.ingest_files(args.landing, feed, namespace, options, args.strict).awaitTermination()
+    ingest.load_new_files(args.landing, feed, namespace, args.strict, options)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Keep a live table current from the rows that arrive in Bronze."""
-    lakehouse, (job, feeds) = _lakehouse(spark, args), STREAMS[args.table]
-    if job is sales.keep_product_performance:
-        job = partial(job, inventory=lakehouse.silver.table(INVENTORY.name))
+    """Keep live tables current from the rows that are published in Bronze."""
+    lakehouse, options = _lakehouse(spark, args), StreamOptions(interval=args.interval)
+
+    def source(feed: Feed) -> Source:
+        if args.source:
+            return watch(spark, f"{args.source}/{feed.table}", feed, options)
+        return follow(lakehouse.bronze, feed)
 
-    def source(table: str) -> str:
-        return f"{args.source}/{table}" if args.source else lakehouse.bronze.table(table).arrivals
+    def start(name: str) -> StreamingQuery:
+        job, feeds = STREAMS[name]
+        offered = {
+            "state": lakehouse.silver,
+            "table": lakehouse.gold.table(name.partition(".")[2]),
+            "inventory": lakehouse.silver.table(INVENTORY.name),
+        }
+        wanted = offered.keys() & inspect.signature(job).parameters
+        return job(*map(source, feeds), options=options, **{key: offered[key] for key in wanted})
 
-    options = StreamOptions(interval=args.interval, state_partitions=args.state_partitions)
-    streams = [watch(spark, source(feed.table), feed, options) for feed in feeds]
-    job(*streams, table=_table(spark, args), options=options).awaitTermination()
+    running = [start(name) for name in dict.fromkeys(args.tables)]
+    while running:
+        running = [stream for stream in running if not stream.awaitTermination(1)]
 
 
 def _show(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -130,7 +158,7 @@ def _rollback(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Store a table as one folder again, after many appends."""
+    """Store a table in few files again, after many appends."""
     _table(spark, args).compact()
 
 
@@ -143,9 +171,11 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query on a lakehouse or on a folder of extracts."""
     query = named_queries()[args.name]
-    if args.as_of and "as_of" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{args.name} takes no --as-of date")
-    return query(spark, args.data, **({"as_of": args.as_of} if args.as_of else {}))
+    given = {"as_of": args.as_of, "into": args.into and Lakehouse.at(spark, args.into, args.prefix)}
+    given = {name: value for name, value in given.items() if value}
+    for name in given.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} takes no --{name.replace('_', '-')}")
+    return query(spark, args.data, **given)
 
 
 def _list() -> None:
@@ -184,7 +214,7 @@ def _parser() -> ArgumentParser:
         sub.set_defaults(command=run)
         return sub
 
-    for run in (_refresh, _bronze, _quarantine):
+    for run in (_refresh, _bronze, _quarantine, _unmatched):
         command(run, landing, stored, shown)
     command(_update, landing, strict, stored, shown)
     for run in (_resume, _silver, _gold):
@@ -193,15 +223,18 @@ def _parser() -> ArgumentParser:
         command(run, table, stored)
     command(_show, table, stored, shown).add_argument("--version", type=int)
     command(_rollback, table, stored).add_argument("--version", type=int, required=True)
+    command(_withdraw, stored, shown).add_argument("files", nargs="+", help="names of sales files")
+    command(_erase, stored).add_argument("--inactive-since", type=date.fromisoformat, required=True)
     command(_sql, stored, shown).add_argument("statement")
     command(_ingest, landing, strict, stored, streamed).add_argument("feed", choices=FEEDS_BY_NAME)
     stream = command(_stream, stored, streamed)
-    stream.add_argument("table", choices=STREAMS)
+    stream.add_argument("tables", nargs="+", choices=STREAMS)
     stream.add_argument("--source", help="follow Parquet files in <source>/raw_<feed> instead")
-    stream.add_argument("--state-partitions", type=int, help="tasks that share the state")
     query = command(_query, shown)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--data", required=True, help="a lakehouse's root or a folder of extracts")
     query.add_argument("--as-of", type=date.fromisoformat, help="last day of the reporting period")
+    query.add_argument("--into", help="root of a lakehouse in which to keep the query's table")
+    query.add_argument("--prefix", default="retail", help="start of that lakehouse's namespaces")
     command(_list)
     return parser

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill.plans import bronze, gold, silver
@@ -16,11 +15,6 @@ from feedmill.storage.scratch import materialize
 # The last day of the reporting period, for the queries that are not given an ``as_of`` date.
 PERIOD_END = date(2024, 6, 30)
 
-# An extract between these sizes is dealt out to all cores, in runs of this many rows.
-SPREAD_ABOVE_BYTES = 2**20
-SPREAD_BELOW_BYTES = 16 * 2**20
-ROWS_PER_RUN = 8_192
-
 
 class Dataset:
     """Extracts in one folder; Silver and Gold are derived from them as part of each query.
@@ -34,14 +28,13 @@ class Dataset:
         self.path = path
 
     def raw(self, feed: Feed) -> DataFrame:
-        return self._read_on_all_cores(feed.table, feed.schema)
+        return self._read(feed.table, feed.schema)
 
     def archive(self, feed: Feed) -> DataFrame:
         return self._read(f"landed_{feed.name}", ARCHIVE_SCHEMA)
 
     def landed(self, feed: Feed) -> LandedFiles:
-        archive = self._read_on_all_cores(f"landed_{feed.name}", ARCHIVE_SCHEMA)
-        return LandedFiles.from_archive(archive, feed)
+        return LandedFiles.from_archive(self.archive(feed), feed)
 
     def sales(self) -> DataFrame:
         return silver.sales(self.raw(SALES))
@@ -68,23 +61,14 @@ class Dataset:
     def daily_revenue(self) -> DataFrame:
         return gold.daily_revenue(self.valid_sales())
 
+    def sales_layers(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Bronze's ``distinct_sales``, Silver sales and daily revenue, from one deduplication."""
+        distinct = materialize(silver.distinct_sales(self.raw(SALES)).drop(*silver.SALE_DETAILS))
+        return distinct, distinct, gold.daily_revenue(distinct.where("is_valid_record"))
+
     def _read(self, extract: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{extract}.parquet")
 
-    def _read_on_all_cores(self, extract: str, schema: StructType | str) -> DataFrame:
-        """Spread an extract of only a few splits; a large one has enough and is not shuffled.
-
-        Cleaning costs several times as much as reading, and would leave most cores waiting.
-        """
-        scan = self._read(extract, schema)
-        size = Folder(self.spark, self.path).size(f"{extract}.parquet")
-        if not SPREAD_ABOVE_BYTES < size < SPREAD_BELOW_BYTES:
-            return scan
-        run = F.floor(F.col("_metadata.row_index") / ROWS_PER_RUN)
-        cores = self.spark.sparkContext.defaultParallelism
-        core = F.pmod(F.hash("_metadata.file_name") + run, F.lit(cores))
-        return scan.repartitionById(cores, core.cast("int"))
-
 
 class StoredDataset(Dataset):
     """The root of a lakehouse, whose stored layers are read instead of being derived again."""
@@ -94,7 +78,8 @@ class StoredDataset(Dataset):
         self._lakehouse = Lakehouse.at(spark, path)
 
     def raw(self, feed: Feed) -> DataFrame:
-        return self._lakehouse.bronze.read(feed.table).select(feed.schema.names)
+        rows = self._lakehouse.bronze.read(feed.table).select(feed.schema.names)
+        return bronze.in_force(rows, feed, self._lakehouse.bronze)
 
     def landed(self, feed: Feed) -> LandedFiles:
         """The files in the landing folder from which the feed's Bronze table was last loaded."""
@@ -121,6 +106,9 @@ class StoredDataset(Dataset):
     def daily_revenue(self) -> DataFrame:
         return self._lakehouse.gold.read("daily_revenue")
 
+    def sales_layers(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        return silver.distinct_sales(self.raw(SALES)), self.sales(), self.daily_revenue()
+
 
 def open_dataset(spark: SparkSession, path: str) -> Dataset:
     """A ``StoredDataset`` if the folder has a Silver layer, otherwise a folder of extracts."""

@@ -1,36 +1,14 @@
 """Narrowing a large table down to the rows that a batch concerns, without shuffling it."""
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_DAY_RANGES = 32
-
 # Hashes of eight bytes each can be broadcast for a batch far too large to broadcast itself.
 MAX_BROADCAST_HASHES = 10_000_000
 
 
-def on_days_of(batch: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    """The table's rows whose date, or lack of one, occurs in the batch.
-
-    The dates are collected; the calendar bounds them. Parquet skips pages only by the two ends of
-    a list, so they are also stated as ranges that leave out the widest gaps.
-    """
-    found = [day for (day,) in batch.select(column).distinct().collect()]
-    undated = F.isnull(column) & F.lit(None in found)
-    days = sorted(filter(None, found))
-    if not days:
-        return table.where(undated)
-    widest_first = sorted(range(1, len(days)), key=lambda at: days[at - 1] - days[at])
-    cuts = [0, *sorted(widest_first[: MAX_DAY_RANGES - 1]), len(days)]
-    dates = [f"DATE '{day}'" for day in days]
-    ranges = (f"{column} BETWEEN {dates[at]} AND {dates[end - 1]}" for at, end in pairwise(cuts))
-    listed = F.expr(f"{column} IN ({', '.join(dates)})")
-    return table.where(undated | (listed & F.expr(" OR ".join(ranges))))
-
-
 def likely_matches(batch: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """All of the table's rows whose key is in the stored batch, and perhaps others."""
     if batch.count() > MAX_BROADCAST_HASHES:

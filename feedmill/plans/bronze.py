@@ -8,9 +8,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.functions.csv import field_value
 from feedmill.functions.dates import moment, utc_now
 from feedmill.functions.numbers import or_zero
+from feedmill.functions.text import letters_only
 from feedmill.operators.joins import stack
+from feedmill.session import run_together
 from feedmill.sources.feeds import (
     CORRUPT_RECORD,
     CUSTOMERS,
@@ -21,10 +24,16 @@ from feedmill.sources.feeds import (
     SOURCE_FILE,
     Feed,
 )
-from feedmill.sources.landing import LandedFiles, column_positions, missing_columns
+from feedmill.sources.landing import (
+    LandedFiles,
+    column_positions,
+    flat_file_stamp,
+    join_files,
+    missing_columns,
+)
 from feedmill.storage.files import Folder
 from feedmill.storage.lakehouse import Namespace
-from feedmill.storage.scratch import materialize
+from feedmill.storage.scratch import materialize, scratch_scope
 from feedmill.storage.table import Table, Tags
 
 log = logging.getLogger(__name__)
@@ -56,6 +65,7 @@ def load(
     """Overwrite the feeds' tables, and list their files so that no later run adds them again."""
     landing_dir = Folder(bronze.spark, landing_dir).path
     tags = {**(tags or {}), FULL_LOAD_TAG: ingested_at.isoformat(), LANDING_TAG: landing_dir}
+    tags |= {feed.flat_file: flat_file_stamp(bronze.spark, landing_dir, feed) for feed in FEEDS}
 
     def read(feed: Feed) -> DataFrame:
         landed = LandedFiles.from_folder(bronze.spark, landing_dir, feed)
@@ -101,7 +111,45 @@ def log_schemas(bronze: Namespace) -> None:
 
 
 def stored_feeds(bronze: Namespace) -> dict[Feed, DataFrame]:
-    return {feed: bronze.read(feed.table) for feed in FEEDS}
+    """The rows that Silver is built from."""
+    return {feed: in_force(bronze.read(feed.table), feed, bronze) for feed in FEEDS}
+
+
+def withdrawal_ledger(bronze: Namespace) -> Table:
+    """The sales files that vendors have recalled; Bronze keeps their rows for audit only."""
+    return bronze.table("withdrawn_sales_files")
+
+
+def in_force(rows: DataFrame, feed: Feed, bronze: Namespace) -> DataFrame:
+    """A feed's rows without those of withdrawn files."""
+    ledger = withdrawal_ledger(bronze)
+    return of_files(rows, ledger.read(), "anti") if feed == SALES and ledger.current() else rows
+
+
+def of_files(rows: DataFrame, files: DataFrame, how: str) -> DataFrame:
+    """The rows that are ("semi") or are not ("anti") from a ``_source_file`` in ``files``."""
+    return join_files(rows, files, [SOURCE_FILE], files.count(), how)
+
+
+def schema_report(bronze: Namespace) -> DataFrame:
+    """Every column of the stored tables, with its place, its type and the rows that fill it."""
+
+    def describe(feed: Feed) -> DataFrame:
+        rows = bronze.read(feed.table)
+        columns = [
+            F.struct(
+                F.lit(feed.table).alias("table_name"),
+                F.lit(position).alias("column_position"),
+                F.lit(name).alias("column_name"),
+                F.lit(data_type).alias("data_type"),
+                F.count("*").alias("row_count"),
+                F.count(name).alias("filled_rows"),
+            )
+            for position, (name, data_type) in enumerate(rows.dtypes, 1)
+        ]
+        return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+    return stack(map(describe, FEEDS))
 
 
 def stored_versions(bronze: Namespace) -> Tags:
@@ -117,7 +165,7 @@ def load_profile(bronze: Namespace) -> DataFrame:
         wide = rows.agg(F.lit(feed.name).alias("feed"), F.count("*").alias("total_rows"), *nulls)
         return wide.unpivot("feed", None, "metric", "row_count")
 
-    return stack(metrics(feed, rows) for feed, rows in stored_feeds(bronze).items())
+    return stack(metrics(feed, bronze.read(feed.table)) for feed in FEEDS)
 
 
 def adopt_extract(extract: DataFrame, feed: Feed, bronze: Namespace) -> None:
@@ -193,3 +241,44 @@ def corrupt_records(landed: LandedFiles) -> DataFrame:
 def quarantine(deliveries: Iterable[LandedFiles], bronze: Namespace) -> DataFrame:
     """Overwrite the ``quarantine`` table with the corrupt records of several feeds."""
     return bronze.store("quarantine", stack(map(corrupt_records, deliveries)))
+
+
+def unmatched_fields(landed: LandedFiles) -> DataFrame:
+    """Every value that fills no column of the feed, with where it stood and the ``reason``."""
+    index, name = F.col("index"), F.col("field_name")
+    spare = F.transform("fields", lambda field, at: F.when(~F.array_contains("positions", at), field))
+    values = (
+        landed.records()
+        .select("*", F.posexplode(spare).alias("index", "field"))
+        .withColumn("field_value", field_value(F.col("field")))
+        .dropna(subset="field_value")
+    )
+    headers = landed.headers.select("file_id", "header")
+    declared = (letters_only(F.lit(column)) for column in landed.feed.columns)
+    reason = (
+        F.when(index >= or_zero(F.array_size("header")), "beyond_header")
+        .when(letters_only(name).isin(*declared), "repeated_column")
+        .otherwise("undeclared_column")
+    )
+    return (
+        join_files(values, headers, ["file_id"], landed.file_count)
+        .withColumn("field_name", F.get("header", index))
+        .select(
+            F.lit(landed.feed.name).alias("feed"),
+            "file_name",
+            "line_no",
+            (index + 1).alias("field_position"),
+            "field_name",
+            "field_value",
+            reason.alias("reason"),
+            "is_corrupt",
+        )
+    )
+
+
+def store_unmatched_fields(landing_dir: str, bronze: Namespace) -> DataFrame:
+    """Overwrite the side table of the values in the landing folder that Bronze has no column for."""
+    with scratch_scope():
+        readers = [partial(LandedFiles.from_folder, bronze.spark, landing_dir, f) for f in FEEDS]
+        found = map(unmatched_fields, run_together(bronze.spark, readers))
+        return bronze.store("unmatched_fields", stack(found))

@@ -2,7 +2,8 @@
 
 ``sales`` is always the valid sales, as ``silver.valid_sales`` gives them, and an order is one
 sales line. Sales are aggregated before they meet another table, so no join sees the many rows of
-a best seller or of the walk-in account.
+a best seller or of the walk-in account. The aggregates are stored as sums and counts, to which an
+update adds only what has changed in Silver.
 """
 
 from collections.abc import Iterable
@@ -15,9 +16,11 @@ from pyspark.sql import functions as F
 from feedmill.functions.numbers import AMOUNT, PRICE, mean_to_cents, or_zero, rounded_ratio
 from feedmill.operators.joins import look_up, stack
 from feedmill.plans.silver import valid_sales
-from feedmill.sources.feeds import CUSTOMERS, INVENTORY, SALES
+from feedmill.sources.feeds import CUSTOMERS, FEEDS, INVENTORY, SALES
 from feedmill.storage.lakehouse import Builders, Namespace
+from feedmill.storage.partitioning import by_key, rows_with_keys
 from feedmill.storage.scratch import materialize, scratch_scope
+from feedmill.storage.table import Table, Tags
 
 OUT_OF_STOCK = "OUT OF STOCK"
 REORDER_NOW = "REORDER NOW"
@@ -40,6 +43,20 @@ FIGURES = {
     ),
 }
 
+TOTALS = "sales_totals"
+TOTALS_KEY = ("grain", *FIGURES)
+SUMS = (
+    "lines",
+    "priced_lines",
+    "total_transactions",
+    "total_units_sold",
+    "total_revenue",
+    "total_price",
+)
+
+# The tag of Silver sales that names the latest version in which any sale was removed for good.
+REMOVAL_TAG = "sales_removed_in"
+
 # Each table's revenue and units columns, whose sums are its control totals.
 CONTROL_COLUMNS = {
     "daily_revenue": ("total_revenue", "total_units_sold"),
@@ -55,29 +72,86 @@ def measures(names: Iterable[str]) -> list[Column]:
     return [_definitions()[name].alias(name) for name in names]
 
 
+def totals_by(sales: DataFrame, grain: str) -> DataFrame:
+    return sales.groupBy(grain).agg(*measures(FIGURES[grain]))
+
+
 def daily_revenue(sales: DataFrame) -> DataFrame:
     """Revenue, transactions, units and average order value of every day with sales."""
-    return _totals_by(sales, "sale_date")
+    return totals_by(sales, "sale_date")
 
 
 def product_totals(sales: DataFrame) -> DataFrame:
     """Units, revenue and the mean price per line (not per unit) of every product sold."""
-    return _totals_by(sales, "product_id")
+    return totals_by(sales, "product_id")
 
 
 def customer_totals(sales: DataFrame) -> DataFrame:
     """Orders, spend and the first and last purchase of every buyer."""
-    return _totals_by(sales, "customer_id")
+    return totals_by(sales, "customer_id")
 
 
 def all_totals(sales: DataFrame) -> DataFrame:
-    """Every figure per day, per product and per customer, from one pass over the sales.
+    """The ``SUMS`` and purchase dates per day, product and customer, from one pass over the sales.
 
     ``grain`` names the column that a row is the total for; the other two are null in it.
     """
     grain = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in FIGURES))
     groups = sales.groupingSets([[name] for name in FIGURES], *FIGURES)
-    return groups.agg(grain.alias("grain"), *measures(_definitions()))
+    return groups.agg(grain.alias("grain"), *measures([*SUMS, "first_purchase", "last_purchase"]))
+
+
+def figures(totals: DataFrame, grain: str) -> DataFrame:
+    """What ``totals_by`` gives, worked out from ``all_totals``."""
+    revenue = F.col("total_revenue")
+    derived = {
+        "total_spend": revenue,
+        "total_orders": F.col("total_transactions"),
+        "avg_order_value": rounded_ratio(revenue, F.col("priced_lines"), 2).cast(AMOUNT),
+        "avg_selling_price": rounded_ratio(F.col("total_price"), F.col("lines"), 2).cast(PRICE),
+    }
+    return totals.where(F.col("grain") == grain).withColumns(derived).select(grain, *FIGURES[grain])
+
+
+def totals_of(totals: Table, keys: DataFrame) -> DataFrame:
+    """The stored ``figures`` of the days, products or customers in a one-column table."""
+    (grain,) = keys.columns
+    wanted = stack([totals.read(only=()).select(*FIGURES), keys]).withColumn("grain", F.lit(grain))
+    return figures(rows_with_keys(totals, wanted), grain)
+
+
+def rebuild_totals(totals: Table, sales: Table) -> None:
+    version = sales.version().number
+    rows = all_totals(valid_sales(sales.read(version)))
+    totals.overwrite(rows, {sales.name: version}, by_key(totals.spark, TOTALS_KEY))
+
+
+def update_totals(totals: Table, sales: Table) -> None:
+    """Add the Silver partitions written since the totals were stored, less those they replaced.
+
+    A first or last purchase cannot be subtracted, so after a removal all sales are summed again.
+    """
+    counted, latest = totals.tags().get(sales.name, -1), sales.version()
+    if counted == latest.number:
+        return
+    changes = sales.read_changes(counted, latest.number)
+    if changes is None or latest.tags.get(REMOVAL_TAG, -1) > counted:
+        rebuild_totals(totals, sales)
+        return
+    added, replaced = (all_totals(valid_sales(rows)) for rows in changes)
+    reversals = replaced.withColumns({name: -F.col(name) for name in SUMS})
+    difference = materialize(stack([added, reversals]))
+    touched = totals.partitions_of(difference)
+    summed = (
+        stack([totals.read(only=touched), difference])
+        .groupBy(*TOTALS_KEY)
+        .agg(
+            *(F.sum(name).cast(difference.schema[name].dataType).alias(name) for name in SUMS),
+            F.min("first_purchase").alias("first_purchase"),
+            F.max("last_purchase").alias("last_purchase"),
+        )
+    )
+    totals.replace(touched, summed, {sales.name: latest.number})
 
 
 def product_performance(totals: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -157,13 +231,10 @@ def executive_kpis(totals: DataFrame) -> DataFrame:
     )
 
 
-def builders(silver: Namespace) -> Builders:
-    """The five tables from stored Silver, whose sales are read once for all of them."""
-    totals = materialize(all_totals(valid_sales(silver.read(SALES.name))))
-    days, products, buyers = (
-        totals.where(F.col("grain") == grain).select(grain, *figures)
-        for grain, figures in FIGURES.items()
-    )
+def builders(silver: Namespace, gold: Namespace) -> Builders:
+    """The five tables from the stored totals, which must be up to date; no sales are read."""
+    totals = gold.read(TOTALS)
+    days, products, buyers = (figures(totals, grain) for grain in FIGURES)
     inventory, customers = silver.read(INVENTORY.name), silver.read(CUSTOMERS.name)
     return {
         "daily_revenue": lambda: days.hint("rebalance"),
@@ -176,11 +247,29 @@ def builders(silver: Namespace) -> Builders:
 
 def build_layer(silver: Namespace, gold: Namespace) -> DataFrame:
     """Rebuild the five Gold tables from stored Silver and report their control totals."""
-    with scratch_scope():
-        gold.rebuild(builders(silver))
+    rebuild_totals(gold.table(TOTALS), silver.table(SALES.name))
+    gold.rebuild(builders(silver, gold), source_versions(silver))
     return control_totals(gold)
 
 
+def update_layer(silver: Namespace, gold: Namespace) -> None:
+    """Bring the totals up to date, and then the tables that lag behind Silver, if any do."""
+    with scratch_scope():
+        update_totals(gold.table(TOTALS), silver.table(SALES.name))
+    versions = source_versions(silver)
+    stale = {
+        name: build
+        for name, build in builders(silver, gold).items()
+        if not versions.items() <= gold.table(name).tags().items()
+    }
+    gold.rebuild(stale, versions)
+
+
+def source_versions(silver: Namespace) -> Tags:
+    """The current version of each Silver table, to tag the Gold tables built from them."""
+    return {feed.name: silver.table(feed.name).version().number for feed in FEEDS}
+
+
 def control_totals(gold: Namespace) -> DataFrame:
     """Rows, revenue and units of each stored Gold table, for checking them against each other."""
 
@@ -198,10 +287,6 @@ def control_totals(gold: Namespace) -> DataFrame:
     )
 
 
-def _totals_by(sales: DataFrame, grain: str) -> DataFrame:
-    return sales.groupBy(grain).agg(*measures(FIGURES[grain]))
-
-
 @cache
 def _definitions() -> dict[str, Column]:
     revenue, transactions = F.sum("line_revenue"), F.sum("transactions")
@@ -211,6 +296,8 @@ def _definitions() -> dict[str, Column]:
         "total_transactions": transactions,
         "total_orders": transactions,
         "total_units_sold": F.sum("quantity"),
+        "total_price": F.sum("unit_price"),
+        "lines": F.count("*"),
         "priced_lines": F.count("line_revenue"),
         "avg_order_value": mean_to_cents("line_revenue"),
         "avg_selling_price": mean_to_cents("unit_price").cast(PRICE),

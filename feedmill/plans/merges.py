@@ -1,32 +1,35 @@
 """Bringing stored tables up to date with a new delivery, without rebuilding them.
 
-A merge writes only the rows that win, in one version. It uses the survivor order of a full
-rebuild, so the table ends up as if it had been built from all deliveries at once, and merging a
-delivery twice changes nothing.
+A merge reads only the partitions that the delivery mentions. It appends the new rows, and rewrites
+just the partitions in which a row is replaced, all in one version. It uses the survivor order of a
+full rebuild, so the table ends up as if it had been built from all deliveries at once, and merging
+a delivery twice changes nothing.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.joins import join_nulls_equal, stack
-from feedmill.operators.pruning import likely_matches, on_days_of
+from feedmill.operators.pruning import likely_matches
 from feedmill.plans import gold, silver
+from feedmill.storage.partitioning import upsert
 from feedmill.storage.scratch import materialize
 from feedmill.storage.table import Table, Tags
 
 
 @dataclass(frozen=True)
 class Merge:
-    """A delivery's ``batch``, with one row per key, set against the table as it was ``before``.
+    """A delivery's ``batch``, with one row per key, set against a ``version`` of the ``table``.
 
     ``matches`` holds the batch rows whose key the table had. Each tells whether it ``wins`` over
     the stored row, and has a ``merge_action``. Stored rows without a match get ``idle_action``.
     """
 
-    before: DataFrame
+    table: Table
+    version: int
     batch: DataFrame
     matches: DataFrame
     key: Sequence[str]
@@ -44,7 +47,8 @@ class Merge:
         Only the matches are joined to the table, so the new rows add nothing to that join.
         """
         verdicts = self.matches.select(*self.key, "wins", "merge_action")
-        staying = join_nulls_equal(self.before, verdicts, self.key).where("wins IS NOT TRUE")
+        before = self.table.read(self.version)
+        staying = join_nulls_equal(before, verdicts, self.key).where("wins IS NOT TRUE")
         return stack(
             [
                 staying.drop("wins").fillna({"merge_action": self.idle_action}),
@@ -55,27 +59,25 @@ class Merge:
 
 
 def merge_sales(table: Table, delivery: DataFrame, tags: Tags | None = None) -> Merge:
-    """Merge Bronze sales of any age into Silver; each is "inserted", "replaced" or "kept".
-
-    Only the stored sales of the days that the delivery mentions are read.
-    """
-    key, before, batch = silver.SALE_KEY, table.read(), materialize(silver.sales(delivery))
+    """Merge Bronze sales of any age into Silver; each is "inserted", "replaced" or "kept"."""
+    batch = materialize(silver.sales(delivery))
     action = F.when(F.col("wins"), "replaced").otherwise("kept")
-    rivals = likely_matches(batch, on_days_of(batch, before, "sale_date"), key)
-    matches = _match(batch, rivals, key, silver.sale_order(), action)
-    merge = Merge(before, batch, matches, key, idle_action="kept")
-    _store(table, merge, tags, arrange=silver.in_date_order)
-    return merge
+    matches = _match(batch, table, silver.SALE_KEY, silver.sale_order(), action)
+    return _store(table, batch, matches, silver.SALE_KEY, "kept", tags)
+
+
+def append_new_sales(table: Table, delivery: DataFrame) -> None:
+    """Add the sales that Silver lacks; unlike a merge, this never replaces a stored copy."""
+    key, batch = silver.SALE_KEY, materialize(silver.sales(delivery))
+    table.append(join_nulls_equal(batch, _rivals(batch, table, key).select(*key), key, "anti"))
 
 
 def upsert_inventory(table: Table, delivery: DataFrame, tags: Tags | None = None) -> Merge:
     """Upsert Bronze stock reports; a product is "inserted", "updated", "stale" or "untouched"."""
-    key, before, batch = ["product_id"], table.read(), materialize(silver.inventory(delivery))
+    key, batch = ["product_id"], materialize(silver.inventory(delivery))
     action = F.when(F.col("wins"), "updated").otherwise("stale")
-    matches = _match(batch, before, key, silver.report_order(), action)
-    merge = Merge(before, batch, matches, key, idle_action="untouched")
-    _store(table, merge, tags)
-    return merge
+    matches = _match(batch, table, key, silver.report_order(), action)
+    return _store(table, batch, matches, key, "untouched", tags)
 
 
 def upsert_customers(table: Table, delivery: DataFrame, tags: Tags | None = None) -> Merge:
@@ -83,16 +85,13 @@ def upsert_customers(table: Table, delivery: DataFrame, tags: Tags | None = None
 
     A record that is merely sent again moves the load time but counts as unchanged.
     """
-    key, before = ["customer_id"], table.read()
-    batch = materialize(silver.current_customers(silver.customers(delivery)))
+    key, batch = ["customer_id"], materialize(silver.current_customers(silver.customers(delivery)))
     sent, stored = (
         F.struct(*(f"{side}{name}" for name in silver.CUSTOMER_DETAILS)) for side in ("", "stored.")
     )
     action = F.when(F.col("wins") & (sent != stored), "updated").otherwise("unchanged")
-    matches = _match(batch, before, key, silver.customer_order(), action, silver.CUSTOMER_DETAILS)
-    merge = Merge(before, batch, matches, key, idle_action="unchanged")
-    _store(table, merge, tags)
-    return merge
+    matches = _match(batch, table, key, silver.customer_order(), action, silver.CUSTOMER_DETAILS)
+    return _store(table, batch, matches, key, "unchanged", tags)
 
 
 def restate_daily_revenue(sales: Table, daily_revenue: Table, delivery: DataFrame) -> DataFrame:
@@ -105,8 +104,8 @@ def restate_daily_revenue(sales: Table, daily_revenue: Table, delivery: DataFram
     figures = F.struct(*gold.FIGURES["sale_date"])
     before = daily_revenue.read().select("sale_date", figures.alias("before"))
     merge = merge_sales(sales, delivery)
-    touched = on_days_of(merge.batch, silver.valid_sales(sales.read()), "sale_date")
-    daily_revenue.upsert(gold.daily_revenue(touched), ["sale_date"])
+    touched = silver.valid_sales(sales.read(only=sales.partitions_of(merge.batch)))
+    upsert(daily_revenue, gold.daily_revenue(touched), ["sale_date"])
     status = (
         F.when(F.isnull("before"), "new")
         .when(F.col("before") == figures, "unchanged")
@@ -120,9 +119,13 @@ def restate_daily_revenue(sales: Table, daily_revenue: Table, delivery: DataFram
     )
 
 
+def _rivals(batch: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
+    return likely_matches(batch, table.read(only=table.partitions_of(batch)), key)
+
+
 def _match(
     batch: DataFrame,
-    stored: DataFrame,
+    table: Table,
     key: Sequence[str],
     order: Column,
     action: Column,
@@ -132,6 +135,7 @@ def _match(
 
     The join is an inner one, so a batch small enough to broadcast spares the table a shuffle.
     """
+    stored = _rivals(batch, table, key)
     rivals = stored.select(*key, order.alias("stored_order"), F.struct(*compared).alias("stored"))
     pairs = join_nulls_equal(batch, rivals, key, "inner")
     judged = pairs.withColumn("wins", order < F.col("stored_order"))
@@ -140,9 +144,15 @@ def _match(
 
 def _store(
     table: Table,
-    merge: Merge,
+    batch: DataFrame,
+    matches: DataFrame,
+    key: Sequence[str],
+    idle_action: str,
     tags: Tags | None,
-    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> None:
-    replacing = merge.replacing().drop("merge_action").hint("rebalance")
-    table.upsert(replacing, merge.key, new_rows=arrange(merge.inserted()), tags=tags)
+) -> Merge:
+    merge = Merge(table, table.version().number, batch, matches, key, idle_action)
+    replacing = merge.replacing().drop("merge_action")
+    rewritten = table.partitions_of(replacing)
+    staying = join_nulls_equal(table.read(only=rewritten), replacing.select(*key), key, "anti")
+    table.replace(rewritten, stack([staying, replacing, merge.inserted()]), tags)
+    return merge

@@ -1,12 +1,13 @@
 """Named queries that run the layer jobs on a dataset and return what they stored.
 
 Each works in a temporary lakehouse of its own, so it can be tried on production extracts without
-touching production tables. The functions it calls take the namespaces to write to.
+touching production tables. The functions it calls take the namespaces to write to, and a query
+whose table no layer job builds can keep it in the lakehouse given as ``into``.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +15,39 @@ from pyspark.sql import functions as F
 
 from feedmill.dataset import open_dataset
 from feedmill.operators.joins import stack
-from feedmill.plans import bronze, gold, history, merges, refresh, silver, update
+from feedmill.plans import (
+    bronze,
+    dashboard,
+    erasure,
+    gold,
+    history,
+    merges,
+    refresh,
+    retraction,
+    silver,
+    update,
+)
 from feedmill.session import run_together
-from feedmill.sources.feeds import CUSTOMERS, FEEDS, INVENTORY, SALES, Feed
+from feedmill.sources.feeds import (
+    CUSTOMERS,
+    FEEDS,
+    INGESTED_AT,
+    INVENTORY,
+    SALES,
+    SOURCE_FILE,
+    Feed,
+)
 from feedmill.sources.replay import restore_feeds, restore_files, split_by_arrival
 from feedmill.storage.lakehouse import Lakehouse
-from feedmill.storage.scratch import scratch_folder, scratch_scope
+from feedmill.storage.partitioning import by_day, by_key
+from feedmill.storage.scratch import materialize, scratch_folder, scratch_scope
+from feedmill.storage.table import Table
 from feedmill.streaming import ingest
 
 FIRST_LOAD_AT = datetime(2024, 8, 15)
 INVENTORY_CUTOFFS = (datetime(2024, 1, 1), datetime(2024, 4, 1))
+RECALLED_VENDOR, RECALLED_DAYS = "v01", (date(2024, 1, 1), date(2024, 3, 31))
+ACTIVE_SINCE = date(2023, 7, 1)
 
 
 def bronze_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +72,23 @@ def bronze_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
         return bronze.load_layer(landing_dir, namespace)
 
 
+def bronze_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all three feeds and describe each stored column, with the rows that fill it."""
+    namespace = Lakehouse.temporary(spark).bronze
+    with _landing(spark, data_dir, FEEDS) as landing_dir:
+        bronze.load_layer(landing_dir, namespace)
+    return bronze.schema_report(namespace)
+
+
+def bronze_unmatched_fields(
+    spark: SparkSession, data_dir: str, into: Lakehouse | None = None
+) -> DataFrame:
+    """A side table of the landed values that fill no Bronze column, as those of a renamed one."""
+    namespace = (into or Lakehouse.temporary(spark)).bronze
+    with _landing(spark, data_dir, FEEDS) as landing_dir:
+        return bronze.store_unmatched_fields(landing_dir, namespace)
+
+
 def bronze_incremental_load(
     spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_LOAD_AT
 ) -> DataFrame:
@@ -86,20 +127,17 @@ def corrupt_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales cleaned, typed, deduplicated and flagged; invalid ones stay."""
-    rows = silver.in_date_order(silver.sales(open_dataset(spark, data_dir).raw(SALES)))
-    return Lakehouse.temporary(spark).silver.store(SALES.name, rows)
+    return _silver_table(spark, data_dir, SALES).read()
 
 
 def silver_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current, cleaned stock report of each product, with a low-stock flag."""
-    rows = silver.inventory(open_dataset(spark, data_dir).raw(INVENTORY))
-    return Lakehouse.temporary(spark).silver.store(INVENTORY.name, rows)
+    return _silver_table(spark, data_dir, INVENTORY).read()
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer record with a standard name, email, phone and tier."""
-    rows = silver.customers(open_dataset(spark, data_dir).raw(CUSTOMERS))
-    return Lakehouse.temporary(spark).silver.store(CUSTOMERS.name, rows)
+    return _silver_table(spark, data_dir, CUSTOMERS).read()
 
 
 def customer_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,10 +190,49 @@ def gold_executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver, rebuild the Gold layer from it and report the control totals."""
     lakehouse = Lakehouse.temporary(spark)
-    lakehouse.silver.rebuild(silver.builders(_raw_feeds(spark, data_dir)))
+    silver.rebuild(_raw_feeds(spark, data_dir), lakehouse.silver)
     return gold.build_layer(lakehouse.silver, lakehouse.gold)
 
 
+def gold_sql_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build Gold and ask it in SQL how much of each category's revenue needs reordering."""
+    lakehouse = Lakehouse.temporary(spark)
+    silver.rebuild(_raw_feeds(spark, data_dir), lakehouse.silver)
+    gold.update_layer(lakehouse.silver, lakehouse.gold)
+    return dashboard.revenue_at_risk(lakehouse.gold)
+
+
+def delivery_retraction(
+    spark: SparkSession,
+    data_dir: str,
+    vendor: str = RECALLED_VENDOR,
+    days: tuple[date, date] = RECALLED_DAYS,
+) -> DataFrame:
+    """Withdraw the sales files that a vendor delivered in a period, and show how each day moved."""
+    lakehouse = _adopted(spark, data_dir, FEEDS)
+    gold.update_layer(lakehouse.silver, lakehouse.gold)
+    sales, daily = lakehouse.silver.table(SALES.name), lakehouse.gold.table("daily_revenue")
+    before = sales.read()
+    previous = daily.read().select("sale_date", F.col("total_revenue").alias("previous_revenue"))
+
+    loaded = lakehouse.bronze.read(SALES.table).where(F.col(INGESTED_AT).cast("date").between(*days))
+    recalled = loaded.select(SOURCE_FILE).where(F.col(SOURCE_FILE).startswith(f"{vendor}_"))
+    recalled = materialize(recalled.distinct())
+    retraction.withdraw(lakehouse, recalled)
+    effect = retraction.effect_by_day(before, sales.read(), recalled)
+    return effect.join(previous, "sale_date", "left").join(daily.read(), "sale_date", "left")
+
+
+def customer_erasure(spark: SparkSession, data_dir: str, cutoff: date = ACTIVE_SINCE) -> DataFrame:
+    """Erase the details of customers inactive since a day, and count what each layer still has."""
+    lakehouse = _adopted(spark, data_dir, [SALES, CUSTOMERS])
+    buyers = gold.customer_totals(silver.valid_sales(lakehouse.silver.read(SALES.name)))
+    summary = gold.customer_summary(buyers, lakehouse.silver.read(CUSTOMERS.name))
+    lakehouse.gold.table("customer_summary").overwrite(summary)
+    erasure.erase_inactive(lakehouse, cutoff)
+    return erasure.audit(lakehouse)
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all three layers from the landed CSV files and return the executive summary."""
     lakehouse = Lakehouse.temporary(spark)
@@ -195,7 +272,7 @@ def silver_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver sales after the landed sales are merged in, with what happened to each."""
     data = open_dataset(spark, data_dir)
     table = Lakehouse.temporary(spark).silver.table(SALES.name)
-    table.overwrite(silver.in_date_order(data.sales()))
+    table.overwrite(data.sales(), partition_by=by_day(spark, "sale_date"))
     return merges.merge_sales(table, data.landed(SALES).rows()).labelled_rows()
 
 
@@ -203,15 +280,15 @@ def inventory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver inventory after the landed reports are upserted, with what happened to each."""
     data = open_dataset(spark, data_dir)
     table = Lakehouse.temporary(spark).silver.table(INVENTORY.name)
-    table.overwrite(data.inventory())
+    table.overwrite(data.inventory(), partition_by=by_key(spark, ["product_id"]))
     return merges.upsert_inventory(table, data.landed(INVENTORY).rows()).labelled_rows()
 
 
-def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_upsert(spark: SparkSession, data_dir: str, into: Lakehouse | None = None) -> DataFrame:
     """The current customers after the landed records are upserted, with the real changes."""
     data = open_dataset(spark, data_dir)
-    table = Lakehouse.temporary(spark).silver.table("current_customers")
-    table.overwrite(data.current_customers())
+    table = (into or Lakehouse.temporary(spark)).silver.table("current_customers")
+    table.overwrite(data.current_customers(), partition_by=by_key(spark, ["customer_id"]))
     return merges.upsert_customers(table, data.landed(CUSTOMERS).rows()).labelled_rows()
 
 
@@ -219,15 +296,18 @@ def daily_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored daily revenue after new and late sales have landed, with how each day moved."""
     data, lakehouse = open_dataset(spark, data_dir), Lakehouse.temporary(spark)
     sales, daily = lakehouse.silver.table(SALES.name), lakehouse.gold.table("daily_revenue")
-    sales.overwrite(silver.in_date_order(data.sales()))
-    daily.overwrite(gold.daily_revenue(silver.valid_sales(sales.read())))
+    sales.overwrite(data.sales(), partition_by=by_day(spark, "sale_date"))
+    days = gold.daily_revenue(silver.valid_sales(sales.read()))
+    daily.overwrite(days, partition_by=by_key(spark, ["sale_date"]))
     return merges.restate_daily_revenue(sales, daily, data.landed(SALES).rows())
 
 
-def customer_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_tier_history(
+    spark: SparkSession, data_dir: str, into: Lakehouse | None = None
+) -> DataFrame:
     """The periods in which each customer held each loyalty tier."""
     rows = history.tier_history(open_dataset(spark, data_dir).customers())
-    return Lakehouse.temporary(spark).silver.store("customer_tier_history", rows)
+    return (into or Lakehouse.temporary(spark)).silver.store("customer_tier_history", rows)
 
 
 def inventory_version_read(
@@ -261,6 +341,21 @@ def _ingest(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
         return bronze.load_feed(landing_dir, feed, namespace)
 
 
+def _silver_table(spark: SparkSession, data_dir: str, feed: Feed) -> Table:
+    namespace = Lakehouse.temporary(spark).silver
+    silver.rebuild({feed: open_dataset(spark, data_dir).raw(feed)}, namespace)
+    return namespace.table(feed.name)
+
+
+def _adopted(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> Lakehouse:
+    """A lakehouse with the feeds' raw rows stored as Bronze, and Silver built from those."""
+    data, lakehouse = open_dataset(spark, data_dir), Lakehouse.temporary(spark)
+    jobs = [partial(bronze.adopt_extract, data.raw(feed), feed, lakehouse.bronze) for feed in feeds]
+    run_together(spark, jobs)
+    silver.rebuild({feed: lakehouse.bronze.read(feed.table) for feed in feeds}, lakehouse.silver)
+    return lakehouse
+
+
 @contextmanager
 def _landing(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = ()) -> Iterator[str]:
     """A landing folder that starts with the feeds' archived files and lasts for the block."""

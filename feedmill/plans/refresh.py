@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.dates import utc_now
 from feedmill.operators.joins import stack
 from feedmill.plans import bronze, gold, silver
-from feedmill.sources.feeds import FEEDS
+from feedmill.sources.feeds import FEEDS, SALES
 from feedmill.storage.files import Folder
 from feedmill.storage.journal import Journal
 from feedmill.storage.lakehouse import Lakehouse
@@ -117,13 +117,15 @@ def _build(layer: str, names: list[str], run: Run, lakehouse: Lakehouse) -> None
         ingested_at = datetime.fromisoformat(run.ingested_at)
         bronze.load(run.landing_dir, feeds, lakehouse.bronze, ingested_at, tags)
         _report_load(lakehouse)
-        return
-    if layer == "silver":
-        builders = silver.builders(bronze.stored_feeds(lakehouse.bronze))
-        tags |= bronze.stored_versions(lakehouse.bronze)
+    elif layer == "silver":
+        feeds = bronze.stored_feeds(lakehouse.bronze)
+        pending = {feed: rows for feed, rows in feeds.items() if feed.name in names}
+        silver.rebuild(pending, lakehouse.silver, tags | bronze.stored_versions(lakehouse.bronze))
     else:
-        builders = gold.builders(lakehouse.silver)
-    lakehouse.layer(layer).rebuild({name: builders[name] for name in names}, tags)
+        gold.update_totals(lakehouse.gold.table(gold.TOTALS), lakehouse.silver.table(SALES.name))
+        builders = gold.builders(lakehouse.silver, lakehouse.gold)
+        pending = {name: builders[name] for name in names}
+        lakehouse.gold.rebuild(pending, tags | gold.source_versions(lakehouse.silver))
 
 
 def _report_load(lakehouse: Lakehouse) -> None:

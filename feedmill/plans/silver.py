@@ -1,9 +1,9 @@
 """Silver: typed, standardised and deduplicated rows. Bad rows are flagged, never dropped."""
 
 from collections.abc import Mapping
-from functools import cache
+from functools import cache, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions import text
@@ -13,7 +13,8 @@ from feedmill.functions.projection import computed_once
 from feedmill.operators.joins import stack
 from feedmill.operators.survivors import group_by_wide_key, keep_first, latest_first, smallest_first
 from feedmill.sources.feeds import CUSTOMERS, INGESTED_AT, INVENTORY, SALES, SOURCE_FILE, Feed
-from feedmill.storage.lakehouse import Builders, Namespace
+from feedmill.storage.lakehouse import Namespace
+from feedmill.storage.partitioning import by_day, by_key
 from feedmill.storage.table import Tags
 
 UNKNOWN_SUPPLIER = "Unknown"
@@ -90,7 +91,12 @@ def distinct_sales(raw: DataFrame) -> DataFrame:
     from the survivor, so a job that needs nothing else of the survivor gets a hash aggregation
     over the key alone instead of a sort of whole rows.
     """
-    groups = group_by_wide_key(clean_sales(raw), SALE_KEY).agg(
+    return survivors(clean_sales(raw))
+
+
+def survivors(cleaned: DataFrame) -> DataFrame:
+    """``distinct_sales`` of rows that are already clean."""
+    groups = group_by_wide_key(cleaned, SALE_KEY).agg(
         F.min(sale_order()).alias("survivor"),
         F.count("*").alias("copies"),
         F.min(_transactions()).alias("transactions"),
@@ -113,11 +119,6 @@ def purchases(valid: DataFrame) -> DataFrame:
     return valid.where(F.isnotnull("product_id") & (F.col("quantity") > 0))
 
 
-def in_date_order(silver_sales: DataFrame) -> DataFrame:
-    """The order to store sales in, so that a read of a few days skips most Parquet pages."""
-    return silver_sales.sortWithinPartitions("sale_date")
-
-
 def clean_inventory(raw: DataFrame) -> DataFrame:
     """Every Bronze stock report, typed, standardised and flagged."""
     cleaned = raw.select(
@@ -179,19 +180,23 @@ def current_customers(silver_customers: DataFrame) -> DataFrame:
     return keep_first(identified, ["customer_id"], customer_order())
 
 
-def builders(bronze: Mapping[Feed, DataFrame]) -> Builders:
-    return {
-        SALES.name: lambda: in_date_order(sales(bronze[SALES])),
-        INVENTORY.name: lambda: inventory(bronze[INVENTORY]),
-        CUSTOMERS.name: lambda: customers(bronze[CUSTOMERS]),
-    }
+def partitioning(spark: SparkSession) -> dict[str, str]:
+    """Sales lie by day and stock by product; customer records are only ever appended."""
+    return {SALES.name: by_day(spark, "sale_date"), INVENTORY.name: by_key(spark, ["product_id"])}
+
+
+def rebuild(bronze: Mapping[Feed, DataFrame], silver: Namespace, tags: Tags | None = None) -> None:
+    """Overwrite the Silver table of each given feed."""
+    cleaners = {SALES: sales, INVENTORY: inventory, CUSTOMERS: customers}
+    builders = {feed.name: partial(cleaners[feed], rows) for feed, rows in bronze.items()}
+    silver.rebuild(builders, tags, partitioning(silver.spark))
 
 
 def build_layer(
     bronze: Mapping[Feed, DataFrame], silver: Namespace, tags: Tags | None = None
 ) -> DataFrame:
     """Rebuild the three Silver tables and report their rows read, stored and flagged."""
-    silver.rebuild(builders(bronze), tags)
+    rebuild(bronze, silver, tags)
 
     def counts(feed: Feed) -> DataFrame:
         read = bronze[feed].select(F.lit(True).alias("read"))

@@ -1,17 +1,18 @@
-"""The scheduled update: load the files that are new, and carry only them through Silver.
+"""The scheduled update: load the files that are new, and carry only them through to Gold.
 
-Each Silver table is tagged with the Bronze version that it reflects, in the same step that
-publishes its rows. An update that stopped anywhere is therefore finished by running it again.
+Each table is tagged with the versions of its sources that it reflects, in the same step that
+publishes its rows. An update that stopped anywhere is therefore finished by running it again, and
+one that finds nothing new writes no table.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from feedmill.plans import gold, merges, refresh, silver
+from feedmill.plans import bronze, gold, merges, refresh, silver
 from feedmill.session import run_together
 from feedmill.sources.feeds import CUSTOMERS, FEEDS, INVENTORY, SALES, Feed
-from feedmill.storage.files import Folder
+from feedmill.sources.landing import feed_paths
 from feedmill.storage.lakehouse import Lakehouse
 from feedmill.storage.scratch import scratch_scope
 from feedmill.storage.table import Table, Tags
@@ -30,30 +31,37 @@ MERGES = {
 
 
 def run(landing_dir: str, lakehouse: Lakehouse, strict: bool = False) -> None:
-    """Bring all three layers up to date with the files below ``<landing_dir>/<feed>``.
+    """Bring all three layers up to date with the landing folder, which must hold some feed.
 
     Works on an empty lakehouse and after a full refresh alike. If ``strict``, files whose header
-    does not fit are refused. Gold holds totals over all time and is aggregated again from Silver.
+    does not fit are refused.
     """
     if refresh.is_unfinished(lakehouse):
         raise RuntimeError("the latest full refresh is unfinished; resume it before updating")
-    updates = [partial(_update_feed, landing_dir, feed, lakehouse, strict) for feed in FEEDS]
-    run_together(lakehouse.bronze.spark, updates)
-    gold.build_layer(lakehouse.silver, lakehouse.gold)
+    spark = lakehouse.bronze.spark
+    landed = [feed for feed in FEEDS if feed_paths(spark, landing_dir, feed)]
+    if not landed:
+        raise FileNotFoundError(f"{landing_dir} has no folder or CSV file of any feed")
 
+    def update_feed(feed: Feed) -> None:
+        lakehouse.bronze.table(feed.table).create(feed.bronze_schema)
+        if feed in landed:
+            ingest.load_new_files(landing_dir, feed, lakehouse.bronze, strict)
+        with scratch_scope():
+            _update_silver(feed, lakehouse)
 
-def _update_feed(landing_dir: str, feed: Feed, lakehouse: Lakehouse, strict: bool) -> None:
+    run_together(spark, [partial(update_feed, feed) for feed in FEEDS])
+    gold.update_layer(lakehouse.silver, lakehouse.gold)
+
+
+def _update_silver(feed: Feed, lakehouse: Lakehouse) -> None:
     source, target = lakehouse.bronze.table(feed.table), lakehouse.silver.table(feed.name)
-    source.create(feed.bronze_schema)
-    if Folder(source.spark, landing_dir).contains(feed.name):
-        ingest.load_new_files(landing_dir, feed, lakehouse.bronze, strict)
-    loaded, merged = source.current().number, target.tags().get(feed.table)
+    loaded, merged = source.version().number, target.tags().get(feed.table, -1)
     if merged == loaded:
         return
-    delivery = None if merged is None else source.read_appended(merged, loaded)
-    tags = {feed.table: loaded}
-    with scratch_scope():
-        if delivery is None:
-            target.overwrite(silver.builders({feed: source.read(loaded)})[feed.name](), tags)
-        else:
-            MERGES[feed](target, delivery, tags)
+    changes, tags = source.read_changes(merged, loaded), {feed.table: loaded}
+    rows = bronze.in_force(changes[0] if changes else source.read(loaded), feed, lakehouse.bronze)
+    if changes:
+        MERGES[feed](target, rows, tags)
+    else:
+        silver.rebuild({feed: rows}, lakehouse.silver, tags)

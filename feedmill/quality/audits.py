@@ -45,15 +45,16 @@ def exclusion_audit(raw: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(raw: DataFrame, sales: DataFrame, daily_revenue: DataFrame) -> DataFrame:
+def reconcile(distinct: DataFrame, sales: DataFrame, daily_revenue: DataFrame) -> DataFrame:
     """Per day, Bronze rows and amounts against duplicates, invalid sales and Gold revenue.
 
-    Each layer is summed on its own, so a Silver or Gold table that has fallen out of step with
-    Bronze is found. Computing the result fails on a day that does not balance to the cent.
+    ``distinct`` is ``silver.distinct_sales`` of Bronze. Each layer is summed on its own, so a Silver
+    or Gold table that has fallen out of step with Bronze is found. Computing the result fails on a
+    day that does not balance to the cent.
     """
     amount = (F.col("quantity") * F.col("unit_price")).cast(AMOUNT)
     copies, valid = F.col("copies"), F.col("is_valid_record")
-    bronze_entries = silver.distinct_sales(raw).select(
+    bronze_entries = distinct.select(
         "sale_date",
         copies.alias("bronze_rows"),
         (copies - 1).alias("duplicate_rows"),

@@ -64,7 +64,8 @@ def column_profile(raw: DataFrame, feed: Feed) -> DataFrame:
 def inferred_types(landed: LandedFiles) -> DataFrame:
     """The narrowest type that fits every value of each column of each file.
 
-    Corrupt records are left out, since their fields may stand in the wrong places.
+    Corrupt records are left out, since their fields may stand in the wrong places. The parts of a
+    delivery count as one file.
     """
     place = ["file_id", "index"]
     sound_records = landed.records().where("NOT is_corrupt")
@@ -79,7 +80,12 @@ def inferred_types(landed: LandedFiles) -> DataFrame:
         "file_id", "file_name", F.posexplode("header").alias("index", "column_name")
     )
     fitting = (F.when(F.col("fits").bitwiseAND(bit) > 0, name) for name, bit in TYPE_BITS.items())
-    return columns.join(evidence, place, "left").select(
+    deliveries = (
+        columns.join(evidence, place, "left")
+        .groupBy("file_name", "index", "column_name")
+        .agg(F.bit_and("fits").alias("fits"), F.sum("value_count").alias("value_count"))
+    )
+    return deliveries.select(
         F.lit(landed.feed.name).alias("feed"),
         "file_name",
         (F.col("index") + 1).alias("column_position"),

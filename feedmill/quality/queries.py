@@ -42,7 +42,8 @@ def rejected_value_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def recoverable_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales and revenue that each month would gain if the rejected values were repaired."""
     data = open_dataset(spark, data_dir)
-    return repairs.recoverable_revenue(data.raw(SALES), data.valid_sales())
+    sales = data.reusable(data.valid_sales().select(*SALE_KEY, "line_revenue"))
+    return repairs.recoverable_revenue(data.raw(SALES), sales)
 
 
 def vendor_delivery_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +78,7 @@ def sales_exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proof per day that each Bronze row and amount is a duplicate, invalid or in Gold."""
-    data = open_dataset(spark, data_dir)
-    return audits.reconcile(data.raw(SALES), data.sales(), data.daily_revenue())
+    return audits.reconcile(*open_dataset(spark, data_dir).sales_layers())
 
 
 def vendor_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ are worth taking up with a vendor, and give a corrected value to send along.
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,12 @@ from feedmill.functions import text
 from feedmill.functions.dates import month_of, read_date
 from feedmill.functions.numbers import or_zero, read_integer, read_price
 from feedmill.functions.projection import rarely_needed
-from feedmill.operators.joins import stack
-from feedmill.plans.silver import VALUE_READERS, checked_values, distinct_sales
+from feedmill.operators.joins import join_nulls_equal, stack
+from feedmill.operators.pruning import likely_matches
+from feedmill.plans.silver import SALE_KEY, VALUE_READERS, checked_values, distinct_sales
 from feedmill.quality.profiles import rejected_values
 from feedmill.sources.feeds import SALES, Feed
+from feedmill.storage.scratch import materialize
 
 Reader = Callable[[Column], Column]
 
@@ -70,20 +73,24 @@ def apply_repairs(raw: DataFrame, feed: Feed) -> DataFrame:
 def recoverable_revenue(raw: DataFrame, sales: DataFrame) -> DataFrame:
     """Per month, the valid ``sales`` and their revenue, and what the repairs would add to both.
 
-    The repaired rows are deduplicated with all others, so a broken copy of a sale that is already
-    counted adds nothing.
+    Only the rows that lack a value are repaired and deduplicated. They are then matched against
+    the complete sales, so a broken copy of a sale that is already counted adds nothing. ``sales``
+    is read twice and should be stored.
     """
-    repaired = distinct_sales(apply_repairs(raw, SALES)).where("is_valid_record")
-    entries = stack(
-        rows.select("sale_date", "line_revenue", F.lit(sign).alias("sign"))
-        for rows, sign in ((sales, -1), (repaired, 1))
-    )
-    sign, revenue = F.col("sign"), F.col("line_revenue")
+    incomplete = reduce(or_, (value.isNull() for value in checked_values(SALES).values()))
+    repaired = distinct_sales(apply_repairs(raw.where(incomplete), SALES)).where("is_valid_record")
+    repaired = materialize(repaired.select(*SALE_KEY, "line_revenue"))
+    complete = likely_matches(repaired, sales.dropna(subset="quantity"), SALE_KEY)
+    gained = join_nulls_equal(repaired, complete.select(*SALE_KEY), SALE_KEY, "anti")
+    # A counted sale without a quantity is among the repaired ones again, changed or not.
+    counted = sales.withColumn("change", -F.isnull("quantity").cast("int"))
+    entries = stack([counted, gained.withColumn("change", F.lit(1))])
+    is_gain, revenue = F.col("change") > 0, F.col("line_revenue")
     return entries.groupBy(month_of("sale_date").alias("sale_month")).agg(
-        F.count_if(sign < 0).alias("sale_rows"),
-        or_zero(F.sum(F.when(sign < 0, revenue))).alias("revenue"),
-        F.sum(sign).alias("recoverable_rows"),
-        or_zero(F.sum(F.when(sign < 0, -revenue).otherwise(revenue))).alias("recoverable_revenue"),
+        F.count_if(~is_gain).alias("sale_rows"),
+        or_zero(F.sum(F.when(~is_gain, revenue))).alias("revenue"),
+        F.sum("change").alias("recoverable_rows"),
+        or_zero(F.sum(F.when(is_gain, revenue))).alias("recoverable_revenue"),
     )
 
 

@@ -23,6 +23,11 @@ class Feed:
         """The name of the feed's Bronze table."""
         return f"raw_{self.name}"
 
+    @property
+    def flat_file(self) -> str:
+        """The name under which the whole feed may be landed as one file."""
+        return f"{self.name}.csv"
+
     @property
     def bronze_schema(self) -> StructType:
         """The vendor columns, all text so that nothing sent is lost, and the audit columns."""

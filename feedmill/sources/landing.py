@@ -5,7 +5,8 @@ would have prices loaded as quantities. Here the files are scanned as lines, in
 line is matched with the header of its own file.
 
 A delivery is one CSV file or, when exported in parallel, a folder ``file_name=<name>.parts`` of
-files that each start with the header. No record spans lines.
+files that each start with the header. Its lines are numbered as those of one file: in the order of
+the parts' paths, or from ``n`` for parts in a subfolder ``first_line=<n>``. No record spans lines.
 """
 
 from dataclasses import dataclass, replace
@@ -26,8 +27,8 @@ from feedmill.storage.scratch import materialize
 # An archive keeps landed files as a table with one row per physical line.
 ARCHIVE_SCHEMA = "file_name string, line_no bigint, line_text string, landed_at timestamp_ntz"
 
-PARTS_FOLDER = r"/file_name=([^/]*)\.parts/[^/]+$"
-SPLIT = ["file_id", "split_start"]
+PARTS_FOLDER = r"/file_name=([^/]*)\.parts/(?:first_line=(-?[0-9]+)/)?[^/]+$"
+SPLIT = ["file_id", "split_start", "split_length"]
 
 # Up to this many files or splits, a path and a few numbers each, are broadcast to their lines.
 # That is far above Spark's own limit, because the other way is to shuffle every line.
@@ -53,35 +54,43 @@ class LandedFiles:
     @classmethod
     def from_archive(cls, archive: DataFrame, feed: Feed) -> Self:
         lines = archive.withColumn("file_id", F.col("file_name"))
-        headers = _headers(lines.where(F.col("line_no") == 1))
+        headers = materialize(_headers(lines.where(F.col("line_no") == 1)))
         return cls(feed, lines, headers, _names(lines), headers.count())
 
     @classmethod
     def from_folder(cls, spark: SparkSession, landing_dir: str, feed: Feed) -> Self:
         """The files below ``<landing_dir>/<feed>``, and the file ``<landing_dir>/<feed>.csv``."""
-        landing = Folder(spark, landing_dir)
-        names = [name for name in (feed.name, f"{feed.name}.csv") if landing.contains(name)]
-        if not names:
-            raise FileNotFoundError(f"{landing_dir} has neither {feed.name}/ nor {feed.name}.csv")
-        paths = [f"{landing.path}/{name}" for name in names]
+        paths = feed_paths(spark, landing_dir, feed)
+        if not paths:
+            raise FileNotFoundError(f"{landing_dir} has neither {feed.name}/ nor {feed.flat_file}")
+        # Unless this is set, splits follow the number of cores, which can change between scans.
+        least_splits = "spark.sql.files.minPartitionNum"
+        if spark.conf.get(least_splits, None) is None:
+            spark.conf.set(least_splits, spark.sparkContext.defaultParallelism)
         return cls.from_scan(locate_lines(spark.read.text(paths, recursiveFileLookup=True)), feed)
 
     @classmethod
     def from_scan(cls, scan: DataFrame, feed: Feed) -> Self:
-        """Number the lines that ``locate_lines`` gives, without bringing a file to one task.
+        """Number the lines that ``locate_lines`` gives, without copying or shuffling them.
 
-        The files are read once, into a snapshot that fixes the order of each split's lines.
-        Counting the lines per split then tells where in its file every split begins.
+        A first scan parses nothing and keeps one row per split: where its lines lie in their task,
+        and the header if it starts a file. Later scans number their lines by those rows, and fail
+        if Spark's split settings were changed in between.
         """
-        snapshot = materialize(scan.withColumn("position", F.monotonically_increasing_id()))
-        splits = materialize(_describe_splits(snapshot))
+        scan = scan.withColumn("position", F.monotonically_increasing_id())
+        splits = materialize(_describe_splits(scan))
         split_count = splits.count()
-        lines = _add_to_lines(snapshot.drop("modified"), splits, SPLIT, split_count).withColumn(
-            "line_no", F.col("position") + F.col("shift")
+        in_split = F.col("position") - F.col("first_position")
+        line_no = (
+            F.when((F.col("split_start") == 0) & (in_split == 0), 1)
+            .when(in_split.between(0, F.col("line_count") - 1), F.col("first_line") + in_split)
+            .otherwise(F.raise_error("the files are no longer split as when they were opened"))
         )
-        first_lines = lines.where("split_start = 0 AND line_no = 1 AND line_text != ''")
-        numbered = lines.drop("split_start", "position", "shift")
-        return cls(feed, numbered, _headers(first_lines), _names(splits), split_count)
+        lines = join_files(scan, splits.drop("opening"), SPLIT, split_count).select(
+            "file_id", "file_name", line_no.alias("line_no"), "line_text", "landed_at"
+        )
+        first_lines = splits.where("opening != ''").withColumnRenamed("opening", "line_text")
+        return cls(feed, lines, _headers(first_lines), _names(splits), split_count)
 
     def only(self, files: DataFrame) -> Self:
         """Just the files whose ``file_id`` is listed."""
@@ -109,7 +118,7 @@ class LandedFiles:
             column_positions(F.col("header"), self.feed).alias("positions"),
         )
         return (
-            _add_to_lines(self.lines.where(_is_record()), layouts, ["file_id"], self.file_count)
+            join_files(self.lines.where(_is_record()), layouts, ["file_id"], self.file_count)
             .withColumn("expected_fields", or_zero("expected_fields"))
             .select("*", computed_once(fields=split_fields(F.col("line_text"))))
             .withColumn("found_fields", F.size("fields"))
@@ -141,6 +150,25 @@ class LandedFiles:
         return replace(self, lines=lines, headers=headers, names=names)
 
 
+def feed_paths(spark: SparkSession, landing_dir: str, feed: Feed) -> list[str]:
+    """Those of a feed's folder and its flat file that exist."""
+    landing = Folder(spark, landing_dir)
+    return [f"{landing.path}/{n}" for n in (feed.name, feed.flat_file) if landing.contains(n)]
+
+
+def flat_file_stamp(spark: SparkSession, landing_dir: str, feed: Feed) -> str:
+    """Text that changes whenever the feed's flat file does; empty if there is none."""
+    landing = Folder(spark, landing_dir)
+    return landing.stamp(feed.flat_file) if landing.contains(feed.flat_file) else ""
+
+
+def join_files(
+    lines: DataFrame, facts: DataFrame, key: list[str], count: int, how: str = "left"
+) -> DataFrame:
+    """Join lines to ``count`` rows about their files or splits."""
+    return look_up(lines, F.broadcast(facts) if count <= MAX_BROADCAST_FILES else facts, key, how)
+
+
 def column_positions(header: Column, feed: Feed) -> Column:
     """For each of the feed's columns, the index of the first header name that means it, or -1."""
     names = F.transform(header, lambda name: letters_only(name))
@@ -165,24 +193,30 @@ def locate_lines(text: DataFrame) -> DataFrame:
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_modification_time").alias("modified"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_block_length").alias("split_length"),
         F.col("value").alias("line_text"),
     )
 
 
-def _describe_splits(snapshot: DataFrame) -> DataFrame:
-    """Each split's file name and arrival, and the ``shift`` from position to line number."""
-    extents = snapshot.groupBy(SPLIT).agg(
+def _describe_splits(scan: DataFrame) -> DataFrame:
+    """Each split's file name and arrival, its place in task and delivery, and any header line."""
+    path, starts_file = F.col("file_id"), F.col("split_start") == 0
+    # With a set among the aggregates, Spark keeps them in a hash map instead of sorting the lines.
+    extents = scan.groupBy(SPLIT).agg(
         F.min("position").alias("first_position"),
         F.count("*").alias("line_count"),
-        F.min("modified").cast("timestamp_ntz").alias("modified"),
+        F.min_by("line_text", F.when(starts_file, F.col("position"))).alias("opening"),
+        F.collect_set("modified")[0].cast("timestamp_ntz").alias("modified"),
     )
-    in_file = Window.partitionBy("file_id").orderBy("split_start")
-    lines_before = F.sum("line_count").over(in_file) - F.col("line_count")
+    delivery = F.when(path.rlike(PARTS_FOLDER), F.regexp_replace(path, "[^/]+$", "")).otherwise(path)
+    records = F.col("line_count") - starts_file.cast("int")
+    reached = F.sum(records).over(Window.partitionBy(delivery).orderBy(path, "split_start"))
+    first_record = F.coalesce(F.regexp_extract(path, PARTS_FOLDER, 2).try_cast("long"), F.lit(2))
     return extents.select(
-        *SPLIT,
-        _delivery_name(F.col("file_id")).alias("file_name"),
+        *extents.drop("modified").columns,
+        _delivery_name(path).alias("file_name"),
         F.convert_timezone(None, F.lit("UTC"), "modified").alias("landed_at"),
-        (lines_before + 1 - F.col("first_position")).alias("shift"),
+        (first_record + reached - F.col("line_count")).alias("first_line"),
     )
 
 
@@ -197,13 +231,9 @@ def _unescape(path_part: Column) -> Column:
     return F.try_url_decode(F.replace(path_part, F.lit("+"), F.lit("%2B")))
 
 
-def _add_to_lines(lines: DataFrame, facts: DataFrame, key: list[str], count: int) -> DataFrame:
-    return look_up(lines, F.broadcast(facts) if count <= MAX_BROADCAST_FILES else facts, key)
-
-
 def _headers(first_lines: DataFrame) -> DataFrame:
     header = header_names(F.col("line_text"))
-    return materialize(first_lines.select("file_id", "file_name", header.alias("header")))
+    return first_lines.select("file_id", "file_name", header.alias("header"))
 
 
 def _names(rows: DataFrame) -> DataFrame:

@@ -4,11 +4,12 @@ from collections.abc import Iterator, Mapping
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.csv import BYTE_ORDER_MARK
 from feedmill.functions.dates import moment
+from feedmill.functions.numbers import or_zero
 from feedmill.operators.joins import look_up
 from feedmill.session import run_together
 from feedmill.sources.feeds import SOURCE_FILE, Feed
@@ -22,28 +23,34 @@ WAVES = 3
 def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Add the files of a line archive to a landing folder, as CSV deliveries.
 
-    A long file is written in parts that each start with its header, so that no task writes more
-    than ``lines_per_part`` lines of it. A file without a header starts with an empty line.
+    A file is written in parts that each start with its header, so that no task writes more than
+    ``lines_per_part`` lines of it. Missing lines, the header included, are written as empty ones,
+    so every line is read back under its own number whatever the size of the parts.
     """
-    text, is_header = F.col("line_text"), F.col("line_no") == 1
-    lines = archive.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
+    text, number = F.col("line_text"), F.col("line_no")
+    part = ["file_name", "first_line"]
+    first_line = F.when(number == 1, 2).otherwise(number - F.pmod(number - 2, F.lit(lines_per_part)))
+    lines = archive.withColumn("first_line", first_line)
     one_unnamed_column = '""'
     header = F.when(text.isin("", BYTE_ORDER_MARK), one_unnamed_column).otherwise(text)
     openings = (
         lines.groupBy("file_name")
-        .agg(F.collect_set("part").alias("part"), F.max(F.when(is_header, header)).alias("header"))
-        .select("file_name", F.explode("part").alias("part"), F.col("header").alias("line_text"))
+        .agg(F.collect_set("first_line"), F.max(F.when(number == 1, header)))
+        .toDF(*part, "line_text")
+        .withColumn("first_line", F.explode("first_line"))
+        .withColumn("line_no", F.col("first_line") - 1)
         .fillna({"line_text": ""})
     )
+    skipped = or_zero(number - F.lag(number).over(Window.partitionBy(part).orderBy(number)) - 1)
     (
-        lines.where(~is_header)
+        lines.where(number != 1)
         .unionByName(openings, allowMissingColumns=True)
         .withColumn("file_name", parts_label("file_name"))
-        .repartition("part", "file_name")
-        .sortWithinPartitions("part", "file_name", F.asc_nulls_first("line_no"))
-        .select("line_text", "part", "file_name")
+        .withColumn("line_text", F.concat(F.repeat(F.lit("\n"), skipped.cast("int")), text))
+        .sortWithinPartitions(*part, "line_no")
+        .select("line_text", *part)
         .write.mode("append")
-        .partitionBy("part", "file_name")
+        .partitionBy(part)
         .text(folder)
     )
 
@@ -74,7 +81,6 @@ class BronzeReplay:
         self._folder = scratch_folder(rows.sparkSession)
         dealt = rows.withColumn("wave", wave_of(SOURCE_FILE, waves))
         dealt.write.partitionBy("wave").parquet(f"{self._folder.path}/waiting")
-        self.total_bytes = self._folder.size("waiting")
         self.inbox = self._folder.create_folder("inbox")
 
     def __iter__(self) -> Iterator[int]:

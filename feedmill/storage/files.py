@@ -1,9 +1,14 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections import defaultdict
+from collections.abc import Collection
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The names that this run has made up in each folder. Nothing else may ever be removed.
+_own_names: dict[str, set[str]] = defaultdict(set)
+
 
 class Folder:
     """A folder, existing or not, on a file system that the whole cluster can reach."""
@@ -26,9 +31,22 @@ class Folder:
         entries = self._fs.globStatus(self._child("*")) or []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._fs.getContentSummary(self._child(name)).getLength()
+    def stamp(self, name: str) -> str:
+        """A file's modification time and size, which change when it is replaced."""
+        status = self._fs.getFileStatus(self._child(name))
+        return f"{status.getModificationTime()}/{status.getLen()}"
+
+    def new_name(self) -> str:
+        """A name that nothing has yet, for a folder that this run is about to write."""
+        name = uuid4().hex
+        _own_names[self.path].add(name)
+        return name
+
+    def remove_own(self, keep: Collection[str]) -> None:
+        """Remove the folders that this run has written under a ``new_name``, but for some."""
+        for name in _own_names[self.path].difference(keep):
+            self._fs.delete(self._child(name), True)
+            _own_names[self.path].discard(name)
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))

@@ -13,6 +13,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self.path = self._folder.path
 
     def __len__(self) -> int:
         # Probing takes a logarithmic number of calls, where a listing would grow with the history.

@@ -38,17 +38,22 @@ class Namespace:
         found = map(self.table, Folder(self.spark, self.path).names())
         return [table for table in found if table.current()]
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Overwrite a table and return its stored rows."""
         table = self.table(name)
-        return table.read(table.overwrite(rows).number)
-
-    def rebuild(self, builders: Builders, tags: Tags | None = None) -> None:
+        return table.read(table.overwrite(rows, partition_by=partition_by).number)
+
+    def rebuild(
+        self,
+        builders: Builders,
+        tags: Tags | None = None,
+        partition_by: Mapping[str, str] | None = None,
+    ) -> None:
         """Overwrite several independent tables side by side."""
 
         def overwrite(name: str) -> None:
             with scratch_scope():
-                self.table(name).overwrite(builders[name](), tags)
+                self.table(name).overwrite(builders[name](), tags, (partition_by or {}).get(name))
 
         run_together(self.spark, [partial(overwrite, name) for name in builders])
 

@@ -1,20 +1,22 @@
 """Parquet tables that are published whole or not at all, and keep their earlier versions.
 
-Every write goes to a new folder. Only when Spark has finished it does a small version record
-name the folders that make up the table, and a catalog view is pointed at them. A job that dies
-halfway therefore leaves the last version readable. A table takes one writer at a time.
+Every write goes to a new folder. Only when Spark has finished it does a small version record name
+the folders that make up the table, so a job that dies halfway leaves the last version readable.
+A read is always a plain scan of those folders. A table takes one writer at a time.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, field, replace
-from uuid import uuid4
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill.functions.dates import utc_now
+from feedmill.session import session_settings
 from feedmill.storage.files import Folder
 from feedmill.storage.journal import Journal
 
@@ -22,35 +24,7 @@ log = logging.getLogger(__name__)
 
 Tags = Mapping[str, str | int]
 
-# Rows that are merely stored again lie apart from arriving ones, which a stream may be following.
-ARRIVING = "data"
-COMPACTED = "compacted"
-
-# Upserted rows are folded into the table once they outweigh both of these. A rewrite is then paid
-# for by changes in proportion to its size, however large the table is.
-FOLD_ABOVE_BYTES = 32 * 2**20
-FOLD_ABOVE_SHARE = 0.25
-
-# More folders of upserted rows than this are merged with each other, not with the table.
-MAX_CHANGE_FOLDERS = 32
-
-# A stream appends a folder per batch. After this many, those under this size are merged into one.
-MERGE_APPENDS_EVERY = 64
-SMALL_FOLDER_BYTES = 128 * 2**20
-
-LATEST_CHANGES = """
-    SELECT * EXCEPT (_age) FROM (
-        SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _version DESC) AS _age
-        FROM {{changes}}
-    ) WHERE _age = 1
-"""
-
-ROWS_WITH_CHANGES = """
-    SELECT {columns} FROM {{rows}} AS stored
-    LEFT ANTI JOIN {{changes}} AS changed ON {same_key}
-    UNION ALL
-    SELECT {columns} FROM ({latest_changes}) WHERE NOT _deleted
-"""
+PARTITION = "partition"
 
 
 class SchemaMismatch(ValueError):
@@ -59,13 +33,13 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: folders of plain rows, overlaid by folders of upserted rows."""
+    """One state of a table. ``base`` is the latest version that was an overwrite or a restore."""
 
     number: int
+    base: int
     schema: dict
-    folders: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
+    partition_by: str | None
+    folders: list[str]
     tags: dict = field(default_factory=dict)
     operation: str = ""
     written_at: str = ""
@@ -87,185 +61,146 @@ class Table:
         self.namespace = namespace
         self.name = name
         self.path = f"{namespace_path}/{name}"
-        self.arrivals = f"{self.path}/{ARRIVING}"
+        self.data = Folder(spark, f"{self.path}/data")
+        self.versions = Journal(spark, f"{self.path}/versions")
         self._namespace_path = namespace_path
-        self._files = Folder(spark, self.path)
-        self._versions = Journal(spark, f"{self.path}/versions")
 
     def current(self) -> Version | None:
-        record = self._versions.latest()
+        record = self.versions.latest()
         return Version(**record) if record else None
 
+    def version(self, number: int | None = None) -> Version:
+        state = self.current() if number is None else Version(**self.versions[number])
+        if state is None:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        return state
+
     def tags(self) -> Tags:
         current = self.current()
         return current.tags if current else {}
 
     def history(self) -> list[Version]:
-        return [Version(**record) for record in self._versions]
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of one version, by default the latest. Later writes do not affect them."""
-        state = self._version(version)
-        rows = self._scan(state.folders, state.row_type)
-        if not state.changes:
-            return rows
-        return self.spark.sql(_rows_query(state), rows=rows, changes=self._scan_changes(state))
-
-    def read_appended(self, since: int, version: int | None = None) -> DataFrame | None:
-        """The rows appended after version ``since``; None if rows were also replaced or removed."""
-        last = self._version(version)
-        later = [self._version(number) for number in range(since + 1, last.number + 1)]
-        if any(state.operation not in ("append", "compact") for state in later):
+        return [Version(**record) for record in self.versions]
+
+    def read(self, version: int | None = None, only: Collection[str] | None = None) -> DataFrame:
+        """A version's rows, or ``only`` some of its partitions. Later writes do not affect them."""
+        state = self.version(version)
+        wanted = (folder for folder in state.folders if only is None or _partition(folder) in only)
+        return self._scan(wanted, state)
+
+    def read_changes(self, since: int, version: int) -> tuple[DataFrame, DataFrame] | None:
+        """The rows written and those taken out after ``since``; None if it was all replaced."""
+        last = self.version(version)
+        if since < last.base:
             return None
-        appended = [state.folders[-1] for state in later if state.operation == "append"]
-        return self._scan(appended, last.row_type)
+        added, removed = set(), set()
+        for before, after in pairwise(map(self.version, range(since, version + 1))):
+            if after.operation != "compact":
+                added |= set(after.folders) - set(before.folders)
+                removed |= set(before.folders) - set(after.folders)
+        return self._scan(added - removed, last), self._scan(removed - added, last)
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions in which the rows belong; every partitioning has a fixed number."""
+        names = rows.selectExpr(f"string({self.version().partition_by or repr('')})").distinct()
+        return {name for (name,) in names.collect()}
 
     def create(self, schema: StructType) -> None:
         """Publish the table without rows, unless it exists."""
         if self.current() is None:
-            self.overwrite(no_rows(self.spark, schema))
+            self.clear(schema)
 
-    def overwrite(self, rows: DataFrame, tags: Tags | None = None) -> Version:
-        """Replace the table's rows, columns and tags."""
-        state = Version(len(self._versions), rows.schema.jsonValue(), [self._write(rows)])
-        return self._commit(state, "overwrite", tags)
+    def clear(
+        self, schema: StructType, tags: Tags | None = None, partition_by: str | None = None
+    ) -> Version:
+        return self._commit(self._blank(schema, partition_by), "overwrite", tags)
+
+    def overwrite(
+        self, rows: DataFrame, tags: Tags | None = None, partition_by: str | None = None
+    ) -> Version:
+        """Replace the table's rows, columns, tags and partitioning (see ``partitioning``)."""
+        state = self._blank(rows.schema, partition_by)
+        return self._commit(replace(state, folders=self._write(rows, state)), "overwrite", tags)
 
     def append(self, rows: DataFrame, tags: Tags | None = None) -> Version:
         """Add rows, which must have the table's columns and types."""
-        if self.current() is None:
-            return self.overwrite(rows, tags)
-        state = self._successor(rows)
-        state.folders.append(self._write(rows))
-        state = self._commit(state, "append", tags)
-        return state if len(state.folders) % MERGE_APPENDS_EVERY else self._merge_appends(state)
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        delete_if: Column | None = None,
-        new_rows: DataFrame | None = None,
-        tags: Tags | None = None,
+        return self.replace((), rows, tags) if self.current() else self.overwrite(rows, tags)
+
+    def replace(
+        self, partitions: Collection[str], rows: DataFrame, tags: Tags | None = None
     ) -> Version:
-        """Insert, replace or delete by key (nulls being equal), writing only the rows given.
-
-        ``rows`` has one row per key. ``new_rows`` are further rows whose keys the table is known
-        never to have held; they are stored as plain rows, which cost readers no join.
-        """
-        deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
-        inputs = [rows] if new_rows is None else [rows, new_rows]
-        state = self._successor(*inputs)
-        if state.changes and state.key != list(key):
-            raise SchemaMismatch(f"{self.name} is keyed by {state.key}, not by {list(key)}")
-        state = replace(state, key=list(key))
-        if new_rows is not None:
-            state.folders.append(self._write(new_rows))
-        changed = rows.withColumns({"_version": F.lit(state.number), "_deleted": deleted})
-        state.changes.append(self._write(changed))
-        if len(state.changes) > MAX_CHANGE_FOLDERS:
-            latest = self.spark.sql(_changes_query(state), changes=self._scan_changes(state))
-            state = replace(state, changes=[self._write(latest, COMPACTED)])
-        state = self._commit(state, "upsert", tags)
-        return self.compact() if self._has_many_changes(state) else state
+        """In one step, drop some partitions and add rows, to those or to any others."""
+        state = self.version()
+        expected = {column.name: column.dataType.simpleString() for column in state.row_type}
+        if dict(rows.dtypes) != expected:
+            raise SchemaMismatch(f"{self.name} has {expected}, not {dict(rows.dtypes)}")
+        kept = [folder for folder in state.folders if _partition(folder) not in partitions]
+        state = replace(state, number=state.number + 1, folders=kept + self._write(rows, state))
+        return self._commit(state, "replace" if partitions else "append", tags)
 
     def compact(self) -> Version:
-        """Store the same rows again as one folder, after many appends or upserts."""
-        number, rows = len(self._versions), self.read()
-        state = Version(number, rows.schema.jsonValue(), [self._write(rows, COMPACTED)])
-        return self._commit(state, "compact", self.tags())
+        """Store the same rows again in few files, after many small appends."""
+        state = self.version()
+        folders = self._write(self.read(state.number).hint("rebalance"), state)
+        return self._commit(replace(state, number=state.number + 1, folders=folders), "compact", {})
 
     def restore(self, version: int) -> Version:
         """Make an earlier version current again, as a new version; no rows are copied."""
-        state = replace(self._version(version), number=len(self._versions))
+        self.read(version)  # Fails if the version's files have been erased.
+        number = len(self.versions)
+        state = replace(self.version(version), number=number, base=number)
         return self._commit(state, f"restore {version}", None)
 
     def publish(self) -> None:
         """Create the namespace if it is missing and point the view at the latest version."""
-        state = self._version(None)
-        rows, changes = (
-            f"parquet.`{self._files.path}/{{{','.join(folders)}}}`"
-            for folders in (state.folders, state.changes)
-        )
+        state = self.version()
+        columns = [f"`{name}`" for name in state.row_type.names]
+        source = f"FROM parquet.`{self.data.path}/{{{','.join(state.folders)}}}`"
+        if not state.folders:
+            types = (column.dataType.simpleString() for column in state.row_type)
+            columns, source = map("CAST(NULL AS {}) AS {}".format, types, columns), "WHERE false"
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION :location",
             {"location": Folder(self.spark, self._namespace_path).path},
         )
-        query = _rows_query(state).format(rows=rows, changes=changes)
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.namespace}`.`{self.name}` AS {query}")
-
-    def _version(self, number: int | None) -> Version:
-        state = self.current() if number is None else Version(**self._versions[number])
-        if state is None:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        return state
-
-    def _successor(self, *inputs: DataFrame) -> Version:
-        """A draft of the next version, after checking that the inputs fit the table."""
-        self.create(inputs[0].schema)
-        current = self.current()
-        expected = {column.name: column.dataType.simpleString() for column in current.row_type}
-        for rows in inputs:
-            if dict(rows.dtypes) != expected:
-                raise SchemaMismatch(f"{self.name} has {expected}, not {dict(rows.dtypes)}")
-        return replace(current, number=current.number + 1)
-
-    def _merge_appends(self, state: Version) -> Version:
-        recent = state.folders[-MERGE_APPENDS_EVERY:]
-        small = [folder for folder in recent if self._files.size(folder) < SMALL_FOLDER_BYTES]
-        if len(small) < 2:
-            return state
-        merged = self._write(self._scan(small, state.row_type).hint("rebalance"), COMPACTED)
-        folders = [*(folder for folder in state.folders if folder not in small), merged]
-        return self._commit(replace(state, number=state.number + 1, folders=folders), "compact", {})
-
-    def _has_many_changes(self, state: Version) -> bool:
-        changed = sum(map(self._files.size, state.changes))
-        if changed <= FOLD_ABOVE_BYTES:
-            return False
-        return changed > FOLD_ABOVE_SHARE * sum(map(self._files.size, state.folders))
-
-    def _write(self, rows: DataFrame, area: str = ARRIVING) -> str:
-        folder = f"{area}/{uuid4().hex}"
-        rows.write.parquet(f"{self._files.path}/{folder}")
-        return folder
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        paths = [f"{self._files.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _scan_changes(self, state: Version) -> DataFrame:
-        change_type = state.row_type.add("_version", "integer").add("_deleted", "boolean")
-        return self._scan(state.changes, change_type)
+        view = f"`{self.namespace}`.`{self.name}`"
+        with self._listing_folders():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(columns)} {source}")
+
+    def _blank(self, schema: StructType, partition_by: str | None) -> Version:
+        number = len(self.versions)
+        return Version(number, number, schema.jsonValue(), partition_by, [])
+
+    def _write(self, rows: DataFrame, state: Version) -> list[str]:
+        name = self.data.new_name()
+        folder = Folder(self.spark, f"{self.data.path}/{name}")
+        if state.partition_by is None:
+            rows.write.parquet(folder.path)
+            return [name]
+        # Rebalancing gives a quiet partition one file, and shares a busy one among many tasks.
+        placed = rows.withColumn(PARTITION, F.expr(state.partition_by)).hint("rebalance", PARTITION)
+        placed.write.partitionBy(PARTITION).parquet(folder.path)
+        return [f"{name}/{part}" for part in folder.names() if part.startswith(PARTITION)]
+
+    def _scan(self, folders: Iterable[str], state: Version) -> DataFrame:
+        paths = sorted(f"{self.data.path}/{folder}" for folder in folders)
+        with self._listing_folders():
+            return self.spark.read.schema(state.row_type).parquet(*paths)
+
+    def _listing_folders(self) -> AbstractContextManager:
+        """List folders with a task per core; Spark would start one per folder."""
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+        return session_settings(self.spark, {setting: tasks})
 
     def _commit(self, state: Version, operation: str, tags: Tags | None) -> Version:
         all_tags = {**state.tags, **(tags or {})}
         state = replace(state, operation=operation, tags=all_tags, written_at=utc_now().isoformat())
-        self._versions.add(state.number, asdict(state))
+        self.versions.add(state.number, asdict(state))
         self.publish()
         log.info("%s of %s.%s gave version %d", operation, self.namespace, self.name, state.number)
         return state
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    typed = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-    return spark.range(0).select(*typed)
-
-
-def _rows_query(state: Version) -> str:
-    """The query that gives a version's rows, with ``{rows}`` and ``{changes}`` left open."""
-    columns = _quoted(state.row_type.names)
-    if not state.changes:
-        return f"SELECT {columns} FROM {{rows}}"
-    return ROWS_WITH_CHANGES.format(
-        columns=columns,
-        same_key=" AND ".join(f"stored.`{name}` <=> changed.`{name}`" for name in state.key),
-        latest_changes=_changes_query(state),
-    )
-
-
-def _changes_query(state: Version) -> str:
-    return LATEST_CHANGES.format(key=_quoted(state.key))
-
-
-def _quoted(names: Sequence[str]) -> str:
-    return ", ".join(f"`{name}`" for name in names)
+def _partition(folder: str) -> str:
+    return folder.partition("=")[2]

@@ -11,15 +11,17 @@ from feedmill.plans.bronze import (
     check_headers,
     file_ledger,
     fully_loaded_files,
+    load_feed,
     refusal_log,
     refusals,
 )
 from feedmill.sources.feeds import CORRUPT_RECORD, SOURCE_FILE, Feed
-from feedmill.sources.landing import LandedFiles, locate_lines
+from feedmill.sources.landing import LandedFiles, flat_file_stamp, locate_lines
 from feedmill.storage.files import Folder
 from feedmill.storage.journal import Journal
 from feedmill.storage.lakehouse import Namespace
-from feedmill.storage.scratch import materialize, scratch_scope
+from feedmill.storage.scratch import materialize
+from feedmill.storage.table import SchemaMismatch
 from feedmill.streaming.runtime import (
     BATCH_TAG,
     StreamOptions,
@@ -54,27 +56,47 @@ def ingest_files(
 
     def load(lines: DataFrame, batch_id: int) -> None:
         tags, now = {**run, BATCH_TAG: batch_id}, moment(utc_now())
-        with scratch_scope():
-            landed = LandedFiles.from_scan(lines, feed).without(fully_loaded)
-            if strict:
-                verdicts, refused = materialize(check_headers(landed)), refusal_log(feed, bronze)
-                if not has_batch(refused, batch_id):
-                    refused.append(refusals(verdicts, now), tags)
-                landed = landed.only(verdicts.where("accepted"))
-            if not has_batch(table, batch_id):
-                table.append(landed.rows(now), tags)
-            if not has_batch(ledger, batch_id):
-                stored_by = F.lit(table.tags()["run_no"])
-                ledger.append(landed.names.withColumn("loaded_in_run", stored_by), tags)
+        landed = LandedFiles.from_scan(lines, feed).without(fully_loaded)
+        if strict:
+            verdicts, refused = materialize(check_headers(landed)), refusal_log(feed, bronze)
+            if not has_batch(refused, batch_id):
+                refused.append(refusals(verdicts, now), tags)
+            landed = landed.only(verdicts.where("accepted"))
+        if landed.names.isEmpty():
+            return
+        if not has_batch(table, batch_id):
+            table.append(landed.rows(now), tags)
+        if not has_batch(ledger, batch_id):
+            stored_by = F.lit(table.tags()["run_no"])
+            ledger.append(landed.names.withColumn("loaded_in_run", stored_by), tags)
 
     text = file_reader(spark, options).text(f"{landing_dir}/{feed.name}")
-    return start_batches(locate_lines(text), load, table, options)
+    return start_batches(locate_lines(text), load, f"{table.path}/progress", options)
 
 
-def load_new_files(landing_dir: str, feed: Feed, bronze: Namespace, strict: bool = False) -> None:
-    """Load all that has landed since the last run, as one batch, and return when it is stored."""
-    options = StreamOptions(max_batch_bytes=None)
-    ingest_files(landing_dir, feed, bronze, options, strict).awaitTermination()
+def load_new_files(
+    landing_dir: str,
+    feed: Feed,
+    bronze: Namespace,
+    strict: bool = False,
+    options: StreamOptions = StreamOptions(max_batch_bytes=None),
+) -> None:
+    """Load all that has landed since the last run; with an interval, keep doing so.
+
+    A flat file such as ``sales.csv`` is replaced rather than added to. If it is new or has changed
+    when the run starts, the feed is therefore loaded again in full; if ``strict``, a flat file
+    whose header does not fit is an error.
+    """
+    spark = bronze.spark
+    stamp = flat_file_stamp(spark, landing_dir, feed)
+    if stamp and stamp != bronze.table(feed.table).tags().get(feed.flat_file):
+        if strict:
+            lines = locate_lines(spark.read.text(f"{landing_dir}/{feed.flat_file}"))
+            if not check_headers(LandedFiles.from_scan(lines, feed)).where("NOT accepted").isEmpty():
+                raise SchemaMismatch(f"the header of {feed.flat_file} does not fit the feed")
+        load_feed(landing_dir, feed, bronze)
+    if not stamp or Folder(spark, landing_dir).contains(feed.name):
+        ingest_files(landing_dir, feed, bronze, options, strict).awaitTermination()
 
 
 def loaded_files(feed: Feed, bronze: Namespace) -> DataFrame:

@@ -1,61 +1,95 @@
 """Live views for operations: what needs reordering, and which vendor's export is breaking."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmill.functions.numbers import ratio
 from feedmill.functions.text import vendor_of
-from feedmill.plans import gold, silver
+from feedmill.operators.joins import stack
+from feedmill.plans import gold, merges, silver
 from feedmill.sources.feeds import INGESTED_AT, SOURCE_FILE
+from feedmill.storage.lakehouse import Namespace
+from feedmill.storage.partitioning import by_key, rows_with_keys, upsert
+from feedmill.storage.scratch import materialize
 from feedmill.storage.table import Table
-from feedmill.streaming.runtime import StreamOptions, start_writing
+from feedmill.streaming.runtime import (
+    BATCH_TAG,
+    Source,
+    StreamOptions,
+    has_batch,
+    prepare,
+    start_job,
+)
+
+LIVE_INVENTORY = "live_inventory"
 
 QUALITY_WINDOW = "24 hours"
 QUALITY_SLIDE = "6 hours"
+WINDOW_KEY = ["vendor", "window_start"]
 
 
 def keep_low_stock(
-    raw: DataFrame, table: Table, options: StreamOptions = StreamOptions()
+    reports: Source, state: Namespace, table: Table, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Keep a list of the products whose current stock report calls for a reorder.
 
-    The state holds each product's current report, so an older count that arrives later changes
+    ``state`` holds each product's current report, so an older count that arrives later changes
     nothing, and a product that has been restocked leaves the list.
     """
-    current = silver.inventory(raw).select(
-        "product_id",
-        "supplier",
-        "stock_qty",
-        "reorder_level",
-        "last_updated",
-        gold.reorder_urgency().alias("reorder_urgency"),
-    )
-    well_stocked = ~gold.needs_reorder(F.col("reorder_urgency"))
-    upsert = partial(table.upsert, key=["product_id"], delete_if=well_stocked)
-    return start_writing(current, table, upsert, options)
+    key, inventory = ["product_id"], state.table(LIVE_INVENTORY)
+    urgency = gold.reorder_urgency().alias("reorder_urgency")
+    listed = [*key, "supplier", "stock_qty", "reorder_level", "last_updated", urgency]
+
+    def handle(_: int, batch: DataFrame) -> None:
+        changed = merges.upsert_inventory(inventory, batch).batch.select(key)
+        well_stocked = ~gold.needs_reorder(F.col("reorder_urgency"))
+        upsert(table, rows_with_keys(inventory, changed).select(listed), key, well_stocked)
+
+    nothing, buckets = silver.inventory(reports.no_rows()), by_key(state.spark, key)
+    prepare(inventory, nothing.schema, buckets, reports)
+    prepare(table, nothing.select(listed).schema, buckets, reports)
+    return start_job([reports], handle, table, options)
 
 
 def keep_feed_quality(
-    raw: DataFrame, table: Table, options: StreamOptions = StreamOptions()
+    sales: Source, table: Table, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Keep each vendor's counts of unusable sales rows, in sliding windows of load time.
 
-    Windows stay open for late files; the state is four small rows per vendor and day.
+    Windows stay open for late files. A batch's counts are added in the same step that records its
+    number, so a repeated batch is not added again.
     """
-    window = F.window(INGESTED_AT, QUALITY_WINDOW, QUALITY_SLIDE)
-    windows = (
-        silver.flag_sales(silver.clean_sales(raw))
-        .groupBy(vendor_of(SOURCE_FILE).alias("vendor"), window.start.alias("window_start"))
-        .agg(
-            F.count("*").alias("total_rows"),
-            F.count_if("has_null_customer").alias("missing_customer"),
-            F.count_if("has_null_price").alias("missing_price"),
-            F.count_if(F.isnull("sale_date")).alias("missing_date"),
-            ratio(F.count_if(~F.col("is_valid_record")), F.count("*")).alias("invalid_share"),
-        )
+
+    def handle(batch_id: int, batch: DataFrame) -> None:
+        if not has_batch(table, batch_id):
+            new = materialize(_window_counts(batch))
+            touched = table.partitions_of(new)
+            summed = _summed(stack([table.read(only=touched), new]).drop("invalid_share"))
+            table.replace(touched, summed, {BATCH_TAG: batch_id})
+
+    schema = _window_counts(sales.no_rows()).schema
+    prepare(table, schema, by_key(table.spark, ["window_start"]), sales)
+    return start_job([sales], handle, table, options)
+
+
+def _window_counts(raw: DataFrame) -> DataFrame:
+    faults = {
+        "total_rows": F.lit(True),
+        "missing_customer": F.col("has_null_customer"),
+        "missing_price": F.col("has_null_price"),
+        "missing_date": F.isnull("sale_date"),
+        "invalid_rows": ~F.col("is_valid_record"),
+    }
+    rows = silver.flag_sales(silver.clean_sales(raw)).select(
+        vendor_of(SOURCE_FILE).alias("vendor"),
+        F.window(INGESTED_AT, QUALITY_WINDOW, QUALITY_SLIDE).start.alias("window_start"),
+        *(holds.cast("int").alias(name) for name, holds in faults.items()),
     )
-    upsert = partial(table.upsert, key=["vendor", "window_start"])
-    return start_writing(windows, table, upsert, options)
+    return _summed(rows)
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in counts.drop(*WINDOW_KEY).columns)
+    share = ratio(F.col("invalid_rows"), F.col("total_rows"))
+    return counts.groupBy(WINDOW_KEY).agg(*sums).withColumn("invalid_share", share)

@@ -17,12 +17,9 @@ from feedmill.sources.feeds import CUSTOMERS, INVENTORY, SALES, Feed
 from feedmill.sources.replay import WAVES, BronzeReplay, restore_files, wave_of
 from feedmill.storage.lakehouse import Lakehouse
 from feedmill.storage.scratch import scratch_folder, scratch_scope
-from feedmill.storage.table import Table
 from feedmill.streaming import ingest, monitors, sales
 from feedmill.streaming.runtime import StreamOptions, watch
 
-INPUT_BYTES_PER_STATE_PARTITION = 4 * 2**30
-
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bronze sales table, after a stream has picked up each landed CSV file once."""
@@ -39,15 +36,15 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sales_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale exactly once, cleaned and flagged, however far apart its copies arrive."""
-    table = Lakehouse.temporary(spark).silver.table(SALES.name)
-    stored = _replay(data_dir, [SALES], sales.keep_sales, table)
+    silver = Lakehouse.temporary(spark).silver
+    _replay(spark, data_dir, [SALES], partial(sales.keep_sales, state=silver))
+    stored = silver.read(sales.LIVE_SALES)
     return stored.select("sale_id", *SALE_KEY, "store_id", "is_valid_record", "line_revenue")
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue, kept current through late and repeated sales."""
-    table = Lakehouse.temporary(spark).gold.table("daily_revenue")
-    return _replay(data_dir, [SALES], sales.keep_daily_revenue, table)
+    return _live_table(Lakehouse.temporary(spark), data_dir, [SALES], sales.keep_daily_revenue)
 
 
 def stream_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,38 +53,42 @@ def stream_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     inventory = lakehouse.silver.table(INVENTORY.name)
     inventory.overwrite(open_dataset(spark, data_dir).inventory())
     job = partial(sales.keep_product_performance, inventory=inventory)
-    return _replay(data_dir, [SALES], job, lakehouse.gold.table("product_performance"))
+    return _live_table(lakehouse, data_dir, [SALES], job)
 
 
 def stream_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's details and spend, whichever of a sale and its customer arrives first."""
-    table = Lakehouse.temporary(spark).gold.table("customer_spend")
-    return _replay(data_dir, [SALES, CUSTOMERS], sales.keep_customer_summary, table)
+    lakehouse = Lakehouse.temporary(spark)
+    return _live_table(lakehouse, data_dir, [SALES, CUSTOMERS], sales.keep_customer_summary)
 
 
 def stream_low_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that need reordering, after stock reports have arrived out of order."""
-    table = Lakehouse.temporary(spark).gold.table("low_stock")
-    return _replay(data_dir, [INVENTORY], monitors.keep_low_stock, table)
+    return _live_table(Lakehouse.temporary(spark), data_dir, [INVENTORY], monitors.keep_low_stock)
 
 
 def stream_feed_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's unusable sales rows in 24-hour windows that start every six hours."""
     table = Lakehouse.temporary(spark).gold.table("feed_quality")
-    return _replay(data_dir, [SALES], monitors.keep_feed_quality, table)
+    _replay(spark, data_dir, [SALES], partial(monitors.keep_feed_quality, table=table))
+    return table.read().drop("invalid_rows")
 
 
-def _replay(
-    data_dir: str, feeds: Sequence[Feed], job: Callable[..., StreamingQuery], table: Table
+def _live_table(
+    lakehouse: Lakehouse, data_dir: str, feeds: Sequence[Feed], job: Callable[..., StreamingQuery]
 ) -> DataFrame:
-    spark = table.spark
+    table = lakehouse.gold.table("live")
+    _replay(table.spark, data_dir, feeds, partial(job, state=lakehouse.silver, table=table))
+    return table.read()
+
+
+def _replay(
+    spark: SparkSession, data_dir: str, feeds: Sequence[Feed], job: Callable[..., StreamingQuery]
+) -> None:
     data = open_dataset(spark, data_dir)
     with scratch_scope():
         replays = run_together(spark, [partial(BronzeReplay, data.raw(feed)) for feed in feeds])
-        needed = sum(replay.total_bytes for replay in replays) // INPUT_BYTES_PER_STATE_PARTITION
-        options = StreamOptions(state_partitions=max(needed, spark.sparkContext.defaultParallelism))
         inboxes = {feed: replay.inbox for feed, replay in zip(feeds, replays)}
-        streams = [watch(spark, inbox, feed, options) for feed, inbox in inboxes.items()]
+        sources = [watch(spark, inbox, feed, StreamOptions()) for feed, inbox in inboxes.items()]
         for _ in zip(*replays):
-            job(*streams, table=table, options=options).awaitTermination()
-    return table.read()
+            job(*sources).awaitTermination()

@@ -1,25 +1,26 @@
-"""What the streaming jobs share: their options, file sources and an exactly-once table sink."""
+"""What the streaming jobs share: their options, their sources and their saved progress.
 
-from collections.abc import Callable
+No row is ever too late, so nothing could be evicted from a state store. The jobs keep what they
+know in ordinary partitioned tables instead, and each batch touches only its own partitions.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
-from feedmill.session import session_settings
-from feedmill.sources.feeds import Feed
-from feedmill.storage.table import Table, no_rows
+from feedmill.operators.joins import stack
+from feedmill.plans.bronze import in_force, withdrawal_ledger
+from feedmill.sources.feeds import SALES, Feed
+from feedmill.storage.lakehouse import Namespace
+from feedmill.storage.scratch import scratch_scope
+from feedmill.storage.table import Table
 
 BATCH_TAG = "stream_batch"
-
-# No row is ever too late, so state is never evicted and must be able to outgrow the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+HISTORY_TAG = "source_history"
 
 
 @dataclass(frozen=True)
@@ -27,14 +28,27 @@ class StreamOptions:
     """How a stream runs.
 
     interval: time between batches, such as "1 minute"; None works off what is there and stops.
-    max_batch_bytes: the most input that one batch takes; None takes all that has arrived.
-    state_partitions: tasks that share the state, fixed by the first start; None takes the
-        session's number of shuffle partitions.
+    max_batch_bytes: the most that one batch takes from a folder; None takes all that has arrived.
     """
 
     interval: str | None = None
     max_batch_bytes: int | None = 64 * 2**30
-    state_partitions: int | None = None
+
+
+@dataclass(frozen=True)
+class Source:
+    """A stream of ``events``, of which ``rows`` makes a batch of a feed's Bronze rows.
+
+    ``history`` changes when rows that were already delivered are taken back.
+    """
+
+    feed: Feed
+    events: DataFrame
+    rows: Callable[[DataFrame], DataFrame]
+    history: str
+
+    def no_rows(self) -> DataFrame:
+        return self.events.sparkSession.createDataFrame([], self.feed.schema)
 
 
 def file_reader(spark: SparkSession, options: StreamOptions) -> DataStreamReader:
@@ -45,56 +59,72 @@ def file_reader(spark: SparkSession, options: StreamOptions) -> DataStreamReader
     return reader
 
 
-def watch(spark: SparkSession, folder: str, feed: Feed, options: StreamOptions) -> DataFrame:
-    """A stream of a feed's Bronze rows, from the Parquet files that appear below a folder."""
-    return file_reader(spark, options).schema(feed.schema).parquet(folder)
+def watch(spark: SparkSession, folder: str, feed: Feed, options: StreamOptions) -> Source:
+    """A feed's Bronze rows, from the Parquet files that appear below a folder."""
+    rows = file_reader(spark, options).schema(feed.schema).parquet(folder)
+    return Source(feed, rows, lambda batch: batch, "files")
 
 
-def start_batches(
-    rows: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    table: Table,
-    options: StreamOptions,
-) -> StreamingQuery:
-    """Start handing the new and changed rows of each batch to ``handle``.
+def follow(bronze: Namespace, feed: Feed) -> Source:
+    """A Bronze table as it stands, and then the rows of each version that is published.
 
-    Progress is saved inside the target table's folder, so that the two cannot get separated.
+    Rows of a load that died are never seen. After a reload, a rollback or a withdrawal a running
+    stream fails at its next batch, and when started again it rebuilds its tables.
     """
-    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    settings = dict(STATE_SETTINGS)
-    if options.state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-    writer = (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{table.path}/progress")
-        .foreachBatch(handle)
-        .trigger(**trigger)
-    )
-    with session_settings(rows.sparkSession, settings):
-        return writer.start()
-
-
-def start_writing(
-    rows: DataFrame,
-    table: Table,
-    write: Callable[..., object],
-    options: StreamOptions,
-    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    table = bronze.table(feed.table)
+
+    def history_at(version: int | None) -> str:
+        withdrawals = len(withdrawal_ledger(bronze).versions) if feed == SALES else 0
+        return f"{table.version(version).base}.{withdrawals}"
+
+    history = history_at(None)
+
+    def rows(versions: DataFrame) -> DataFrame:
+        first, last = versions.agg(F.min("number"), F.max("number")).first()
+        if last is None:
+            return table.read(only=()).select(feed.schema.names)
+        if history_at(last) != history:
+            raise RuntimeError(f"rows of {feed.table} were taken back; start the stream again")
+        new = table.read_changes(first - 1, last)[0] if first else table.read(last)
+        return in_force(new, feed, bronze).select(feed.schema.names)
+
+    all_at_once = StreamOptions(max_batch_bytes=None)
+    versions = file_reader(bronze.spark, all_at_once).schema("number int").json(table.versions.path)
+    return Source(feed, versions, rows, history)
+
+
+def prepare(table: Table, schema: StructType, partition_by: str, *sources: Source) -> None:
+    """Create a table that is derived from the sources; empty it if their history has changed."""
+    if table.tags().get(HISTORY_TAG) != _history(sources):
+        table.clear(schema, {HISTORY_TAG: _history(sources)}, partition_by)
+
+
+def start_job(
+    sources: Sequence[Source], handle: Callable[..., None], table: Table, options: StreamOptions
 ) -> StreamingQuery:
-    """Start storing each batch exactly once through ``write``, the table's append or upsert.
+    """Start calling ``handle`` with each batch's id and its Bronze rows from each source."""
+    events = stack(s.events.withColumn("source", F.lit(at)) for at, s in enumerate(sources))
 
-    ``finish`` is a last step that is applied to each batch as an ordinary DataFrame.
-    """
-    table.create(finish(no_rows(table.spark, rows.schema)).schema)
+    def split(batch: DataFrame, batch_id: int) -> None:
+        own_events = (batch.where(F.col("source") == at) for at in range(len(sources)))
+        rows = [s.rows(own.select(s.events.columns)) for s, own in zip(sources, own_events)]
+        handle(batch_id, *rows)
+
+    return start_batches(events, split, f"{table.path}/progress-{_history(sources)}", options)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(table, batch_id):
-            # The batch must still run to its end, or Spark could not save its state.
-            batch.write.format("noop").mode("append").save()
-        else:
-            write(finish(batch), tags={BATCH_TAG: batch_id})
 
-    return start_batches(rows, store, table, options)
+def start_batches(
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], progress: str, options: StreamOptions
+) -> StreamingQuery:
+    """Start handing each batch to ``handle``, saving how far it has come in ``progress``."""
+
+    def handle_and_free(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
+
+    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
+    writer = rows.writeStream.option("checkpointLocation", progress).trigger(**trigger)
+    return writer.foreachBatch(handle_and_free).start()
 
 
 def has_batch(table: Table, batch_id: int) -> bool:
@@ -103,3 +133,7 @@ def has_batch(table: Table, batch_id: int) -> bool:
     if stored > batch_id:
         raise RuntimeError(f"{table.name} holds batch {stored}, but its saved progress is lost")
     return stored == batch_id
+
+
+def _history(sources: Sequence[Source]) -> str:
+    return "-".join(source.history for source in sources)

@@ -1,114 +1,126 @@
 """Silver sales and the sales-based Gold tables, kept current from a stream of Bronze rows.
 
-Copies of a sale can arrive many months apart and dates can be years off, so there is no
-watermark: the state remembers every sale's key. Each job reuses the batch definition of its
-table, and a batch costs time for the rows it brings, not for the history.
+Copies of a sale can arrive many months apart, so each batch is reduced to its distinct sales and
+matched against those days of one stored Silver table. Stored totals then take up the difference,
+and the Gold rows that the batch mentions are replaced. Every step can be repeated without harm,
+which makes a restart safe.
+
+The jobs share the Silver table and the totals, so those that run at the same time must run in one
+application, where they take turns.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Callable
+from threading import Lock
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmill.operators.joins import stack
-from feedmill.plans import gold, silver
+from feedmill.plans import gold, merges, silver
+from feedmill.storage.lakehouse import Namespace
+from feedmill.storage.partitioning import by_day, by_key, rows_with_keys, upsert
 from feedmill.storage.table import Table
-from feedmill.streaming.runtime import StreamOptions, start_writing
-
-
-def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The first row of a stream to arrive with each key, nulls being equal.
-
-    Streaming deduplication shuffles every row, so each task first drops the repeats within its
-    own Arrow batches. A sale that is sent millions of times then does not pile up on one task.
-    """
-    key = list(key)
-
-    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table(batch).select(key).append_column("_row", [range(len(batch))])
-            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+from feedmill.streaming.runtime import Source, StreamOptions, prepare, start_job
 
-    return rows.mapInArrow(without_repeats, rows.schema).dropDuplicates(key)
+LIVE_SALES, LIVE_TOTALS, LIVE_CUSTOMERS = "live_sales", "live_sales_totals", "live_customers"
 
-
-def sale_postings(raw: DataFrame) -> DataFrame:
-    """A stream of rows that add up to the valid, deduplicated sales.
-
-    A sale is posted when its first copy arrives, as one transaction. Once any copy without an id
-    has arrived, that copy is the survivor and the sale is no transaction after all, so the first
-    such copy also posts a reversal: minus one transaction, without amounts.
-    """
-    valid = silver.flag_sales(silver.clean_sales(raw)).where("is_valid_record")
-    kinds = F.when(F.isnull("sale_id"), F.lit([1, -1])).otherwise(F.lit([1]))
-    candidates = valid.select(*silver.SALE_KEY, F.explode(kinds).alias("transactions"))
-    postings = silver.flag_sales(first_arrivals(candidates, candidates.columns))
-    amounts = ("quantity", "unit_price", "line_revenue")
-    is_sale = F.col("transactions") > 0
-    return postings.withColumns({name: F.when(is_sale, F.col(name)) for name in amounts})
+_turn = Lock()
 
 
 def keep_sales(
-    raw: DataFrame, table: Table, options: StreamOptions = StreamOptions()
+    sales: Source, state: Namespace, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
-    """Append each sale to a Silver table once, valid or not, as the copy that arrived first."""
-    firsts = first_arrivals(silver.clean_sales(raw), silver.SALE_KEY)
-    flagged = silver.flag_sales(firsts).select(*silver.SALES_COLUMNS)
-    return start_writing(flagged, table, table.append, options, finish=silver.in_date_order)
+    """Append each sale, valid or not, once to the table ``live_sales`` of the namespace."""
+    table = _live_sales(sales, state)
+
+    def handle(_: int, batch: DataFrame) -> None:
+        with _turn:
+            merges.append_new_sales(table, batch)
+
+    return start_job([sales], handle, table, options)
 
 
 def keep_daily_revenue(
-    raw: DataFrame, table: Table, options: StreamOptions = StreamOptions()
+    sales: Source, state: Namespace, table: Table, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Upsert the days that each batch changes, however old they are."""
-    days = gold.daily_revenue(sale_postings(raw))
-    return start_writing(days, table, partial(table.upsert, key=["sale_date"]), options)
+    return _keep_totals(sales, state, table, options, "sale_date", lambda days: days)
 
 
 def keep_product_performance(
-    raw: DataFrame, inventory: Table, table: Table, options: StreamOptions = StreamOptions()
+    sales: Source,
+    state: Namespace,
+    table: Table,
+    inventory: Table,
+    options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
-    """Upsert the products that each batch changes, described by the stored inventory.
-
-    The inventory is joined to the running totals of the changed products, not to each sale.
-    """
+    """Upsert the products that each batch changes, described by the stored inventory."""
 
-    def describe(changed_totals: DataFrame) -> DataFrame:
-        return gold.product_performance(changed_totals, inventory.read())
+    def describe(products: DataFrame) -> DataFrame:
+        return gold.product_performance(products, inventory.read())
 
-    totals = gold.product_totals(sale_postings(raw))
-    upsert = partial(table.upsert, key=["product_id"])
-    return start_writing(totals, table, upsert, options, finish=describe)
+    return _keep_totals(sales, state, table, options, "product_id", describe)
 
 
 def keep_customer_summary(
-    raw_sales: DataFrame,
-    raw_customers: DataFrame,
+    sales: Source,
+    records: Source,
+    state: Namespace,
     table: Table,
     options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
     """Upsert the customers whose record or sales each batch changes.
 
-    Both streams feed one running aggregate per customer. Sales that come before their customer
-    wait there as a few sums, where a stream-to-stream join would have to keep every line.
+    Sales that come before their customer wait in the stored totals as a few sums, where a
+    stream-to-stream join would have to keep every line.
     """
-    records = silver.customers(raw_customers).select(
-        "customer_id",
-        F.struct("customer_name", "loyalty_tier").alias("details"),
-        silver.customer_order().alias("record_order"),
-    )
-    customers = (
-        stack([sale_postings(raw_sales), records.dropna(subset="customer_id")])
-        .groupBy("customer_id")
-        .agg(
-            F.min_by("details", "record_order").alias("details"),
-            F.struct(*gold.measures(gold.FIGURES["customer_id"])).alias("figures"),
-        )
-        .where(F.isnotnull("details"))
-        .select("customer_id", "details.*", "figures.*")
-    )
-    return start_writing(customers, table, partial(table.upsert, key=["customer_id"]), options)
+    key, customers = ["customer_id"], state.table(LIVE_CUSTOMERS)
+
+    def summary(current: DataFrame, buyers: DataFrame) -> DataFrame:
+        return current.select(*key, "customer_name", "loyalty_tier").join(buyers, key, "left")
+
+    def handle(_: int, new_sales: DataFrame, new_records: DataFrame) -> None:
+        bought = _absorb(new_sales, state).select(key)
+        changed = merges.upsert_customers(customers, new_records).batch.select(key).union(bought)
+        buyers = gold.totals_of(state.table(LIVE_TOTALS), changed)
+        upsert(table, summary(rows_with_keys(customers, changed), buyers), key)
+
+    nobody, buckets = silver.customers(records.no_rows()), by_key(state.spark, key)
+    prepare(customers, nobody.schema, buckets, records)
+    prepare(table, summary(nobody, _no_totals(sales, state, *key)).schema, buckets, sales, records)
+    return start_job([sales, records], handle, table, options)
+
+
+def _keep_totals(
+    sales: Source,
+    state: Namespace,
+    table: Table,
+    options: StreamOptions,
+    grain: str,
+    finish: Callable[[DataFrame], DataFrame],
+) -> StreamingQuery:
+    def handle(_: int, batch: DataFrame) -> None:
+        changed = _absorb(batch, state).select(grain)
+        upsert(table, finish(gold.totals_of(state.table(LIVE_TOTALS), changed)), [grain])
+
+    schema = finish(_no_totals(sales, state, grain)).schema
+    prepare(table, schema, by_key(state.spark, [grain]), sales)
+    return start_job([sales], handle, table, options)
+
+
+def _absorb(batch: DataFrame, state: Namespace) -> DataFrame:
+    """Merge Bronze sales into the shared table and totals; returns the valid ones among them."""
+    with _turn:
+        merge = merges.merge_sales(state.table(LIVE_SALES), batch)
+        gold.update_totals(state.table(LIVE_TOTALS), state.table(LIVE_SALES))
+    return silver.valid_sales(merge.batch)
+
+
+def _live_sales(sales: Source, state: Namespace) -> Table:
+    table = state.table(LIVE_SALES)
+    with _turn:
+        prepare(table, silver.sales(sales.no_rows()).schema, by_day(state.spark, "sale_date"), sales)
+    return table
+
+
+def _no_totals(sales: Source, state: Namespace, grain: str) -> DataFrame:
+    return gold.totals_by(silver.valid_sales(_live_sales(sales, state).read(only=())), grain)

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*, 2]",
             "spark.default.parallelism": "4",
+            "spark.feedmill.daysPerPartition": "128",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.artifact.isolation.enabled": "false",
@@ -38,6 +39,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,7 +1,7 @@
 """Small datasets built from rows, and comparison of results that come in any order."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
@@ -14,7 +14,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.crosscheck import statement
+from feedmill.plans.refresh import TABLES
 from feedmill.sources.feeds import CUSTOMERS, FEEDS, INVENTORY, SALES, Feed
+from feedmill.storage.lakehouse import LAYERS, Lakehouse
 
 LOADED_AT = datetime(2024, 3, 10, 8)
 LANDED_AT = datetime(2024, 9, 1, 8)
@@ -137,6 +139,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(map(_same_value, found, wanted)), f"{found} != {wanted}"
 
 
+def assert_same_layers(found: Lakehouse, wanted: Lakehouse, layers: Iterable[str] = LAYERS) -> None:
+    """Equal rows in the layers' tables, whenever they were loaded."""
+    for layer in layers:
+        for name in TABLES[layer]:
+            tables = (each.layer(layer).read(name).drop("_ingested_at") for each in (found, wanted))
+            assert_same_rows(*tables)
+
+
 def _columns(table: pa.Table) -> list:
     return [
         (field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type)

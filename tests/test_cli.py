@@ -8,7 +8,7 @@ from feedmill.catalog import named_queries
 from feedmill.cli import main
 from feedmill.sources.feeds import INVENTORY, SALES
 from tests.shop import FIRST_DELIVERY, SECOND_DELIVERY, deliver
-from tests.support import bronze_frame, report, values
+from tests.support import bronze_frame, report, values, write_csv
 
 
 @pytest.fixture
@@ -63,12 +63,53 @@ def test_stream_follows_bronze_and_is_not_misled_by_compaction(spark, run, tmp_p
     for name, delivery in {"first": FIRST_DELIVERY, "second": SECOND_DELIVERY}.items():
         run("ingest", "sales", "--landing", deliver(tmp_path / "landing", name, delivery))
         run("compact", "bronze.raw_sales")
-        run("stream", "gold.live_feed_quality", "--state-partitions", 2)
+        run("stream", "gold.live_feed_quality")
     windows = spark.table(f"{tmp_path.name}_gold.live_feed_quality")
     lines = len(FIRST_DELIVERY[SALES]) + len(SECOND_DELIVERY[SALES])
     assert sum(values(windows, "total_rows")) == 4 * lines
 
 
+def test_live_tables_follow_repeated_loads_a_smaller_reload_and_a_rollback(spark, run, tmp_path):
+    def live_figures():
+        run("stream", "gold.live_feed_quality", "gold.live_daily_revenue")
+        windows = spark.table(f"{tmp_path.name}_gold.live_feed_quality")
+        days = spark.table(f"{tmp_path.name}_gold.live_daily_revenue")
+        return sum(values(windows, "total_rows")) // 4, sum(values(days, "total_revenue"))
+
+    landing = deliver(tmp_path / "landing", "first", FIRST_DELIVERY)
+    for _ in range(2):
+        run("bronze", "--landing", landing)
+    assert live_figures() == (8, Decimal("66.99"))
+    deliver(tmp_path / "landing", "first", {SALES: ["S1,POT,C1,2024-03-01,1,1.00,ST1,"]})
+    run("bronze", "--landing", landing)
+    assert live_figures() == (1, 1)
+    run("rollback", "bronze.raw_sales", "--version", 0)
+    assert live_figures() == (8, Decimal("66.99"))
+
+
+def test_update_reads_flat_files_and_notices_when_they_are_replaced(run, tmp_path):
+    landing = tmp_path / "landing"
+    with pytest.raises(FileNotFoundError, match="any feed"):
+        run("update", "--landing", landing)
+    for feed, lines in FIRST_DELIVERY.items():
+        write_csv(landing / feed.flat_file, feed, *lines)
+    assert "66.99" in run("update", "--landing", landing)
+    write_csv(landing / SALES.flat_file, SALES, *SECOND_DELIVERY[SALES])
+    assert "30.00" in run("update", "--landing", landing, "--strict")
+    history = run("history", "bronze.raw_sales")
+    run("ingest", "sales", "--landing", landing)
+    assert run("history", "bronze.raw_sales") == history
+
+
+def test_withdraw_and_erase(run, tmp_path):
+    deliver(tmp_path / "landing", "first", FIRST_DELIVERY)
+    run("refresh", "--landing", deliver(tmp_path / "landing", "second", SECOND_DELIVERY))
+    assert "66.99" in run("withdraw", "v01_second.csv")
+    assert "Ada Lind" in run("show", "gold.customer_summary")
+    run("erase", "--inactive-since", "2999-01-01")
+    assert "Ada Lind" not in run("show", "gold.customer_summary")
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

@@ -3,14 +3,18 @@
 import gzip
 
 import pytest
+from pyspark.errors import PySparkException
 
 from feedmill.dataset import Dataset
 from feedmill.plans import bronze
+from feedmill.quality import layouts, profiles
 from feedmill.session import session_settings
+from feedmill.sources import landing
 from feedmill.sources.feeds import INVENTORY, SALES
 from feedmill.sources.landing import LandedFiles
 from feedmill.sources.replay import restore_files
-from tests.support import assert_same_rows, values, write_csv
+from feedmill.storage.scratch import materialize
+from tests.support import archived, assert_same_rows, values, write_csv
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
@@ -34,11 +38,66 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
     lines = [f"S{number},short" if number % 50 == 0 else "S,,,,,,," for number in range(2, 600)]
     write_csv(tmp_path / "sales.csv", SALES, *lines)
+    expected = [(number, f"S{number},short", 8, 2) for number in range(50, 600, 50)]
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         landed = LandedFiles.from_folder(spark, str(tmp_path), SALES)
-    expected = [(number, f"S{number},short", 8, 2) for number in range(50, 600, 50)]
-    assert values(bronze.corrupt_records(landed).drop("feed", "file_name")) == expected
-    assert landed.rows().count() == len(lines)
+        assert values(bronze.corrupt_records(landed).drop("feed", "file_name")) == expected
+        assert landed.rows().count() == len(lines)
+    with pytest.raises(PySparkException, match="no longer split"):
+        landed.rows().count()
+
+
+def test_no_record_is_copied_on_the_way_to_bronze(lakehouse, tmp_path, monkeypatch):
+    stored = []
+
+    def recording(rows):
+        stored.append((copy := materialize(rows)).toArrow())
+        return copy
+
+    monkeypatch.setattr(landing, "materialize", recording)
+    header = ",".join(SALES.columns)
+    write_csv(tmp_path / "sales.csv", SALES, *["S1,,,,,,,"] * 500, header)
+    rows = bronze.load_feed(str(tmp_path), SALES, lakehouse.bronze)
+    assert values(rows.groupBy("sale_id").count()) == [("S1", 500), ("sale_id", 1)]
+    assert [copy["opening"].to_pylist() for copy in stored] == [[header]]
+
+
+@pytest.mark.parametrize("lines_per_part", [3, 1000])
+def test_a_restored_delivery_is_reported_as_one_file(spark, tmp_path, lines_per_part):
+    lines = archived("v01_a.csv", "sale_id,size", "S2,1", "S3,2", "S4,3", "S5,4", "S6")
+    lines += archived("v01_a.csv", "S9,5", "S10,x", "S11", first_line_no=9)
+    archive = spark.createDataFrame(lines, landing.ARCHIVE_SCHEMA)
+    restore_files(archive, str(tmp_path / "sales"), lines_per_part)
+    landed = LandedFiles.from_folder(spark, str(tmp_path), SALES)
+    for report in (bronze.corrupt_records, layouts.diagnose_corrupt_records):
+        assert values(report(landed), "line_no", "line_text") == [(6, "S6"), (11, "S11")]
+    assert values(profiles.inferred_types(landed).drop("feed")) == [
+        ("v01_a.csv", 1, "sale_id", "string", 6),
+        ("v01_a.csv", 2, "size", "string", 6),
+    ]
+
+
+def test_the_parts_of_an_export_are_numbered_in_order(spark, tmp_path):
+    for part in range(3):
+        path = tmp_path / "sales" / "file_name=v01_a.csv.parts" / f"part-{part}.csv"
+        write_csv(path, SALES, "S,,,,,,,", f"short {part}")
+    corrupt = bronze.corrupt_records(LandedFiles.from_folder(spark, str(tmp_path), SALES))
+    assert values(corrupt, "file_name", "line_no", "line_text") == [
+        ("v01_a.csv", 3, "short 0"),
+        ("v01_a.csv", 5, "short 1"),
+        ("v01_a.csv", 7, "short 2"),
+    ]
+
+
+def test_values_without_a_column_are_kept_with_the_reason(spark, tmp_path):
+    (tmp_path / "sales.csv").write_text('sale_id,Colour,SALE ID,\nS1,"re,d",S2, ,late\nS3,,,\n')
+    found = bronze.unmatched_fields(LandedFiles.from_folder(spark, str(tmp_path), SALES))
+    assert values(found.drop("feed", "file_name")) == [
+        (2, 2, "Colour", "re,d", "undeclared_column", True),
+        (2, 3, "SALE ID", "S2", "repeated_column", True),
+        (2, 4, None, " ", "undeclared_column", True),
+        (2, 5, None, "late", "beyond_header", True),
+    ]
 
 
 def test_archive_round_trips_through_files_written_in_parts(spark, messy_dir, tmp_path):

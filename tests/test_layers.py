@@ -8,9 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from feedmill.dataset import open_dataset
-from feedmill.plans import bronze, queries, refresh
+from feedmill.plans import bronze, dashboard, queries, refresh
 from feedmill.quality import audits
-from feedmill.sources.feeds import SALES
 from feedmill.storage.lakehouse import Lakehouse
 from tests.shop import FIRST_DELIVERY, deliver
 from tests.support import values
@@ -45,6 +44,24 @@ def test_bronze_keeps_every_line_and_counts_the_gaps(shop):
     ]
 
 
+def test_schema_report_lists_the_stored_columns(shop):
+    report = bronze.schema_report(shop.bronze)
+    assert report.count() == 32
+    assert values(report.where("table_name = 'raw_sales'").drop("table_name")) == [
+        (1, "sale_id", "string", 8, 8),
+        (2, "product_id", "string", 8, 8),
+        (3, "customer_id", "string", 8, 7),
+        (4, "sale_date", "string", 8, 7),
+        (5, "quantity", "string", 8, 7),
+        (6, "unit_price", "string", 8, 7),
+        (7, "store_id", "string", 8, 6),
+        (8, "notes", "string", 8, 4),
+        (9, "_corrupt_record", "string", 8, 1),
+        (10, "_ingested_at", "timestamp_ntz", 8, 8),
+        (11, "_source_file", "string", 8, 8),
+    ]
+
+
 def test_silver_sales_are_flagged_and_deduplicated(shop):
     flags = ("has_null_customer", "has_null_price", "is_valid_record")
     assert values(shop.silver.read("sales"), "sale_id", "product_id", *flags, "line_revenue") == [
@@ -105,14 +122,23 @@ def test_executive_summary(shop):
     assert values(refresh.summary(shop)) == [(*kpis, 16, 14, 13)]
 
 
+def test_dashboard_reads_gold_by_name(shop):
+    rake = Decimal("24.99")
+    assert values(dashboard.revenue_at_risk(shop.gold)) == [
+        (None, 1, 0, 0, -5, 0, pytest.approx(-5 / 66.99)),
+        ("Garden", 1, 3, 2, rake, rake, pytest.approx(24.99 / 66.99)),
+        ("Kitchen Ware", 1, 1, 0, 47, 0, pytest.approx(47 / 66.99)),
+    ]
+
+
 def test_reconciliation_fails_when_a_layer_is_out_of_step(spark, shop, root):
     data = open_dataset(spark, root)
-    raw, sales, daily = data.raw(SALES), data.sales(), data.daily_revenue()
-    assert audits.reconcile(raw, sales, daily).count() == 3
+    distinct, sales, daily = data.sales_layers()
+    assert audits.reconcile(distinct, sales, daily).count() == 3
     a_cent_off = daily.withColumn("total_revenue", F.col("total_revenue") + Decimal("0.01"))
     for tables in [(sales, a_cent_off), (sales.where("sale_id != 'S6'"), daily)]:
         with pytest.raises(PySparkException, match="do not balance"):
-            audits.reconcile(raw, *tables).count()
+            audits.reconcile(distinct, *tables).count()
 
 
 @pytest.mark.parametrize(

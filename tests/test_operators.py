@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from feedmill.operators import pruning
 from feedmill.operators.components import label_groups
-from feedmill.operators.itemsets import Baskets
-from feedmill.operators.joins import join_nulls_equal, look_up
+from feedmill.operators.itemsets import Baskets, pairs_in
+from feedmill.operators.joins import join_nulls_equal, look_up, salted_look_up
 from feedmill.operators.medians import exact_medians
 from feedmill.operators.ranking import Ranking, count_rows_ahead, running_totals
 from feedmill.operators.survivors import keep_first, latest_first, smallest_first
 from feedmill.operators.timelines import join_as_of
+from feedmill.session import session_settings
 from tests.support import values
 
 SCHEMA = "id int, grp string, amount int, day date"
@@ -120,8 +121,8 @@ def test_groups_follow_long_chains_and_hubs(spark):
     assert dict(values(labelled)) == {member: min(group) for group in groups for member in group}
 
 
-@pytest.mark.parametrize("small_basket", [100, 4])
-def test_itemsets_whether_baskets_count_as_small_or_large(spark, small_basket):
+@pytest.mark.parametrize("block_items", [100, 4])
+def test_itemsets_whatever_the_size_of_the_blocks(spark, block_items):
     chance = random.Random(0)
     baskets = [chance.choices("abcdefghij", k=chance.choice([1, 2, 3, 9])) for _ in range(50)]
     baskets += [list("abcdefghijxy")] + [list("vwxyz")] * 3
@@ -133,26 +134,50 @@ def test_itemsets_whether_baskets_count_as_small_or_large(spark, small_basket):
     )
     frequent = {items: count for items, count in counts.items() if count >= 4}
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    found = Baskets(spark.createDataFrame(members, "basket int, item string"), small_basket)
+    found = Baskets(spark.createDataFrame(members, "basket int, item string"), block_items)
     pairs = sorted((*items, count) for items, count in frequent.items() if len(items) == 2)
     assert found.count == len(baskets)
     assert values(found.frequent_pairs(4)) == pairs
     assert {tuple(items): count for items, count in values(found.frequent_sets(4))} == frequent
 
 
+def test_baskets_of_thousands_of_items_give_exact_pairs_from_many_tasks(spark):
+    contents = [range(2000), range(1000, 3000), range(1990, 4000), range(0, 4000, 2), [1, 1995]]
+    rows = [(number, item, len(own)) for number, own in enumerate(contents) for item in own]
+    members = spark.createDataFrame(rows, "basket int, item int, size int")
+    holders = defaultdict(set)
+    for number, item, _ in rows:
+        holders[item].add(number)
+    common = sorted(item for item in holders if len(holders[item]) >= 4)
+    shared = [(*pair, len(holders[pair[0]] & holders[pair[1]])) for pair in combinations(common, 2)]
+    assert values(Baskets(members).frequent_pairs(4)) == [row for row in shared if row[2] >= 4]
+
+    tasks = pairs_in(members.where("basket = 0")).groupBy(F.spark_partition_id()).count()
+    formed = values(tasks, "count")
+    assert sum(formed) == 2000 * 1999 // 2
+    assert max(formed) < 0.4 * sum(formed)
+
+
+def test_a_salted_look_up_shares_a_hot_key_among_all_tasks(spark):
+    rows = spark.range(20_000).withColumn("key", F.when(F.col("id") % 10 > 0, "hot"))
+    table = spark.createDataFrame([("hot", 1), (None, 2)], "key string, value int")
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, large | {"spark.sql.shuffle.partitions": "32"}):
+        joined = salted_look_up(rows, table, ["key"], spread_by="id")
+        assert values(joined.groupBy("value").count()) == [(1, 18_000), (2, 2_000)]
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("value").alias("rows"))
+        assert max(values(tasks, "rows")) < 4_000
+
+
 @pytest.mark.parametrize("limit", [0, 1000])
 @pytest.mark.parametrize("wanted", [[], [None], [3], [None, 0, 1, 2, 40, 41, 43, 70, 99, 500]])
 def test_pruning_keeps_every_row_that_a_batch_concerns(spark, monkeypatch, wanted, limit):
-    monkeypatch.setattr(pruning, "MAX_DAY_RANGES", 3)
     monkeypatch.setattr(pruning, "MAX_BROADCAST_HASHES", limit)
-
-    def days(numbers):
-        rows = spark.createDataFrame([(number,) for number in numbers], "number int")
-        return rows.withColumn("day", F.date_from_unix_date("number"))
-
     numbers = [None, *range(100)]
-    table, batch = days(numbers), days(wanted * 2)
+    table, batch = (
+        spark.createDataFrame([(number,) for number in own], "number int")
+        for own in (numbers, wanted * 2)
+    )
     expected = [number for number in wanted if number in numbers]
-    assert values(pruning.on_days_of(batch, table, "day"), "number") == expected
-    likely = pruning.likely_matches(batch, table, ["day"])
+    likely = pruning.likely_matches(batch, table, ["number"])
     assert values(likely, "number") == (expected if limit or not wanted else numbers)

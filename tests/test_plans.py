@@ -10,6 +10,7 @@ from feedmill.crosscheck import statement
 from feedmill.dataset import Dataset
 from feedmill.operators.joins import look_up
 from feedmill.plans import gold, silver
+from feedmill.quality import queries as quality
 from feedmill.quality import repairs
 from feedmill.session import session_settings
 from feedmill.sources import landing
@@ -97,3 +98,16 @@ def test_one_scan_and_one_shuffle_of_silver_feed_all_of_gold(plan_of, data, lake
 
 def test_repairs_are_applied_without_a_shuffle(plan_of, data):
     assert "Exchange" not in plan_of(repairs.apply_repairs(data.raw(SALES), SALES))
+
+
+def test_reconciliation_of_extracts_deduplicates_only_once(spark, plan_of, generated_dir):
+    plan = plan_of(quality.layer_reconciliation(spark, generated_dir))
+    assert "raw_sales" not in plan
+    assert set(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == {"sale_date"}
+
+
+def test_repaired_sales_are_matched_against_stored_ones(spark, plan_of, generated_dir):
+    plan = plan_of(quality.recoverable_revenue(spark, generated_dir))
+    assert "raw_sales" not in plan
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert "LeftSemi" in plan

@@ -17,9 +17,15 @@ from feedmill.storage.table import Table
 from feedmill.streaming import ingest, monitors, sales
 from feedmill.streaming.runtime import StreamOptions, watch
 from tests.shop import FIRST_DELIVERY, SECOND_DELIVERY, deliver
-from tests.support import assert_same_rows, bronze_frame, report, sale, values
-
-OPTIONS = StreamOptions(state_partitions=2)
+from tests.support import (
+    assert_same_layers,
+    assert_same_rows,
+    bronze_frame,
+    customer,
+    report,
+    sale,
+    values,
+)
 
 
 class PowerCut(Exception):
@@ -44,13 +50,6 @@ def power_cut(table_name: str, published: bool = False):
             yield
 
 
-def assert_same_layers(found: Lakehouse, wanted: Lakehouse) -> None:
-    for layer, names in refresh.TABLES.items():
-        for name in names:
-            tables = (each.layer(layer).read(name).drop("_ingested_at") for each in (found, wanted))
-            assert_same_rows(*tables)
-
-
 @pytest.fixture(scope="module")
 def undisturbed(spark, tmp_path_factory) -> Lakehouse:
     """Both deliveries, loaded by one full refresh."""
@@ -83,7 +82,7 @@ def test_update_after_a_refresh_survives_two_stops(lakehouse, tmp_path, undistur
         update.run(landing, lakehouse)
     update.run(landing, lakehouse)
     assert_same_layers(lakehouse, undisturbed)
-    assert lakehouse.silver.table("sales").current().operation == "upsert"
+    assert lakehouse.silver.table("sales").current().operation == "replace"
     assert values(ingest.loaded_files(SALES, lakehouse.bronze)) == [
         ("v01_first.csv", 0, 8, 1),
         ("v01_second.csv", 1, 2, 0),
@@ -166,24 +165,78 @@ def test_repeated_upsert_changes_nothing(spark, lakehouse):
 
 
 @pytest.fixture
-def feed_stream(spark, tmp_path):
-    """Deliver rows to a watched folder and run a streaming job until it has caught up."""
+def deliver_rows(spark, tmp_path):
+    """Deliver rows to a feed's watched folder and return the source that watches it."""
+
+    def source(feed, *rows):
+        folder = str(tmp_path / feed.table)
+        bronze_frame(spark, feed, list(rows)).write.mode("append").parquet(folder)
+        return watch(spark, folder, feed, StreamOptions())
+
+    return source
+
+
+@pytest.fixture
+def feed_stream(lakehouse, deliver_rows):
+    """Deliver rows and run a streaming job until it has caught up."""
 
     def run(job, feed, table, *rows):
-        if rows:
-            bronze_frame(spark, feed, list(rows)).write.mode("append").parquet(str(tmp_path))
-        job(watch(spark, str(tmp_path), feed, OPTIONS), table, OPTIONS).awaitTermination()
+        job(deliver_rows(feed, *rows), lakehouse.silver, table).awaitTermination()
 
     return run
 
 
 @pytest.mark.parametrize("published", [False, True])
-def test_stream_stores_an_interrupted_batch_once(lakehouse, feed_stream, published):
-    table = lakehouse.silver.table("sales")
-    with power_cut("sales", published):
-        feed_stream(sales.keep_sales, SALES, table, sale(), sale(sale_id="S2"), sale(quantity=None))
-    feed_stream(sales.keep_sales, SALES, table, sale(sale_date="03/09/2024"), sale(quantity="3"))
-    assert values(table.read(), "quantity") == [None, 1, 3]
+def test_stream_stores_an_interrupted_batch_once(lakehouse, deliver_rows, published):
+    def run(*rows):
+        sales.keep_sales(deliver_rows(SALES, *rows), lakehouse.silver).awaitTermination()
+
+    run()
+    with power_cut(sales.LIVE_SALES, published):
+        run(sale(), sale(sale_id="S2"), sale(quantity=None))
+    run(sale(sale_date="03/09/2024"), sale(quantity="3"))
+    assert values(lakehouse.silver.read(sales.LIVE_SALES), "quantity") == [None, 1, 3]
+
+
+@pytest.mark.parametrize("step", [sales.LIVE_SALES, sales.LIVE_TOTALS, "daily_revenue"])
+def test_revenue_stream_survives_a_stop_after_any_table(lakehouse, feed_stream, step):
+    job, table = sales.keep_daily_revenue, lakehouse.gold.table("daily_revenue")
+    feed_stream(job, SALES, table, sale(sale_id="S5"))
+    with power_cut(step, published=True):
+        feed_stream(job, SALES, table, sale(), sale(quantity="2"))
+    feed_stream(job, SALES, table)
+    assert values(table.read()) == [(date(2024, 3, 9), 30, 2, 3, 15)]
+
+
+def test_quality_windows_count_an_interrupted_batch_once(lakehouse, deliver_rows):
+    table = lakehouse.gold.table("quality")
+
+    def run(*rows):
+        monitors.keep_feed_quality(deliver_rows(SALES, *rows), table).awaitTermination()
+
+    run(sale())
+    with power_cut("quality", published=True):
+        run(sale(unit_price=None))
+    run()
+    assert values(table.read(), "total_rows", "missing_price", "invalid_share") == [(2, 1, 0.5)] * 4
+
+
+def test_sales_wait_for_their_customer_and_the_latest_record_wins(lakehouse, deliver_rows):
+    table, day = lakehouse.gold.table("spend"), date(2024, 3, 9)
+
+    def run(new_sales, records):
+        sources = deliver_rows(SALES, *new_sales), deliver_rows(CUSTOMERS, *records)
+        sales.keep_customer_summary(*sources, lakehouse.silver, table).awaitTermination()
+        return values(table.read())
+
+    idle = ("C2", "Ada Lind", "Plus", None, None, None, None, None)
+    assert run([sale(), sale(customer_id="C9")], [customer(customer_id="C2")]) == [idle]
+    older = customer(loyalty_tier="Starter", _ingested_at=datetime(2020, 1, 1))
+    late_sale = sale(sale_date="2023-01-01", unit_price="5.01")
+    assert run([sale(sale_id="S7"), late_sale], [customer(), older]) == [
+        ("C1", "Ada Lind", "Plus", 2, Decimal("15.01"), Decimal("7.51"), date(2023, 1, 1), day),
+        idle,
+    ]
 
 
 def test_late_copy_without_an_id_takes_back_a_transaction(lakehouse, feed_stream):

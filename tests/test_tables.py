@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from feedmill.storage import table as tables
 from feedmill.storage.journal import Journal
+from feedmill.storage.partitioning import by_key, rows_with_keys, upsert
 from feedmill.storage.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from feedmill.storage.table import SchemaMismatch
 from tests.support import values
@@ -50,55 +50,45 @@ def test_failed_write_leaves_the_last_version(table, stock):
     assert table.tags() == {"batch": 1}
 
 
-def test_upserts_insert_replace_and_delete_with_nulls_equal(table, stock):
-    table.overwrite(stock(("a", 1), ("b", 2), (None, 3)))
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_upserts_insert_replace_and_delete_with_nulls_equal(spark, table, stock, bucketed):
+    buckets = by_key(spark, ["id"]) if bucketed else None
+    table.overwrite(stock(("a", 1), ("b", 2), (None, 3)), partition_by=buckets)
     sold_out = F.col("units") == 0
-    table.upsert(stock(("a", 0), (None, 4), ("c", None)), ["id"], delete_if=sold_out)
+    upsert(table, stock(("a", 0), (None, 4), ("c", None)), ["id"], delete_if=sold_out)
     assert values(table.read()) == [(None, 4), ("b", 2), ("c", None)]
-    table.upsert(stock(("a", 5), ("c", 0)), ["id"], delete_if=sold_out, new_rows=stock(("d", 6)))
+    upsert(table, stock(("a", 5), ("c", 0), ("d", 6)), ["id"], delete_if=sold_out)
     assert values(table.read()) == seen_by_sql(table) == [(None, 4), ("a", 5), ("b", 2), ("d", 6)]
-
-
-def test_many_small_upserts_never_rewrite_the_table(table, stock, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_CHANGE_FOLDERS", 2)
-    first = table.overwrite(stock(("a", 1), ("b", 2)))
-    for row in [("a", 0), ("b", 3), ("b", 4), ("c", 5)]:
-        latest = table.upsert(stock(row), ["id"], delete_if=F.col("units") == 0)
-    assert latest.folders == first.folders
-    assert len(latest.changes) == 2
-    assert values(table.read()) == [("b", 4), ("c", 5)]
-
-
-def test_upserts_are_folded_in_only_when_large_beside_the_table(spark, table, stock, monkeypatch):
-    monkeypatch.setattr(tables, "FOLD_ABOVE_BYTES", 0)
-    many = spark.range(5000).select(F.md5(F.hex("id")).alias("id"), F.lit(1).alias("units"))
-    table.overwrite(many, {"batch": 1})
-    assert table.upsert(stock(("a", 2)), ["id"]).changes
-    assert not table.upsert(many.withColumn("units", F.lit(3)), ["id"]).changes
-    assert values(table.read().groupBy("units").count()) == [(2, 1), (3, 5000)]
-    assert table.tags() == {"batch": 1}
-
-
-def test_appended_rows_can_be_read_alone(table, stock):
-    table.overwrite(stock(("a", 1)))
-    table.append(stock(("b", 2)))
-    assert values(table.read_appended(0)) == [("b", 2)]
-    assert values(table.read_appended(1)) == []
-    table.overwrite(stock(("c", 3)))
-    assert table.read_appended(0) is None
-
-
-def test_small_appends_are_merged_and_large_ones_left_alone(spark, table, stock, monkeypatch):
-    monkeypatch.setattr(tables, "MERGE_APPENDS_EVERY", 4)
-    monkeypatch.setattr(tables, "SMALL_FOLDER_BYTES", 50_000)
-    many = spark.range(20_000).selectExpr("md5(hex(id))", "1").toDF(*stock().columns)
-    first = table.overwrite(many)
-    for batch in range(5):
-        table.append(stock((f"new {batch}", batch)), {"batch": batch})
-    assert table.current().folders[:-1] == first.folders
-    assert table.tags() == {"batch": 4}
-    assert table.read().count() == 20_005
-    assert values(table.read_appended(first.number)) == [(f"new {n}", n) for n in range(5)]
+    keys = stock((None, 0), ("d", 0), ("x", 0)).select("id")
+    assert values(rows_with_keys(table, keys)) == [(None, 4), ("d", 6)]
+
+
+def test_an_upsert_is_one_version_and_rewrites_only_its_bucket(spark, table, stock):
+    rows = stock(*((str(number), number) for number in range(100)))
+    first = table.overwrite(rows, {"batch": 1}, by_key(spark, ["id"]))
+    upsert(table, stock(("7", -1)), ["id"])
+    latest = table.current()
+    assert (latest.number, latest.tags) == (1, {"batch": 1})
+    assert len(set(first.folders) - set(latest.folders)) == 1
+    assert len(latest.folders) == len(first.folders) == 4
+
+
+def test_a_table_without_rows_keeps_its_columns(spark, table, stock):
+    table.overwrite(stock(), partition_by=by_key(spark, ["id"]))
+    assert spark.table(f"{table.namespace}.{table.name}").dtypes == stock().dtypes
+    assert values(table.read()) == seen_by_sql(table) == []
+
+
+def test_changes_can_be_read_alone_until_an_overwrite(table, stock):
+    table.overwrite(stock(("a", 1), ("b", 2)), partition_by="id")
+    table.append(stock(("c", 3)))
+    table.compact()
+    table.replace(["a"], stock(("a", 4)))
+    table.replace(["a"], stock(("a", 5)))
+    assert [*map(values, table.read_changes(0, 4))] == [[("a", 5), ("c", 3)], [("a", 1)]]
+    assert [*map(values, table.read_changes(1, 2))] == [[], []]
+    for later in (table.overwrite(stock(("d", 6))), table.restore(0)):
+        assert table.read_changes(later.number - 1, later.number) is None
 
 
 def test_rows_of_another_shape_are_refused(table, stock):

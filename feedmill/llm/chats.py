@@ -89,7 +89,7 @@ def format_chats(
     spans = F.aggregate("turns", F.struct(F.lit(0).alias("end"), no_spans.alias("spans")), add_span)
     text = F.array_join(F.transform("turns", lambda turn: F.concat(header(turn), body(turn))), "")
     return join_nulls_equal(gathered, kept, ["conv_id", "part"], "inner").select(
-        "conv_id", "part", "n_turns", "n_copies", text.alias("text"), spans.spans.alias("trained_spans")
+        *kept.columns, text.alias("text"), spans.spans.alias("trained_spans")
     )
 
 

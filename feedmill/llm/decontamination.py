@@ -20,11 +20,13 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import LongType, StructField, StructType
 
-from feedmill.llm.columns import row_key, unused_name, utf8
+from feedmill.llm.columns import row_key, struct_array, unused_name, utf8
 from feedmill.llm.runs import bounds_of, owners_of, ranges, rolling_hashes
 from feedmill.llm.words import ALPHANUMERIC, Words, chunked_batches
-from feedmill.operators.joins import look_up
+from feedmill.operators.joins import look_up, salted_look_up
 from feedmill.storage.scratch import materialize
 
 # A Bloom filter has 2^20 cells of 64 bits, which is 8 MB.
@@ -33,6 +35,16 @@ _CELL_BITS = 20
 # The most probe rows that a task builds at once.
 _PROBES_AT_ONCE = 20_000
 
+_PROBE = pa.struct(
+    {
+        "shingle": pa.int64(),
+        "origin": pa.int32(),
+        "lead": pa.int32(),
+        "context": pa.list_(pa.binary()),
+        "nearby": pa.list_(pa.int64()),
+    }
+)
+
 
 class Rule(NamedTuple):
     """What counts as a match, and how much of a document has to match.
@@ -79,16 +91,17 @@ def _report(docs: DataFrame, items: DataFrame, rule: Rule) -> DataFrame:
 
     prefixes = materialize(_prefixes(passages, _frequencies(texts, known, widths), rule))
     scanned = materialize(_scan(texts, _bloom_filter(prefixes), known, widths, rule))
-    matches = _verified(scanned.where("probe IS NOT NULL").select("doc", "probe.*"), prefixes, rule)
-    matches = materialize(matches.groupBy("doc", "passage").agg(F.collect_set("span").alias("spans")))
+    probes = scanned.where("probe IS NOT NULL").select("doc", "probe.*")
+    matches = _verified(probes, prefixes, rule).groupBy("doc", "passage")
+    matches = materialize(matches.agg(F.collect_set("span").alias("spans")))
 
-    spans = F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans"))))
+    spans = F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans")
     owners = item_passages.select("passage", "item_id").distinct()
-    item_ids = F.array_sort(F.collect_set("item_id"))
+    ids = F.array_sort(F.collect_set("item_id")).alias("ids")
     report = (
         scanned.where("probe IS NULL")
-        .join(matches.groupBy("doc").agg(spans.alias("spans")), "doc", "left")
-        .join(matches.join(owners, "passage").groupBy("doc").agg(item_ids.alias("ids")), "doc", "left")
+        .join(matches.groupBy("doc").agg(spans), "doc", "left")
+        .join(matches.join(owners, "passage").groupBy("doc").agg(ids), "doc", "left")
     )
     spans = F.coalesce("spans", F.array())
     hit_words = F.transform(spans, lambda span: F.sequence(span.start, span.start + span.size - 1))
@@ -105,7 +118,7 @@ def _report(docs: DataFrame, items: DataFrame, rule: Rule) -> DataFrame:
 
 
 def _item_passages(items: DataFrame, rule: Rule) -> DataFrame:
-    """Each item's passages: their ``words``, and their different ``shingles`` of ``width`` words."""
+    """Each item's passages: their ``words``, and their ``shingles`` of ``width`` words."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked_batches(batches):
@@ -130,9 +143,7 @@ def _item_passages(items: DataFrame, rule: Rule) -> DataFrame:
         cut, f"item_id {id_type}, width int, words array<binary>, shingles array<long>"
     )
     spelled = F.array_join(F.col("words").cast("array<string>"), " ")
-    return passages.withColumns(
-        {"passage": F.unhex(F.md5(spelled)), "shingles": F.array_distinct("shingles")}
-    )
+    return passages.withColumn("passage", F.unhex(F.md5(spelled)))
 
 
 def _frequencies(texts: DataFrame, known: Broadcast, widths: list[int]) -> DataFrame:
@@ -144,7 +155,8 @@ def _frequencies(texts: DataFrame, known: Broadcast, widths: list[int]) -> DataF
             hashes = words.hashes()
             for width in widths:
                 shingles = rolling_hashes(hashes, width)[words.window_starts(width)]
-                found, times = np.unique(shingles[_passes(known.value, shingles)], return_counts=True)
+                shingles = shingles[_passes(known.value, shingles)]
+                found, times = np.unique(shingles, return_counts=True)
                 yield pa.record_batch({"shingle": found.view(np.int64), "times": times})
 
     counts = texts.select("text").mapInArrow(count, "shingle long, times long")
@@ -152,16 +164,21 @@ def _frequencies(texts: DataFrame, known: Broadcast, widths: list[int]) -> DataF
 
 
 def _prefixes(passages: DataFrame, frequencies: DataFrame, rule: Rule) -> DataFrame:
-    """Each passage's rarest shingles, with their ``rank``: one more than a window may lack."""
-    share = F.lit(rule.containment).cast("decimal(10, 9)")
-    passages = passages.withColumn("needed", F.ceil(share * F.size("shingles")).cast("int"))
-    tokens = passages.select("passage", F.explode("shingles").alias("shingle"))
+    """Each passage's rarest shingles, one more than a window may lack, with their ``offset``.
+
+    A prefix shingle that no document has is left out, and often the whole passage with it.
+    """
+    tokens = passages.select("passage", F.explode(F.array_distinct("shingles")).alias("shingle"))
     by_rarity = Window.partitionBy("passage").orderBy(F.asc_nulls_first("frequency"), "shingle")
-    ranked = look_up(tokens, frequencies, ["shingle"]).select(
-        "passage", "shingle", "frequency", (F.row_number().over(by_rarity) - 1).alias("rank")
+    ranked = look_up(tokens, frequencies, ["shingle"]).withColumn("rank", F.rank().over(by_rarity))
+    different = F.size(F.array_distinct("shingles"))
+    needed = F.ceil(F.lit(rule.containment).cast("decimal(10, 9)") * different)
+    offset = (F.array_position("shingles", F.col("shingle")) - 1).cast("int")
+    return (
+        ranked.join(passages, "passage")
+        .where((F.col("rank") <= different - needed + 1) & F.isnotnull("frequency"))
+        .withColumns({"needed": needed, "offset": offset})
     )
-    prefixes = ranked.join(passages, "passage").where("rank <= size(shingles) - needed")
-    return prefixes.where("frequency IS NOT NULL")
 
 
 def _scan(
@@ -170,69 +187,68 @@ def _scan(
     """A row for each document, and one with a ``probe`` for each prefix shingle in it.
 
     A probe has all that a window around the shingle can reach: the ``context`` words from word
-    ``origin`` on, and their shingles as ``nearby``, null where the benchmark has no such shingle.
+    ``origin`` on, ``lead`` of them before the shingle, and their shingles as ``nearby``, null where
+    the benchmark has no such shingle.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked_batches(batches):
             words = Words(batch["text"].to_pylist(), ALPHANUMERIC)
-            hashes, spellings = words.hashes(), words.spellings()
+            hashes = words.hashes()
             docs = batch.drop_columns("text").append_column("n_words", pa.array(words.counts))
-            yield docs.append_column("probe", pa.nulls(len(docs), probe_type))
+            yield docs.append_column("probe", pa.nulls(len(docs), _PROBE))
             for width in widths:
                 shingles, starts = rolling_hashes(hashes, width), words.window_starts(width)
                 starts = starts[_passes(prefixes.value, shingles[starts])]
                 reach = rule.passage_words - width if width == rule.shingle_words else 0
-                for at in np.split(starts, range(_PROBES_AT_ONCE, len(starts), _PROBES_AT_ONCE)):
-                    text = words.text_of(at)
-                    first = np.maximum(at - reach, words.bounds[text])
-                    sizes = np.minimum(at + reach, words.bounds[text + 1] - width) - first + 1
-                    nearby = shingles[ranges(first, sizes)]
-                    nearby = pa.array(nearby.view(np.int64), mask=~_passes(known.value, nearby))
-                    fields = [
-                        shingles[at].view(np.int64),
-                        (first - words.bounds[text]).astype(np.int32),
-                        (at - first).astype(np.int32),
-                        _slices(spellings, first, sizes + width - 1),
-                        pa.ListArray.from_arrays(bounds_of(sizes), nearby),
-                    ]
-                    probes = pa.StructArray.from_arrays(fields, fields=list(probe_type))
-                    yield docs.take(text).append_column("probe", probes)
-
-    probe_type = pa.struct(
-        {
-            "shingle": pa.int64(),
-            "origin": pa.int32(),
-            "lead": pa.int32(),
-            "context": pa.list_(pa.binary()),
-            "nearby": pa.list_(pa.int64()),
-        }
-    )
-    probe = "shingle: long, origin: int, lead: int, context: array<binary>, nearby: array<long>"
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(scan, f"doc_id {id_type}, doc binary, n_words long, probe struct<{probe}>")
+                for first in range(0, len(starts), _PROBES_AT_ONCE):
+                    at = starts[first : first + _PROBES_AT_ONCE]
+                    probes = _probes(words, shingles, known.value, at, width, reach)
+                    yield docs.take(words.text_of(at)).append_column("probe", probes)
+
+    fields = [*texts.drop("text").schema, StructField("n_words", LongType())]
+    return texts.mapInArrow(scan, StructType(fields).add("probe", from_arrow_type(_PROBE)))
+
+
+def _probes(
+    words: Words, shingles: np.ndarray, known: np.ndarray, at: np.ndarray, width: int, reach: int
+) -> pa.Array:
+    text = words.text_of(at)
+    first = np.maximum(at - reach, words.bounds[text])
+    sizes = np.minimum(at + reach, words.bounds[text + 1] - width) - first + 1
+    nearby = shingles[ranges(first, sizes)]
+    nearby = pa.array(nearby.view(np.int64), mask=~_passes(known, nearby))
+    return struct_array(
+        shingle=shingles[at].view(np.int64),
+        origin=first - words.bounds[text],
+        lead=at - first,
+        context=_slices(words.spellings(), first, sizes + width - 1),
+        nearby=pa.ListArray.from_arrays(bounds_of(sizes), nearby),
+    ).cast(_PROBE)
 
 
 def _verified(probes: DataFrame, prefixes: DataFrame, rule: Rule) -> DataFrame:
-    """``doc``, ``passage`` and ``span`` of each passage-sized window that contains a passage."""
+    """``doc``, ``passage`` and ``span`` of each passage-sized window that contains a passage.
+
+    The length bound asks for enough benchmark shingles around the probe. The positional bounds ask
+    that the window covers the probe and enough of those; a verbatim window must moreover have the
+    probe just where the passage has it.
+    """
     long_enough = "size(array_compact(nearby)) >= needed"
-    # A window is credited to the rarest shingle that it shares. If that is this one, it can
-    # share only this and the commoner ones; and it has to cover the shingle's position.
-    in_position = "least(size(shingles) - rank, size(array_compact(window))) >= needed"
-    shifts = "sequence(greatest(lead + width - size, 0), least(lead, size(context) - size))"
-    windows = (
-        probes.join(prefixes, "shingle")
+    covering = "sequence(greatest(lead + width - size, 0), least(lead, size(context) - size))"
+    aligned = "shift + offset = lead" if rule.verbatim else "true"
+    same_words = "slice(context, shift + 1, size) = words" if rule.verbatim else "true"
+    span = F.struct((F.col("origin") + F.col("shift")).alias("start"), "size")
+    return (
+        salted_look_up(probes, prefixes, ["shingle"], spread_by="doc")
         .where(long_enough)
         .withColumn("size", F.least(F.size("words"), F.size("context")))
-        .withColumn("shift", F.explode(F.expr(shifts)))
-        .withColumn("window", F.expr("slice(nearby, shift + 1, size - width + 1)"))
-        .where(in_position)
-        .where("size(array_intersect(window, shingles)) >= needed")
+        .withColumn("shift", F.explode(F.expr(covering)))
+        .withColumn("window", F.expr("array_compact(slice(nearby, shift + 1, size - width + 1))"))
+        .where(f"{aligned} AND size(window) >= needed")
+        .where(f"size(array_intersect(window, shingles)) >= needed AND {same_words}")
+        .select("doc", "passage", span.alias("span"))
     )
-    if rule.verbatim:
-        windows = windows.where("slice(context, shift + 1, size) = words")
-    span = F.struct((F.col("origin") + F.col("shift")).alias("start"), "size")
-    return windows.select("doc", "passage", span.alias("span"))
 
 
 def _bloom_filter(rows: DataFrame) -> Broadcast:

@@ -153,7 +153,7 @@ def _examples(html: bytes) -> list[list[float]]:
 
 
 def _logistic_regression(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Minimise the mean log loss plus a pull to the prior, by steps under a fixed curvature bound."""
+    """Minimise the mean log loss plus a pull to the prior, by steps under a curvature bound."""
     prior = np.array(list(PRIOR_WEIGHTS.values()))
     weights, count = prior.copy(), max(len(labels), 1)
     curvature = features.T @ features / (4 * count) + PRIOR_STRENGTH * np.eye(len(prior))

@@ -44,7 +44,8 @@ class GrayIndex:
             ones = np.bitwise_and.reduceat(level.patterns & level.masks, first)
             zeros = np.bitwise_and.reduceat(~level.patterns & level.masks, first)
             level.masks[:] &= ~np.repeat(ones | zeros, children)
-            level = Level(ones | zeros, ones, first, children, level.last_leaf[first + children - 1])
+            last_leaf = level.last_leaf[first + children - 1]
+            level = Level(ones | zeros, ones, first, children, last_leaf)
             self._levels.append(level)
             page_sizes = parents
 
@@ -72,7 +73,8 @@ class GrayIndex:
             else:
                 children = level.children[node]
                 below = ranges(level.first_child[node], children)
-                pending.append((height - 1, query.repeat(children), below, distance.repeat(children)))
+                query, distance = query.repeat(children), distance.repeat(children)
+                pending.append((height - 1, query, below, distance))
 
 
 def merge_groups(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

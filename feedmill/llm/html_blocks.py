@@ -94,7 +94,8 @@ def text_blocks(html: str) -> list[Block]:
         if text := " ".join("".join(piece for piece, _ in pieces).split()):
             home = max(pieces, key=lambda piece: len(piece[0].strip()))[1]
             linked = sum(len(piece.strip()) for piece, element in pieces if element.in_link)
-            blocks.append(Block(text, min(linked, len(text)), home.boxes, home.box_tag, home.marking))
+            linked = min(linked, len(text))
+            blocks.append(Block(text, linked, home.boxes, home.box_tag, home.marking))
         pieces.clear()
 
     def close(tag: str) -> None:

@@ -236,7 +236,8 @@ class _Encoder:
         new = [spellings[place] for place in missing.tolist()]
         self._known.update(zip(new, entries[missing].tolist()))
 
-        lines = (b" ".join(new[at : at + WORDS_PER_CALL]) for at in range(0, len(new), WORDS_PER_CALL))
+        firsts = range(0, len(new), WORDS_PER_CALL)
+        lines = (b" ".join(new[first : first + WORDS_PER_CALL]) for first in firsts)
         encoded = (self._ids([line.decode(errors="replace") + " "])[0] for line in lines)
         ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
         gaps = ids == self._gap_id

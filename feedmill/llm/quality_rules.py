@@ -92,7 +92,9 @@ def signal_sketches(measured: DataFrame) -> DataFrame:
     return quantile_sketch.sketch(signals, [*GROUP, "signal"], "value")
 
 
-def learn_fences(sketches: DataFrame, reach: float = REACH, min_group: int = MIN_GROUP) -> DataFrame:
+def learn_fences(
+    sketches: DataFrame, reach: float = REACH, min_group: int = MIN_GROUP
+) -> DataFrame:
     """Per group, ``fences``: a map from each signal to its ``low`` and ``high`` limit."""
     sketches = materialize(sketches)
     levels = {"of_source": [*GROUP], "of_language": [GROUP[0]], "of_corpus": []}

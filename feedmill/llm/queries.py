@@ -81,7 +81,9 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each tokenised document lies, with a checksum in place of its ids."""
     docs = read_table(spark, data_dir, "documents")
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
@@ -139,7 +141,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed, with the site ``rule`` or general ``pattern`` behind it."""
+    """Whether each page's URL is allowed, and by which site ``rule`` or general ``pattern``."""
     pages = read_table(spark, data_dir, "pages")
     return url_filters.judge_urls(pages, SITE_RULES, GENERAL_RULES).select(
         "page_id",

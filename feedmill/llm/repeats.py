@@ -68,7 +68,8 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Words are separated by ASCII white space and compared as written. All copies go, also within
     one document, and they are judged on the input. Adds ``n_words`` (before) and ``n_removed``.
     What is left keeps its white space, and a text without repeats, or a null, is unchanged. Every
-    row is a document whatever its id, so repeated rows are copies of each other.
+    row is a document whatever its id, so repeated rows are copies of each other. Other columns
+    pass through, and an empty table stays empty.
     """
 
     @F.arrow_udf("struct<text: binary, n_words: long, n_removed: long>")
@@ -92,16 +93,12 @@ def _with_spans(docs: DataFrame, name: str, min_words: int) -> DataFrame:
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = max(shuffle_tasks(docs), -(-size // SHARD_BYTES))
 
-    hits = _recurring(texts, partial(_blocks_and_probes, block), np.uint32, shards)
+    hits = _recurring(texts, partial(_blocks_and_probes, block), block, np.uint32, shards)
     anchored = texts.join(materialize_and_free(hits), "doc")
-    agreed = _recurring(anchored, partial(_extensions, block, min_words), np.uint64, shards)
-
-    @F.arrow_udf("array<struct<start: int, end: int>>")
-    def chained(positions: pa.Array) -> pa.Array:
-        return _chain(positions, min_words)
-
+    extend = partial(_extensions, block, min_words)
     key = unused_name(docs, "doc")
-    spans = materialize_and_free(agreed.select("doc", chained("positions")).toDF(key, name))
+    spans = _recurring(anchored, extend, min_words, np.uint64, shards)
+    spans = materialize_and_free(spans.toDF(key, name))
     return docs.join(spans, row_key() == F.col(key), "left").drop(key)
 
 
@@ -115,12 +112,11 @@ def _blocks_and_probes(block: int, batch: pa.RecordBatch) -> Keyed:
 
 
 def _extensions(block: int, min_words: int, batch: pa.RecordBatch) -> Keyed:
-    """Every window of ``min_words`` that contains a block at one of the batch's ``positions``."""
+    """Every window of ``min_words`` that contains one of the hit blocks in ``spans``."""
     words = Words(batch["text"].to_pylist())
-    text = pc.list_parent_indices(batch["positions"]).to_numpy()
-    hits = words.bounds[text] + batch["positions"].flatten().to_numpy()
-    leftmost = np.maximum(hits + block - min_words, words.bounds[text])
-    rightmost = np.minimum(hits, words.bounds[text + 1] - min_words)
+    text, start, end = _located(batch["spans"], words)
+    leftmost = np.maximum(start + block - min_words, words.bounds[text])
+    rightmost = np.minimum(end - block, words.bounds[text + 1] - min_words)
     starts = np.flatnonzero(covered(len(words), leftmost, np.maximum(rightmost + 1, leftmost)))
     hashes = words.hashes()
     return Keyed(
@@ -139,24 +135,29 @@ def _places(batch: pa.RecordBatch, words: Words, starts: np.ndarray) -> np.ndarr
 
 
 def _recurring(
-    texts: DataFrame, keyed: Callable[[pa.RecordBatch], Keyed], key_type: type, shards: int
+    texts: DataFrame,
+    keyed: Callable[[pa.RecordBatch], Keyed],
+    width: int,
+    key_type: type,
+    shards: int,
 ) -> DataFrame:
-    """Per ``doc``, the sorted ``positions`` of the placed windows whose key occurs again.
+    """Per ``doc``, the ``spans`` covered by placed windows of ``width`` whose key occurs again.
 
     Keys go out to their shard, and the places found go back to their document's. Both travel in
     packed arrays, one for each sender and shard.
     """
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked_batches(batches, REDUCED_BYTES):
             yield _questions(keyed(batch), shards)
 
+    question = "shard int, indexed binary, places binary, probes binary, found binary"
     return (
-        texts.mapInArrow(send, "shard int, indexed binary, places binary, probes binary, found binary")
+        texts.mapInArrow(ask, question)
         .repartitionById(shards, "shard")
-        .mapInArrow(lambda batches: _answers(batches, key_type, shards), "shard int, found binary")
+        .mapInArrow(partial(_answers, key_type, shards), "shard int, found binary")
         .repartitionById(shards, "shard")
-        .mapInArrow(_by_document, "doc binary, positions array<int>")
+        .mapInArrow(partial(_chained, width), "doc binary, spans array<struct<start int, end int>>")
     )
 
 
@@ -198,7 +199,7 @@ def _first_occurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _answers(
-    batches: Iterator[pa.RecordBatch], key_type: type, shards: int
+    key_type: type, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Probe a shard's index as the parcels come in, holding each different key only once."""
     seen = indexed = np.empty(0, key_type)
@@ -216,16 +217,25 @@ def _answers(
         seen, indexed, places = np.delete(seen, again), indexed[~hit], places[~hit]
 
 
-def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chained(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the windows found in each document where they overlap or touch."""
     places = np.empty(0, PLACE)
     for batch in _gathered(batches):
         places = np.concatenate([places, _unpacked(batch["found"], PLACE)])
         places = places[np.lexsort([places["position"], *places["doc"].T])]
         places = places[run_starts(*places["doc"].T, places["position"])]
-    firsts = run_starts(*places["doc"].T)
-    docs = pa.array(map(bytes, places["doc"][firsts]), pa.binary())
-    positions = pa.ListArray.from_arrays(np.append(firsts, len(places)), places["position"].copy())
-    yield pa.record_batch({"doc": docs, "positions": positions})
+    starts = places["position"]
+    firsts = run_starts(*places["doc"].T, np.cumsum(np.diff(starts, prepend=0) > width))
+    lasts = np.append(firsts, len(starts))[1:] - 1
+    spans = struct_array(start=starts[firsts], end=starts[lasts] + width)
+    docs = places["doc"][firsts]
+    openings = run_starts(*docs.T)
+    yield pa.record_batch(
+        {
+            "doc": pa.array(map(bytes, docs[openings]), pa.binary()),
+            "spans": pa.ListArray.from_arrays(np.append(openings, len(docs)), spans),
+        }
+    )
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,22 +256,17 @@ def _unpacked(packed: pa.Array, dtype) -> np.ndarray:
     return np.frombuffer(packed.buffers()[2][offsets[0] : offsets[len(packed)]], dtype)
 
 
-def _chain(positions: pa.Array, width: int) -> pa.Array:
-    """Merge each row's windows, given by their sorted starts, where they overlap or touch."""
-    starts = positions.flatten().to_numpy()
-    row = pc.list_parent_indices(positions).to_numpy()
-    firsts = run_starts(row, np.cumsum(np.diff(starts, prepend=0) > width))
-    lasts = np.append(firsts, len(starts))[1:] - 1
-    spans = struct_array(start=starts[firsts], end=starts[lasts] + width)
-    return pa.ListArray.from_arrays(np.searchsorted(row[firsts], range(len(positions) + 1)), spans)
+def _located(spans: pa.Array, words: Words) -> tuple[np.ndarray, ...]:
+    """The text of every span, and its start and end as word numbers across all the texts."""
+    text = owners_of(pc.list_value_length(spans).fill_null(0).to_numpy())
+    return text, *(words.bounds[text] + field.to_numpy() for field in spans.flatten().flatten())
 
 
 def _cut(texts: list[bytes], spans: pa.Array) -> pa.Array:
     """Each text without its spans, or null if it has none, and its counts of words."""
     words = Words(texts)
-    counts = pc.list_value_length(spans).fill_null(0).to_numpy()
-    text, bounds = owners_of(counts), bounds_of(counts)
-    start, end = (words.bounds[text] + field.to_numpy() for field in spans.flatten().flatten())
+    text, start, end = _located(spans, words)
+    bounds = np.searchsorted(text, range(len(texts) + 1))
 
     # A span goes with the white space after it.
     origin, text_end = words.text_starts[text], words.text_starts[text + 1] - 1
@@ -269,10 +274,9 @@ def _cut(texts: list[bytes], spans: pa.Array) -> pa.Array:
     next_word = np.append(words.starts, words.text_starts[-1])[end]
     cut_to = (np.minimum(next_word, text_end) - origin).tolist()
     left = [None] * len(texts)
-    for at in np.flatnonzero(counts).tolist():
+    for at in np.unique(text).tolist():
         own = slice(bounds[at], bounds[at + 1])
         parts = map(slice, [0, *cut_to[own]], [*cut_from[own], None])
         left[at] = b"".join(texts[at][part] for part in parts)
-    return struct_array(
-        text=pa.array(left, pa.binary()), n_words=words.counts, n_removed=run_sums(end - start, bounds)
-    )
+    removed = run_sums(end - start, bounds)
+    return struct_array(text=pa.array(left, pa.binary()), n_words=words.counts, n_removed=removed)

@@ -114,11 +114,11 @@ def _smallest_in_component(prints: DataFrame, value: Column, max_distance: int)
     """For each different ``fingerprint``, the ``smallest`` value of any row in its component."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(value).alias("own")))
     roots = component_roots(link_fingerprints(distinct, max_distance)).toDF("fingerprint", "root")
-    linked = materialize(distinct.join(roots, "fingerprint"))
-    members = linked.select("root", "own").union(distinct.join(roots, "fingerprint", "left_anti"))
-    smallest = materialize(members.groupBy("root").agg(F.min("own").alias("smallest")))
-    followers = salted_look_up(linked, smallest, ["root"], spread_by="fingerprint")
-    return followers.select("fingerprint", "smallest").union(smallest)
+    members = distinct.join(roots, "fingerprint", "left")
+    members = materialize(members.withColumn("root", F.coalesce("root", "fingerprint")))
+    smallest = members.groupBy("root").agg(F.min("own").alias("smallest"))
+    labelled = salted_look_up(members, smallest, ["root"], spread_by="fingerprint")
+    return labelled.select("fingerprint", "smallest")
 
 
 def _fingerprints(texts: list[bytes], shingle_words: int) -> pa.Array:

@@ -50,7 +50,7 @@ def train(
         spent = F.sum("size").over(Window.partitionBy("toxic").orderBy("order", "digest"))
         afforded = sizes.withColumn("spent", spent).where(F.col("spent") <= bytes_per_label)
         sample = texts.join(afforded, ["toxic", "digest"], "left_semi").select("toxic", "text")
-        sample = sample.distinct().toArrow().sort_by([("text", "ascending"), ("toxic", "ascending")])
+        sample = sample.distinct().orderBy("text", "toxic").toArrow()
     return fit(sample["text"].to_pylist(), sample["toxic"].to_numpy())
 
 

@@ -88,7 +88,8 @@ def fit(texts: Sequence[bytes], toxic: np.ndarray, seed: int = 0) -> Model:
     reading = Reading(texts)
     model = _untrained(reading, toxic, random)
     known = _known_features(model.vocabulary, reading.spellings)
-    classes = [np.flatnonzero((toxic == label) & (reading.windows_per_text > 0)) for label in (0, 1)]
+    worded = reading.windows_per_text > 0
+    classes = [np.flatnonzero(worded & (toxic == label)) for label in (0, 1)]
     if not all(map(len, classes)):
         model.weights["output_bias"][:] = -np.inf
         return model

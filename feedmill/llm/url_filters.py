@@ -55,7 +55,8 @@ class Automaton(NamedTuple):
 def host_and_path(url: Column | str) -> tuple[Column, Column]:
     """The host, with A-Z lower-cased, and the path without query; both empty without ``://``."""
     url, parts = F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)"
-    host = F.translate(F.regexp_extract(url, parts, 1), string.ascii_uppercase, string.ascii_lowercase)
+    written = F.regexp_extract(url, parts, 1)
+    host = F.translate(written, string.ascii_uppercase, string.ascii_lowercase)
     return host, F.regexp_extract(url, parts, 2)
 
 
@@ -111,7 +112,7 @@ def compile_globs(globs: Sequence[str]) -> Automaton:
     alphabet = sorted(literal)
     accepts = np.array([*(mask(literal[point] + wild) for point in alphabet), mask(wild)])
     return Automaton(
-        np.array(alphabet, int), accepts, mask(initial), mask(loops), mask(final), np.array(final, int)
+        np.array(alphabet, int), accepts, *map(mask, (initial, loops, final)), np.array(final, int)
     )
 
 

@@ -52,5 +52,5 @@ def documents(spark):
 
 @pytest.fixture(scope="session")
 def odd_documents(spark):
-    """Nulls in every column, empty and very long texts, repeated rows and ids, and extra columns."""
+    """Nulls everywhere, empty and very long texts, repeated rows and ids, and extra columns."""
     return with_clashing_columns(spark.createDataFrame(ODD_ROWS, DOCUMENT_TYPES))

@@ -25,7 +25,7 @@ def random_texts(seed: int, count: int, lengths: range) -> list[str]:
 
 
 def test_verbatim_passages_of_every_length(documents, benchmark_items):
-    texts, items = random_texts(0, 80, range(60)), list(enumerate(random_texts(1, 30, range(2, 12))))
+    texts, items = random_texts(0, 80, range(60)), [*enumerate(random_texts(1, 30, range(2, 12)))]
     found = decontamination.contamination(documents(*texts), benchmark_items(items), Rule(6, 3))
     assert [row[1:] for row in values(found, "doc_id", "n_words", "n_hit", "item_ids")] == (
         brute_force.overlaps(texts, items, 6)
@@ -45,7 +45,8 @@ def test_every_window_with_enough_of_a_passage_is_found(documents, benchmark_ite
                     if len(shingles & set(windows(window, 2))) >= math.ceil(share * len(shingles)):
                         expected.add((number, start, size))
     rule = Rule(9, 2, share, verbatim=False)
-    found = decontamination.contamination(documents(*texts), benchmark_items(enumerate(items)), rule)
+    items = benchmark_items(enumerate(items))
+    found = decontamination.contamination(documents(*texts), items, rule)
     assert values(found.selectExpr("doc_id", "inline(spans)")) == sorted(expected) != []
 
 

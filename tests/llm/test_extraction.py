@@ -28,7 +28,7 @@ LAYOUTS = {
     "no hints": f"<div>{LINKS}</div><div><div>{STORY}</div><div>{REMARKS}</div>"
     f"<div>{LINKS}{NOISE}</div></div><div>© 2024 A Publisher. All rights reserved.</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{LINKS}<tr><td>Imprint and terms</table>",
-    "one form around all": f'<form id="page"><div>{LINKS}</div><div id="content">{STORY}</div></form>',
+    "all in a form": f'<form id="page"><div>{LINKS}</div><div id="content">{STORY}</div></form>',
     "comments as articles": f'<article>{STORY}<div class="comment-list"><article>{NOISE}</article>'
     f'</div><p style="display: none">{prose(8, 50)}</p></article>',
 }
@@ -46,7 +46,7 @@ def test_the_story_is_found_in_any_layout(weights, layout):
 
 
 def test_ties_keep_a_block_that_the_classifier_alone_would_drop():
-    html = f"<div><div>{prose(1, 80)}</div><div><a href=x>See</a></div><div>{prose(2, 80)}</div></div>"
+    html = f"<div>{prose(1, 80)}</div><div><a href=x>See</a></div><div>{prose(2, 80)}</div>"
     assert (np.array(extraction._features(text_blocks(html))) @ PRIOR)[1] < 0
     assert "See" in extraction.main_text(html, PRIOR)
 

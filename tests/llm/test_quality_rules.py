@@ -32,11 +32,13 @@ def test_a_text_is_judged_by_its_own_group_or_else_by_its_language(spark):
     groups = [("en", "news"), ("perl", "forum"), ("en", "new"), ("perl", None)]
     rows += [(number, code(-1), *group, None) for number, group in enumerate(groups)]
     judged = quality_rules.judge(spark.createDataFrame(rows, DOCUMENT_TYPES))
-    assert values(judged.where("NOT kept"), "doc_id", "outliers") == [(n, ["symbols"]) for n in (0, 2)]
+    rejected = judged.where("NOT kept")
+    assert values(rejected, "doc_id", "outliers") == [(0, ["symbols"]), (2, ["symbols"])]
 
 
 def test_counts_of_tricky_texts(documents):
-    texts = ["a b\n\na b\n a b\n \n \na b", "1 2 3 4 5 x 1 2 3 4 5", "1 2 3 4 5", "é#<字> a a a a a a"]
+    texts = ["a b\n\na b\n a b\n \n \na b", "1 2 3 4 5 x 1 2 3 4 5", "1 2 3 4 5"]
+    texts += ["é#<字> a a a a a a"]
     measured = quality_rules.measure(documents(*texts).coalesce(1))
     found = values(measured, "doc_id", *quality_rules.COUNTS[:5])
     assert [row[1:] for row in found] == [*map(brute_force.quality_counts, texts)]

@@ -42,7 +42,7 @@ def test_main_texts_are_the_articles(spark, generated_dir):
 def test_repeat_removal(spark, generated_dir, texts):
     expected = [
         (doc_id, n := len(brute_force.words(text)), n - len(left), digest(" ".join(left)))
-        for (doc_id, text), left in zip(texts.items(), brute_force.words_left([*texts.values()], 35))
+        for (doc_id, text), left in zip(texts.items(), brute_force.words_left(texts.values(), 35))
     ]
     assert values(queries.repeat_removal(spark, generated_dir)) == expected
     assert any(0 < removed < total for _, total, removed, _ in expected)
@@ -144,5 +144,5 @@ def test_url_verdicts(spark, generated_dir):
     found = values(queries.url_verdicts(spark, generated_dir))
     for (page_id, url), row in zip(pages, found, strict=True):
         host, path, rule, verdict = brute_force.site_rule(url, queries.SITE_RULES)
-        unwanted = any(word in host for word in ("casino", "bets", "pills", "adult", "spam", "ads-"))
+        unwanted = re.search("casino|bets|pills|adult|spam|ads-", host)
         assert row[:5] == (page_id, host, path, rule, verdict or ("block" if unwanted else "allow"))

@@ -51,7 +51,8 @@ def test_four_differing_bits_always_leave_a_shard_in_common(count, shardings):
 
 
 def test_the_smallest_id_of_each_group_stays(documents):
-    texts = [prose(9, 50), LONG_TEXT[:30_000] + " more", LONG_TEXT[:30_000].upper(), *["copy"] * 500]
+    essay = LONG_TEXT[:30_000]
+    texts = [prose(9, 50), f"{essay} more", essay.upper(), *["copy"] * 500]
     assert values(simhash.drop_near_duplicates(documents(*texts)), "doc_id") == [0, 1, 3]
 
 

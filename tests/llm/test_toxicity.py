@@ -50,7 +50,7 @@ def test_one_insult_is_found_anywhere_in_a_text_and_in_unseen_forms(model):
     words = prose(-1, 200).split()
     texts = [" ".join([*words[:at], "zorkwit", *words[at:]]) for at in range(201)]
     texts += [f"{LONG_TEXT} BLARGFACE!", f"{prose(-2, 9)} zorkwitlike"]
-    assert toxicity_model.score(model, [text.encode() for text in texts]).min() >= toxicity.THRESHOLD
+    assert toxicity_model.score(model, [*map(str.encode, texts)]).min() >= toxicity.THRESHOLD
 
 
 def test_training_depends_on_the_sample_and_not_on_partitions(training, model):

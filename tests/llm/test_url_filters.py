@@ -25,14 +25,16 @@ def test_the_first_matching_glob_is_found(count):
     globs += ["", "a" * 150 + "*b"][:count]
     subjects = ["".join(chance.choices("aab🙂z", k=chance.randrange(12))) for _ in range(800)]
     subjects += ["a" * 149 + "b", "a" * 200 + "b"]
-    expected = [[*(fnmatchcase(text, glob) for glob in globs), True].index(True) for text in subjects]
+    expected = [[*(fnmatchcase(url, glob) for glob in globs), True].index(True) for url in subjects]
     assert url_filters.first_match(url_filters.compile_globs(globs), subjects).tolist() == expected
 
 
 def test_tiers_lengths_and_order_decide_and_wildcards_stay_in_their_part(pages):
-    first = [Rule(ALLOW, "A.test", "/?"), Rule(BLOCK, "a.test", "/x"), Rule(BLOCK, "test", "/*.exe")]
+    first = [Rule(ALLOW, "A.test", "/?"), Rule(BLOCK, "a.test", "/x")]
+    first += [Rule(BLOCK, "test", "/*.exe")]
     urls = ["http://a.test/x", "http://bet.test/a/b.exe", "http://abet.test", "http://b.test/bet"]
-    judged = url_filters.judge_urls(pages(urls), first, [Rule(BLOCK, "*bet*.test")], otherwise="ask")
+    second = [Rule(BLOCK, "*bet*.test")]
+    judged = url_filters.judge_urls(pages(urls), first, second, otherwise="ask")
     assert values(judged, "page_id", "rule", "tier", "verdict") == [
         (0, "A.test/?", 0, ALLOW),
         (1, "test/*.exe", 0, BLOCK),
@@ -42,8 +44,9 @@ def test_tiers_lengths_and_order_decide_and_wildcards_stay_in_their_part(pages):
 
 
 def test_odd_rows(pages):
-    urls = [None, "", "example.org/es/", "://", "x://ORG", "x://org/", *["x://a.EXAMPLE.org/es/"] * 2]
-    urls += ["x://badexample.org/es/", "x://com:80/de/", "x://É.com/DE/", "x://a.com?u=x://a.com/de/"]
+    urls = [None, "", "example.org/es/", "://", "x://ORG", "x://org/", "x://badexample.org/es/"]
+    urls += ["x://a.EXAMPLE.org/es/"] * 2
+    urls += ["x://com:80/de/", "x://É.com/DE/", "x://a.com?u=x://a.com/de/"]
     urls += ["x://a\n.com/de/\n#/fr/", "x://" + "a." * 30_000 + "example.org/en/123"]
     judged = url_filters.judge_urls(with_clashing_columns(pages(urls)), SITE_RULES, otherwise=None)
     found = values(judged, "page_id", "host", "path", "rule", "verdict")

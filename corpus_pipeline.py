@@ -5,10 +5,13 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 and leave out any others. Null texts are empty texts, and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.llm import decontamination, packing, queries, repeats, simhash, toxicity
+from feedmill.session import build_session
 from feedmill.storage.scratch import materialize_and_free
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -26,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every copy of a repeated passage, and drop the documents that lose all their words."""
+    """Cut out every copy of a repeated passage, and drop documents that lose all their words."""
     was_cut = F.col("n_removed") > 0
     return (
         repeats.remove_repeats(docs.select(DOCUMENT_COLUMNS))
@@ -67,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_and_free(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("tables", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    parser.add_argument("--pad-id", type=int, default=0, help="token id that fills a sequence up")
+    args = parser.parse_args()
+    packing.sequences(run(build_session(), args.tables), args.pad_id).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

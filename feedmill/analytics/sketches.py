@@ -63,7 +63,8 @@ def order_value_quantiles(sales: DataFrame) -> DataFrame:
     """
     revenue = F.col("line_revenue")
     lines = sales.select(month_of("sale_date").alias("sale_month"), revenue).dropna()
-    estimates = F.percentile_approx(revenue.cast("double"), [*QUANTILES.values()], QUANTILE_ACCURACY)
+    levels = list(QUANTILES.values())
+    estimates = F.percentile_approx(revenue.cast("double"), levels, QUANTILE_ACCURACY)
     months = lines.groupBy("sale_month").agg(estimates.alias("estimates"))
     snapped = (
         F.min(F.when(revenue.cast("double") == F.col("estimates")[index], revenue)).alias(name)

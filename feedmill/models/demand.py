@@ -66,7 +66,8 @@ def _usual_quantities(lines: DataFrame) -> DataFrame:
     always sold by the thousand keeps its size.
     """
     quantity, count = F.col("quantity"), F.col("count")
-    medians = lines.groupBy("product_id").agg(F.percentile(F.log(quantity), 0.5, count).alias("mid"))
+    middle = F.percentile(F.log(quantity), 0.5, count).alias("mid")
+    medians = lines.groupBy("product_id").agg(middle)
     weight = count / (1 + (quantity / F.exp("mid") / DOUBTFUL_RATIO) ** 4)
     usual = (F.sum(weight * quantity) / F.sum(weight)).alias("usual_quantity")
     return lines.join(medians, "product_id").groupBy("product_id").agg(usual)
@@ -78,13 +79,13 @@ def _best_decay(series: DataFrame) -> float:
     One product's sparse sales could not tell how far to trust a recent spike; all together can.
     """
     target, decay = F.col("target"), F.col("decay")
-    actual = or_zero(F.map_from_entries("history")[target])
+    error = F.abs(_expected_lines(decay, target) - or_zero(F.map_from_entries("history")[target]))
     errors = (
         series.withColumn("target", F.explode(F.sequence(F.lit(1), F.lit(TRAINING_PERIODS))))
         .where(F.col("first_period") > target)
         .withColumn("decay", F.explode(F.lit(DECAYS)))
         .groupBy(decay)
-        .agg(F.sum(F.abs(_expected_lines(decay, target) - actual).cast("decimal(28,6)")).alias("error"))
+        .agg(F.sum(error.cast("decimal(28,6)")).alias("error"))
     )
     best = errors.orderBy("error", decay.desc()).first()
     return best["decay"] if best else DECAYS[-1]

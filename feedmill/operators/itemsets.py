@@ -60,7 +60,7 @@ class Baskets:
             occurrences = materialize(grown.join(levels[-1], "items", "semi"))
 
     def _pairs_and_occurrences(self, min_baskets: int) -> tuple[DataFrame, DataFrame]:
-        """The frequent pairs, and each ``basket`` with at least the frequent pairs that it holds."""
+        """The frequent pairs, and each ``basket`` with at least those of them that it holds."""
         counts = _frequent(self._members, ["item"], min_baskets)
         members = salted_look_up(self._members, self._sizes, ["basket"], spread_by="item")
         members = materialize(members.where("size > 1"))

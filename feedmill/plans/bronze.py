@@ -246,7 +246,7 @@ def quarantine(deliveries: Iterable[LandedFiles], bronze: Namespace) -> DataFram
 def unmatched_fields(landed: LandedFiles) -> DataFrame:
     """Every value that fills no column of the feed, with where it stood and the ``reason``."""
     index, name = F.col("index"), F.col("field_name")
-    spare = F.transform("fields", lambda field, at: F.when(~F.array_contains("positions", at), field))
+    spare = F.expr("transform(fields, (field, at) -> if(array_contains(positions, at), '', field))")
     values = (
         landed.records()
         .select("*", F.posexplode(spare).alias("index", "field"))
@@ -277,7 +277,7 @@ def unmatched_fields(landed: LandedFiles) -> DataFrame:
 
 
 def store_unmatched_fields(landing_dir: str, bronze: Namespace) -> DataFrame:
-    """Overwrite the side table of the values in the landing folder that Bronze has no column for."""
+    """Overwrite the side table of the landed values for which Bronze has no column."""
     with scratch_scope():
         readers = [partial(LandedFiles.from_folder, bronze.spark, landing_dir, f) for f in FEEDS]
         found = map(unmatched_fields, run_together(bronze.spark, readers))

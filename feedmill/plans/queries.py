@@ -215,7 +215,7 @@ def delivery_retraction(
     before = sales.read()
     previous = daily.read().select("sale_date", F.col("total_revenue").alias("previous_revenue"))
 
-    loaded = lakehouse.bronze.read(SALES.table).where(F.col(INGESTED_AT).cast("date").between(*days))
+    loaded = lakehouse.bronze.read(SALES.table).where(F.to_date(INGESTED_AT).between(*days))
     recalled = loaded.select(SOURCE_FILE).where(F.col(SOURCE_FILE).startswith(f"{vendor}_"))
     recalled = materialize(recalled.distinct())
     retraction.withdraw(lakehouse, recalled)

@@ -1,7 +1,7 @@
 """Withdrawing sales files that a vendor recalls after they were loaded.
 
 Bronze keeps their rows for audit. A ledger of withdrawn files is written first, and every later
-build, update and stream leaves those files out, so a withdrawal that stopped can simply be repeated.
+build, update and stream leaves those files out. A withdrawal that stopped can simply be repeated.
 """
 
 from pyspark.sql import DataFrame

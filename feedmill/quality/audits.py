@@ -48,7 +48,7 @@ def exclusion_audit(raw: DataFrame) -> DataFrame:
 def reconcile(distinct: DataFrame, sales: DataFrame, daily_revenue: DataFrame) -> DataFrame:
     """Per day, Bronze rows and amounts against duplicates, invalid sales and Gold revenue.
 
-    ``distinct`` is ``silver.distinct_sales`` of Bronze. Each layer is summed on its own, so a Silver
+    ``distinct`` is ``distinct_sales`` of Bronze. Each layer is summed on its own, so a Silver
     or Gold table that has fallen out of step with Bronze is found. Computing the result fails on a
     day that does not balance to the cent.
     """

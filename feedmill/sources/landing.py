@@ -208,7 +208,8 @@ def _describe_splits(scan: DataFrame) -> DataFrame:
         F.min_by("line_text", F.when(starts_file, F.col("position"))).alias("opening"),
         F.collect_set("modified")[0].cast("timestamp_ntz").alias("modified"),
     )
-    delivery = F.when(path.rlike(PARTS_FOLDER), F.regexp_replace(path, "[^/]+$", "")).otherwise(path)
+    folder = F.regexp_replace(path, "[^/]+$", "")
+    delivery = F.when(path.rlike(PARTS_FOLDER), folder).otherwise(path)
     records = F.col("line_count") - starts_file.cast("int")
     reached = F.sum(records).over(Window.partitionBy(delivery).orderBy(path, "split_start"))
     first_record = F.coalesce(F.regexp_extract(path, PARTS_FOLDER, 2).try_cast("long"), F.lit(2))

@@ -29,7 +29,8 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_P
     """
     text, number = F.col("line_text"), F.col("line_no")
     part = ["file_name", "first_line"]
-    first_line = F.when(number == 1, 2).otherwise(number - F.pmod(number - 2, F.lit(lines_per_part)))
+    record = F.when(number == 1, 2).otherwise(number)
+    first_line = record - F.pmod(record - 2, F.lit(lines_per_part))
     lines = archive.withColumn("first_line", first_line)
     one_unnamed_column = '""'
     header = F.when(text.isin("", BYTE_ORDER_MARK), one_unnamed_column).otherwise(text)

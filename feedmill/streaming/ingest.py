@@ -92,7 +92,8 @@ def load_new_files(
     if stamp and stamp != bronze.table(feed.table).tags().get(feed.flat_file):
         if strict:
             lines = locate_lines(spark.read.text(f"{landing_dir}/{feed.flat_file}"))
-            if not check_headers(LandedFiles.from_scan(lines, feed)).where("NOT accepted").isEmpty():
+            verdicts = check_headers(LandedFiles.from_scan(lines, feed))
+            if not verdicts.where("NOT accepted").isEmpty():
                 raise SchemaMismatch(f"the header of {feed.flat_file} does not fit the feed")
         load_feed(landing_dir, feed, bronze)
     if not stamp or Folder(spark, landing_dir).contains(feed.name):

@@ -118,7 +118,8 @@ def _absorb(batch: DataFrame, state: Namespace) -> DataFrame:
 def _live_sales(sales: Source, state: Namespace) -> Table:
     table = state.table(LIVE_SALES)
     with _turn:
-        prepare(table, silver.sales(sales.no_rows()).schema, by_day(state.spark, "sale_date"), sales)
+        schema = silver.sales(sales.no_rows()).schema
+        prepare(table, schema, by_day(state.spark, "sale_date"), sales)
     return table
 
 

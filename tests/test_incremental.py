@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from feedmill.analytics import queries as analytics
-from feedmill.plans import bronze, erasure, gold, merges, queries, refresh, retraction, silver, update
+from feedmill.plans import bronze, erasure, gold, merges, refresh, retraction, silver, update
+from feedmill.plans import queries as plans
 from feedmill.sources.feeds import CUSTOMERS, INVENTORY, SALES
 from feedmill.storage import files
 from feedmill.storage.lakehouse import LAYERS, Lakehouse
@@ -71,7 +72,7 @@ def test_a_one_day_merge_reads_and_writes_only_that_day(
     assert "Join" not in plan and "Exchange" not in plan
 
 
-def test_an_update_costs_what_was_delivered(spark, lakehouse, tmp_path, daily_partitions, days_read):
+def test_an_update_costs_what_came(spark, lakehouse, tmp_path, daily_partitions, days_read):
     landing = deliver(tmp_path, "first", FIRST_DELIVERY)
     refresh.start(landing, lakehouse)
     refreshed = versions(lakehouse)
@@ -108,7 +109,8 @@ def old_customers(spark, tmp_path) -> Lakehouse:
     """Two accounts from 2020, of which only C1 still buys."""
     lakehouse, long_ago = Lakehouse.at(spark, str(tmp_path), tmp_path.name), datetime(2020, 1, 1)
     gone = customer(customer_id="C2", full_name="Bo Berg", _ingested_at=long_ago)
-    rows = {SALES: [sale()], INVENTORY: [report()], CUSTOMERS: [customer(_ingested_at=long_ago), gone]}
+    records = [customer(_ingested_at=long_ago), gone]
+    rows = {SALES: [sale()], INVENTORY: [report()], CUSTOMERS: records}
     for feed, own in rows.items():
         bronze.adopt_extract(bronze_frame(spark, feed, own), feed, lakehouse.bronze)
     silver.rebuild(bronze.stored_feeds(lakehouse.bronze), lakehouse.silver)
@@ -118,7 +120,8 @@ def old_customers(spark, tmp_path) -> Lakehouse:
 
 def folders_naming(root: Path, name: str) -> set[str]:
     stored = root.rglob("*.parquet")
-    return {f"file:{path.parent}" for path in stored if name in str(pq.read_table(path).to_pylist())}
+    naming = (path for path in stored if name in str(pq.read_table(path).to_pylist()))
+    return {f"file:{path.parent}" for path in naming}
 
 
 def test_erasure_leaves_no_file_with_the_details(old_customers, tmp_path):
@@ -147,9 +150,9 @@ def test_erasure_names_the_folders_of_earlier_runs(old_customers, tmp_path):
     [
         (analytics.revenue_cube, "gold", "revenue_cube"),
         (analytics.approx_unique_buyers, "gold", "daily_sketches"),
-        (queries.customer_tier_history, "silver", "customer_tier_history"),
-        (queries.customer_upsert, "silver", "current_customers"),
-        (queries.bronze_unmatched_fields, "bronze", "unmatched_fields"),
+        (plans.customer_tier_history, "silver", "customer_tier_history"),
+        (plans.customer_upsert, "silver", "current_customers"),
+        (plans.bronze_unmatched_fields, "bronze", "unmatched_fields"),
     ],
 )
 def test_a_query_can_keep_its_table(spark, messy_dir, tmp_path, query, layer, name):

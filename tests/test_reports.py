@@ -132,7 +132,8 @@ def test_month_end_stock_value(run):
 
 
 def test_stockout_spells(run):
-    reports = [counted(march(day), units) for day, units in [(1, 5), (3, 0), (4, 0), (8, 9), (20, 0)]]
+    counts = [(1, 5), (3, 0), (4, 0), (8, 9), (20, 0)]
+    reports = [counted(march(day), units) for day, units in counts]
     rows = [sold(march(2), 7), sold(march(3), 2), sold(march(7), 1), sold(march(8), 4)]
     assert run(analytics.stockout_spells, raw_sales=rows, raw_inventory=reports) == [
         ("PRD-1", march(3), march(8), 2, 5, 3),
@@ -202,8 +203,9 @@ def test_revenue_cube(run):
 
 
 def test_quantiles_keep_every_digit_of_a_huge_amount(run):
-    rows, amount = [sale(quantity="2000000001", unit_price="99999.99")], Decimal("199999980099999.99")
-    assert run(analytics.approx_order_value_quantiles, raw_sales=rows) == [(MARCH, 1, *[amount] * 3)]
+    rows = [sale(quantity="2000000001", unit_price="99999.99")]
+    found = run(analytics.approx_order_value_quantiles, raw_sales=rows)
+    assert found == [(MARCH, 1, *[Decimal("199999980099999.99")] * 3)]
 
 
 def test_names_start_with_the_title_case_form_of_a_letter(spark):

@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 
 from feedmill.llm.recurrent import Adam, Weights, backward, forward, initial_weights, sigmoid
-from feedmill.llm.runs import bounds_of, owners_of, ranges
+from feedmill.llm.runs import bounds_of, owners_of, ranges, rolling_hashes
 from feedmill.llm.words import ALPHANUMERIC, Words
 
 WINDOW, STRIDE = 48, 40
@@ -185,10 +185,7 @@ def _untrained(reading: Reading, toxic: np.ndarray, random: np.random.Generator)
     A toxic text has few toxic words. From random embeddings of every word, a few hundred labels
     would be memorised before those words were found.
     """
-    texts_with = np.zeros((2, len(reading.spellings)))
-    for label, tokens in zip(toxic, np.split(reading.tokens, reading.word_bounds[1:-1])):
-        texts_with[int(label), tokens] += 1
-
+    texts_with = _texts_with_each_word(reading, toxic)
     leanings = {"word": {}, "gram": {}}
     for kind, owners, values in _features(reading.spellings):
         codes, distinct = pd.factorize(values)
@@ -207,6 +204,20 @@ def _untrained(reading: Reading, toxic: np.ndarray, random: np.random.Generator)
     return Model({kind: np.fromiter(keys, np.uint64) for kind, keys in leanings.items()}, weights)
 
 
+def _texts_with_each_word(reading: Reading, toxic: np.ndarray) -> np.ndarray:
+    """In how many clean texts (row 0) and toxic texts (row 1) a word has new neighbours.
+
+    Near copies of one toxic text would otherwise make all of its harmless words look toxic.
+    """
+    found = np.zeros((2, len(reading.spellings)))
+    contexts = rolling_hashes(np.pad(reading.tokens, 1).astype(np.uint64), 3)
+    labels = np.repeat(toxic, np.diff(reading.word_bounds)).astype(np.uint64)
+    is_new = ~pd.Index(contexts ^ labels).duplicated()
+    for label, own in zip(toxic, map(slice, reading.word_bounds, reading.word_bounds[1:])):
+        found[int(label), reading.tokens[own][is_new[own]]] += 1
+    return found
+
+
 def _telling(uses: np.ndarray) -> np.ndarray:
     """The features whose uses in clean and toxic texts lean to toxic beyond what chance explains.
 

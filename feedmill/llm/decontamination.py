@@ -97,11 +97,12 @@ def _report(docs: DataFrame, items: DataFrame, rule: Rule) -> DataFrame:
 
     spans = F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans")
     owners = item_passages.select("passage", "item_id").distinct()
+    owned = salted_look_up(matches, owners, ["passage"], spread_by="doc")
     ids = F.array_sort(F.collect_set("item_id")).alias("ids")
     report = (
         scanned.where("probe IS NULL")
         .join(matches.groupBy("doc").agg(spans), "doc", "left")
-        .join(matches.join(owners, "passage").groupBy("doc").agg(ids), "doc", "left")
+        .join(owned.groupBy("doc").agg(ids), "doc", "left")
     )
     spans = F.coalesce("spans", F.array())
     hit_words = F.transform(spans, lambda span: F.sequence(span.start, span.start + span.size - 1))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from feedmill.llm.columns import over_texts
 from feedmill.llm.html_blocks import (
     BOILERPLATE,
-    CONTENT,
+    GROUPING_TAGS,
     NAMED_BOILERPLATE,
     UNMARKED,
     Block,
@@ -34,16 +34,18 @@ from feedmill.llm.sampling import smallest_hashes
 PRIOR_WEIGHTS = {
     "constant": -2.5,
     "log_length": 0.6,
-    "link_share": -3.0,
+    "link_share": -4.0,
     "is_paragraph": 0.7,
     "is_headline": 3.0,
     "region_weight": 4.5,
-    "region_link_share": -2.0,
+    "sibling_link_share": -3.0,
 }
 PRIOR_STRENGTH = 0.02
 
-# The log odds that a block's markup adds to those of its text.
-MARKUP_ODDS = {BOILERPLATE: -30.0, NAMED_BOILERPLATE: -18.0, UNMARKED: 0.0, CONTENT: 3.5}
+# The log odds that markup adds to those of a block's text: for boilerplate, for the part of the
+# page that is most clearly marked as content, and for the rest of a page that has such a part.
+BOILERPLATE_ODDS = {BOILERPLATE: -30.0, NAMED_BOILERPLATE: -18.0}
+CLEAREST_ODDS, OUTSIDE_ODDS = 3.5, -3.0
 
 # The cost of separating consecutive blocks, by the steps between them in the tree, and of
 # separating blocks of one box that something else stands between.
@@ -95,60 +97,67 @@ def main_text(html: str, weights: np.ndarray) -> str:
     blocks = text_blocks(html)
     if not blocks:
         return ""
-    odds = np.array(_features(blocks)) @ weights + [MARKUP_ODDS[block.marking] for block in blocks]
+    odds = np.array(_features(blocks)) @ weights + _markup_odds(blocks)
     ties = [(one, other, round(cost * CAPACITY_SCALE)) for one, other, cost in _ties(blocks)]
     is_content = source_side(np.rint(odds * CAPACITY_SCALE).astype(int).tolist(), ties)
     return "\n\n".join(block.text for block, kept in zip(blocks, is_content) if kept)
 
 
+def _markup_odds(blocks: list[Block]) -> list[float]:
+    clearest = max(block.home.marking for block in blocks)
+    odds = {clearest: CLEAREST_ODDS if clearest > UNMARKED else 0.0} | BOILERPLATE_ODDS
+    return [odds.get(block.home.marking, OUTSIDE_ODDS) for block in blocks]
+
+
 def _features(blocks: list[Block]) -> list[list[float]]:
     """The values for ``PRIOR_WEIGHTS``.
 
-    A block's region is its parent box. Its weight is the prose there or, discounted, in the box
-    above, against that of the page's fullest region.
+    A block's region is the container around it. Its weight is the prose there or, discounted, in
+    the container above, against that of the page's fullest region.
     """
+    regions = [home.containers[home.box_tag not in GROUPING_TAGS :] for _, _, home in blocks]
     prose, linked, written = Counter(), Counter(), Counter()
-    for block in blocks:
-        region = block.boxes[1]
-        linked[region] += block.link_chars
-        written[region] += len(block.text)
-        if block.marking >= UNMARKED:
-            prose[region] += len(block.text) - block.link_chars
+    for (text, link_chars, home), (region, *_) in zip(blocks, regions):
+        linked[home.boxes[1]] += link_chars
+        written[home.boxes[1]] += len(text)
+        if home.marking >= UNMARKED:
+            prose[region] += len(text) - link_chars
     fullest = max(prose.values(), default=0) or 1
     return [
         [
             1.0,
-            log(len(block.text) / 80),
-            block.link_chars / len(block.text),
-            float(block.tag in ("p", "pre", "blockquote")),
-            float(block.tag == "h1"),
-            max(prose[block.boxes[1]], 0.8 * prose[block.boxes[2]]) / fullest,
-            linked[block.boxes[1]] / written[block.boxes[1]],
+            log(len(text) / 80),
+            link_chars / len(text),
+            float(home.box_tag in ("p", "pre", "blockquote")),
+            float(home.box_tag == "h1"),
+            max(prose[region], 0.8 * prose[above]) / fullest,
+            linked[home.boxes[1]] / written[home.boxes[1]],
         ]
-        for block in blocks
+        for (text, link_chars, home), (region, above, *_) in zip(blocks, regions)
     ]
 
 
 def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
-    latest_in_region: dict[int, int] = {}
-    for number, block in enumerate(blocks):
+    latest_child: dict[int, int] = {}
+    for number, (_, _, home) in enumerate(blocks):
         if number:
-            before = blocks[number - 1].boxes
-            steps = [up + before.index(box) for up, box in enumerate(block.boxes) if box in before]
+            before = blocks[number - 1].home.containers
+            shared = (box for box in home.containers if box in before)
+            steps = [home.containers.index(box) + before.index(box) for box in shared]
             yield number - 1, number, NEIGHBOUR_TIES[min(steps)] if steps else DISTANT_TIE
-        sibling = latest_in_region.get(block.boxes[1], number)
+        sibling = latest_child.get(home.boxes[1], number)
         if sibling < number - 1:
             yield sibling, number, SIBLING_TIE
-        latest_in_region[block.boxes[1]] = number
+        latest_child[home.boxes[1]] = number
 
 
 def _examples(html: bytes) -> list[list[float]]:
     """The label and the features of each block whose markup tells what it is."""
     blocks = text_blocks(html.decode(errors="replace"))
     return [
-        [float(block.marking == CONTENT), *features]
+        [float(block.home.marking > UNMARKED), *features]
         for block, features in zip(blocks, _features(blocks))
-        if block.marking != UNMARKED
+        if block.home.marking != UNMARKED
     ]
 
 

@@ -7,7 +7,7 @@ from html import unescape
 from typing import NamedTuple
 
 # What the markup says about a part of a page, from most to least like boilerplate.
-BOILERPLATE, NAMED_BOILERPLATE, UNMARKED, CONTENT = -2, -1, 0, 1
+BOILERPLATE, NAMED_BOILERPLATE, UNMARKED, CONTENT, ARTICLE = range(-2, 3)
 
 # Elements by how they lay out text, from the HTML standard.
 BLOCK_TAGS = frozenset(
@@ -15,6 +15,7 @@ BLOCK_TAGS = frozenset(
     "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main "
     "menu nav ol p pre section select summary table tbody td tfoot th thead tr ul".split()
 )
+GROUPING_TAGS = frozenset("blockquote dl figure hgroup ol table tbody tfoot thead tr ul".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW_TEXT_TAGS = ("script", "style", "title", "textarea", "noscript", "iframe")
 UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
@@ -32,15 +33,16 @@ ENDED_BY = {
 
 # Words in class names, ids and roles that sites commonly give to each kind of part.
 BOILERPLATE_NAMES = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs complementary consent contentinfo "
-    "cookie cookies copyright foot footer header login masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo recommended related search share side sidebar signup "
-    "social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs complementary "
+    "consent contentinfo cookie cookies copyright dialog foot footer header login masthead menu "
+    "modal nav navbar navigation newsletter notice pagination popup promo recommended related "
+    "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "widget".split()
 )
 COMMENT_NAMES = frozenset("comment comments discussion replies reply respond responses".split())
 CONTENT_NAMES = frozenset("article content entry main post prose story".split())
 # Class names such as "has-sidebar" describe the layout around the element, not the element.
-LAYOUT_NAME = re.compile(r"(?:has|with|no|tag|category)[-_]")
+LAYOUT_NAME = re.compile(r"(?:has|with|no|tag|category)[-_]|.*[-_](?:open|closed|enabled)$")
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -56,10 +58,15 @@ _NAME_WORDS = partial(re.findall, r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 class Element(NamedTuple):
-    """An open element, with what it inherits. ``boxes`` numbers its nearest block ancestors."""
+    """An open element, with what it inherits.
+
+    ``boxes`` numbers its nearest block elements, and ``containers`` those that do more than group
+    the items of a list, the cells of a table or the like.
+    """
 
     tag: str
     boxes: tuple[int, int, int] = (0, 0, 0)
+    containers: tuple[int, int, int] = (0, 0, 0)
     box_tag: str = "body"
     marking: int = UNMARKED
     in_link: bool = False
@@ -67,13 +74,11 @@ class Element(NamedTuple):
 
 
 class Block(NamedTuple):
-    """Text between block boundaries. ``boxes`` are its own box, the parent and the grandparent."""
+    """Text between block boundaries, with the element that holds most of it."""
 
     text: str
     link_chars: int
-    boxes: tuple[int, int, int]
-    tag: str
-    marking: int
+    home: Element
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -94,8 +99,7 @@ def text_blocks(html: str) -> list[Block]:
         if text := " ".join("".join(piece for piece, _ in pieces).split()):
             home = max(pieces, key=lambda piece: len(piece[0].strip()))[1]
             linked = sum(len(piece.strip()) for piece, element in pieces if element.in_link)
-            linked = min(linked, len(text))
-            blocks.append(Block(text, linked, home.boxes, home.box_tag, home.marking))
+            blocks.append(Block(text, min(linked, len(text)), home))
         pieces.clear()
 
     def close(tag: str) -> None:
@@ -134,9 +138,11 @@ def _opened(parent: Element, tag: str, written: str, number: int) -> Element:
             if not LAYOUT_NAME.match(name):
                 names.update(word.lower() for word in _NAME_WORDS(name))
     is_box = tag in BLOCK_TAGS
+    is_container = is_box and tag not in GROUPING_TAGS
     return Element(
         tag,
         (number, *parent.boxes[:2]) if is_box else parent.boxes,
+        (number, *parent.containers[:2]) if is_container else parent.containers,
         tag if is_box else parent.box_tag,
         _marking(parent.marking, tag, names),
         parent.in_link or (tag == "a" and "href" in written.lower()),
@@ -146,14 +152,17 @@ def _opened(parent: Element, tag: str, written: str, number: int) -> Element:
 
 def _marking(inherited: int, tag: str, names: set[str]) -> int:
     """Boilerplate tags and comments settle all that is inside; names yield to an inner article."""
-    if inherited == CONTENT and (tag == "header" or "header" in names):
-        return UNMARKED
+    if inherited >= CONTENT and (tag == "header" or "header" in names):
+        return ARTICLE if inherited == ARTICLE else UNMARKED
     if inherited == BOILERPLATE or tag in BOILERPLATE_TAGS:
         return BOILERPLATE
     if tag in BLOCK_TAGS and not names.isdisjoint(COMMENT_NAMES):
         return BOILERPLATE
+    if tag == "main":
+        return max(inherited, CONTENT)
     if tag == "form" or not names.isdisjoint(BOILERPLATE_NAMES):
         return NAMED_BOILERPLATE
-    if tag in ("article", "main") or not names.isdisjoint(CONTENT_NAMES):
-        return CONTENT if inherited != NAMED_BOILERPLATE or tag == "main" else UNMARKED
+    if tag == "article" or not names.isdisjoint(CONTENT_NAMES):
+        own = ARTICLE if tag == "article" else CONTENT
+        return UNMARKED if inherited == NAMED_BOILERPLATE else max(inherited, own)
     return inherited

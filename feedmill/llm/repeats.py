@@ -56,13 +56,17 @@ class Keyed(NamedTuple):
     places: np.ndarray
 
 
-def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, min_words: int = MIN_WORDS, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` (exclusive, in words) of each maximal repeated span."""
-    found = _with_spans(docs.select("doc_id", "text"), "spans", min_words)
+    found = _with_spans(docs.select("doc_id", "text"), "spans", min_words, shard_bytes)
     return found.select("doc_id", F.inline("spans"))
 
 
-def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_words: int = MIN_WORDS, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """Cut from ``text`` every run of ``min_words`` or more words that also starts elsewhere.
 
     Words are separated by ASCII white space and compared as written. All copies go, also within
@@ -70,6 +74,9 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     What is left keeps its white space, and a text without repeats, or a null, is unchanged. Every
     row is a document whatever its id, so repeated rows are copies of each other. Other columns
     pass through, and an empty table stays empty.
+
+    One task matches the keys of ``shard_bytes`` of text, with up to fifteen times that in memory.
+    Raise it for a very large corpus, to have fewer tasks.
     """
 
     @F.arrow_udf("struct<text: binary, n_words: long, n_removed: long>")
@@ -81,17 +88,17 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     result = cut.asNondeterministic()(utf8("text"), F.col(held))
     fields = {name: F.col(held)[name] for name in ("text", "n_words", "n_removed")}
     fields["text"] = F.coalesce(fields["text"].cast("string"), "text")
-    marked = _with_spans(docs, held, min_words)
+    marked = _with_spans(docs, held, min_words, shard_bytes)
     return marked.withColumn(held, result).withColumns(fields).drop(held)
 
 
-def _with_spans(docs: DataFrame, name: str, min_words: int) -> DataFrame:
+def _with_spans(docs: DataFrame, name: str, min_words: int, shard_bytes: int) -> DataFrame:
     if min_words < 1:
         raise ValueError("a repeat has at least one word")
     block = (min_words + 1) // 2
     texts = docs.select(row_key().alias("doc"), utf8("text").alias("text"))
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    shards = max(shuffle_tasks(docs), -(-size // SHARD_BYTES))
+    shards = max(shuffle_tasks(docs), -(-size // shard_bytes))
 
     hits = _recurring(texts, partial(_blocks_and_probes, block), block, np.uint32, shards)
     anchored = texts.join(materialize_and_free(hits), "doc")
@@ -178,14 +185,18 @@ def _questions(keyed: Keyed, shards: int) -> pa.RecordBatch:
 
 def _parcels(shards: int, **contents: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
     """A row for each shard that gets anything, from named pairs of values and their routes."""
-    columns, load = {"shard": np.arange(shards, dtype=np.int32)}, 0
-    for name, (values, routes) in contents.items():
-        shard = (routes % shards).astype(np.min_scalar_type(shards))
-        sizes = np.bincount(shard, minlength=shards) * values.itemsize
-        packed = values[np.argsort(shard, kind="stable")].view(np.uint8)
-        buffers = [None, pa.py_buffer(bounds_of(sizes).astype(np.int32)), pa.py_buffer(packed)]
-        columns[name], load = pa.Array.from_buffers(pa.binary(), shards, buffers), load + sizes
-    return pa.record_batch(columns).filter(load > 0)
+    targets = {
+        name: (routes % shards).astype(np.min_scalar_type(shards))
+        for name, (_, routes) in contents.items()
+    }
+    used = np.unique(np.concatenate(list(targets.values())))
+    columns = {"shard": used.astype(np.int32)}
+    for name, (values, _) in contents.items():
+        order = np.argsort(targets[name], kind="stable")
+        offsets = np.append(targets[name][order].searchsorted(used), len(order)) * values.itemsize
+        buffers = map(pa.py_buffer, [offsets.astype(np.int32), values[order].view(np.uint8)])
+        columns[name] = pa.Array.from_buffers(pa.binary(), len(used), [None, *buffers])
+    return pa.record_batch(columns)
 
 
 def _first_occurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,42 +1,6 @@
-"""Small documents for the operators. All their texts are made up."""
-
-import random
-
 import pytest
-from pyspark.sql import functions as F
-
-DOCUMENT_TYPES = "doc_id long, text string, lang string, source string, n_chars long"
-
-# Names that the operators use for their own results and working columns.
-CLASHING_NAMES = (
-    "doc DOC_ row fields spans fences fingerprint root score n_words n_removed kept length "
-    "count signal value rule host part digest piece salt _salt place probe dotted.name"
-).split()
-
-
-def prose(seed: int, words: int) -> str:
-    chance = random.Random(seed)
-    return " ".join("".join(chance.choices("aeioulnrst", k=5)) for _ in range(words))
-
-
-def with_clashing_columns(rows):
-    return rows.select("*", *(F.lit("mine").alias(name) for name in CLASHING_NAMES))
-
-
-LONG_TEXT = prose(1, 250_000)
 
-ODD_ROWS = [
-    (1, None, None, None, None),
-    (2, "", "en", "web", 0),
-    (3, " \t\n\v\f\r", "en", None, 6),
-    (4, "x" * 70_000, None, "web", 70_000),
-    (5, LONG_TEXT, "en", "web", len(LONG_TEXT)),
-    (6, "Ünï\u00a0cödé \x00 字 🙂\u2028<|endoftext|>", "zh", "web", None),
-    *[(7, prose(2, 60), "en", "web", 359)] * 2,
-    (7, prose(3, 60), "en", "web", 359),
-    (None, prose(4, 60), "en", "web", 359),
-    (None, prose(5, 60), "en", "web", 359),
-]
+from tests.llm.samples import DOCUMENT_TYPES, ODD_ROWS, with_clashing_columns
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from feedmill.llm import chats
-from tests.llm.conftest import LONG_TEXT, with_clashing_columns
+from tests.llm.samples import LONG_TEXT, with_clashing_columns
 from tests.support import values
 
 TURN_TYPES = "conv_id long, turn long, role string, text string"

@@ -9,7 +9,7 @@ from feedmill.llm import decontamination
 from feedmill.llm.decontamination import Rule
 from tests.llm import brute_force
 from tests.llm.brute_force import windows
-from tests.llm.conftest import LONG_TEXT, ODD_ROWS, prose, with_clashing_columns
+from tests.llm.samples import LONG_TEXT, ODD_ROWS, prose, with_clashing_columns
 from tests.support import values
 
 

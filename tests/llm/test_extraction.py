@@ -9,7 +9,7 @@ import pytest
 from feedmill.llm import extraction, queries
 from feedmill.llm.html_blocks import text_blocks
 from feedmill.llm.min_cut import source_side
-from tests.llm.conftest import prose, with_clashing_columns
+from tests.llm.samples import prose, with_clashing_columns
 from tests.support import values
 
 PRIOR = np.array(list(extraction.PRIOR_WEIGHTS.values()))
@@ -45,6 +45,14 @@ def test_the_story_is_found_in_any_layout(weights, layout):
     assert extraction.main_text(LAYOUTS[layout], weights).split("\n\n") == PARAGRAPHS
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_lists_tables_and_quotes_belong_to_the_story_but_lists_of_links_do_not(weights, tag):
+    inserts = "<ul><li>salt<li>oil</ul><table><tbody><tr><td>A<td>1</table><blockquote>So be it"
+    html = f"<div>{LINKS}</div><{tag}>{STORY}{inserts}</blockquote>{NOISE}{LINKS}</{tag}><div>© Us"
+    expected = [*PARAGRAPHS, "salt", "oil", "A", "1", "So be it", prose(9, 25)]
+    assert extraction.main_text(html, weights).split("\n\n") == expected
+
+
 def test_ties_keep_a_block_that_the_classifier_alone_would_drop():
     html = f"<div>{prose(1, 80)}</div><div><a href=x>See</a></div><div>{prose(2, 80)}</div>"
     assert (np.array(extraction._features(text_blocks(html))) @ PRIOR)[1] < 0

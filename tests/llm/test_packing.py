@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from feedmill.llm import packing
 from feedmill.llm.queries import PACKING_TOKENIZER, tokenizer_file
-from tests.llm.conftest import ODD_ROWS, prose, with_clashing_columns
+from tests.llm.samples import ODD_ROWS, prose, with_clashing_columns
 from tests.support import assert_same_rows, values
 
 PIECE_TYPES = "doc_id long, start long, length long"

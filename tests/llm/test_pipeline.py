@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from feedmill.llm import queries
 from feedmill.storage.scratch import materialize
-from tests.llm.conftest import prose
+from tests.llm.samples import prose
 from tests.support import values
 
 

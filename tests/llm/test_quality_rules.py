@@ -7,7 +7,7 @@ import pytest
 
 from feedmill.llm import quality_rules, quantile_sketch
 from tests.llm import brute_force
-from tests.llm.conftest import DOCUMENT_TYPES, ODD_ROWS, prose
+from tests.llm.samples import DOCUMENT_TYPES, ODD_ROWS, prose
 from tests.support import assert_same_rows, values
 
 

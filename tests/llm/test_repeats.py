@@ -6,7 +6,7 @@ import pytest
 
 from feedmill.llm import repeats
 from tests.llm import brute_force
-from tests.llm.conftest import LONG_TEXT, ODD_ROWS, prose
+from tests.llm.samples import LONG_TEXT, ODD_ROWS, prose
 from tests.support import values
 
 

@@ -7,7 +7,7 @@ from tokenizers import Tokenizer, models
 from feedmill.llm import token_counts
 from feedmill.llm.token_counts import Vocabulary
 from tests.llm import brute_force
-from tests.llm.conftest import ODD_ROWS
+from tests.llm.samples import ODD_ROWS
 from tests.support import values
 
 PIECES = st.sets(st.text("abé", min_size=1, max_size=5), max_size=25)

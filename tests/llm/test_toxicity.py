@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from feedmill.llm import recurrent, toxicity, toxicity_model
-from tests.llm.conftest import LONG_TEXT, ODD_ROWS, prose, with_clashing_columns
+from tests.llm.samples import LONG_TEXT, ODD_ROWS, prose, with_clashing_columns
 from tests.support import values
 
 INSULTS = ["zorkwit", "zorkwits", "zorkwitted", "blargface"]

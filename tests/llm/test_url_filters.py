@@ -9,7 +9,7 @@ from feedmill.llm import url_filters
 from feedmill.llm.queries import SITE_RULES
 from feedmill.llm.url_filters import ALLOW, BLOCK, Rule
 from tests.llm import brute_force
-from tests.llm.conftest import with_clashing_columns
+from tests.llm.samples import with_clashing_columns
 from tests.support import values
 
 

@@ -39,6 +39,12 @@ def row_key() -> Column:
     return F.unhex(F.md5(F.concat(utf8(F.col("doc_id").cast("string")), F.lit(b":"), utf8("text"))))
 
 
+def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose ``row_key`` is not in a stored one-column table."""
+    key = unused_name(docs, "doc")
+    return docs.join(keys.toDF(key), row_key() == F.col(key), "left_anti")
+
+
 def quoted(name: str) -> Column:
     """The column of exactly this name, which may hold dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import LongType, StructField, StructType
 
-from feedmill.llm.columns import row_key, struct_array, unused_name, utf8
+from feedmill.llm.columns import row_key, struct_array, utf8, without_rows
 from feedmill.llm.runs import bounds_of, owners_of, ranges, rolling_hashes
 from feedmill.llm.words import ALPHANUMERIC, Words, chunked_batches
 from feedmill.operators.joins import look_up, salted_look_up
@@ -75,9 +75,8 @@ def contamination(docs: DataFrame, items: DataFrame, rule: Rule = Rule()) -> Dat
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, unchanged."""
-    key = unused_name(docs, "doc")
-    spoiled = _report(docs, items, rule).where("contaminated").select(F.col("doc").alias(key))
-    return docs.join(materialize(spoiled.distinct()), row_key() == F.col(key), "left_anti")
+    spoiled = _report(docs, items, rule).where("contaminated").select("doc")
+    return without_rows(docs, materialize(spoiled.distinct()))
 
 
 def _report(docs: DataFrame, items: DataFrame, rule: Rule) -> DataFrame:

@@ -17,7 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm import quantile_sketch
-from feedmill.llm.columns import over_texts, struct_array, unused_name, with_fields
+from feedmill.llm.columns import (
+    over_texts,
+    row_key,
+    struct_array,
+    unused_name,
+    with_fields,
+    without_rows,
+)
 from feedmill.llm.runs import combine, covered, owners_of, rolling_hashes, run_sums
 from feedmill.llm.words import Words
 from feedmill.operators.joins import join_nulls_equal, salted_look_up
@@ -145,6 +152,15 @@ def judge(docs: DataFrame, reach: float = REACH, min_group: int = MIN_GROUP) ->
     return apply_fences(measured, fences)
 
 
+def drop_low_quality(
+    docs: DataFrame, reach: float = REACH, min_group: int = MIN_GROUP
+) -> DataFrame:
+    """The rows that ``judge`` keeps, unchanged."""
+    keyed = docs.select("doc_id", "text", *GROUP, row_key().alias("doc"))
+    rejected = judge(keyed, reach, min_group).where("NOT kept").select("doc")
+    return without_rows(docs, materialize(rejected.distinct()))
+
+
 def _count(texts: list[bytes]) -> pa.Array:
     words = Words(texts)
     hashes = combine(words.hashes(), owners_of(words.counts).view(np.uint64))

@@ -10,8 +10,7 @@ multiple of ``b``, and does so in each of its copies. The search therefore has t
 
 Both steps ask which keys occur twice, and neither pairs up occurrences. A chunk of text settles
 its own repeats and sends each key once, so a passage in a third of all documents is no hot key.
-Extensions are compared by 64 bits within a shard that a second hash picks. Shards keep their size
-as the corpus grows, so one extension in about 10^12 is taken for another.
+Extensions are compared by 128-bit digests of their words, so that their text need not travel.
 """
 
 from collections.abc import Callable, Iterator
@@ -25,15 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm.columns import row_key, struct_array, unused_name, utf8
-from feedmill.llm.runs import (
-    bounds_of,
-    combine,
-    covered,
-    owners_of,
-    rolling_hashes,
-    run_starts,
-    run_sums,
-)
+from feedmill.llm.runs import combine, covered, owners_of, rolling_hashes, run_starts, run_sums
 from feedmill.llm.words import Words, chunked_batches, chunks
 from feedmill.session import shuffle_tasks
 from feedmill.storage.scratch import materialize_and_free
@@ -46,11 +37,16 @@ REDUCED_BYTES = 3 * 2**20
 
 # Where a keyed window lies: its document's row key and its first word.
 PLACE = np.dtype([("doc", "<u8", 2), ("position", "<i4")])
+PROBE_KEY, EXTENSION_KEY = np.dtype("<u4"), np.dtype("S16")
 
 
 class Keyed(NamedTuple):
-    """Hashed windows. The first ``len(places)`` want to know if they recur; the rest only probe."""
+    """Hashed windows. The first ``len(places)`` want to know if they recur; the rest only probe.
 
+    Of each window's digest, the route picks a shard and the key is what is sent there.
+    """
+
+    digests: np.ndarray
     routes: np.ndarray
     keys: np.ndarray
     places: np.ndarray
@@ -100,11 +96,11 @@ def _with_spans(docs: DataFrame, name: str, min_words: int, shard_bytes: int) ->
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = max(shuffle_tasks(docs), -(-size // shard_bytes))
 
-    hits = _recurring(texts, partial(_blocks_and_probes, block), block, np.uint32, shards)
+    hits = _recurring(texts, partial(_blocks_and_probes, block), block, PROBE_KEY, shards)
     anchored = texts.join(materialize_and_free(hits), "doc")
     extend = partial(_extensions, block, min_words)
     key = unused_name(docs, "doc")
-    spans = _recurring(anchored, extend, min_words, np.uint64, shards)
+    spans = _recurring(anchored, extend, min_words, EXTENSION_KEY, shards)
     spans = materialize_and_free(spans.toDF(key, name))
     return docs.join(spans, row_key() == F.col(key), "left").drop(key)
 
@@ -115,7 +111,8 @@ def _blocks_and_probes(block: int, batch: pa.RecordBatch) -> Keyed:
     aligned = (starts - words.bounds[words.text_of(starts)]) % block == 0
     blocks_first = np.concatenate([starts[aligned], starts[~aligned]])
     hashes = rolling_hashes(words.hashes(), block)[blocks_first]
-    return Keyed(hashes >> 32, hashes.astype(np.uint32), _places(batch, words, starts[aligned]))
+    places = _places(batch, words, starts[aligned])
+    return Keyed(hashes, hashes >> 32, hashes.astype(PROBE_KEY), places)
 
 
 def _extensions(block: int, min_words: int, batch: pa.RecordBatch) -> Keyed:
@@ -126,11 +123,9 @@ def _extensions(block: int, min_words: int, batch: pa.RecordBatch) -> Keyed:
     rightmost = np.minimum(end - block, words.bounds[text + 1] - min_words)
     starts = np.flatnonzero(covered(len(words), leftmost, np.maximum(rightmost + 1, leftmost)))
     hashes = words.hashes()
-    return Keyed(
-        rolling_hashes(hashes, min_words)[starts] >> 32,
-        rolling_hashes(combine(hashes, hashes), min_words)[starts],
-        _places(batch, words, starts),
-    )
+    halves = [rolling_hashes(own, min_words)[starts] for own in (hashes, combine(hashes, hashes))]
+    digests = np.stack(halves, axis=1).view(EXTENSION_KEY).ravel()
+    return Keyed(digests, halves[0] >> 32, digests, _places(batch, words, starts))
 
 
 def _places(batch: pa.RecordBatch, words: Words, starts: np.ndarray) -> np.ndarray:
@@ -145,7 +140,7 @@ def _recurring(
     texts: DataFrame,
     keyed: Callable[[pa.RecordBatch], Keyed],
     width: int,
-    key_type: type,
+    key_type: np.dtype,
     shards: int,
 ) -> DataFrame:
     """Per ``doc``, the ``spans`` covered by placed windows of ``width`` whose key occurs again.
@@ -170,7 +165,7 @@ def _recurring(
 
 def _questions(keyed: Keyed, shards: int) -> pa.RecordBatch:
     """Each different key of a chunk once, and the places that the chunk has settled itself."""
-    kept, repeated = _first_occurrences(combine(keyed.routes, keyed.keys))
+    kept, repeated = _first_occurrences(keyed.digests)
     asking = np.flatnonzero(~repeated[: len(keyed.places)])
     kept[asking] = False
     found = keyed.places[repeated[: len(keyed.places)]]
@@ -202,7 +197,7 @@ def _parcels(shards: int, **contents: tuple[np.ndarray, np.ndarray]) -> pa.Recor
 def _first_occurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Flags for one occurrence of each key, and for all occurrences of the keys that repeat."""
     order = np.argsort(keys)
-    again = np.flatnonzero(np.diff(keys[order]) == 0) + 1
+    again = np.flatnonzero(keys[order[1:]] == keys[order[:-1]]) + 1
     kept, repeated = np.ones(len(keys), bool), np.zeros(len(keys), bool)
     kept[order[again]] = False
     repeated[order[again]] = repeated[order[again - 1]] = True
@@ -210,7 +205,7 @@ def _first_occurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _answers(
-    key_type: type, shards: int, batches: Iterator[pa.RecordBatch]
+    key_type: np.dtype, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Probe a shard's index as the parcels come in, holding each different key only once."""
     seen = indexed = np.empty(0, key_type)
@@ -222,7 +217,8 @@ def _answers(
         seen = np.concatenate([seen, arrived, _unpacked(batch["probes"], key_type)])
         seen.sort()
         again = np.flatnonzero(seen[1:] == seen[:-1])
-        hit = pc.is_in(pa.array(indexed), pa.array(seen[again])).to_numpy(zero_copy_only=False)
+        recurring = seen[again]
+        hit = recurring.searchsorted(indexed, "right") > recurring.searchsorted(indexed)
         found = np.concatenate([places[hit], _unpacked(batch["found"], PLACE)])
         yield _parcels(shards, found=(found, found["doc"][:, 0]))
         seen, indexed, places = np.delete(seen, again), indexed[~hit], places[~hit]

@@ -1,12 +1,13 @@
 """The stages of the corpus pipeline, one by one on planted cases and odd rows, and end to end."""
 
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from feedmill.llm import queries
 from feedmill.storage.scratch import materialize
 from tests.llm.samples import prose
-from tests.support import values
+from tests.support import assert_same_rows, values
 
 
 def stage_results(spark, docs, folder) -> list:
@@ -46,6 +47,20 @@ def test_a_stage_takes_odd_rows(spark, generated_dir, odd_documents, name, doc_i
     assert values(result.where("start = 0") if name == "packing" else result, "doc_id") == doc_ids
 
 
+@pytest.mark.parametrize("name", ["simhash_near_dedup", "substring_dedup", "packing"])
+def test_tasks_that_fail_halfway_change_no_result(spark, data_root, name):
+    def failing_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+
+    stage, folder = dict(corpus_pipeline.STAGES)[name], str(data_root / "sf0.001")
+    docs = queries.read_table(spark, folder, "documents")
+    flaky = docs.repartition(3).mapInArrow(failing_once, docs.schema)
+    assert_same_rows(stage(spark, flaky, folder), stage(spark, docs, folder))
+
+
 def test_no_documents_give_no_sequences(spark, generated_dir, documents):
     assert values(stage_results(spark, documents(), generated_dir)[-1]) == []
 

@@ -51,4 +51,5 @@ def test_odd_rows(odd_documents):
     )
     kept = [(doc_id, "mine") for doc_id in (None, None, 5, 7, 7, 7)]
     assert values(judged.where("kept"), "doc_id", "fences") == kept
+    assert values(quality_rules.drop_low_quality(odd_documents), "doc_id", "kept") == kept
     assert values(quality_rules.judge(odd_documents.limit(0))) == []

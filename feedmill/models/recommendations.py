@@ -1,8 +1,9 @@
 """Which products to offer each customer next.
 
 A product's score for a customer is the highest of its overall popularity and its affinities to
-all the products that the customer has bought. Affinity is learned from neighbours in purchase
-histories, so there are two pairs per purchase rather than all pairs of a history.
+all the products that the customer has bought, each weighted by how much they like it. Affinity is
+learned from neighbours in purchase histories, so there are two pairs per purchase rather than all
+pairs of a history.
 """
 
 from datetime import date
@@ -34,12 +35,13 @@ def recommend(sales: DataFrame, cutoff: date, offers: int = 10) -> DataFrame:
     history = materialize(_histories(sales, cutoff))
     buyers = materialize(history.groupBy("product_id").agg(F.count("*").alias("buyers")))
     affinities = materialize(_affinities(history, buyers))
-    owned = history.select("customer_id", "product_id")
-    liked = salted_look_up(owned, affinities, ["product_id"], spread_by="customer_id")
+    liked = salted_look_up(history, affinities, ["product_id"], spread_by="customer_id")
+    liking = F.sqrt(F.col("lines") / F.col("bought_overall")).alias("liking")
+    related = liked.select("customer_id", liking, F.inline("entries"))
     candidates = [
-        liked.select("customer_id", F.inline("entries")),
+        related.selectExpr("customer_id", "product_id", "liking * score AS score"),
         _popular(history, buyers, offers),
-        owned.withColumn("owned", F.lit(True)),
+        history.select("customer_id", "product_id", F.lit(True).alias("owned")),
     ]
     scores = (
         stack(candidates)
@@ -60,9 +62,12 @@ def _histories(sales: DataFrame, cutoff: date) -> DataFrame:
     They are numbered range by range, so the walk-in account's history is shared among tasks.
     """
     bought = purchases(sales).where(F.col("sale_date") < cutoff)
-    latest = bought.groupBy("customer_id", "product_id").agg(F.max("sale_date").alias("day"))
+    products = bought.groupBy("customer_id", "product_id").agg(
+        F.max("sale_date").alias("day"), F.count("*").alias("lines")
+    )
     order = [F.col("day"), F.xxhash64("customer_id", "product_id"), F.col("product_id")]
-    return running_totals(latest, order, {"step": F.lit(1)}, within=["customer_id"]).drop("day")
+    amounts = {"step": F.lit(1), "bought": F.col("lines")}
+    return running_totals(products, order, amounts, ["customer_id"]).drop("day", "bought")
 
 
 def _affinities(history: DataFrame, buyers: DataFrame) -> DataFrame:

@@ -95,14 +95,18 @@ def follow(bronze: Namespace, feed: Feed) -> Source:
 
 def prepare(table: Table, schema: StructType, partition_by: str, *sources: Source) -> None:
     """Create a table that is derived from the sources; empty it if their history has changed."""
-    if table.tags().get(HISTORY_TAG) != _history(sources):
-        table.clear(schema, {HISTORY_TAG: _history(sources)}, partition_by)
+    history = " ".join(source.history for source in sources)
+    if table.tags().get(HISTORY_TAG) != history:
+        table.clear(schema, {HISTORY_TAG: history}, partition_by)
 
 
 def start_job(
     sources: Sequence[Source], handle: Callable[..., None], table: Table, options: StreamOptions
 ) -> StreamingQuery:
-    """Start calling ``handle`` with each batch's id and its Bronze rows from each source."""
+    """Start calling ``handle`` with each batch's id and its Bronze rows from each source.
+
+    Progress is saved in the target table's folder, and starts afresh when the table is emptied.
+    """
     events = stack(s.events.withColumn("source", F.lit(at)) for at, s in enumerate(sources))
 
     def split(batch: DataFrame, batch_id: int) -> None:
@@ -110,7 +114,7 @@ def start_job(
         rows = [s.rows(own.select(s.events.columns)) for s, own in zip(sources, own_events)]
         handle(batch_id, *rows)
 
-    return start_batches(events, split, f"{table.path}/progress-{_history(sources)}", options)
+    return start_batches(events, split, f"{table.path}/progress-{table.version().base}", options)
 
 
 def start_batches(
@@ -133,7 +137,3 @@ def has_batch(table: Table, batch_id: int) -> bool:
     if stored > batch_id:
         raise RuntimeError(f"{table.name} holds batch {stored}, but its saved progress is lost")
     return stored == batch_id
-
-
-def _history(sources: Sequence[Source]) -> str:
-    return "-".join(source.history for source in sources)

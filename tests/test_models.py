@@ -171,7 +171,7 @@ def test_customer_with_nearly_everything_is_offered_the_rest(spark):
 
 def test_the_least_bought_product_of_a_history_still_leads_to_an_offer(spark):
     rows = [sale(customer_id=f"C{n}", product_id=name) for n in range(9) for name in ("INK", "PEN")]
-    rows += [sale(customer_id=f"D{n}", product_id=f"P{n % 20}") for n in range(400)]
+    rows += [sale(customer_id=f"D{n}", product_id=f"P{n % 200}") for n in range(2400)]
     rows += [sale(customer_id="me", product_id=f"P{n % 8}", quantity=str(n)) for n in range(1, 40)]
     rows += [sale(customer_id="me", product_id="PEN", sale_date="2023-01-01")]
     sales = silver.valid_sales(silver.sales(bronze_frame(spark, SALES, rows)))

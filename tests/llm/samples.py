@@ -14,8 +14,9 @@ CLASHING_NAMES = (
 
 
 def prose(seed: int, words: int) -> str:
+    """Words of five letters, from an alphabet that cannot spell an insult by chance."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices("aeioulnrst", k=5)) for _ in range(words))
+    return " ".join("".join(chance.choices("aeubfgkvyz", k=5)) for _ in range(words))
 
 
 def with_clashing_columns(rows):

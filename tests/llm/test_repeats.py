@@ -5,14 +5,23 @@ import random
 import pytest
 
 from feedmill.llm import repeats
+from feedmill.session import session_settings
 from tests.llm import brute_force
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, prose
 from tests.support import values
 
 
-@pytest.mark.parametrize("min_words", [1, 2, 6, 7])
-def test_exactly_the_repeated_windows_go(documents, monkeypatch, min_words):
+@pytest.fixture
+def tiny_portions(spark, monkeypatch):
+    """Make a few short texts pass through as many chunks and batches as a large corpus does."""
     monkeypatch.setattr(repeats, "REDUCED_BYTES", 200)
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 300)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        yield
+
+
+@pytest.mark.parametrize("min_words", [1, 2, 6, 7])
+def test_exactly_the_repeated_windows_go(documents, tiny_portions, min_words):
     chance = random.Random(min_words)
     vocabulary = ["a", "b", "A", "é"] if min_words > 2 else [*map(str, range(900 // min_words**4))]
     texts = [" ".join(chance.choices(vocabulary, k=chance.randrange(30))) for _ in range(80)]

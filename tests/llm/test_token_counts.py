@@ -43,7 +43,7 @@ def test_word_piece_files_are_read(tmp_path):
 
 
 def test_odd_rows(odd_documents):
-    vocabulary = Vocabulary([*"aeioulnrs", "xx"], [*"aeioulnrst", "x", "xxx", "st"])
+    vocabulary = Vocabulary([*"aeubfgkvy", "xx"], [*"aeubfgkvyz", "x", "xxx", "yz"])
     expected = []
     for row in ODD_ROWS:
         pieces = [greedy_pieces(vocabulary, word) for word in brute_force.words(row[1])]

@@ -12,7 +12,6 @@ import os
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from itertools import chain, repeat
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -42,11 +41,13 @@ def cut_into_pieces(
     unsigned 32-bit values. A document that fits a sequence is never cut. A null or empty text is
     the one id ``end_id``. Every row is a document, also if it is repeated or its id is null.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    # A worker keeps a broadcast value for all its tasks. A tokenizer built anew in each task would
+    # leave its native cache behind every time.
+    shared = docs.sparkSession.sparkContext.broadcast(_load_tokenizer(tokenizer_path))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition.value)
-        for batch in chunked_batches(batches, 4 * 2**20):
+        encoder = _Encoder(*shared.value)
+        for batch in chunked_batches(batches, 2 * 2**20):
             ids, counts = encoder.encode(batch["text"].to_pylist())
             ids = np.insert(ids, np.cumsum(counts), end_id)
             yield _pieces(batch["doc_id"], ids, counts + 1, capacity)
@@ -198,26 +199,35 @@ def _pieces(
     )
 
 
+def _load_tokenizer(path: str) -> tuple[Tokenizer, int | None]:
+    """The tokenizer and, if it drops white space, the id of a token that was added for a space."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    sample = " One two,\t3 \n\n(four)\r\v\fit's  "
+    whole, *parts = (_ids(tokenizer, text) for text in (sample, *sample.split()))
+    if whole != list(chain(*parts)):
+        return tokenizer, None
+    tokenizer.add_tokens([AddedToken(" ", normalized=False)])
+    return tokenizer, tokenizer.token_to_id(" ")
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
 class _Encoder:
-    """Encodes texts; each different word only once if the tokenizer drops white space."""
+    """Encodes texts. Given a ``gap_id`` to mark where words end, it encodes each word only once."""
 
-    def __init__(self, definition: str):
+    def __init__(self, tokenizer: Tokenizer, gap_id: int | None):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        sample = " One two,\t3 \n\n(four)\r\v\fit's  "
-        self._by_word = self._ids([sample])[0] == list(chain(*self._ids(sample.split())))
-        if self._by_word:
-            # A space becomes a token of its own, which marks where one word's ids end.
-            self._tokenizer.add_tokens([AddedToken(" ", normalized=False)])
-            self._gap_id = self._tokenizer.token_to_id(" ")
+        self._tokenizer, self._gap_id = tokenizer, gap_id
         self._forget()
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many belong to each text."""
-        if not self._by_word:
-            encoded = [self._ids([text.decode(errors="replace")])[0] for text in texts]
+        if self._gap_id is None:
+            encoded = [_ids(self._tokenizer, text.decode(errors="replace")) for text in texts]
             counts = np.fromiter(map(len, encoded), np.int64)
             return np.fromiter(chain.from_iterable(encoded), np.uint32), counts
         words = Words(texts)
@@ -238,7 +248,7 @@ class _Encoder:
 
         firsts = range(0, len(new), WORDS_PER_CALL)
         lines = (b" ".join(new[first : first + WORDS_PER_CALL]) for first in firsts)
-        encoded = (self._ids([line.decode(errors="replace") + " "])[0] for line in lines)
+        encoded = (_ids(self._tokenizer, line.decode(errors="replace") + " ") for line in lines)
         ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
         gaps = ids == self._gap_id
         ends = len(self._known_ids) + np.flatnonzero(gaps) - np.arange(len(new))
@@ -249,7 +259,3 @@ class _Encoder:
     def _forget(self) -> None:
         self._known: dict[bytes, int] = {}
         self._known_ids, self._bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]

@@ -7,9 +7,9 @@ records AS (
     SELECT * REPLACE (
         if(email IN (FROM placeholders), NULL, email) AS email,
         if(replace(phone, phone[1], '') = '-', NULL, phone) AS phone,
-        if(customer_name ~ '[\s\v\pZ]*', NULL, customer_name) AS customer_name,
-        if(city ~ '[\s\v\pZ]*', NULL, city) AS city,
-        if(loyalty_tier ~ '[\s\v\pZ]*', NULL, loyalty_tier) AS loyalty_tier
+        if(regexp_full_match(customer_name, '[\s\v\pZ]*'), NULL, customer_name) AS customer_name,
+        if(regexp_full_match(city, '[\s\v\pZ]*'), NULL, city) AS city,
+        if(regexp_full_match(loyalty_tier, '[\s\v\pZ]*'), NULL, loyalty_tier) AS loyalty_tier
     )
     FROM silver_customers
     JOIN customer_identity_clusters USING (customer_id)

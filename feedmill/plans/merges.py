@@ -94,18 +94,25 @@ def upsert_customers(table: Table, delivery: DataFrame, tags: Tags | None = None
     return _store(table, batch, matches, key, "unchanged", tags)
 
 
-def restate_daily_revenue(sales: Table, daily_revenue: Table, delivery: DataFrame) -> DataFrame:
+def restate_days(sales: Table, daily_revenue: Table, delivery: DataFrame) -> None:
     """Merge a delivery into Silver sales and recompute just the days that it mentions.
 
     All of those days are recomputed, not only the ones whose sales changed, so repeating the job
-    repairs a run that stopped between the two tables. Returns every day with the revenue it had
-    before and a ``day_status`` of "new", "restated" or "unchanged".
+    repairs a run that stopped between the two tables.
+    """
+    days = sales.partitions_of(merge_sales(sales, delivery).batch)
+    touched = silver.valid_sales(sales.read(only=days))
+    upsert(daily_revenue, gold.daily_revenue(touched), ["sale_date"])
+
+
+def restate_daily_revenue(sales: Table, daily_revenue: Table, delivery: DataFrame) -> DataFrame:
+    """``restate_days``, returning every day with the revenue that it had before.
+
+    Its ``day_status`` is "new", "restated" or "unchanged".
     """
     figures = F.struct(*gold.FIGURES["sale_date"])
     before = daily_revenue.read().select("sale_date", figures.alias("before"))
-    merge = merge_sales(sales, delivery)
-    touched = silver.valid_sales(sales.read(only=sales.partitions_of(merge.batch)))
-    upsert(daily_revenue, gold.daily_revenue(touched), ["sale_date"])
+    restate_days(sales, daily_revenue, delivery)
     status = (
         F.when(F.isnull("before"), "new")
         .when(F.col("before") == figures, "unchanged")

@@ -1,15 +1,14 @@
 """Silver sales and the sales-based Gold tables, kept current from a stream of Bronze rows.
 
 Copies of a sale can arrive many months apart, so each batch is reduced to its distinct sales and
-matched against those days of one stored Silver table. Stored totals then take up the difference,
-and the Gold rows that the batch mentions are replaced. Every step can be repeated without harm,
-which makes a restart safe.
+matched against those days of one stored Silver table. Those days are summed again; the totals of
+products and customers take up the difference. The Gold rows that the batch mentions are then
+replaced. Every step can be repeated without harm, which makes a restart safe.
 
 The jobs share the Silver table and the totals, so those that run at the same time must run in one
 application, where they take turns.
 """
 
-from collections.abc import Callable
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -43,7 +42,14 @@ def keep_daily_revenue(
     sales: Source, state: Namespace, table: Table, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Upsert the days that each batch changes, however old they are."""
-    return _keep_totals(sales, state, table, options, "sale_date", lambda days: days)
+
+    def handle(_: int, batch: DataFrame) -> None:
+        with _turn:
+            merges.restate_days(state.table(LIVE_SALES), table, batch)
+
+    schema = _no_totals(sales, state, "sale_date").schema
+    prepare(table, schema, by_key(state.spark, ["sale_date"]), sales)
+    return start_job([sales], handle, table, options)
 
 
 def keep_product_performance(
@@ -54,11 +60,15 @@ def keep_product_performance(
     options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
     """Upsert the products that each batch changes, described by the stored inventory."""
+    key = ["product_id"]
 
-    def describe(products: DataFrame) -> DataFrame:
-        return gold.product_performance(products, inventory.read())
+    def handle(_: int, batch: DataFrame) -> None:
+        changed = gold.totals_of(state.table(LIVE_TOTALS), _absorb(batch, state).select(key))
+        upsert(table, gold.product_performance(changed, inventory.read()), key)
 
-    return _keep_totals(sales, state, table, options, "product_id", describe)
+    schema = gold.product_performance(_no_totals(sales, state, *key), inventory.read()).schema
+    prepare(table, schema, by_key(state.spark, key), sales)
+    return start_job([sales], handle, table, options)
 
 
 def keep_customer_summary(
@@ -90,23 +100,6 @@ def keep_customer_summary(
     return start_job([sales, records], handle, table, options)
 
 
-def _keep_totals(
-    sales: Source,
-    state: Namespace,
-    table: Table,
-    options: StreamOptions,
-    grain: str,
-    finish: Callable[[DataFrame], DataFrame],
-) -> StreamingQuery:
-    def handle(_: int, batch: DataFrame) -> None:
-        changed = _absorb(batch, state).select(grain)
-        upsert(table, finish(gold.totals_of(state.table(LIVE_TOTALS), changed)), [grain])
-
-    schema = finish(_no_totals(sales, state, grain)).schema
-    prepare(table, schema, by_key(state.spark, [grain]), sales)
-    return start_job([sales], handle, table, options)
-
-
 def _absorb(batch: DataFrame, state: Namespace) -> DataFrame:
     """Merge Bronze sales into the shared table and totals; returns the valid ones among them."""
     with _turn:

@@ -3,6 +3,7 @@
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark import TaskContext
@@ -198,14 +199,16 @@ def test_stream_stores_an_interrupted_batch_once(lakehouse, deliver_rows, publis
     assert values(lakehouse.silver.read(sales.LIVE_SALES), "quantity") == [None, 1, 3]
 
 
-@pytest.mark.parametrize("step", [sales.LIVE_SALES, sales.LIVE_TOTALS, "daily_revenue"])
-def test_revenue_stream_survives_a_stop_after_any_table(lakehouse, feed_stream, step):
-    job, table = sales.keep_daily_revenue, lakehouse.gold.table("daily_revenue")
+@pytest.mark.parametrize("step", [sales.LIVE_SALES, sales.LIVE_TOTALS, "products"])
+def test_product_stream_survives_a_stop_after_any_table(spark, lakehouse, feed_stream, step):
+    inventory, table = lakehouse.silver.table("inventory"), lakehouse.gold.table("products")
+    inventory.overwrite(silver.inventory(bronze_frame(spark, INVENTORY, [report()])))
+    job = partial(sales.keep_product_performance, inventory=inventory)
     feed_stream(job, SALES, table, sale(sale_id="S5"))
     with power_cut(step, published=True):
-        feed_stream(job, SALES, table, sale(), sale(quantity="2"))
+        feed_stream(job, SALES, table, sale(), sale(quantity="2", unit_price="6"))
     feed_stream(job, SALES, table)
-    assert values(table.read()) == [(date(2024, 3, 9), 30, 2, 3, 15)]
+    assert values(table.read()) == [("PRD-1", "Oak Ladle", "Kitchen", 3, 22, 8, 4, 50)]
 
 
 def test_quality_windows_count_an_interrupted_batch_once(lakehouse, deliver_rows):

@@ -2,9 +2,10 @@
 
 Fingerprints within ``r`` bits agree on at least ``k`` of any ``r + k`` blocks of bits, so the
 index is sharded by the values of every choice of ``k`` blocks and no link crosses shards. Spark
-sorts each shard by Gray rank and cuts it into pages, however large it is. Pages are the top nodes
-of the index: two are only brought together if the bits that each shares within itself allow a
-match. A task reports which fingerprints it connected, never all pairs.
+sorts each shard by Gray rank and cuts it into pages, however large it is. Spark searches the levels
+of the index above the pages, and brings two pages together only if the bits that each shares within
+itself allow a match. A task searches the levels below, and reports which fingerprints it connected,
+never all pairs.
 """
 
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ from feedmill.llm.runs import owners_of, ranges, run_starts
 from feedmill.llm.words import LOWER_CASE, Words
 from feedmill.operators.components import component_roots
 from feedmill.operators.joins import salted_look_up
+from feedmill.operators.ranking import running_totals
 from feedmill.session import shuffle_tasks
 from feedmill.storage.scratch import materialize
 
@@ -33,6 +35,9 @@ HASH_SEED = 42
 PAGE_SIZE = 2048
 MOST_KEY_BLOCKS = 3
 
+# A node above the pages has up to 2 ** BRANCH_BITS children.
+BRANCH_BITS = 4
+
 # The bits of each byte value, lowest first.
 _BYTE_BITS = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
@@ -101,7 +106,7 @@ def link_fingerprints(
         .sortWithinPartitions("shard", "rank")
         .mapInArrow(
             lambda batches: (_pages(batch, page_size) for batch in batches),
-            "shard long, page long, mask long, pattern long, fingerprints array<long>",
+            "shard long, page long, ones long, zeros long, fingerprints array<long>",
         )
     )
     within = pages.select("fingerprints", F.array().cast("array<long>").alias("visitors"))
@@ -163,13 +168,12 @@ def _pages(batch: pa.RecordBatch, page_size: int) -> pa.RecordBatch:
     shard, rank = batch["shard"].to_numpy(), batch["rank"].to_numpy()
     codes = rank ^ (rank.view(np.uint64) >> 1).view(np.int64)
     firsts = run_starts(shard, np.arange(len(shard)) // page_size)
-    ones, zeros = np.bitwise_and.reduceat(codes, firsts), np.bitwise_and.reduceat(~codes, firsts)
     return pa.record_batch(
         {
             "shard": shard[firsts],
             "page": rank[firsts],
-            "mask": ones | zeros,
-            "pattern": ones,
+            "ones": np.bitwise_and.reduceat(codes, firsts),
+            "zeros": np.bitwise_and.reduceat(~codes, firsts),
             "fingerprints": pa.ListArray.from_arrays(np.append(firsts, len(codes)), codes),
         }
     )
@@ -178,21 +182,43 @@ def _pages(batch: pa.RecordBatch, page_size: int) -> pa.RecordBatch:
 def _neighbouring_pages(pages: DataFrame, max_distance: int) -> DataFrame:
     """A page's ``fingerprints`` with, as ``visitors``, those of each later page that may match."""
     heads = pages.drop("fingerprints")
-    known_differences = F.expr("bit_count((a.pattern ^ b.pattern) & a.mask & b.mask)")
-    pairs = (
-        heads.alias("a")
-        .join(heads.alias("b"), "shard")
-        .where((F.col("a.page") < F.col("b.page")) & (known_differences <= max_distance))
-        .select("shard", "a.page", F.col("b.page").alias("visitor"))
-    )
-    contents = pages.select("shard", "page", "fingerprints")
+    heads = running_totals(heads, [F.col("page")], {"node": F.lit(1)}, within=["shard"])
+    heads = materialize(heads.where("node_overall > 1").withColumn("node", F.col("node") - 1))
+    contents = pages.join(heads, ["shard", "page"]).select("shard", "node", "fingerprints")
     return (
-        pairs.join(contents, ["shard", "page"])
-        .join(contents.toDF("shard", "visitor", "visitors"), ["shard", "visitor"])
+        _close_nodes(heads, max_distance)
+        .join(contents.toDF("shard", "one", "fingerprints"), ["shard", "one"])
+        .join(contents.toDF("shard", "other", "visitors"), ["shard", "other"])
         .select("fingerprints", "visitors")
     )
 
 
+def _close_nodes(heads: DataFrame, max_distance: int) -> DataFrame:
+    """``shard``, ``one`` and ``other``: the pairs of pages that their shared bits do not rule out.
+
+    ``heads`` numbers each shard's pages as ``node``, with the ``ones`` and ``zeros`` that all of a
+    page has. Pairs are followed down from the root, and dropped with all that lies below them once
+    they differ too much. Every join is by node, so a crowded shard is shared by all tasks.
+    """
+    last = heads.agg(F.max("node")).first()[0] or 0
+    differences = F.expr("bit_count(one_ones & other_zeros | one_zeros & other_ones)")
+    pairs = heads.where("node = 0").selectExpr("shard", "node AS one", "node AS other")
+    for shift in reversed(range(0, last.bit_length(), BRANCH_BITS)):
+        level = heads.groupBy("shard", F.shiftright("node", shift))
+        level = level.agg(F.bit_and("ones"), F.bit_and("zeros"))
+        for side in ("one", "other"):
+            first = F.shiftleft(side, BRANCH_BITS)
+            children = F.explode(F.sequence(first, first + 2**BRANCH_BITS - 1))
+            nodes = level.toDF("shard", side, f"{side}_ones", f"{side}_zeros")
+            pairs = pairs.withColumn(side, children).join(nodes, ["shard", side])
+        pairs = (
+            pairs.where((F.col("one") <= F.col("other")) & (differences <= max_distance))
+            .select("shard", "one", "other")
+            .repartition(shuffle_tasks(heads), "shard", "one")
+        )
+    return pairs.where("one < other")
+
+
 def _search(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     """Search each page for its visitors, or for its own fingerprints if it has none."""
     for batch in batches:

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feedmill.llm import gray_index, simhash
 from feedmill.operators.components import component_roots
@@ -41,6 +42,17 @@ def test_links_connect_the_same_groups_as_all_pairs(spark, radius, page_size):
     assert [roots.get(code, code) for code in codes.tolist()] == codes[firsts].tolist()
 
 
+def test_a_crowded_shard_is_searched_exactly_and_by_many_tasks(spark):
+    codes = wandering_codes(700, 4)
+    rows = [(9, node, code, ~code) for node, code in enumerate(codes.view(np.int64).tolist())]
+    heads = spark.createDataFrame(rows, "shard long, node long, ones long, zeros long")
+    pairs = simhash._close_nodes(heads, 4).withColumn("task", F.spark_partition_id())
+    found = np.array(values(pairs, "one", "other", "task"))
+    near = np.bitwise_count(codes[:, None] ^ codes) <= 4
+    assert found[:, :2].tolist() == np.argwhere(np.triu(near, 1)).tolist()
+    assert np.bincount(found[:, 2]).max() < len(found) / 2
+
+
 @pytest.mark.parametrize(("count", "shardings"), [(10**6, 5), (10**9, 15), (10**11, 35)])
 def test_four_differing_bits_always_leave_a_shard_in_common(count, shardings):
     masks, chance = simhash._shard_masks(count, 4, simhash.PAGE_SIZE), random.Random(0)

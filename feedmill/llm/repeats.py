@@ -15,6 +15,7 @@ Extensions are compared by 128-bit digests of their words, so that their text ne
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +36,9 @@ MIN_WORDS = 35
 SHARD_BYTES = 12 * 2**20
 REDUCED_BYTES = 3 * 2**20
 
+# The widest shuffle to ask of Spark. A task works through its shards one after the other.
+MOST_TASKS = 100_000
+
 # Where a keyed window lies: its document's row key and its first word.
 PLACE = np.dtype([("doc", "<u8", 2), ("position", "<i4")])
 PROBE_KEY, EXTENSION_KEY = np.dtype("<u4"), np.dtype("S16")
@@ -71,8 +75,8 @@ def remove_repeats(
     row is a document whatever its id, so repeated rows are copies of each other. Other columns
     pass through, and an empty table stays empty.
 
-    One task matches the keys of ``shard_bytes`` of text, with up to fifteen times that in memory.
-    Raise it for a very large corpus, to have fewer tasks.
+    A task matches the keys of ``shard_bytes`` of text at a time, with up to fifteen times that in
+    memory, however large the corpus is.
     """
 
     @F.arrow_udf("struct<text: binary, n_words: long, n_removed: long>")
@@ -154,13 +158,32 @@ def _recurring(
             yield _questions(keyed(batch), shards)
 
     question = "shard int, indexed binary, places binary, probes binary, found binary"
-    return (
-        texts.mapInArrow(ask, question)
-        .repartitionById(shards, "shard")
-        .mapInArrow(partial(_answers, key_type, shards), "shard int, found binary")
-        .repartitionById(shards, "shard")
-        .mapInArrow(partial(_chained, width), "doc binary, spans array<struct<start int, end int>>")
-    )
+    asked = texts.mapInArrow(ask, question)
+    found = _by_shard(asked, shards, partial(_answers, key_type, shards), "shard int, found binary")
+    spans = "doc binary, spans array<struct<start int, end int>>"
+    return _by_shard(found, shards, partial(_chained, width), spans)
+
+
+def _by_shard(
+    parcels: DataFrame,
+    shards: int,
+    handle: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    returns: str,
+) -> DataFrame:
+    """Stream each shard's parcels through ``handle``; shards are dealt evenly to the tasks."""
+
+    def in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (
+            batch[start:end]
+            for batch in batches
+            for start, end in pairwise([*run_starts(batch["shard"].to_numpy()), len(batch)])
+        )
+        for _, own in groupby(parts, key=lambda part: part["shard"][0].as_py()):
+            yield from handle(own)
+
+    tasks = min(shards, MOST_TASKS)
+    dealt = parcels.repartitionById(tasks, F.col("shard") % tasks)
+    return dealt.sortWithinPartitions("shard").mapInArrow(in_turn, returns)
 
 
 def _questions(keyed: Keyed, shards: int) -> pa.RecordBatch:

@@ -31,6 +31,14 @@ def test_exactly_the_repeated_windows_go(documents, tiny_portions, min_words):
     assert 0 < sum(map(len, expected)) < sum(len(text.split()) for text in texts)
 
 
+def test_few_tasks_work_through_many_shards(documents, tiny_portions, monkeypatch):
+    monkeypatch.setattr(repeats, "MOST_TASKS", 3)
+    chance = random.Random(0)
+    texts = [" ".join(chance.choices("abcd", k=chance.randrange(30))) for _ in range(80)]
+    found = values(repeats.remove_repeats(documents(*texts), 6, shard_bytes=5), "doc_id", "text")
+    assert [brute_force.words(text) for _, text in found] == brute_force.words_left(texts, 6)
+
+
 def test_a_repeat_is_found_whole_at_every_alignment_and_a_shorter_one_never(documents):
     texts, expected = [], []
     for lead in range(20):

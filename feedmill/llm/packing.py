@@ -8,29 +8,23 @@ is repeated while its lengths last. Spark then numbers the pieces of each length
 number its slot.
 """
 
-import os
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
 
 from feedmill.llm.columns import quoted, utf8
-from feedmill.llm.runs import bounds_of, owners_of, ranges, run_sums
-from feedmill.llm.words import Words, chunked_batches
+from feedmill.llm.encoding import Encoder, load_vocabulary
+from feedmill.llm.runs import bounds_of, owners_of, ranges
+from feedmill.llm.words import chunked_batches
 from feedmill.storage.scratch import materialize
 
 CAPACITY = 4096
 TOKEN_BYTES = 4
 
-# A task forgets the words that it has tokenised once they are this many.
-REMEMBERED_WORDS = 750_000
-WORDS_PER_CALL = 128
-
 
 def cut_into_pieces(
     docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY
@@ -43,10 +37,10 @@ def cut_into_pieces(
     """
     # A worker keeps a broadcast value for all its tasks. A tokenizer built anew in each task would
     # leave its native cache behind every time.
-    shared = docs.sparkSession.sparkContext.broadcast(_load_tokenizer(tokenizer_path))
+    shared = docs.sparkSession.sparkContext.broadcast(load_vocabulary(tokenizer_path))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(*shared.value)
+        encoder = Encoder(shared.value)
         for batch in chunked_batches(batches, 2 * 2**20):
             ids, counts = encoder.encode(batch["text"].to_pylist())
             ids = np.insert(ids, np.cumsum(counts), end_id)
@@ -197,65 +191,3 @@ def _pieces(
             "ids": pa.Array.from_buffers(pa.binary(), len(doc), buffers),
         }
     )
-
-
-def _load_tokenizer(path: str) -> tuple[Tokenizer, int | None]:
-    """The tokenizer and, if it drops white space, the id of a token that was added for a space."""
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    sample = " One two,\t3 \n\n(four)\r\v\fit's  "
-    whole, *parts = (_ids(tokenizer, text) for text in (sample, *sample.split()))
-    if whole != list(chain(*parts)):
-        return tokenizer, None
-    tokenizer.add_tokens([AddedToken(" ", normalized=False)])
-    return tokenizer, tokenizer.token_to_id(" ")
-
-
-def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-
-class _Encoder:
-    """Encodes texts. Given a ``gap_id`` to mark where words end, it encodes each word only once."""
-
-    def __init__(self, tokenizer: Tokenizer, gap_id: int | None):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer, self._gap_id = tokenizer, gap_id
-        self._forget()
-
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and how many belong to each text."""
-        if self._gap_id is None:
-            encoded = [_ids(self._tokenizer, text.decode(errors="replace")) for text in texts]
-            counts = np.fromiter(map(len, encoded), np.int64)
-            return np.fromiter(chain.from_iterable(encoded), np.uint32), counts
-        words = Words(texts)
-        spellings, places = words.distinct()
-        entries = self._entries(spellings.to_pylist())[places]
-        starts = self._bounds[entries]
-        lengths = self._bounds[entries + 1] - starts
-        return self._known_ids[ranges(starts, lengths)], run_sums(lengths, words.bounds)
-
-    def _entries(self, spellings: list[bytes]) -> np.ndarray:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._forget()
-        entries = np.fromiter(map(self._known.get, spellings, repeat(-1)), np.int64, len(spellings))
-        missing = np.flatnonzero(entries < 0)
-        entries[missing] = len(self._known) + np.arange(len(missing))
-        new = [spellings[place] for place in missing.tolist()]
-        self._known.update(zip(new, entries[missing].tolist()))
-
-        firsts = range(0, len(new), WORDS_PER_CALL)
-        lines = (b" ".join(new[first : first + WORDS_PER_CALL]) for first in firsts)
-        encoded = (_ids(self._tokenizer, line.decode(errors="replace") + " ") for line in lines)
-        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
-        gaps = ids == self._gap_id
-        ends = len(self._known_ids) + np.flatnonzero(gaps) - np.arange(len(new))
-        self._bounds = np.concatenate([self._bounds, ends])
-        self._known_ids = np.concatenate([self._known_ids, ids[~gaps]])
-        return entries
-
-    def _forget(self) -> None:
-        self._known: dict[bytes, int] = {}
-        self._known_ids, self._bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)

@@ -19,8 +19,8 @@ from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit, Sequence
 from feedmill.llm.runs import ranges, run_sums
 from feedmill.llm.words import Words
 
-# A task forgets the words that it has encoded once they are this many.
-REMEMBERED_WORDS = 1_500_000
+# A task forgets the words that it has encoded once they and their ids take this much room.
+REMEMBERED_BYTES = 48 * 2**20
 WORDS_PER_CALL = 128
 
 # A word is looked for in one slot, by its hash. If another has taken that, it is encoded again.
@@ -81,7 +81,7 @@ class Encoder:
 
     def _entries(self, spellings: pa.Array) -> np.ndarray:
         """The number under which each of these different words is remembered."""
-        if len(self._known) > REMEMBERED_WORDS:
+        if self._known.nbytes + self._known_ids.nbytes > REMEMBERED_BYTES:
             self._forget()
         line = pc.binary_join(pa.ListArray.from_arrays([0, len(spellings)], spellings), b" ")
         slots = Words(line.to_pylist()).hashes() % SLOTS

@@ -35,9 +35,10 @@ def test_any_text_gets_the_ids_of_the_tokenizer(name, texts):
     assert_encoded_alike(tokenizer_file(name), texts)
 
 
-@pytest.mark.parametrize("slots", [1, 64, 2**16])
-def test_words_that_share_a_slot_are_not_confused(monkeypatch, slots):
-    monkeypatch.setattr("feedmill.llm.encoding.SLOTS", slots)
+@pytest.mark.parametrize("size", [1, 64, 2**12])
+@pytest.mark.parametrize("limit", ["SLOTS", "REMEMBERED_BYTES"])
+def test_ids_do_not_depend_on_how_much_is_remembered(monkeypatch, limit, size):
+    monkeypatch.setattr(f"feedmill.llm.encoding.{limit}", size)
     vocabulary, tokenizer = loaded(tokenizer_file(PACKING_TOKENIZER))
     encoder = Encoder(vocabulary)
     for text in (f"{prose(seed % 3, 200)} No.{seed}" for seed in range(9)):

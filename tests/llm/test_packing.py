@@ -35,7 +35,7 @@ def test_patterns_leave_no_slack_where_longest_first_would():
 
 @pytest.mark.parametrize("vocabulary", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_documents_come_back_out_of_the_sequences(documents, monkeypatch, vocabulary):
-    monkeypatch.setattr("feedmill.llm.encoding.REMEMBERED_WORDS", 10)
+    monkeypatch.setattr("feedmill.llm.encoding.REMEMBERED_BYTES", 10)
     texts = [prose(n, n) + "\nIt's  É\u0301 2024\u00a0<|endoftext|>!" * (n % 3) for n in range(40)]
     path = tokenizer_file(vocabulary)
     placed = packing.pack(packing.cut_into_pieces(documents(*texts), path, 2, 50), 50)

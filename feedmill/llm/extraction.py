@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from feedmill.llm.columns import over_texts
 from feedmill.llm.html_blocks import (
     BOILERPLATE,
+    CONTENT,
     GROUPING_TAGS,
     NAMED_BOILERPLATE,
     UNMARKED,
@@ -97,16 +98,32 @@ def main_text(html: str, weights: np.ndarray) -> str:
     blocks = text_blocks(html)
     if not blocks:
         return ""
-    odds = np.array(_features(blocks)) @ weights + _markup_odds(blocks)
+    features = np.array(_features(blocks))
+    region_weights = features[:, list(PRIOR_WEIGHTS).index("region_weight")].tolist()
+    odds = features @ weights + _markup_odds(blocks, region_weights)
     ties = [(one, other, round(cost * CAPACITY_SCALE)) for one, other, cost in _ties(blocks)]
     is_content = source_side(np.rint(odds * CAPACITY_SCALE).astype(int).tolist(), ties)
     return "\n\n".join(block.text for block, kept in zip(blocks, is_content) if kept)
 
 
-def _markup_odds(blocks: list[Block]) -> list[float]:
-    clearest = max(block.home.marking for block in blocks)
-    odds = {clearest: CLEAREST_ODDS if clearest > UNMARKED else 0.0} | BOILERPLATE_ODDS
-    return [odds.get(block.home.marking, OUTSIDE_ODDS) for block in blocks]
+def _markup_odds(blocks: list[Block], region_weights: list[float]) -> list[float]:
+    """A headline just before the clearest part belongs to it.
+
+    A part that is only marked as content often holds comments too. If its fullest region has the
+    headline, that region is the story, and the mark says nothing about much smaller ones.
+    """
+    homes = [block.home for block in blocks]
+    clearest = max(home.marking for home in homes)
+    by_marking = {clearest: CLEAREST_ODDS if clearest > UNMARKED else 0.0} | BOILERPLATE_ODDS
+    odds = [by_marking.get(home.marking, OUTSIDE_ODDS) for home in homes]
+    headlines = [at for at, home in enumerate(homes) if home.box_tag == "h1"]
+    headlines = [at for at in headlines if homes[at].marking >= UNMARKED]
+    if all(homes[at].marking != clearest for at in headlines):
+        for at in headlines:
+            odds[at] = max(odds[at : at + 2])
+    elif clearest == CONTENT and any(region_weights[at] == 1 for at in headlines):
+        return [own if weight > 0.5 else min(own, 0.0) for own, weight in zip(odds, region_weights)]
+    return odds
 
 
 def _features(blocks: list[Block]) -> list[list[float]]:

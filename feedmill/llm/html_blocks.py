@@ -40,10 +40,17 @@ BOILERPLATE_NAMES = frozenset(
     "widget".split()
 )
 COMMENT_NAMES = frozenset("comment comments discussion replies reply respond responses".split())
-CONTENT_NAMES = frozenset("article content entry main post prose story".split())
+OVERLAY_NAMES = frozenset("consent cookie cookies modal popup".split())
+STORY_NAMES = frozenset("article entry post story".split())
+CONTENT_NAMES = STORY_NAMES | {"content", "main", "prose"}
 # Class names such as "has-sidebar" describe the layout around the element, not the element.
 LAYOUT_NAME = re.compile(r"(?:has|with|no|tag|category)[-_]|.*[-_](?:open|closed|enabled)$")
 
+# A wrapper is marked as boilerplate but holds the story, which has at least this many characters.
+# The page is read again for each one found, up to this many times.
+LEAST_STORY_CHARS = 200
+MOST_WRAPPERS = 3
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     rf"|<(?P<raw>{'|'.join(RAW_TEXT_TAGS)})(?=[\s/>]).*?(?:</(?P=raw)\b[^>]*>?|\Z)"
@@ -61,7 +68,8 @@ class Element(NamedTuple):
     """An open element, with what it inherits.
 
     ``boxes`` numbers its nearest block elements, and ``containers`` those that do more than group
-    the items of a list, the cells of a table or the like.
+    the items of a list, the cells of a table or the like. ``part`` numbers the element from which
+    it has its ``marking``.
     """
 
     tag: str
@@ -69,6 +77,7 @@ class Element(NamedTuple):
     containers: tuple[int, int, int] = (0, 0, 0)
     box_tag: str = "body"
     marking: int = UNMARKED
+    part: int = 0
     in_link: bool = False
     unseen: bool = False
 
@@ -85,8 +94,57 @@ def text_blocks(html: str) -> list[Block]:
     """The page's blocks in order, with references decoded and white space made single spaces.
 
     Broken markup is read as a browser would, roughly: paragraphs and list items end by themselves,
-    a stray end tag is ignored, and the end of the page closes everything.
+    a stray end tag is ignored, and the end of the page closes everything. Markings that the page
+    as a whole contradicts are corrected.
     """
+    wrappers: set[int] = set()
+    blocks = _read(html, wrappers)
+    while len(wrappers) < MOST_WRAPPERS and (wrapper := _wrapper(blocks)):
+        wrappers.add(wrapper)
+        blocks = _read(html, wrappers)
+    lesser = _lesser_articles(blocks)
+    for number, block in enumerate(blocks):
+        if block.home.part in lesser:
+            blocks[number] = block._replace(home=block.home._replace(marking=NAMED_BOILERPLATE))
+    return blocks
+
+
+def _wrapper(blocks: list[Block]) -> int | None:
+    """A part such as an unclosed menu or a page-wide form, with the headline and most prose."""
+    if any(block.home.marking > UNMARKED for block in blocks):
+        return None
+    prose = _prose_by_part(blocks)
+    needed = max(prose.total() / 2, LEAST_STORY_CHARS)
+    suspects = (home for _, _, home in blocks if home.box_tag == "h1" and home.marking < UNMARKED)
+    return next((home.part for home in suspects if prose[home.part] > needed), None)
+
+
+def _lesser_articles(blocks: list[Block]) -> set[int]:
+    """The teasers and comments among several articles: those without the headline, or the short."""
+    articles = {home.part for _, _, home in blocks if home.marking == ARTICLE}
+    if len(articles) < 2:
+        return set()
+    headlined = {
+        block.home.part
+        for number, (_, link_chars, home) in enumerate(blocks)
+        if home.box_tag == "h1" and home.marking >= UNMARKED and not link_chars
+        for block in blocks[number : number + 2]
+    }
+    if headlined & articles:
+        return articles - headlined
+    prose = _prose_by_part(blocks)
+    longest = max(prose[part] for part in articles | headlined)
+    return {part for part in articles if 2 * prose[part] < longest}
+
+
+def _prose_by_part(blocks: list[Block]) -> Counter:
+    prose = Counter()
+    for text, link_chars, home in blocks:
+        prose[home.part] += len(text) - link_chars
+    return prose
+
+
+def _read(html: str, wrappers: set[int]) -> list[Block]:
     blocks: list[Block] = []
     pieces: list[tuple[str, Element]] = []
     stack, open_tags, position = [Element("")], Counter(), 0
@@ -122,14 +180,14 @@ def text_blocks(html: str) -> list[Block]:
             while tag in ENDED_BY.get(stack[-1].box_tag, ()):
                 close(stack[-1].box_tag)
             if tag not in UNSEEN_TAGS or not match["attributes"].endswith("/"):
-                stack.append(_opened(stack[-1], tag, match["attributes"], position))
+                stack.append(_opened(stack[-1], tag, match["attributes"], position, wrappers))
                 open_tags[tag] += 1
     add_text(html[position:])
     end_block()
     return blocks
 
 
-def _opened(parent: Element, tag: str, written: str, number: int) -> Element:
+def _opened(parent: Element, tag: str, written: str, number: int, wrappers: set[int]) -> Element:
     unseen, names = parent.unseen or tag in UNSEEN_TAGS, set()
     if written and tag not in ("html", "body"):
         given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
@@ -139,24 +197,28 @@ def _opened(parent: Element, tag: str, written: str, number: int) -> Element:
                 names.update(word.lower() for word in _NAME_WORDS(name))
     is_box = tag in BLOCK_TAGS
     is_container = is_box and tag not in GROUPING_TAGS
+    marking = parent.marking if number in wrappers else _marking(parent.marking, tag, names)
+    begins_part = marking != parent.marking or (tag == "article" and marking == ARTICLE)
     return Element(
         tag,
         (number, *parent.boxes[:2]) if is_box else parent.boxes,
         (number, *parent.containers[:2]) if is_container else parent.containers,
         tag if is_box else parent.box_tag,
-        _marking(parent.marking, tag, names),
+        marking,
+        number if begins_part else parent.part,
         parent.in_link or (tag == "a" and "href" in written.lower()),
         unseen,
     )
 
 
 def _marking(inherited: int, tag: str, names: set[str]) -> int:
-    """Boilerplate tags and comments settle all that is inside; names yield to an inner article."""
-    if inherited >= CONTENT and (tag == "header" or "header" in names):
+    """Tags, comments and overlays settle all that is inside; other names yield to an article."""
+    of_story = inherited >= CONTENT or (inherited == UNMARKED and not names.isdisjoint(STORY_NAMES))
+    if of_story and (tag == "header" or "header" in names):
         return ARTICLE if inherited == ARTICLE else UNMARKED
     if inherited == BOILERPLATE or tag in BOILERPLATE_TAGS:
         return BOILERPLATE
-    if tag in BLOCK_TAGS and not names.isdisjoint(COMMENT_NAMES):
+    if tag in BLOCK_TAGS and (names & COMMENT_NAMES or names & OVERLAY_NAMES):
         return BOILERPLATE
     if tag == "main":
         return max(inherited, CONTENT)

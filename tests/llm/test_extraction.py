@@ -18,6 +18,9 @@ STORY = "<h1>{}</h1><p>{}</p><p>{}<p>{}</p><h2>{}</h2><p>{}</p>".format(*PARAGRA
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 NOISE = f"<p>{prose(9, 25)}</p>"
 REMARKS = "".join(f"<div><b>Reader {n}</b><p>{prose(n, 45)}</p></div>" for n in range(10, 18))
+TEASERS = "".join(f"<article><h3><a href=x>More</a></h3>{NOISE}</article>" for _ in range(4))
+POSTS = "".join(f"<article><b>Reader</b><p>{prose(n, 20 * n)}</p></article>" for n in range(9, 13))
+HEADLINE, BODY = STORY[: STORY.index("<p>")], STORY[STORY.index("<p>") :]
 
 LAYOUTS = {
     "semantic tags": f"<header>{NOISE}<nav>{LINKS}</nav></header><main><article>{STORY}"
@@ -31,6 +34,19 @@ LAYOUTS = {
     "all in a form": f'<form id="page"><div>{LINKS}</div><div id="content">{STORY}</div></form>',
     "comments as articles": f'<article>{STORY}<div class="comment-list"><article>{NOISE}</article>'
     f'</div><p style="display: none">{prose(8, 50)}</p></article>',
+    "teasers beside main": f"<main><div>{STORY}</div></main><section>{TEASERS}</section>",
+    "teasers beside no hints": f"<div>{LINKS}</div><div>{STORY}</div><div>{TEASERS}</div>",
+    "long unnamed comments": f"<article>{STORY}</article><section><h2>Views</h2>{POSTS}</section>",
+    "nested unnamed comments": f"<article>{STORY}<section>{POSTS}</section></article>",
+    "comments in main": f"<main><div>{STORY}</div><div><h3>Readers</h3>{REMARKS}</div></main>",
+    "unclosed menu": f"<nav>{LINKS}<main><article>{STORY}</article></main><footer>{NOISE}</footer>",
+    "unclosed header": f"<header><nav>{LINKS}</nav><article>{STORY}</article><footer>{NOISE}",
+    "layout named for its sidebar": f'<div class="layout-sidebar-right"><div>{STORY}</div>'
+    f'<div class="sidebar">{NOISE}</div></div>',
+    "no hints in a form": f"<form><div>{LINKS}</div><div>{STORY}</div><footer>{NOISE}</form>",
+    "named headline": f'<div class="post-header">{HEADLINE}</div><div class="post-body">{BODY}',
+    "headline before the article": f"<nav>{LINKS}</nav><main>{HEADLINE}<article>{BODY}</article>",
+    "overlay": f'<div id="cookies"><div class="content">{NOISE * 3}</div></div><div>{STORY}</div>',
 }
 
 
@@ -53,6 +69,11 @@ def test_lists_tables_and_quotes_belong_to_the_story_but_lists_of_links_do_not(w
     assert extraction.main_text(html, weights).split("\n\n") == expected
 
 
+def test_a_page_of_boilerplate_alone_has_no_text():
+    html = f"<header><h1>A Publisher</h1></header><article></article><footer>{NOISE * 3}</footer>"
+    assert extraction.main_text(html, PRIOR) == ""
+
+
 def test_ties_keep_a_block_that_the_classifier_alone_would_drop():
     html = f"<div>{prose(1, 80)}</div><div><a href=x>See</a></div><div>{prose(2, 80)}</div>"
     assert (np.array(extraction._features(text_blocks(html))) @ PRIOR)[1] < 0

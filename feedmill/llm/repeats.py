@@ -183,7 +183,8 @@ def _by_shard(
 
     tasks = min(shards, MOST_TASKS)
     dealt = parcels.repartitionById(tasks, F.col("shard") % tasks)
-    return dealt.sortWithinPartitions("shard").mapInArrow(in_turn, returns)
+    in_order = dealt if tasks == shards else dealt.sortWithinPartitions("shard")
+    return in_order.mapInArrow(in_turn, returns)
 
 
 def _questions(keyed: Keyed, shards: int) -> pa.RecordBatch:

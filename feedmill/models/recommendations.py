@@ -6,11 +6,13 @@ learned from neighbours in purchase histories, so there are two pairs per purcha
 pairs of a history.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmill.functions.numbers import or_zero
 from feedmill.operators.joins import salted_look_up, stack
 from feedmill.operators.ranking import running_totals
 from feedmill.plans.silver import purchases
@@ -22,11 +24,7 @@ CHANCE_MEETINGS = 1
 # Imagined further neighbours, which damp the affinities of rarely bought products.
 AFFINITY_DAMPING = 100
 
-# A smaller share of a product's neighbours is noise. Shares add up to less than one, so no product
-# has more than 125 affinities.
-LEAST_AFFINITY = 0.008
-
-# The popularity list is joined to customers in pages of this many places, not place by place.
+# Ranked lists are joined to customers in pages of this many places, not place by place.
 PLACES_PER_PAGE = 32
 
 
@@ -34,17 +32,15 @@ def recommend(sales: DataFrame, cutoff: date, offers: int = 10) -> DataFrame:
     """Each customer's best-scoring products among those they had not bought by ``cutoff``."""
     history = materialize(_histories(sales, cutoff))
     buyers = materialize(history.groupBy("product_id").agg(F.count("*").alias("buyers")))
-    affinities = materialize(_affinities(history, buyers))
-    liked = salted_look_up(history, affinities, ["product_id"], spread_by="customer_id")
-    liking = F.sqrt(F.col("lines") / F.col("bought_overall")).alias("liking")
-    related = liked.select("customer_id", liking, F.inline("entries"))
-    candidates = [
-        related.selectExpr("customer_id", "product_id", "liking * score AS score"),
-        _popular(history, buyers, offers),
-        history.select("customer_id", "product_id", F.lit(True).alias("owned")),
-    ]
+    popular = materialize(_best_unowned([_popular(history, buyers, offers)], history, offers))
+    related = _related(history, materialize(_affinities(history, buyers)), popular, offers)
+    return _best_unowned([related, popular.drop("offer_rank")], history, offers)
+
+
+def _best_unowned(candidates: Sequence[DataFrame], history: DataFrame, offers: int) -> DataFrame:
+    owned = history.select("customer_id", "product_id", F.lit(True).alias("owned"))
     scores = (
-        stack(candidates)
+        stack([*candidates, owned])
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("score"), F.max("owned").alias("owned"))
         .where(F.isnull("owned"))
@@ -71,19 +67,51 @@ def _histories(sales: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _affinities(history: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Per product, ``entries``: other products, scored by their share of its neighbours."""
+    """Each ``liked`` product's neighbours by ``place``, scored by their share of its neighbours."""
     following = history.selectExpr("customer_id", "step - 1 AS step", "product_id AS next")
     both_ways = F.stack(F.lit(2), "product_id", "next", "next", "product_id")
     meetings = history.join(following, ["customer_id", "step"]).select(both_ways)
     counts = meetings.toDF("product_id", "neighbour").groupBy("product_id", "neighbour").count()
     counts = materialize(counts.where(F.col("count") > CHANCE_MEETINGS))
     score = (F.col("count") - CHANCE_MEETINGS) / (2 * F.col("buyers") + AFFINITY_DAMPING)
-    entry = F.struct(F.col("neighbour").alias("product_id"), score.alias("score"))
+    scored = salted_look_up(counts, buyers, ["product_id"], spread_by="neighbour").select(
+        F.col("product_id").alias("liked"),
+        F.col("neighbour").alias("product_id"),
+        score.alias("score"),
+    )
+    order = [F.desc("score"), F.asc("product_id")]
+    return running_totals(scored, order, {"place": F.lit(1)}, ["liked"])
+
+
+def _related(
+    history: DataFrame, affinities: DataFrame, popular: DataFrame, offers: int
+) -> DataFrame:
+    """For each customer, the neighbours of their products down to the last that could be offered.
+
+    As with popularity, n + ``offers`` places of a list are enough. Nor can a score matter that is
+    below the ``bar``, the last of a full set of ``popular`` offers. A list's shares add up to less
+    than one, so place p scores under 1 / p and no place beyond liking / bar reaches the bar.
+    """
+    bars = popular.where(F.col("offer_rank") == offers).selectExpr("customer_id", "score AS bar")
+    likes = salted_look_up(history, bars, ["customer_id"], spread_by="product_id").select(
+        "customer_id",
+        F.col("product_id").alias("liked"),
+        F.sqrt(F.col("lines") / F.col("bought_overall")).alias("liking"),
+        (F.col("step_overall") + offers).alias("depth"),
+        or_zero("bar").alias("bar"),
+    )
+    score = F.col("liking") * F.col("score")
+    heads = affinities.where("place = 1").select("liked", "score", "place_overall")
+    depth = F.least("depth", "place_overall", F.ceil(F.try_divide("liking", "bar")))
+    readers = (
+        salted_look_up(materialize(likes), heads, ["liked"], spread_by="customer_id")
+        .where(score >= F.col("bar"))
+        .select("customer_id", "liked", "liking", "bar", depth.alias("depth"))
+    )
     return (
-        salted_look_up(counts, buyers, ["product_id"], spread_by="neighbour")
-        .where(score >= LEAST_AFFINITY)
-        .groupBy("product_id")
-        .agg(F.collect_list(entry).alias("entries"))
+        _read_to_depth(materialize(readers), affinities, ["liked"])
+        .where(score >= F.col("bar"))
+        .select("customer_id", "product_id", score.alias("score"))
     )
 
 
@@ -93,23 +121,26 @@ def _popular(history: DataFrame, buyers: DataFrame, offers: int) -> DataFrame:
     Someone who owns n products finds enough others within the first n + ``offers`` places, so the
     work is in proportion to the history and the result is that of scoring the whole catalogue.
     """
+    amounts = {"place": F.lit(1), "bought": F.col("buyers")}
+    ranked = running_totals(buyers, [F.desc("buyers"), F.asc("product_id")], amounts)
+    score = F.col("buyers") / (F.col("bought_overall") + AFFINITY_DAMPING)
+    depth = (F.col("step_overall") + offers).alias("depth")
+    readers = history.where("step = 1").select("customer_id", depth)
+    found = _read_to_depth(readers, ranked.withColumn("score", score))
+    return found.select("customer_id", "product_id", "score")
+
+
+def _read_to_depth(readers: DataFrame, ranked: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """Each reader with the first ``depth`` products and scores of the list that ``key`` names."""
 
     def page_of(place: str) -> Column:
         return F.floor((F.col(place) - 1) / PLACES_PER_PAGE)
 
-    amounts = {"place": F.lit(1), "bought": F.col("buyers")}
-    ranked = running_totals(buyers, [F.desc("buyers"), F.asc("product_id")], amounts)
-    score = (F.col("buyers") / (F.col("bought_overall") + AFFINITY_DAMPING)).alias("score")
-    entries = F.collect_list(F.struct("place", "product_id", score)).alias("entries")
-    pages = ranked.groupBy(page_of("place").alias("page")).agg(entries)
-    wanted = (
-        history.where("step = 1")
-        .select("customer_id", (F.col("step_overall") + offers).alias("depth"))
-        .withColumn("page", F.explode(F.sequence(F.lit(0), page_of("depth"))))
-    )
+    entries = F.collect_list(F.struct("place", "product_id", "score")).alias("entries")
+    pages = ranked.groupBy(*key, page_of("place").alias("page")).agg(entries)
+    wanted = readers.withColumn("page", F.explode(F.sequence(F.lit(0), page_of("depth"))))
     return (
-        salted_look_up(wanted, pages, ["page"], spread_by="customer_id")
-        .select("customer_id", "depth", F.inline_outer("entries"))
+        salted_look_up(wanted, pages, [*key, "page"], spread_by="customer_id")
+        .select(*readers.columns, F.inline_outer("entries"))
         .where(F.col("place") <= F.col("depth"))
-        .select("customer_id", "product_id", "score")
     )

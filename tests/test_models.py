@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 from datetime import date, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -179,6 +180,33 @@ def test_the_least_bought_product_of_a_history_still_leads_to_an_offer(spark):
     assert values(best.where("customer_id = 'me'"), "product_id") == ["INK"]
 
 
+def test_offers_equal_those_from_scoring_every_product(spark, monkeypatch):
+    chance, products = random.Random(0), [f"P{number}" for number in range(600)]
+    histories = [chance.sample(products, 3) for _ in range(300)]
+    histories += [["HUB", products[n % 140]] for n in range(430)]
+    histories += [products[n % 300 :: 300] for n in range(600)]
+    histories += [["HUB"], ["HUB", *products[:130]], ["HUB", *products[4:]]]
+    rows = [
+        sale(customer_id=f"C{n}", product_id=name, sale_date=str(date(2022, 1, 1) + timedelta(day)))
+        for n, history in enumerate(histories)
+        for day, name in enumerate(history)
+    ]
+    buyers = Counter(name for history in histories for name in history)
+    meetings = Counter(pair for h in histories for pair in (*pairwise(h), *pairwise(h[::-1])))
+    damping, expected = recommendations.AFFINITY_DAMPING, []
+    for n, owned in enumerate(map(set, histories)):
+        scores = {name: count / (len(rows) + damping) for name, count in buyers.items()}
+        for (liked, name), count in meetings.items():
+            if liked in owned:
+                share = (count - recommendations.CHANCE_MEETINGS) / (2 * buyers[liked] + damping)
+                scores[name] = max(scores[name], math.sqrt(1 / len(owned)) * share)
+        best = sorted(scores.keys() - owned, key=lambda name: (-scores[name], name))[:10]
+        expected += [(f"C{n}", rank, name, scores[name]) for rank, name in enumerate(best, 1)]
+    monkeypatch.setattr(recommendations, "PLACES_PER_PAGE", 3)
+    sales = silver.valid_sales(silver.sales(bronze_frame(spark, SALES, rows)))
+    assert values(recommendations.recommend(sales, QUARTER_START)) == sorted(expected)
+
+
 def test_offers_do_not_depend_on_how_the_lists_are_paged(spark, shop_dir, monkeypatch):
     whole = queries.product_recommendations(spark, shop_dir).toArrow()
     monkeypatch.setattr(recommendations, "PLACES_PER_PAGE", 3)

@@ -54,11 +54,10 @@ MIN_GROUP = 100
 
 
 class Signal(NamedTuple):
-    """A ratio of counts. ``least_spread`` stands in for quartiles that (nearly) coincide."""
+    """A ratio of counts."""
 
     numerator: str
     denominator: str
-    least_spread: float
     low_is_bad: bool = False
 
     def value(self) -> Column:
@@ -66,11 +65,11 @@ class Signal(NamedTuple):
 
 
 SIGNALS = {
-    "word_length": Signal("word_chars", "n_words", 0.45, low_is_bad=True),
-    "symbols": Signal("n_symbols", "n_words", 0.04),
-    "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.12),
-    "capitals": Signal("n_capitals", "word_chars", 0.10),
-    "echoes": Signal("n_echoes", "n_words", 0.08),
+    "word_length": Signal("word_chars", "n_words", low_is_bad=True),
+    "symbols": Signal("n_symbols", "n_words"),
+    "duplicate_lines": Signal("n_dup_lines", "n_lines"),
+    "capitals": Signal("n_capitals", "word_chars"),
+    "echoes": Signal("n_echoes", "n_words"),
 }
 
 
@@ -91,18 +90,26 @@ def measure(docs: DataFrame) -> DataFrame:
 def signal_sketches(measured: DataFrame) -> DataFrame:
     """A sketch per group and signal over all documents that pass the base rules.
 
-    Sketches of separate crawls can be stored and stacked before ``learn_fences``.
+    The signals' denominators are sketched too, under their own names. Sketches of separate crawls
+    can be stored and stacked before ``learn_fences``.
     """
     values = [signal.value().alias(name) for name, signal in SIGNALS.items()]
-    sound = measured.where(~F.col("base_failed")).select(*GROUP, *values)
-    signals = sound.unpivot(GROUP, list(SIGNALS), "signal", "value")
+    sizes = sorted({signal.denominator for signal in SIGNALS.values()})
+    sound = measured.where(~F.col("base_failed")).select(*GROUP, *values, *sizes)
+    signals = sound.unpivot(GROUP, [*SIGNALS, *sizes], "signal", "value")
     return quantile_sketch.sketch(signals, [*GROUP, "signal"], "value")
 
 
 def learn_fences(
     sketches: DataFrame, reach: float = REACH, min_group: int = MIN_GROUP
 ) -> DataFrame:
-    """Per group, ``fences``: a map from each signal to its ``low`` and ``high`` limit."""
+    """Per group, ``fences``: a map from each signal to its ``low`` and ``high`` limit.
+
+    Quartiles can coincide, so their spread is taken to be at least the step that one more
+    occurrence makes in a text of the group's upper-quartile size. Short texts scatter more: a count
+    varies by about its square root, so a text of size n may also lie up to ``chance`` / sqrt(n)
+    beyond the ``lower`` and ``upper`` quartile.
+    """
     sketches = materialize(sketches)
     levels = {"of_source": [*GROUP], "of_language": [GROUP[0]], "of_corpus": []}
     table = sketches.select(*GROUP, "signal").distinct()
@@ -114,12 +121,22 @@ def learn_fences(
         quartiles = found.select(*key, F.struct("lower", "upper").alias(level))
         table = join_nulls_equal(table, quartiles, key)
 
-    quartiles = F.coalesce(*levels)
-    floors = (F.lit(x) for name, signal in SIGNALS.items() for x in (name, signal.least_spread))
-    spread = F.greatest(quartiles.upper - quartiles.lower, F.create_map(*floors)[F.col("signal")])
-    low, high = quartiles.lower - reach * spread, quartiles.upper + reach * spread
-    entry = F.struct("signal", F.struct(low.alias("low"), high.alias("high")))
-    return table.groupBy(*GROUP).agg(F.map_from_entries(F.collect_list(entry)).alias("fences"))
+    def fence(name: str, signal: Signal) -> Column:
+        lower, upper = (F.col("quartiles")[name][side] for side in ("lower", "upper"))
+        step = 1 / F.col("quartiles")[signal.denominator].upper
+        spread = F.greatest(upper - lower, step)
+        return F.struct(
+            (lower - reach * spread).alias("low"),
+            (upper + reach * spread).alias("high"),
+            lower.alias("lower"),
+            upper.alias("upper"),
+            (reach * F.sqrt(upper + step)).alias("chance"),
+        )
+
+    entries = F.collect_list(F.struct("signal", F.coalesce(*levels)))
+    groups = table.groupBy(*GROUP).agg(F.map_from_entries(entries).alias("quartiles"))
+    fences = (x for name, signal in SIGNALS.items() for x in (F.lit(name), fence(name, signal)))
+    return groups.select(*GROUP, F.create_map(*fences).alias("fences"))
 
 
 def apply_fences(measured: DataFrame, fences: DataFrame) -> DataFrame:
@@ -135,7 +152,10 @@ def apply_fences(measured: DataFrame, fences: DataFrame) -> DataFrame:
 
     def beyond(name: str, signal: Signal) -> Column:
         value, fence = signal.value(), F.col(limits)[name]
-        return F.when((value > fence.high) | ((value < fence.low) & signal.low_is_bad), name)
+        scatter = F.try_divide(fence.chance, F.sqrt(signal.denominator))
+        low = F.least(fence.low, fence.lower - scatter)
+        high = F.greatest(fence.high, fence.upper + scatter)
+        return F.when((value > high) | ((value < low) & signal.low_is_bad), name)
 
     outliers = F.array_compact(F.array(*(beyond(*entry) for entry in SIGNALS.items())))
     kept = ~F.col("base_failed") & (F.size("outliers") == 0)

@@ -36,6 +36,22 @@ def test_a_text_is_judged_by_its_own_group_or_else_by_its_language(spark):
     assert values(rejected, "doc_id", "outliers") == [(0, ["symbols"]), (2, ["symbols"])]
 
 
+def test_a_uniform_group_has_narrow_fences_that_allow_for_chance_in_short_texts(spark):
+    # Made-up texts, deliberately spoilt with symbols, capitals and echoes.
+    texts = [
+        prose(-1, 200).replace("a", "$", 16),
+        prose(-2, 200).replace("a", "A"),
+        prose(-3, 160) + "".join(f" {word} {word}" for word in prose(-4, 20).split()),
+        prose(-5, 30).replace("a", "$", 1),
+        prose(-6, 5000).replace("a", "$", 16),
+    ]
+    rows = [(None, prose(n, 200), "en", "news", None) for n in range(200)]
+    rows += [(number, text, "en", "news", None) for number, text in enumerate(texts)]
+    rejected = quality_rules.judge(spark.createDataFrame(rows, DOCUMENT_TYPES)).where("NOT kept")
+    expected = [(0, ["symbols"]), (1, ["capitals"]), (2, ["echoes"])]
+    assert values(rejected, "doc_id", "outliers") == expected
+
+
 def test_counts_of_tricky_texts(documents):
     texts = ["a b\n\na b\n a b\n \n \na b", "1 2 3 4 5 x 1 2 3 4 5", "1 2 3 4 5"]
     texts += ["é#<字> a a a a a a"]

@@ -1,6 +1,7 @@
 """Cutting a web page into its visible blocks of text, with what the markup says about each."""
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from functools import partial
 from html import unescape
@@ -47,9 +48,7 @@ CONTENT_NAMES = STORY_NAMES | {"content", "main", "prose"}
 LAYOUT_NAME = re.compile(r"(?:has|with|no|tag|category)[-_]|.*[-_](?:open|closed|enabled)$")
 
 # A wrapper is marked as boilerplate but holds the story, which has at least this many characters.
-# The page is read again for each one found, up to this many times.
 LEAST_STORY_CHARS = 200
-MOST_WRAPPERS = 3
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -69,7 +68,7 @@ class Element(NamedTuple):
 
     ``boxes`` numbers its nearest block elements, and ``containers`` those that do more than group
     the items of a list, the cells of a table or the like. ``part`` numbers the element from which
-    it has its ``marking``.
+    it has its ``marking``, and ``shell`` the nearest that gives or repeats a boilerplate marking.
     """
 
     tag: str
@@ -78,6 +77,7 @@ class Element(NamedTuple):
     box_tag: str = "body"
     marking: int = UNMARKED
     part: int = 0
+    shell: int = 0
     in_link: bool = False
     unseen: bool = False
 
@@ -98,10 +98,10 @@ def text_blocks(html: str) -> list[Block]:
     as a whole contradicts are corrected.
     """
     wrappers: set[int] = set()
-    blocks = _read(html, wrappers)
-    while len(wrappers) < MOST_WRAPPERS and (wrapper := _wrapper(blocks)):
-        wrappers.add(wrapper)
-        blocks = _read(html, wrappers)
+    blocks, shells = _read(html, wrappers)
+    while nested := _wrappers(blocks, shells):
+        wrappers = _unwrapped(html, wrappers, nested)
+        blocks, shells = _read(html, wrappers)
     lesser = _lesser_articles(blocks)
     for number, block in enumerate(blocks):
         if block.home.part in lesser:
@@ -109,14 +109,39 @@ def text_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def _wrapper(blocks: list[Block]) -> int | None:
-    """A part such as an unclosed menu or a page-wide form, with the headline and most prose."""
-    if any(block.home.marking > UNMARKED for block in blocks):
-        return None
-    prose = _prose_by_part(blocks)
-    needed = max(prose.total() / 2, LEAST_STORY_CHARS)
-    suspects = (home for _, _, home in blocks if home.box_tag == "h1" and home.marking < UNMARKED)
-    return next((home.part for home in suspects if prose[home.part] > needed), None)
+def _wrappers(blocks: list[Block], shells: dict[int, int]) -> list[int]:
+    """Shells such as an unclosed menu, with the headline and most prose; the outermost first."""
+    if _has_content(blocks):
+        return []
+    by_part = _prose_by_part(blocks)
+    needed = max(by_part.total() / 2, LEAST_STORY_CHARS)
+    longest = max(by_part, key=by_part.get, default=0)
+    prose, headlines = Counter(), Counter()
+    for text, link_chars, home in blocks:
+        if home.marking < UNMARKED and home.part == longest:
+            prose[home.shell] += len(text) - link_chars
+            headlines[home.shell] += home.box_tag == "h1"
+    for inner, outer in reversed(shells.items()):
+        prose[outer] += prose[inner]
+        headlines[outer] += headlines[inner]
+    within = (shell for shell in shells if shell >= longest)
+    return [shell for shell in within if headlines[shell] and prose[shell] > needed]
+
+
+def _unwrapped(html: str, wrappers: set[int], nested: list[int]) -> set[int]:
+    """``wrappers`` with all the ``nested`` ones, or just enough to bring marked content to light.
+
+    Bisection keeps the rereads few, however deep the nesting.
+    """
+
+    def suffice(count: int) -> bool:
+        return _has_content(_read(html, wrappers.union(nested[:count]))[0])
+
+    return wrappers.union(nested[: bisect_left(range(len(nested)), True, lo=1, key=suffice)])
+
+
+def _has_content(blocks: list[Block]) -> bool:
+    return any(block.home.marking > UNMARKED for block in blocks)
 
 
 def _lesser_articles(blocks: list[Block]) -> set[int]:
@@ -144,8 +169,10 @@ def _prose_by_part(blocks: list[Block]) -> Counter:
     return prose
 
 
-def _read(html: str, wrappers: set[int]) -> list[Block]:
+def _read(html: str, wrappers: set[int]) -> tuple[list[Block], dict[int, int]]:
+    """The blocks, and each shell in page order with the shell around it."""
     blocks: list[Block] = []
+    shells: dict[int, int] = {}
     pieces: list[tuple[str, Element]] = []
     stack, open_tags, position = [Element("")], Counter(), 0
 
@@ -182,9 +209,11 @@ def _read(html: str, wrappers: set[int]) -> list[Block]:
             if tag not in UNSEEN_TAGS or not match["attributes"].endswith("/"):
                 stack.append(_opened(stack[-1], tag, match["attributes"], position, wrappers))
                 open_tags[tag] += 1
+                if stack[-1].shell == position:
+                    shells[position] = stack[-2].shell
     add_text(html[position:])
     end_block()
-    return blocks
+    return blocks, shells
 
 
 def _opened(parent: Element, tag: str, written: str, number: int, wrappers: set[int]) -> Element:
@@ -199,6 +228,11 @@ def _opened(parent: Element, tag: str, written: str, number: int, wrappers: set[
     is_container = is_box and tag not in GROUPING_TAGS
     marking = parent.marking if number in wrappers else _marking(parent.marking, tag, names)
     begins_part = marking != parent.marking or (tag == "article" and marking == ARTICLE)
+    is_shell = (
+        marking < UNMARKED
+        and number not in wrappers
+        and (begins_part or _marking(UNMARKED, tag, names) == marking)
+    )
     return Element(
         tag,
         (number, *parent.boxes[:2]) if is_box else parent.boxes,
@@ -206,6 +240,7 @@ def _opened(parent: Element, tag: str, written: str, number: int, wrappers: set[
         tag if is_box else parent.box_tag,
         marking,
         number if begins_part else parent.part,
+        number if is_shell else parent.shell,
         parent.in_link or (tag == "a" and "href" in written.lower()),
         unseen,
     )

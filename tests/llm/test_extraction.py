@@ -1,7 +1,7 @@
 """Main-text extraction on made-up pages, and its minimum cut against trying every labelling."""
 
 import random
-from itertools import product
+from itertools import cycle, islice, product
 
 import numpy as np
 import pytest
@@ -69,6 +69,25 @@ def test_lists_tables_and_quotes_belong_to_the_story_but_lists_of_links_do_not(w
     assert extraction.main_text(html, weights).split("\n\n") == expected
 
 
+@pytest.mark.parametrize("depth", [4, 5, 60, 5000])
+def test_the_story_is_found_inside_any_number_of_wrappers(depth):
+    names = islice(cycle(["sidebar-layout", "widget-area", "widget", "modal"]), depth - 1)
+    wrappers = "<form>" + "".join(f'<div class="{name}">' for name in names)
+    html = f'{wrappers}<div>{STORY}</div><div class="sidebar">{NOISE}</div><footer>{NOISE}</footer>'
+    assert extraction.main_text(html, PRIOR).split("\n\n") == PARAGRAPHS
+
+
+def test_unwrapping_stops_at_marked_content():
+    sidebar = f'<div class="sidebar"><h1>More</h1>{NOISE * 20}</div>'
+    html = '<div class="widget">' * 6 + f'<div class="content">{STORY}</div>{sidebar}'
+    assert extraction.main_text(html, PRIOR).split("\n\n") == PARAGRAPHS
+
+
+def test_an_unclosed_menu_is_unwrapped_before_the_form_around_it():
+    html = f'<form><div class="content">{NOISE}<nav>{LINKS}<div>{STORY}'
+    assert extraction.main_text(html, PRIOR).endswith("\n\n".join(PARAGRAPHS))
+
+
 def test_a_page_of_boilerplate_alone_has_no_text():
     html = f"<header><h1>A Publisher</h1></header><article></article><footer>{NOISE * 3}</footer>"
     assert extraction.main_text(html, PRIOR) == ""

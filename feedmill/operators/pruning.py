@@ -1,17 +1,50 @@
 """Narrowing a large table down to the rows that a batch concerns, without shuffling it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.operators.joins import join_nulls_equal, stack
+
 # Hashes of eight bytes each can be broadcast for a batch far too large to broadcast itself.
 MAX_BROADCAST_HASHES = 10_000_000
 
+HASH = "_batch_hash"
+
+
+def key_hashes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.select(F.xxhash64(*key).alias(HASH))
+
+
+def repeated_hashes(frames: Iterable[DataFrame], key: Sequence[str]) -> DataFrame:
+    """The ``key_hashes`` that more than one row of the frames has; only hashes are shuffled."""
+    counts = stack(key_hashes(rows, key) for rows in frames).groupBy(HASH).count()
+    return counts.where(F.col("count") > 1).select(HASH)
+
+
+def split_by_hashes(
+    rows: DataFrame, hashes: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among those of the stored ``hashes``, and those whose key is not.
+
+    If the hashes are too many to broadcast, no row is ruled out.
+    """
+    count = hashes.count()
+    if count > MAX_BROADCAST_HASHES:
+        return rows, rows.limit(0)
+    if count == 0:
+        return rows.limit(0), rows
+    listed, same = F.broadcast(hashes), F.xxhash64(*key) == F.col(HASH)
+    return rows.join(listed, same, "semi"), rows.join(listed, same, "anti")
+
 
 def likely_matches(batch: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """All of the table's rows whose key is in the stored batch, and perhaps others."""
-    if batch.count() > MAX_BROADCAST_HASHES:
-        return table
-    hashes = F.broadcast(batch.select(F.xxhash64(*key).alias("_batch_hash")))
-    return table.join(hashes, F.xxhash64(*key) == F.col("_batch_hash"), "semi")
+    return split_by_hashes(table, key_hashes(batch, key), key)[0]
+
+
+def without_matches(batch: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Exactly the table's rows whose key is not in the stored batch, nulls being equal."""
+    likely, others = split_by_hashes(table, key_hashes(batch, key), key)
+    return others.unionByName(join_nulls_equal(likely, batch.select(*key), key, "anti"))

@@ -6,7 +6,7 @@ a best seller or of the walk-in account. The aggregates are stored as sums and c
 update adds only what has changed in Silver.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from decimal import Decimal
 from functools import cache
 
@@ -19,7 +19,7 @@ from feedmill.plans.silver import valid_sales
 from feedmill.sources.feeds import CUSTOMERS, FEEDS, INVENTORY, SALES
 from feedmill.storage.lakehouse import Builders, Namespace
 from feedmill.storage.partitioning import by_key, rows_with_keys
-from feedmill.storage.scratch import materialize, scratch_scope
+from feedmill.storage.scratch import materialize_dense, scratch_scope
 from feedmill.storage.table import Table, Tags
 
 OUT_OF_STOCK = "OUT OF STOCK"
@@ -57,6 +57,9 @@ SUMS = (
 # The tag of Silver sales that names the latest version in which any sale was removed for good.
 REMOVAL_TAG = "sales_removed_in"
 
+# The rows added to a table and those taken out of it, by the versions before and after.
+Changes = Mapping[tuple[int, int], tuple[DataFrame, DataFrame]]
+
 # Each table's revenue and units columns, whose sums are its control totals.
 CONTROL_COLUMNS = {
     "daily_revenue": ("total_revenue", "total_units_sold"),
@@ -126,21 +129,23 @@ def rebuild_totals(totals: Table, sales: Table) -> None:
     totals.overwrite(rows, {sales.name: version}, by_key(totals.spark, TOTALS_KEY))
 
 
-def update_totals(totals: Table, sales: Table) -> None:
+def update_totals(totals: Table, sales: Table, known: Changes | None = None) -> None:
     """Add the Silver partitions written since the totals were stored, less those they replaced.
 
+    If the changed rows are ``known``, the others in their partitions need not be summed twice.
     A first or last purchase cannot be subtracted, so after a removal all sales are summed again.
     """
     counted, latest = totals.tags().get(sales.name, -1), sales.version()
     if counted == latest.number:
         return
-    changes = sales.read_changes(counted, latest.number)
+    versions = (counted, latest.number)
+    changes = (known or {}).get(versions) or sales.read_changes(*versions)
     if changes is None or latest.tags.get(REMOVAL_TAG, -1) > counted:
         rebuild_totals(totals, sales)
         return
     added, replaced = (all_totals(valid_sales(rows)) for rows in changes)
     reversals = replaced.withColumns({name: -F.col(name) for name in SUMS})
-    difference = materialize(stack([added, reversals]))
+    difference = materialize_dense(stack([added, reversals]))
     touched = totals.partitions_of(difference)
     summed = (
         stack([totals.read(only=touched), difference])

@@ -4,6 +4,9 @@ A merge reads only the partitions that the delivery mentions. It appends the new
 just the partitions in which a row is replaced, all in one version. It uses the survivor order of a
 full rebuild, so the table ends up as if it had been built from all deliveries at once, and merging
 a delivery twice changes nothing.
+
+Most sales have no copy anywhere, which the hashes of their keys show. Only the others are compared
+row by row. A new sale is thus shuffled once, to its partition, and a stored one not at all.
 """
 
 from collections.abc import Sequence
@@ -13,10 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.joins import join_nulls_equal, stack
-from feedmill.operators.pruning import likely_matches
+from feedmill.operators.pruning import (
+    likely_matches,
+    repeated_hashes,
+    split_by_hashes,
+    without_matches,
+)
 from feedmill.plans import gold, silver
 from feedmill.storage.partitioning import upsert
-from feedmill.storage.scratch import materialize
+from feedmill.storage.scratch import materialize_dense
 from feedmill.storage.table import Table, Tags
 
 
@@ -24,23 +32,38 @@ from feedmill.storage.table import Table, Tags
 class Merge:
     """A delivery's ``batch``, with one row per key, set against a ``version`` of the ``table``.
 
+    The batch consists of ``fresh`` rows, known to be new, and ``contested`` ones, which may not be.
     ``matches`` holds the batch rows whose key the table had. Each tells whether it ``wins`` over
     the stored row, and has a ``merge_action``. Stored rows without a match get ``idle_action``.
     """
 
     table: Table
     version: int
-    batch: DataFrame
+    fresh: DataFrame
+    contested: DataFrame
     matches: DataFrame
     key: Sequence[str]
     idle_action: str
 
+    @property
+    def batch(self) -> DataFrame:
+        return self.fresh.unionByName(self.contested)
+
     def inserted(self) -> DataFrame:
-        return join_nulls_equal(self.batch, self.matches.select(*self.key), self.key, "anti")
+        matched = self.matches.select(*self.key)
+        return self.fresh.unionByName(join_nulls_equal(self.contested, matched, self.key, "anti"))
 
     def replacing(self) -> DataFrame:
         return self.matches.where("wins").drop("wins")
 
+    def changes(self) -> tuple[DataFrame, DataFrame]:
+        """The rows that the merge added to the table, and those that it took out."""
+        replacing = self.replacing().drop("merge_action")
+        before = self.table.read(self.version, only=self.table.partitions_of(replacing))
+        likely = likely_matches(replacing, before, self.key)
+        replaced = join_nulls_equal(likely, replacing.select(*self.key), self.key, "semi")
+        return replacing.unionByName(self.inserted()), replaced
+
     def labelled_rows(self) -> DataFrame:
         """The whole table after the merge, each row with what the merge did to it.
 
@@ -60,10 +83,10 @@ class Merge:
 
 def merge_sales(table: Table, delivery: DataFrame, tags: Tags | None = None) -> Merge:
     """Merge Bronze sales of any age into Silver; each is "inserted", "replaced" or "kept"."""
-    batch = materialize(silver.sales(delivery))
+    fresh, contested = _delivered_sales(table, delivery)
     action = F.when(F.col("wins"), "replaced").otherwise("kept")
-    matches = _match(batch, table, silver.SALE_KEY, silver.sale_order(), action)
-    return _store(table, batch, matches, silver.SALE_KEY, "kept", tags)
+    matches = _match(contested, table, silver.SALE_KEY, silver.sale_order(), action)
+    return _store(table, contested, matches, silver.SALE_KEY, "kept", tags, fresh)
 
 
 def append_new_sales(table: Table, delivery: DataFrame) -> None:
@@ -74,7 +97,7 @@ def append_new_sales(table: Table, delivery: DataFrame) -> None:
 
 def upsert_inventory(table: Table, delivery: DataFrame, tags: Tags | None = None) -> Merge:
     """Upsert Bronze stock reports; a product is "inserted", "updated", "stale" or "untouched"."""
-    key, batch = ["product_id"], materialize(silver.inventory(delivery))
+    key, batch = ["product_id"], materialize_dense(silver.inventory(delivery))
     action = F.when(F.col("wins"), "updated").otherwise("stale")
     matches = _match(batch, table, key, silver.report_order(), action)
     return _store(table, batch, matches, key, "untouched", tags)
@@ -85,7 +108,8 @@ def upsert_customers(table: Table, delivery: DataFrame, tags: Tags | None = None
 
     A record that is merely sent again moves the load time but counts as unchanged.
     """
-    key, batch = ["customer_id"], materialize(silver.current_customers(silver.customers(delivery)))
+    key = ["customer_id"]
+    batch = materialize_dense(silver.current_customers(silver.customers(delivery)))
     sent, stored = (
         F.struct(*(f"{side}{name}" for name in silver.CUSTOMER_DETAILS)) for side in ("", "stored.")
     )
@@ -126,6 +150,16 @@ def restate_daily_revenue(sales: Table, daily_revenue: Table, delivery: DataFram
     )
 
 
+def _delivered_sales(table: Table, delivery: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``silver.sales`` of a delivery: those without a copy in it or in the table, and the rest."""
+    key, cleaned = silver.SALE_KEY, materialize_dense(silver.clean_sales(delivery))
+    stored = table.read(only=table.partitions_of(cleaned))
+    repeated = materialize_dense(repeated_hashes([cleaned, stored], key))
+    copies, single = split_by_hashes(cleaned, repeated, key)
+    contested = materialize_dense(silver.survivors(copies).select(*silver.SALES_COLUMNS))
+    return silver.flag_sales(single).select(*silver.SALES_COLUMNS), contested
+
+
 def _rivals(batch: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
     return likely_matches(batch, table.read(only=table.partitions_of(batch)), key)
 
@@ -146,20 +180,22 @@ def _match(
     rivals = stored.select(*key, order.alias("stored_order"), F.struct(*compared).alias("stored"))
     pairs = join_nulls_equal(batch, rivals, key, "inner")
     judged = pairs.withColumn("wins", order < F.col("stored_order"))
-    return materialize(judged.select(*batch.columns, "wins", action.alias("merge_action")))
+    return materialize_dense(judged.select(*batch.columns, "wins", action.alias("merge_action")))
 
 
 def _store(
     table: Table,
-    batch: DataFrame,
+    contested: DataFrame,
     matches: DataFrame,
     key: Sequence[str],
     idle_action: str,
     tags: Tags | None,
+    fresh: DataFrame | None = None,
 ) -> Merge:
-    merge = Merge(table, table.version().number, batch, matches, key, idle_action)
+    fresh = contested.limit(0) if fresh is None else fresh
+    merge = Merge(table, table.version().number, fresh, contested, matches, key, idle_action)
     replacing = merge.replacing().drop("merge_action")
     rewritten = table.partitions_of(replacing)
-    staying = join_nulls_equal(table.read(only=rewritten), replacing.select(*key), key, "anti")
-    table.replace(rewritten, stack([staying, replacing, merge.inserted()]), tags)
+    staying = without_matches(replacing, table.read(only=rewritten), key)
+    table.replace(rewritten, stack([replacing, merge.inserted()]), tags, staying)
     return merge

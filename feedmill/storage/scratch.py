@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.session import session_settings
 from feedmill.storage.files import TemporaryFolder
+from feedmill.storage.parquet import dense_writer, read_splits
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -53,6 +54,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_dense(rows: DataFrame) -> DataFrame:
+    """``materialize`` many short rows: tightly packed, and read back in small splits."""
+    path = f"{scratch_folder(rows.sparkSession).path}/rows"
+    dense_writer(rows).parquet(path)
+    return read_splits(rows.sparkSession, rows.schema, path)
+
+
 def materialize_and_free(rows: DataFrame) -> DataFrame:
     """``materialize`` a small result of large shuffles, and free their disk space at once.
 

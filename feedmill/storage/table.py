@@ -19,6 +19,7 @@ from feedmill.functions.dates import utc_now
 from feedmill.session import session_settings
 from feedmill.storage.files import Folder
 from feedmill.storage.journal import Journal
+from feedmill.storage.parquet import dense_writer, read_splits
 
 log = logging.getLogger(__name__)
 
@@ -127,15 +128,25 @@ class Table:
         return self.replace((), rows, tags) if self.current() else self.overwrite(rows, tags)
 
     def replace(
-        self, partitions: Collection[str], rows: DataFrame, tags: Tags | None = None
+        self,
+        partitions: Collection[str],
+        rows: DataFrame,
+        tags: Tags | None = None,
+        staying: DataFrame | None = None,
     ) -> Version:
-        """In one step, drop some partitions and add rows, to those or to any others."""
+        """In one step, drop some partitions and add rows, to those or to any others.
+
+        ``staying`` are rows read from the dropped partitions that are to be kept. They already lie
+        by partition, so they are written again without a shuffle.
+        """
         state = self.version()
         expected = {column.name: column.dataType.simpleString() for column in state.row_type}
-        if dict(rows.dtypes) != expected:
-            raise SchemaMismatch(f"{self.name} has {expected}, not {dict(rows.dtypes)}")
+        for given in (rows, staying):
+            if given is not None and dict(given.dtypes) != expected:
+                raise SchemaMismatch(f"{self.name} has {expected}, not {dict(given.dtypes)}")
         kept = [folder for folder in state.folders if _partition(folder) not in partitions]
-        state = replace(state, number=state.number + 1, folders=kept + self._write(rows, state))
+        written = self._write(rows, state, staying)
+        state = replace(state, number=state.number + 1, folders=kept + written)
         return self._commit(state, "replace" if partitions else "append", tags)
 
     def compact(self) -> Version:
@@ -171,21 +182,26 @@ class Table:
         number = len(self.versions)
         return Version(number, number, schema.jsonValue(), partition_by, [])
 
-    def _write(self, rows: DataFrame, state: Version) -> list[str]:
+    def _write(
+        self, rows: DataFrame, state: Version, staying: DataFrame | None = None
+    ) -> list[str]:
         name = self.data.new_name()
         folder = Folder(self.spark, f"{self.data.path}/{name}")
         if state.partition_by is None:
-            rows.write.parquet(folder.path)
+            rows = rows if staying is None else staying.unionByName(rows)
+            dense_writer(rows).parquet(folder.path)
             return [name]
         # Rebalancing gives a quiet partition one file, and shares a busy one among many tasks.
         placed = rows.withColumn(PARTITION, F.expr(state.partition_by)).hint("rebalance", PARTITION)
-        placed.write.partitionBy(PARTITION).parquet(folder.path)
+        if staying is not None:
+            placed = staying.withColumn(PARTITION, F.expr(state.partition_by)).unionByName(placed)
+        dense_writer(placed).partitionBy(PARTITION).parquet(folder.path)
         return [f"{name}/{part}" for part in folder.names() if part.startswith(PARTITION)]
 
     def _scan(self, folders: Iterable[str], state: Version) -> DataFrame:
         paths = sorted(f"{self.data.path}/{folder}" for folder in folders)
         with self._listing_folders():
-            return self.spark.read.schema(state.row_type).parquet(*paths)
+            return read_splits(self.spark, state.row_type, *paths)
 
     def _listing_folders(self) -> AbstractContextManager:
         """List folders with a task per core; Spark would start one per folder."""

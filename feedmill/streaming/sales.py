@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedmill.plans import gold, merges, silver
 from feedmill.storage.lakehouse import Namespace
 from feedmill.storage.partitioning import by_day, by_key, rows_with_keys, upsert
+from feedmill.storage.scratch import materialize_dense
 from feedmill.storage.table import Table
 from feedmill.streaming.runtime import Source, StreamOptions, prepare, start_job
 
@@ -91,6 +92,7 @@ def keep_customer_summary(
     def handle(_: int, new_sales: DataFrame, new_records: DataFrame) -> None:
         bought = _absorb(new_sales, state).select(key)
         changed = merges.upsert_customers(customers, new_records).batch.select(key).union(bought)
+        changed = materialize_dense(changed.distinct())
         buyers = gold.totals_of(state.table(LIVE_TOTALS), changed)
         upsert(table, summary(rows_with_keys(customers, changed), buyers), key)
 
@@ -104,7 +106,8 @@ def _absorb(batch: DataFrame, state: Namespace) -> DataFrame:
     """Merge Bronze sales into the shared table and totals; returns the valid ones among them."""
     with _turn:
         merge = merges.merge_sales(state.table(LIVE_SALES), batch)
-        gold.update_totals(state.table(LIVE_TOTALS), state.table(LIVE_SALES))
+        known = {(merge.version, merge.version + 1): merge.changes()}
+        gold.update_totals(state.table(LIVE_TOTALS), state.table(LIVE_SALES), known)
     return silver.valid_sales(merge.batch)
 
 

@@ -64,7 +64,8 @@ def keep_product_performance(
     key = ["product_id"]
 
     def handle(_: int, batch: DataFrame) -> None:
-        changed = gold.totals_of(state.table(LIVE_TOTALS), _absorb(batch, state).select(key))
+        sold = materialize_dense(_absorb(batch, state).select(key).distinct())
+        changed = gold.totals_of(state.table(LIVE_TOTALS), sold)
         upsert(table, gold.product_performance(changed, inventory.read()), key)
 
     schema = gold.product_performance(_no_totals(sales, state, *key), inventory.read()).schema

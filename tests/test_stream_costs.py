@@ -49,3 +49,15 @@ def test_replacing_a_few_sales_does_not_sum_all_customers(spark, lakehouse, sour
     work = last_batch(job, stored, many_sales(spark, range(5), sale_id="null", **REGULARS))
     assert work.shuffled_rows < 1.3 * ROWS
     assert values(table.read(), "customer_id", "total_orders", "total_spend") == [("C1", 49, 500)]
+
+
+def test_replacing_a_few_sales_does_not_sum_all_products(spark, lakehouse, last_batch):
+    stock, table = lakehouse.silver.table("inventory"), lakehouse.gold.table("products")
+    stock.overwrite(silver.inventory(bronze_frame(spark, INVENTORY, [report()])))
+    job = partial(
+        sales.keep_product_performance, state=lakehouse.silver, table=table, inventory=stock
+    )
+    stored = many_sales(spark, range(ROWS), **REGULARS)
+    work = last_batch(job, stored, many_sales(spark, range(5), sale_id="null", **REGULARS))
+    assert work.shuffled_rows < 1.3 * ROWS
+    assert sum(values(table.read(), "total_revenue")) == 10 * ROWS

@@ -61,3 +61,12 @@ def test_replacing_a_few_sales_does_not_sum_all_products(spark, lakehouse, last_
     work = last_batch(job, stored, many_sales(spark, range(5), sale_id="null", **REGULARS))
     assert work.shuffled_rows < 1.3 * ROWS
     assert sum(values(table.read(), "total_revenue")) == 10 * ROWS
+
+
+def test_restating_a_day_does_not_shuffle_its_stored_sales(spark, lakehouse, last_batch):
+    table = lakehouse.gold.table("daily_revenue")
+    job = partial(sales.keep_daily_revenue, state=lakehouse.silver, table=table)
+    stored = many_sales(spark, range(ROWS), sale_id=LONG_ID)
+    work = last_batch(job, stored, many_sales(spark, range(5), sale_id="null"))
+    assert work.shuffled_bytes < 0.2 * ROWS * LONG_ID_BYTES
+    assert values(table.read(), "total_revenue", "total_transactions") == [(10 * ROWS, ROWS - 5)]

@@ -16,7 +16,8 @@ from feedmill.functions.numbers import or_zero
 from feedmill.operators.joins import salted_look_up, stack
 from feedmill.operators.ranking import running_totals
 from feedmill.plans.silver import purchases
-from feedmill.storage.scratch import materialize
+from feedmill.session import tasks_for
+from feedmill.storage.scratch import materialize, materialize_dense
 
 # Being neighbours once is taken for chance and is deducted from every count.
 CHANCE_MEETINGS = 1
@@ -27,29 +28,57 @@ AFFINITY_DAMPING = 100
 # Ranked lists are joined to customers in pages of this many places, not place by place.
 PLACES_PER_PAGE = 32
 
+# Every task is told the places of this many best sellers; all others count as coming next.
+KNOWN_PLACES = 10_000
+
+# Neighbours are found within stretches of a history that have this many steps.
+STEPS_PER_STRETCH = 4096
+
+# So many places of each affinity list are read first, to learn which of the others can matter.
+CLOSEST_PLACES = 2
+
+# Candidates are ranked in shards, one for so many of a customer's products, and many to a task.
+PRODUCTS_PER_SHARD = 4096
+PRODUCTS_PER_TASK = 200_000
+
+CUSTOMER = ("customer_id", "shards")
+
 
 def recommend(sales: DataFrame, cutoff: date, offers: int = 10) -> DataFrame:
     """Each customer's best-scoring products among those they had not bought by ``cutoff``."""
-    history = materialize(_histories(sales, cutoff))
+    history = materialize_dense(_histories(sales, cutoff))
     buyers = materialize(history.groupBy("product_id").agg(F.count("*").alias("buyers")))
-    popular = materialize(_best_unowned([_popular(history, buyers, offers)], history, offers))
-    related = _related(history, materialize(_affinities(history, buyers)), popular, offers)
-    return _best_unowned([related, popular.drop("offer_rank")], history, offers)
+    affinities = materialize(_affinities(history, buyers))
+    likes = materialize_dense(_likes(history, affinities, offers))
+    closest = likes.select(*CUSTOMER, "liking", F.inline("closest"))
+    closest = closest.withColumn("score", F.col("liking") * F.col("score"))
+    first = _best_unowned([_popular(history, buyers, offers), closest], history, offers)
+    related = _related(likes, affinities, first, offers)
+    return _best_unowned([first, related], history, offers).drop("shards")
 
 
 def _best_unowned(candidates: Sequence[DataFrame], history: DataFrame, offers: int) -> DataFrame:
-    owned = history.select("customer_id", "product_id", F.lit(True).alias("owned"))
+    """One shuffle ranks every shard; only the best of a customer's several shards meet again."""
+
+    def best_of(scores: DataFrame, *group: str) -> DataFrame:
+        best_first = Window.partitionBy(*group).orderBy(F.desc("score"), "product_id")
+        ranked = scores.withColumn("offer_rank", F.row_number().over(best_first))
+        return ranked.where(F.col("offer_rank") <= offers).select(
+            *CUSTOMER, "offer_rank", "product_id", "score"
+        )
+
+    scored = (rows.select(*CUSTOMER, "product_id", "score") for rows in candidates)
+    owned = history.select(*CUSTOMER, "product_id", F.lit(True).alias("owned"))
     scores = (
-        stack([*candidates, owned])
-        .groupBy("customer_id", "product_id")
+        stack([*scored, owned])
+        .withColumn("shard", F.pmod(F.xxhash64("product_id"), F.col("shards")))
+        .repartition(tasks_for(history, PRODUCTS_PER_TASK), "customer_id", "shard")
+        .groupBy(*CUSTOMER, "shard", "product_id")
         .agg(F.max("score").alias("score"), F.max("owned").alias("owned"))
         .where(F.isnull("owned"))
     )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    ranked = scores.withColumn("offer_rank", F.row_number().over(best_first))
-    return ranked.where(F.col("offer_rank") <= offers).select(
-        "customer_id", "offer_rank", "product_id", "score"
-    )
+    best = materialize_dense(best_of(scores, "customer_id", "shard"))
+    return best.where("shards = 1").union(best_of(best.where("shards > 1"), "customer_id"))
 
 
 def _histories(sales: DataFrame, cutoff: date) -> DataFrame:
@@ -63,18 +92,33 @@ def _histories(sales: DataFrame, cutoff: date) -> DataFrame:
     )
     order = [F.col("day"), F.xxhash64("customer_id", "product_id"), F.col("product_id")]
     amounts = {"step": F.lit(1), "bought": F.col("lines")}
-    return running_totals(products, order, amounts, ["customer_id"]).drop("day", "bought")
+    steps = running_totals(products, order, amounts, ["customer_id"]).drop("day", "bought")
+    return steps.withColumn("shards", F.ceil(F.col("step_overall") / PRODUCTS_PER_SHARD))
+
+
+def _meetings(history: DataFrame) -> DataFrame:
+    """Every two products that follow each other in a history, ``one`` being the smaller.
+
+    The first step of a stretch also ends the stretch before it, so no pair is lost between them.
+    """
+    stretches = (F.floor((F.col("step") - back) / STEPS_PER_STRETCH) for back in (0, 1))
+    in_order = Window.partitionBy("customer_id", "stretch").orderBy("step")
+    return (
+        history.withColumn("stretch", F.explode(F.array_distinct(F.array(*stretches))))
+        .withColumn("next", F.lead("product_id").over(in_order))
+        .dropna(subset="next")
+        .select(F.least("product_id", "next"), F.greatest("product_id", "next"))
+        .toDF("one", "other")
+    )
 
 
 def _affinities(history: DataFrame, buyers: DataFrame) -> DataFrame:
     """Each ``liked`` product's neighbours by ``place``, scored by their share of its neighbours."""
-    following = history.selectExpr("customer_id", "step - 1 AS step", "product_id AS next")
-    both_ways = F.stack(F.lit(2), "product_id", "next", "next", "product_id")
-    meetings = history.join(following, ["customer_id", "step"]).select(both_ways)
-    counts = meetings.toDF("product_id", "neighbour").groupBy("product_id", "neighbour").count()
-    counts = materialize(counts.where(F.col("count") > CHANCE_MEETINGS))
+    counts = _meetings(history).groupBy("one", "other").count()
+    both_ways = F.stack(F.lit(2), "one", "other", "other", "one").alias("product_id", "neighbour")
+    counts = materialize(counts.where(F.col("count") > CHANCE_MEETINGS).select(both_ways, "count"))
     score = (F.col("count") - CHANCE_MEETINGS) / (2 * F.col("buyers") + AFFINITY_DAMPING)
-    scored = salted_look_up(counts, buyers, ["product_id"], spread_by="neighbour").select(
+    scored = salted_look_up(counts, buyers, ["product_id"], "neighbour", frequent_only=True).select(
         F.col("product_id").alias("liked"),
         F.col("neighbour").alias("product_id"),
         score.alias("score"),
@@ -83,35 +127,53 @@ def _affinities(history: DataFrame, buyers: DataFrame) -> DataFrame:
     return running_totals(scored, order, {"place": F.lit(1)}, ["liked"])
 
 
-def _related(
-    history: DataFrame, affinities: DataFrame, popular: DataFrame, offers: int
-) -> DataFrame:
-    """For each customer, the neighbours of their products down to the last that could be offered.
+def _likes(history: DataFrame, affinities: DataFrame, offers: int) -> DataFrame:
+    """Each customer's products that have affinities: the ``closest`` and the ``next_score``.
 
-    As with popularity, n + ``offers`` places of a list are enough. Nor can a score matter that is
-    below the ``bar``, the last of a full set of ``popular`` offers. A list's shares add up to less
-    than one, so place p scores under 1 / p and no place beyond liking / bar reaches the bar.
+    As with popularity, a ``depth`` of n + ``offers`` places of a list is enough.
     """
-    bars = popular.where(F.col("offer_rank") == offers).selectExpr("customer_id", "score AS bar")
-    likes = salted_look_up(history, bars, ["customer_id"], spread_by="product_id").select(
-        "customer_id",
-        F.col("product_id").alias("liked"),
+    close = F.col("place") <= CLOSEST_PLACES
+    heads = (
+        affinities.where(F.col("place") <= CLOSEST_PLACES + 1)
+        .groupBy("liked", "place_overall")
+        .agg(
+            F.collect_list(F.when(close, F.struct("product_id", "score"))).alias("closest"),
+            F.max(F.when(~close, F.col("score"))).alias("next_score"),
+        )
+    )
+    liked = history.withColumnRenamed("product_id", "liked")
+    likes = salted_look_up(liked, heads, ["liked"], "customer_id", frequent_only=True)
+    return likes.dropna(subset="place_overall").select(
+        *CUSTOMER,
+        "liked",
         F.sqrt(F.col("lines") / F.col("bought_overall")).alias("liking"),
-        (F.col("step_overall") + offers).alias("depth"),
-        or_zero("bar").alias("bar"),
+        F.least(F.col("step_overall") + offers, "place_overall").alias("depth"),
+        "closest",
+        "next_score",
     )
-    score = F.col("liking") * F.col("score")
-    heads = affinities.where("place = 1").select("liked", "score", "place_overall")
-    depth = F.least("depth", "place_overall", F.ceil(F.try_divide("liking", "bar")))
+
+
+def _related(likes: DataFrame, affinities: DataFrame, first: DataFrame, offers: int) -> DataFrame:
+    """For each customer, the further neighbours of their products that could still be offered.
+
+    No score matters that is below the ``bar``, the last of a full set of ``first`` offers. Those
+    include the closest neighbours, as popularity alone fades in a large catalogue. A list's shares
+    add up to less than one, so place p scores under 1 / p and no place beyond liking / bar reaches
+    the bar.
+    """
+    bars = first.where(F.col("offer_rank") == offers).selectExpr("customer_id", "score AS bar")
+    unread = likes.where(F.isnotnull("next_score"))
+    depth = F.least("depth", F.ceil(F.try_divide("liking", "bar")))
     readers = (
-        salted_look_up(materialize(likes), heads, ["liked"], spread_by="customer_id")
-        .where(score >= F.col("bar"))
-        .select("customer_id", "liked", "liking", "bar", depth.alias("depth"))
+        salted_look_up(unread, bars, ["customer_id"], "liked", frequent_only=True)
+        .withColumn("bar", or_zero("bar"))
+        .where(F.col("liking") * F.col("next_score") >= F.col("bar"))
+        .select(*CUSTOMER, "liked", "liking", "bar", depth.alias("depth"))
     )
     return (
-        _read_to_depth(materialize(readers), affinities, ["liked"])
-        .where(score >= F.col("bar"))
-        .select("customer_id", "product_id", score.alias("score"))
+        _read_to_depth(materialize_dense(readers), affinities, ["liked"])
+        .withColumn("score", F.col("liking") * F.col("score"))
+        .where((F.col("place") > CLOSEST_PLACES) & (F.col("score") >= F.col("bar")))
     )
 
 
@@ -120,14 +182,17 @@ def _popular(history: DataFrame, buyers: DataFrame, offers: int) -> DataFrame:
 
     Someone who owns n products finds enough others within the first n + ``offers`` places, so the
     work is in proportion to the history and the result is that of scoring the whole catalogue.
+    Of those n, only the ones within these places are ``in_the_way`` and need to be passed.
     """
     amounts = {"place": F.lit(1), "bought": F.col("buyers")}
-    ranked = running_totals(buyers, [F.desc("buyers"), F.asc("product_id")], amounts)
+    ranked = materialize(running_totals(buyers, [F.desc("buyers"), F.asc("product_id")], amounts))
     score = F.col("buyers") / (F.col("bought_overall") + AFFINITY_DAMPING)
-    depth = (F.col("step_overall") + offers).alias("depth")
-    readers = history.where("step = 1").select("customer_id", depth)
-    found = _read_to_depth(readers, ranked.withColumn("score", score))
-    return found.select("customer_id", "product_id", "score")
+    known = F.broadcast(ranked.where(F.col("place") <= KNOWN_PLACES).select("product_id", "place"))
+    owned = history.join(known, "product_id", "left")
+    in_the_way = F.coalesce("place", F.lit(KNOWN_PLACES + 1)) <= F.col("step_overall") + offers
+    customers = owned.where(in_the_way | (F.col("step") == 1)).groupBy(*CUSTOMER)
+    readers = materialize(customers.agg((F.count_if(in_the_way) + offers).alias("depth")))
+    return _read_to_depth(readers, ranked.withColumn("score", score))
 
 
 def _read_to_depth(readers: DataFrame, ranked: DataFrame, key: Sequence[str] = ()) -> DataFrame:
@@ -140,7 +205,7 @@ def _read_to_depth(readers: DataFrame, ranked: DataFrame, key: Sequence[str] = (
     pages = ranked.groupBy(*key, page_of("place").alias("page")).agg(entries)
     wanted = readers.withColumn("page", F.explode(F.sequence(F.lit(0), page_of("depth"))))
     return (
-        salted_look_up(wanted, pages, [*key, "page"], spread_by="customer_id")
+        salted_look_up(wanted, pages, [*key, "page"], "customer_id", frequent_only=True)
         .select(*readers.columns, F.inline_outer("entries"))
         .where(F.col("place") <= F.col("depth"))
     )

@@ -7,6 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.session import shuffle_tasks
+from feedmill.storage.scratch import materialize
+
+# Frequent keys are found among one row in so many, and cut into this many parts a task.
+SAMPLE_ONE_IN = 64
+SALTS_PER_TASK = 4
 
 
 def join_nulls_equal(
@@ -30,14 +35,30 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "l
 
 
 def salted_look_up(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Column | str
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    spread_by: Column | str,
+    frequent_only: bool = False,
 ) -> DataFrame:
     """A left join to a table with few rows per key, in which no task gets all rows of a key.
 
     A key's rows are dealt over the shuffle partitions by ``spread_by``, and its rows of the table
     are copied only to the partitions that ask for it. Null matches null. ``rows`` is read twice
     and should be stored.
+
+    Where most keys have few rows, that comes to a copy for nearly every row. ``frequent_only``
+    gives the same result with a job more, and deals out a key only as far as its share calls for.
     """
+    if frequent_only:
+        frequent = F.broadcast(_frequent_keys(rows, key, spread_by))
+        salts = F.coalesce("_salts", F.lit(1))
+        own, every = F.pmod(F.xxhash64(spread_by), salts), F.sequence(F.lit(0), salts - 1)
+        salted, copies = (
+            join_nulls_equal(side, frequent, key).withColumn("_salt", salt).drop("_salts")
+            for side, salt in ((rows, own), (table, F.explode(every)))
+        )
+        return join_nulls_equal(salted, copies, [*key, "_salt"]).drop("_salt")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_tasks(rows))))
     copies = join_nulls_equal(salted.select(*key, "_salt").distinct(), table, key, "inner")
     return join_nulls_equal(salted, copies, [*key, "_salt"]).drop("_salt")
@@ -46,3 +67,15 @@ def salted_look_up(
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
+
+
+def _frequent_keys(rows: DataFrame, key: Sequence[str], spread_by: Column | str) -> DataFrame:
+    """The few keys that would crowd a task, with their numbers of ``_salts``.
+
+    Their shares are estimated from a sample, which decides where rows meet but not which do.
+    """
+    drawn = rows.where(F.pmod(F.hash(*key, spread_by), F.lit(SAMPLE_ONE_IN)) == 0)
+    total = F.broadcast(drawn.agg(F.count("*").alias("_drawn")))
+    salts = F.ceil(F.col("_rows") / F.col("_drawn") * SALTS_PER_TASK * shuffle_tasks(rows))
+    counts = drawn.groupBy(*key).agg(F.count("*").alias("_rows")).crossJoin(total)
+    return materialize(counts.select(*key, salts.alias("_salts")).where("_salts > 1"))

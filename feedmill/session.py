@@ -57,6 +57,12 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame, rows_per_task: int) -> int:
+    """Enough tasks to use every core and to give none more than its part of the stored rows."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, rows.count() // rows_per_task + 1)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs at once, so that one's idle cores serve the others."""
     with ThreadPoolExecutor() as pool:

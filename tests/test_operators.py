@@ -169,6 +169,17 @@ def test_a_salted_look_up_shares_a_hot_key_among_all_tasks(spark):
         assert max(values(tasks, "rows")) < 4_000
 
 
+def test_a_hot_key_is_shared_also_if_only_frequent_keys_are_salted(spark):
+    rows = spark.range(20_000).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id")))
+    table = spark.createDataFrame([(None, 1), (10, 2)], "key long, value int")
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, large | {"spark.sql.shuffle.partitions": "32"}):
+        joined = salted_look_up(rows, table, ["key"], "id", frequent_only=True)
+        assert values(joined.groupBy("value").count()) == [(None, 1_999), (1, 18_000), (2, 1)]
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("value").alias("rows"))
+        assert max(values(tasks, "rows")) < 4_000
+
+
 @pytest.mark.parametrize("limit", [0, 1000])
 @pytest.mark.parametrize("wanted", [[], [None], [3], [None, 0, 1, 2, 40, 41, 43, 70, 99, 500]])
 def test_pruning_keeps_every_row_that_a_batch_concerns(spark, monkeypatch, wanted, limit):

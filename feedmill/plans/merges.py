@@ -91,8 +91,9 @@ def merge_sales(table: Table, delivery: DataFrame, tags: Tags | None = None) ->
 
 def append_new_sales(table: Table, delivery: DataFrame) -> None:
     """Add the sales that Silver lacks; unlike a merge, this never replaces a stored copy."""
-    key, batch = silver.SALE_KEY, materialize(silver.sales(delivery))
-    table.append(join_nulls_equal(batch, _rivals(batch, table, key).select(*key), key, "anti"))
+    key, (fresh, contested) = silver.SALE_KEY, _delivered_sales(table, delivery)
+    stored = _rivals(contested, table, key).select(*key)
+    table.append(fresh.unionByName(join_nulls_equal(contested, stored, key, "anti")))
 
 
 def upsert_inventory(table: Table, delivery: DataFrame, tags: Tags | None = None) -> Merge:

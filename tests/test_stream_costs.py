@@ -70,3 +70,10 @@ def test_restating_a_day_does_not_shuffle_its_stored_sales(spark, lakehouse, las
     work = last_batch(job, stored, many_sales(spark, range(5), sale_id="null"))
     assert work.shuffled_bytes < 0.2 * ROWS * LONG_ID_BYTES
     assert values(table.read(), "total_revenue", "total_transactions") == [(10 * ROWS, ROWS - 5)]
+
+
+def test_a_new_sale_is_shuffled_once(spark, lakehouse, last_batch):
+    job = partial(sales.keep_sales, state=lakehouse.silver)
+    work = last_batch(job, many_sales(spark, range(ROWS), sale_id=LONG_ID))
+    assert work.shuffled_bytes < 1.5 * ROWS * LONG_ID_BYTES
+    assert lakehouse.silver.read(sales.LIVE_SALES).count() == ROWS

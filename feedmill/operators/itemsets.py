@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.numbers import or_zero
 from feedmill.operators.joins import salted_look_up, stack
 from feedmill.session import shuffle_tasks
-from feedmill.storage.scratch import materialize
+from feedmill.storage.scratch import materialize, materialize_dense
 
 BLOCK_ITEMS = 256
 SPARED_BASKETS = 2
@@ -25,8 +25,9 @@ class Baskets:
 
     def __init__(self, rows: DataFrame, block_items: int = BLOCK_ITEMS):
         self._block_items = block_items
-        self._members = materialize(rows.select("basket", "item").distinct())
-        self._sizes = materialize(self._members.groupBy("basket").agg(F.count("*").alias("size")))
+        self._members = materialize_dense(rows.select("basket", "item").distinct())
+        sizes = self._members.groupBy("basket").agg(F.count("*").alias("size"))
+        self._sizes = materialize_dense(sizes)
         self.count = self._sizes.count()
 
     def item_counts(self) -> DataFrame:
@@ -62,10 +63,11 @@ class Baskets:
     def _pairs_and_occurrences(self, min_baskets: int) -> tuple[DataFrame, DataFrame]:
         """The frequent pairs, and each ``basket`` with at least those of them that it holds."""
         counts = _frequent(self._members, ["item"], min_baskets)
-        members = salted_look_up(self._members, self._sizes, ["basket"], spread_by="item")
-        members = materialize(members.where("size > 1"))
-        members = salted_look_up(members, counts, ["item"], spread_by="basket")
-        members = materialize(members.dropna(subset="baskets").drop("baskets"))
+        sizes = self._sizes.where("size > 1")
+        members = salted_look_up(self._members, sizes, ["basket"], "item", frequent_only=True)
+        members = materialize_dense(members.dropna(subset="size"))
+        members = salted_look_up(members, counts, ["item"], "basket", frequent_only=True)
+        members = materialize_dense(members.dropna(subset="baskets").drop("baskets"))
 
         # Of the baskets that two items share, at most this many are spared for either of them.
         spare = min(SPARED_BASKETS, min_baskets - 1)
@@ -122,7 +124,7 @@ def _in_spared_baskets(pairs: DataFrame, spared: DataFrame, members: DataFrame)
     lists = spared.groupBy(F.col("item").alias("own")).agg(F.collect_list("basket").alias("spared"))
     ends = pairs.select("*", F.stack(F.lit(2), *PAIR, *reversed(PAIR)).alias("own", "item"))
     return (
-        salted_look_up(ends, lists, ["own"], spread_by="item")
+        salted_look_up(ends, lists, ["own"], "item", frequent_only=True)
         .select(F.explode("spared").alias("basket"), "item", *PAIR)
         .join(members, ["basket", "item"], "semi")
         .drop("item")

@@ -10,7 +10,8 @@ from feedmill.functions.dates import month_of
 from feedmill.functions.numbers import AMOUNT, or_zero, percent_change, ratio, rounded_ratio
 from feedmill.operators.joins import look_up
 from feedmill.plans import gold
-from feedmill.storage.scratch import materialize
+from feedmill.session import tasks_for
+from feedmill.storage.scratch import materialize, materialize_dense
 
 # The cube's dimensions, each with the flag that marks rows summed over it.
 CUBE_FLAGS = {"sale_month": "all_months", "category": "all_categories", "store_id": "all_stores"}
@@ -23,6 +24,9 @@ CUBE_ORDERS = (
     ("store_id", "sale_month"),
 )
 
+# A task holds its buyers' cells once for each of those orders, so it gets only about this many.
+CELLS_PER_TASK = 250_000
+
 
 def day_over_day(daily_revenue: DataFrame) -> DataFrame:
     """Each trading day's revenue beside that of the trading day before it.
@@ -153,8 +157,7 @@ def cube(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     marks = _buyer_marks()
     sums = [F.sum(name).alias(name) for name in CUBE_SUMS]
     cells = (
-        lines.groupBy("customer_id", *CUBE_FLAGS)
-        .agg(*gold.measures(CUBE_SUMS))
+        _cells_by_buyer(lines)
         .withColumns(marks)
         .groupBy(*CUBE_FLAGS)
         .agg(*sums, *(F.count_if(name).alias(name) for name in marks))
@@ -166,6 +169,13 @@ def cube(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
+def _cells_by_buyer(lines: DataFrame) -> DataFrame:
+    """Each buyer's sums per cell, dealt by buyer over a number of tasks that grows with them."""
+    cells = lines.groupBy("customer_id", *CUBE_FLAGS).agg(*gold.measures(CUBE_SUMS))
+    cells = materialize_dense(cells)
+    return cells.repartition(tasks_for(cells, CELLS_PER_TASK), "customer_id")
+
+
 def _buyer_marks() -> dict[str, Column]:
     """Whether a cell is its buyer's first in a subtotal, for each in order of ``grouping_id``."""
 

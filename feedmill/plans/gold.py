@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.numbers import AMOUNT, PRICE, mean_to_cents, or_zero, rounded_ratio
 from feedmill.operators.joins import look_up, stack
+from feedmill.operators.pruning import key_hashes, split_by_hashes
 from feedmill.plans.silver import valid_sales
 from feedmill.sources.feeds import CUSTOMERS, FEEDS, INVENTORY, SALES
 from feedmill.storage.lakehouse import Builders, Namespace
@@ -129,6 +130,26 @@ def rebuild_totals(totals: Table, sales: Table) -> None:
     totals.overwrite(rows, {sales.name: version}, by_key(totals.spark, TOTALS_KEY))
 
 
+def recount_totals(totals: Table, sales: Table, lost: DataFrame) -> None:
+    """Sum again only the days, products and customers of the sales ``lost`` in the latest version.
+
+    Totals that lag further behind are left to ``update_totals``. The same hashes divide the sales
+    and the totals, so each total is either summed again from all of its sales or kept.
+    """
+    version = sales.version().number
+    if totals.tags().get(sales.name) != version - 1:
+        return
+    valid, stored = valid_sales(sales.read(version)), totals.read()
+    sums = measures([*SUMS, "first_purchase", "last_purchase"])
+    summed, kept = [], []
+    for grain in FIGURES:
+        hashes = materialize_dense(key_hashes(valid_sales(lost), [grain]).distinct())
+        touched, _ = split_by_hashes(valid, hashes, [grain])
+        summed.append(touched.groupBy(grain).agg(F.lit(grain).alias("grain"), *sums))
+        kept.append(split_by_hashes(stored.where(F.col("grain") == grain), hashes, [grain])[1])
+    totals.replace(totals.partitions_of(stored), stack(summed), {sales.name: version}, stack(kept))
+
+
 def update_totals(totals: Table, sales: Table, known: Changes | None = None) -> None:
     """Add the Silver partitions written since the totals were stored, less those they replaced.
 

@@ -37,7 +37,8 @@ def withdraw(lakehouse: Lakehouse, file_names: DataFrame) -> None:
             heirs = join_nulls_equal(rivals, lost.select(*silver.SALE_KEY), silver.SALE_KEY, "semi")
             staying = bronze.in_force(table.read(only=days), SALES, lakehouse.bronze)
             tags = {gold.REMOVAL_TAG: len(table.versions)}
-            table.replace(days, staying.unionByName(heirs.select(staying.columns)), tags)
+            table.replace(days, heirs.select(staying.columns), tags, staying)
+            gold.recount_totals(lakehouse.gold.table(gold.TOTALS), table, lost)
     gold.update_layer(lakehouse.silver, lakehouse.gold)
 
 

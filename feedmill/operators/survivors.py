@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feedmill.functions.dates import moment
+from feedmill.functions.numbers import or_zero
 
 KEY_HASH = "_key_hash"
+HASHES_PER_DAY = 2**16
 
 
 def smallest_first(name: str) -> Column:
@@ -34,13 +36,16 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Column) -> DataFrame:
     return chosen.select(*key, "_first.*").select(rows.columns)
 
 
-def group_by_wide_key(rows: DataFrame, key: Sequence[str]) -> GroupedData:
-    """``groupBy`` led by a hash of the key, which the result carries as ``_key_hash``.
+def group_by_wide_key(rows: DataFrame, key: Sequence[str], day: str) -> GroupedData:
+    """``groupBy`` led by ``_key_hash``, one number made of the key's ``day`` and its hash.
 
     Aggregating text or structs makes Spark sort by the key, and its sort is fast only when the
     first eight bytes tell rows apart. Ids such as "PRD-1000494" all start alike; a hash does not.
+    The day goes first because its rows share files and load times, and compress well side by side.
     """
-    return rows.withColumn(KEY_HASH, F.xxhash64(*key)).groupBy(KEY_HASH, *key)
+    days = or_zero(F.unix_date(day)).cast("bigint")
+    lead = days * HASHES_PER_DAY + F.pmod(F.xxhash64(*key), F.lit(HASHES_PER_DAY))
+    return rows.withColumn(KEY_HASH, lead).groupBy(KEY_HASH, *key)
 
 
 def _nulls_last(value: Column) -> Column:

@@ -96,7 +96,7 @@ def distinct_sales(raw: DataFrame) -> DataFrame:
 
 def survivors(cleaned: DataFrame) -> DataFrame:
     """``distinct_sales`` of rows that are already clean."""
-    groups = group_by_wide_key(cleaned, SALE_KEY).agg(
+    groups = group_by_wide_key(cleaned, SALE_KEY, "sale_date").agg(
         F.min(sale_order()).alias("survivor"),
         F.count("*").alias("copies"),
         F.min(_transactions()).alias("transactions"),

@@ -26,7 +26,7 @@ def exclusion_audit(raw: DataFrame) -> DataFrame:
     rows = materialize(silver.clean_sales(raw).withColumn("row", F.monotonically_increasing_id()))
     survivor = F.min(F.struct(silver.sale_order().alias("details"), "row"))
     copied = materialize(
-        group_by_wide_key(rows, SALE_KEY)
+        group_by_wide_key(rows, SALE_KEY, "sale_date")
         .agg(survivor.alias("kept"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
         .select(*SALE_KEY, "kept.row", "kept.details.sale_id")

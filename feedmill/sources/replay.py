@@ -14,6 +14,7 @@ from feedmill.operators.joins import look_up
 from feedmill.session import run_together
 from feedmill.sources.feeds import SOURCE_FILE, Feed
 from feedmill.sources.landing import parts_label
+from feedmill.storage.parquet import dense_writer
 from feedmill.storage.scratch import scratch_folder
 
 LINES_PER_PART = 2_000_000
@@ -80,13 +81,14 @@ class BronzeReplay:
     def __init__(self, rows: DataFrame, waves: int = WAVES):
         self._waves = waves
         self._folder = scratch_folder(rows.sparkSession)
-        dealt = rows.withColumn("wave", wave_of(SOURCE_FILE, waves))
-        dealt.write.partitionBy("wave").parquet(f"{self._folder.path}/waiting")
+        # One write that is partitioned by wave would sort all rows of each task.
+        for wave in range(waves):
+            arriving = rows.where(wave_of(SOURCE_FILE, waves) == wave)
+            dense_writer(arriving).parquet(f"{self._folder.path}/waiting/{wave}")
         self.inbox = self._folder.create_folder("inbox")
 
     def __iter__(self) -> Iterator[int]:
         """Deliver the next wave at each step."""
         for wave in range(self._waves):
-            if self._folder.contains(f"waiting/wave={wave}"):
-                self._folder.rename(f"waiting/wave={wave}", f"inbox/{wave}")
+            self._folder.rename(f"waiting/{wave}", f"inbox/{wave}")
             yield wave

@@ -10,6 +10,7 @@ from feedmill.sources.feeds import CUSTOMERS, INVENTORY, SALES, Feed
 from feedmill.sources.landing import ARCHIVE_SCHEMA, LandedFiles
 from feedmill.storage.files import Folder
 from feedmill.storage.lakehouse import Lakehouse
+from feedmill.storage.parquet import read_splits
 from feedmill.storage.scratch import materialize
 
 # The last day of the reporting period, for the queries that are not given an ``as_of`` date.
@@ -67,7 +68,7 @@ class Dataset:
         return distinct, distinct, gold.daily_revenue(distinct.where("is_valid_record"))
 
     def _read(self, extract: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{extract}.parquet")
+        return read_splits(self.spark, schema, f"{self.path}/{extract}.parquet")
 
 
 class StoredDataset(Dataset):

@@ -11,7 +11,7 @@ from feedmill.operators.survivors import group_by_wide_key
 from feedmill.plans import silver
 from feedmill.plans.silver import SALE_KEY
 from feedmill.sources.feeds import INGESTED_AT, SALES, SOURCE_FILE
-from feedmill.storage.scratch import materialize
+from feedmill.storage.scratch import materialize, materialize_dense
 
 # A sale is on time if it is loaded by the next day.
 ON_TIME_DAYS = 1
@@ -23,7 +23,8 @@ def exclusion_audit(raw: DataFrame) -> DataFrame:
     Rows get a stored number so that exactly one of several identical rows survives. Only the
     sales that have copies are joined back to their rows.
     """
-    rows = materialize(silver.clean_sales(raw).withColumn("row", F.monotonically_increasing_id()))
+    rows = silver.clean_sales(raw).withColumn("row", F.monotonically_increasing_id())
+    rows = materialize_dense(rows)
     survivor = F.min(F.struct(silver.sale_order().alias("details"), "row"))
     copied = materialize(
         group_by_wide_key(rows, SALE_KEY, "sale_date")

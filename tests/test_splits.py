@@ -60,6 +60,7 @@ def test_one_large_file_of_a_table_is_read_in_small_splits(spark, large, lakehou
         quality.sales_exclusion_audit,
         plans.silver_layer_build,
         plans.silver_sales,
+        quality.vendor_quality_scorecard,
     ],
 )
 def test_sales_are_deduplicated_split_by_split(spark, large, query):

@@ -1,15 +1,24 @@
 """Narrowing a large table down to the rows that a batch concerns, without shuffling it."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.joins import join_nulls_equal, stack
+from feedmill.storage.scratch import materialize_dense
 
 # Hashes of eight bytes each can be broadcast for a batch far too large to broadcast itself.
 MAX_BROADCAST_HASHES = 10_000_000
 
+# A longer list is packed into the 64-bit words of a Bloom filter, each broadcast like one hash.
+MAX_LISTED_HASHES = 1_000_000
+BITS_PER_HASH = 4
+
+# A word of 4 hashes lets about one in 200 other keys through, and one of 32 over half of them.
+USUAL_PER_WORD, MOST_PER_WORD = 4, 32
+
 HASH = "_batch_hash"
 
 
@@ -28,13 +37,17 @@ def split_by_hashes(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be among those of the stored ``hashes``, and those whose key is not.
 
-    If the hashes are too many to broadcast, no row is ruled out.
+    Rows with equal keys stay together. The more hashes there are, the more rows are kept in doubt,
+    and if they would fill the largest filter that can be broadcast, no row is ruled out.
     """
     count = hashes.count()
-    if count > MAX_BROADCAST_HASHES:
+    if count > MAX_BROADCAST_HASHES * MOST_PER_WORD:
         return rows, rows.limit(0)
     if count == 0:
         return rows.limit(0), rows
+    if count > min(MAX_LISTED_HASHES, MAX_BROADCAST_HASHES):
+        words = min(count // USUAL_PER_WORD + 1, MAX_BROADCAST_HASHES)
+        return _split_by_filter(rows, hashes, key, words)
     listed, same = F.broadcast(hashes), F.xxhash64(*key) == F.col(HASH)
     return rows.join(listed, same, "semi"), rows.join(listed, same, "anti")
 
@@ -48,3 +61,24 @@ def without_matches(batch: DataFrame, table: DataFrame, key: Sequence[str]) -> D
     """Exactly the table's rows whose key is not in the stored batch, nulls being equal."""
     likely, others = split_by_hashes(table, key_hashes(batch, key), key)
     return others.unionByName(join_nulls_equal(likely, batch.select(*key), key, "anti"))
+
+
+def _split_by_filter(
+    rows: DataFrame, hashes: DataFrame, key: Sequence[str], words: int
+) -> tuple[DataFrame, DataFrame]:
+    """``split_by_hashes`` by a Bloom filter, in which each hash sets a few bits of one word."""
+    word, bits = _place(F.col(HASH), words)
+    packed = hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = _place(F.xxhash64(*key), words)
+    probed = rows.join(F.broadcast(materialize_dense(packed)), word == F.col("_word"), "left")
+    is_likely = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    likely, others = probed.where(is_likely), probed.where(~is_likely)
+    return likely.drop("_word", "_bits"), others.drop("_word", "_bits")
+
+
+def _place(key_hash: Column, words: int) -> tuple[Column, Column]:
+    """The number of a hash's word in the filter, and its bits there, taken from the hash's top."""
+    one = F.lit(1).cast("bigint")
+    places = (F.shiftright(key_hash, 58 - 6 * n).bitwiseAND(63) for n in range(BITS_PER_HASH))
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    return F.pmod(key_hash, F.lit(words)), reduce(lambda some, bit: some.bitwiseOR(bit), bits)

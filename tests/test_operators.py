@@ -192,3 +192,16 @@ def test_pruning_keeps_every_row_that_a_batch_concerns(spark, monkeypatch, wante
     expected = [number for number in wanted if number in numbers]
     likely = pruning.likely_matches(batch, table, ["number"])
     assert values(likely, "number") == (expected if limit or not wanted else numbers)
+
+
+@pytest.mark.parametrize(("limit", "most_others"), [(100, 0.02), (25, 0.3)])
+def test_packed_hashes_lose_no_match_and_rule_out_most_others(
+    spark, monkeypatch, limit, most_others
+):
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_HASHES", limit)
+    table, batch = (spark.range(size).selectExpr("nullif(id, 0) AS key") for size in (10_000, 400))
+    parts = pruning.split_by_hashes(table, pruning.key_hashes(batch, ["key"]), ["key"])
+    likely, others = (values(part, "key") for part in parts)
+    assert likely[:400] == [None, *range(1, 400)]
+    assert sorted(likely[400:] + others) == list(range(400, 10_000))
+    assert len(likely) - 400 < most_others * 9_600

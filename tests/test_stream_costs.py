@@ -4,6 +4,7 @@ from functools import partial
 
 import pytest
 
+from feedmill.operators import pruning
 from feedmill.plans import silver
 from feedmill.sources.feeds import CUSTOMERS, INVENTORY, SALES
 from feedmill.streaming import sales
@@ -72,6 +73,19 @@ def test_restating_a_day_does_not_shuffle_its_stored_sales(spark, lakehouse, las
     assert values(table.read(), "total_revenue", "total_transactions") == [(10 * ROWS, ROWS - 5)]
 
 
+def test_more_repeats_than_can_be_listed_do_not_shuffle_the_stored_sales(
+    spark, lakehouse, last_batch, monkeypatch
+):
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_HASHES", 30)
+    table = lakehouse.gold.table("daily_revenue")
+    job = partial(sales.keep_daily_revenue, state=lakehouse.silver, table=table)
+    stored = many_sales(spark, range(ROWS), sale_id=LONG_ID)
+    work = last_batch(job, stored, many_sales(spark, range(ROWS - 100, ROWS + 50), sale_id="null"))
+    assert work.shuffled_bytes < 0.2 * ROWS * LONG_ID_BYTES
+    expected = [(10 * (ROWS + 50), ROWS - 100)]
+    assert values(table.read(), "total_revenue", "total_transactions") == expected
+
+
 def test_a_new_sale_is_shuffled_once(spark, lakehouse, last_batch):
     job = partial(sales.keep_sales, state=lakehouse.silver)
     work = last_batch(job, many_sales(spark, range(ROWS), sale_id=LONG_ID))

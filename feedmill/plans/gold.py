@@ -6,7 +6,7 @@ a best seller or of the walk-in account. The aggregates are stored as sums and c
 update adds only what has changed in Silver.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from decimal import Decimal
 from functools import cache
 
@@ -17,6 +17,7 @@ from feedmill.functions.numbers import AMOUNT, PRICE, mean_to_cents, or_zero, ro
 from feedmill.operators.joins import look_up, stack
 from feedmill.operators.pruning import key_hashes, split_by_hashes
 from feedmill.plans.silver import valid_sales
+from feedmill.session import sized_for
 from feedmill.sources.feeds import CUSTOMERS, FEEDS, INVENTORY, SALES
 from feedmill.storage.lakehouse import Builders, Namespace
 from feedmill.storage.partitioning import by_key, rows_with_keys
@@ -126,7 +127,8 @@ def totals_of(totals: Table, keys: DataFrame) -> DataFrame:
 
 def rebuild_totals(totals: Table, sales: Table) -> None:
     version = sales.version().number
-    rows = all_totals(valid_sales(sales.read(version)))
+    stored = sales.read(version)
+    rows = sized_for(all_totals(valid_sales(stored)), stored)
     totals.overwrite(rows, {sales.name: version}, by_key(totals.spark, TOTALS_KEY))
 
 
@@ -262,11 +264,15 @@ def builders(silver: Namespace, gold: Namespace) -> Builders:
     totals = gold.read(TOTALS)
     days, products, buyers = (figures(totals, grain) for grain in FIGURES)
     inventory, customers = silver.read(INVENTORY.name), silver.read(CUSTOMERS.name)
+
+    def joined(build: Callable[..., DataFrame], sums: DataFrame, details: DataFrame) -> DataFrame:
+        return sized_for(build(sums, details), totals, details)
+
     return {
         "daily_revenue": lambda: days.hint("rebalance"),
-        "product_performance": lambda: product_performance(products, inventory),
-        "inventory_health": lambda: inventory_health(products, inventory),
-        "customer_summary": lambda: customer_summary(buyers, customers),
+        "product_performance": lambda: joined(product_performance, products, inventory),
+        "inventory_health": lambda: joined(inventory_health, products, inventory),
+        "customer_summary": lambda: joined(customer_summary, buyers, customers),
         "executive_kpis": lambda: executive_kpis(totals),
     }
 

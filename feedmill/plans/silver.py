@@ -12,6 +12,7 @@ from feedmill.functions.numbers import AMOUNT, read_integer, read_price
 from feedmill.functions.projection import computed_once
 from feedmill.operators.joins import stack
 from feedmill.operators.survivors import group_by_wide_key, keep_first, latest_first, smallest_first
+from feedmill.session import sized_for
 from feedmill.sources.feeds import CUSTOMERS, INGESTED_AT, INVENTORY, SALES, SOURCE_FILE, Feed
 from feedmill.storage.lakehouse import Namespace
 from feedmill.storage.partitioning import by_day, by_key
@@ -188,7 +189,12 @@ def partitioning(spark: SparkSession) -> dict[str, str]:
 def rebuild(bronze: Mapping[Feed, DataFrame], silver: Namespace, tags: Tags | None = None) -> None:
     """Overwrite the Silver table of each given feed."""
     cleaners = {SALES: sales, INVENTORY: inventory, CUSTOMERS: customers}
-    builders = {feed.name: partial(cleaners[feed], rows) for feed, rows in bronze.items()}
+
+    def build(feed: Feed) -> DataFrame:
+        rows = cleaners[feed](bronze[feed])
+        return sized_for(rows, bronze[feed]) if feed == SALES else rows
+
+    builders = {feed.name: partial(build, feed) for feed in bronze}
     silver.rebuild(builders, tags, partitioning(silver.spark))
 
 

@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import copy_context
+from functools import reduce
 from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
@@ -22,6 +24,12 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# The most rows of a job's input that one partition of its shuffles is meant for.
+ROWS_SETTING = "spark.feedmill.rowsPerShufflePartition"
+
+# Where this is set, adaptive execution takes it instead of the session's shuffle width.
+ADAPTIVE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # Jobs that run side by side share one session, so they take turns at changing its settings.
 _settings_lock = RLock()
 
@@ -49,6 +57,39 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(name, value)
 
 
+def copy_session(spark: SparkSession) -> SparkSession:
+    """A new session with the same settings, which can be changed without affecting other jobs."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Settings of the whole application cannot be set, and hold for every session anyway.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    return session
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, computed by another session: a union belongs to that of its first side."""
+    return spark.range(0).drop("id").limit(0).unionByName(rows, allowMissingColumns=True)
+
+
+def sized_for(rows: DataFrame, *inputs: DataFrame) -> DataFrame:
+    """``rows`` for a write, with shuffles as wide as the stored ``inputs`` behind them call for.
+
+    At a fixed width, what a task sorts after a shuffle grows with the input. Repartitioning would
+    bound that too, but then the copies of a key would not be reduced before the shuffle. So if
+    the session is too narrow, the rows go to a wider copy of it.
+    """
+    spark = rows.sparkSession
+    count = reduce(DataFrame.union, (source.select() for source in inputs)).count()
+    width = count // int(spark.conf.get(ROWS_SETTING, "500000")) + 1
+    if width <= int(spark.conf.get(ADAPTIVE_WIDTH, None) or shuffle_tasks(rows)):
+        return rows
+    wider = copy_session(spark)
+    for name in ("spark.sql.shuffle.partitions", ADAPTIVE_WIDTH):
+        wider.conf.set(name, width)
+    return in_session(wider, rows)
+
+
 def shuffle_tasks(rows: DataFrame) -> int:
     """The session's shuffle width, for spreading few rows that each stand for much work.
 

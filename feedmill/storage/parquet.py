@@ -1,13 +1,13 @@
 """Parquet for tables of many short rows, which take some twenty times their file size in memory."""
 
 import re
-from contextlib import suppress
 from functools import lru_cache
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from feedmill.session import copy_session, in_session
+
 SPLIT_BYTES = 16 * 2**20
 
 # The cost of opening a file shrinks with the split, so that as many small files share a task.
@@ -27,22 +27,17 @@ def read_splits(spark: SparkSession, schema: StructType | str, *paths: str) -> D
 
     Deduplication and partitioned writes sort all that a task reads, and Spark's default split
     holds over ten million sales. A scan is split by the settings of the session that opened it,
-    so another session opens it and the caller's settings stay as they are. The union with no rows
-    hands the scan back to the caller's session.
+    so another session opens it and the caller's settings stay as they are.
     """
     settings = spark._jsparkSession.conf().getAll().toString()
     scan = _scanning_session(spark, settings).read.schema(schema).parquet(*paths)
-    return spark.range(0).drop("id").limit(0).unionByName(scan, allowMissingColumns=True)
+    return in_session(spark, scan)
 
 
 @lru_cache(maxsize=8)
 def _scanning_session(spark: SparkSession, _settings: str) -> SparkSession:
     """A copy of the session with small splits, made anew when the session's settings change."""
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        # Settings of the whole application cannot be set, and hold for every session anyway.
-        with suppress(AnalysisException):
-            session.conf.set(name, value)
+    session = copy_session(spark)
     for name, most in SCAN_BYTES.items():
         session.conf.set(name, min(_in_bytes(session.conf.get(name)), most))
     return session

@@ -19,6 +19,7 @@ class Work:
     shuffled_bytes: int = 0
     memory_bytes: int = 0
     rows_held_by_a_scan: float = 0
+    rows_held_after_a_shuffle: float = 0
 
 
 def many_sales(spark: SparkSession, numbers: range, **changes: str) -> DataFrame:
@@ -62,3 +63,6 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         if stage.inputRecords() and stage.peakExecutionMemory():
             held = min(stage.inputRecords(), stage.shuffleWriteRecords()) / stage.numTasks()
             work.rows_held_by_a_scan = max(work.rows_held_by_a_scan, held)
+        if stage.peakExecutionMemory():
+            held = stage.shuffleReadRecords() / stage.numTasks()
+            work.rows_held_after_a_shuffle = max(work.rows_held_after_a_shuffle, held)

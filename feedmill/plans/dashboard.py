@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from feedmill.plans.gold import OUT_OF_STOCK, REORDER_NOW
 from feedmill.storage.lakehouse import Namespace
+from feedmill.storage.scratch import sized_report
 
 REVENUE_AT_RISK = """
     WITH products AS (
@@ -40,4 +41,5 @@ REVENUE_AT_RISK = """
 def revenue_at_risk(gold: Namespace) -> DataFrame:
     """Per category, its products and revenue, and how much of both needs reordering."""
     values = {"gold": f"`{gold.name}`", "out_of_stock": OUT_OF_STOCK, "reorder_now": REORDER_NOW}
-    return gold.spark.sql(REVENUE_AT_RISK, values)
+    joined = map(gold.read, ("product_performance", "inventory_health"))
+    return sized_report(gold.spark.sql(REVENUE_AT_RISK, values), *joined)

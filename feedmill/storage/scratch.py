@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmill.session import session_settings
+from feedmill.session import in_session, session_settings, sized_for
 from feedmill.storage.files import TemporaryFolder
 from feedmill.storage.parquet import dense_writer, read_splits
 
@@ -61,6 +61,12 @@ def materialize_dense(rows: DataFrame) -> DataFrame:
     return read_splits(rows.sparkSession, rows.schema, path)
 
 
+def sized_report(rows: DataFrame, *inputs: DataFrame) -> DataFrame:
+    """``sized_for`` a small result that stays in the caller's session; stored only if widened."""
+    sized = sized_for(rows, *inputs)
+    return rows if sized is rows else in_session(rows.sparkSession, materialize(sized))
+
+
 def materialize_and_free(rows: DataFrame) -> DataFrame:
     """``materialize`` a small result of large shuffles, and free their disk space at once.
 

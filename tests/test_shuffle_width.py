@@ -53,3 +53,10 @@ def test_gold_is_built_in_small_tasks(spark, extracts, in_small_tasks):
     )
     assert ("product_performance", ROWS, 10 * ROWS) in tables
     assert ("daily_revenue", 1, 10 * ROWS) in tables
+
+
+def test_the_dashboard_joins_products_in_small_tasks(spark, extracts, in_small_tasks):
+    categories = in_small_tasks(
+        lambda: plans.gold_sql_dashboard(spark, extracts), "products_sold", "total_revenue"
+    )
+    assert categories == [(ROWS, 10 * ROWS)]

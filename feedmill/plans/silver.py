@@ -192,7 +192,8 @@ def rebuild(bronze: Mapping[Feed, DataFrame], silver: Namespace, tags: Tags | No
 
     def build(feed: Feed) -> DataFrame:
         rows = cleaners[feed](bronze[feed])
-        return sized_for(rows, bronze[feed]) if feed == SALES else rows
+        # Customer records are all kept, so they are not shuffled.
+        return rows if feed == CUSTOMERS else sized_for(rows, bronze[feed])
 
     builders = {feed.name: partial(build, feed) for feed in bronze}
     silver.rebuild(builders, tags, partitioning(silver.spark))

@@ -3,8 +3,9 @@
 import pytest
 
 from feedmill.plans import queries as plans
-from feedmill.sources.feeds import SALES
-from tests.support import values, write_dataset
+from feedmill.plans import silver
+from feedmill.sources.feeds import INVENTORY, SALES
+from tests.support import bronze_frame, report, values, write_dataset
 from tests.workload import many_sales, measured
 
 ROWS = 4000
@@ -60,3 +61,21 @@ def test_the_dashboard_joins_products_in_small_tasks(spark, extracts, in_small_t
         lambda: plans.gold_sql_dashboard(spark, extracts), "products_sold", "total_revenue"
     )
     assert categories == [(ROWS, 10 * ROWS)]
+
+
+def test_silver_is_built_in_small_tasks(spark, extracts, in_small_tasks):
+    tables = in_small_tasks(
+        lambda: plans.silver_layer_build(spark, extracts), "table_name", "rows_in", "rows_out"
+    )
+    assert ("sales", ROWS + 100, ROWS) in tables
+
+
+def test_stock_reports_are_deduplicated_in_small_tasks(spark, lakehouse, in_small_tasks):
+    products = spark.range(2 * ROWS).selectExpr("concat('PRD-', id div 2) AS product_id")
+    details = bronze_frame(spark, INVENTORY, [report()]).drop("product_id")
+
+    def build():
+        silver.rebuild({INVENTORY: products.crossJoin(details)}, lakehouse.silver)
+        return lakehouse.silver.read(INVENTORY.name)
+
+    assert in_small_tasks(build, "product_id") == sorted(f"PRD-{n}" for n in range(ROWS))

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedmill.plans import bronze, gold, silver
+from feedmill.session import sized_for
 from feedmill.sources.feeds import CUSTOMERS, INVENTORY, SALES, Feed
 from feedmill.sources.landing import ARCHIVE_SCHEMA, LandedFiles
 from feedmill.storage.files import Folder
 from feedmill.storage.lakehouse import Lakehouse
 from feedmill.storage.parquet import read_splits
+from feedmill.storage.partitioning import by_day
 from feedmill.storage.scratch import materialize
+from feedmill.storage.table import Table
 
 # The last day of the reporting period, for the queries that are not given an ``as_of`` date.
 PERIOD_END = date(2024, 6, 30)
@@ -40,6 +43,11 @@ class Dataset:
     def sales(self) -> DataFrame:
         return silver.sales(self.raw(SALES))
 
+    def store_sales(self, table: Table) -> None:
+        """Overwrite a table with the ``sales``, partitioned by day."""
+        rows = sized_for(self.sales(), self._sales_input())
+        table.overwrite(rows, partition_by=by_day(self.spark, "sale_date"))
+
     def reusable(self, selection: DataFrame) -> DataFrame:
         """Rows and columns of a layer for a job that reads them repeatedly; derived only once."""
         return materialize(selection)
@@ -67,6 +75,9 @@ class Dataset:
         distinct = materialize(silver.distinct_sales(self.raw(SALES)).drop(*silver.SALE_DETAILS))
         return distinct, distinct, gold.daily_revenue(distinct.where("is_valid_record"))
 
+    def _sales_input(self) -> DataFrame:
+        return self.raw(SALES)
+
     def _read(self, extract: str, schema: StructType | str) -> DataFrame:
         return read_splits(self.spark, schema, f"{self.path}/{extract}.parquet")
 
@@ -110,6 +121,9 @@ class StoredDataset(Dataset):
     def sales_layers(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return silver.distinct_sales(self.raw(SALES)), self.sales(), self.daily_revenue()
 
+    def _sales_input(self) -> DataFrame:
+        return self.sales()
+
 
 def open_dataset(spark: SparkSession, path: str) -> Dataset:
     """A ``StoredDataset`` if the folder has a Silver layer, otherwise a folder of extracts."""

@@ -272,7 +272,7 @@ def silver_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver sales after the landed sales are merged in, with what happened to each."""
     data = open_dataset(spark, data_dir)
     table = Lakehouse.temporary(spark).silver.table(SALES.name)
-    table.overwrite(data.sales(), partition_by=by_day(spark, "sale_date"))
+    data.store_sales(table)
     return merges.merge_sales(table, data.landed(SALES).rows()).labelled_rows()
 
 
@@ -296,7 +296,7 @@ def daily_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored daily revenue after new and late sales have landed, with how each day moved."""
     data, lakehouse = open_dataset(spark, data_dir), Lakehouse.temporary(spark)
     sales, daily = lakehouse.silver.table(SALES.name), lakehouse.gold.table("daily_revenue")
-    sales.overwrite(data.sales(), partition_by=by_day(spark, "sale_date"))
+    data.store_sales(sales)
     days = gold.daily_revenue(silver.valid_sales(sales.read()))
     daily.overwrite(days, partition_by=by_key(spark, ["sale_date"]))
     return merges.restate_daily_revenue(sales, daily, data.landed(SALES).rows())

@@ -79,3 +79,15 @@ def test_stock_reports_are_deduplicated_in_small_tasks(spark, lakehouse, in_smal
         return lakehouse.silver.read(INVENTORY.name)
 
     assert in_small_tasks(build, "product_id") == sorted(f"PRD-{n}" for n in range(ROWS))
+
+
+@pytest.mark.parametrize(
+    ("query", "revenue"),
+    [
+        (plans.silver_sales, "line_revenue"),
+        (plans.silver_sales_merge, "line_revenue"),
+        (plans.daily_revenue_restatement, "total_revenue"),
+    ],
+)
+def test_sales_are_stored_in_small_tasks(spark, extracts, in_small_tasks, query, revenue):
+    assert sum(in_small_tasks(lambda: query(spark, extracts), revenue)) == 10 * ROWS

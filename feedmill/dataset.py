@@ -1,5 +1,6 @@
 """The inputs of the named queries: a folder of Parquet extracts, or a stored lakehouse."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from feedmill.storage.files import Folder
 from feedmill.storage.lakehouse import Lakehouse
 from feedmill.storage.parquet import read_splits
 from feedmill.storage.partitioning import by_day
-from feedmill.storage.scratch import materialize
+from feedmill.storage.scratch import materialize, sized_report
 from feedmill.storage.table import Table
 
 # The last day of the reporting period, for the queries that are not given an ``as_of`` date.
@@ -48,6 +49,10 @@ class Dataset:
         rows = sized_for(self.sales(), self._sales_input())
         table.overwrite(rows, partition_by=by_day(self.spark, "sale_date"))
 
+    def sales_report(self, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A report on whole ``sales``, whose deduplication is sized for their number."""
+        return sized_report(report(self.sales()), self._sales_input())
+
     def reusable(self, selection: DataFrame) -> DataFrame:
         """Rows and columns of a layer for a job that reads them repeatedly; derived only once."""
         return materialize(selection)

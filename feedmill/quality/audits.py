@@ -10,8 +10,9 @@ from feedmill.operators.joins import join_nulls_equal, stack
 from feedmill.operators.survivors import group_by_wide_key
 from feedmill.plans import silver
 from feedmill.plans.silver import SALE_KEY
+from feedmill.session import sized_for
 from feedmill.sources.feeds import INGESTED_AT, SALES, SOURCE_FILE
-from feedmill.storage.scratch import materialize, materialize_dense
+from feedmill.storage.scratch import materialize, materialize_dense, sized_report
 
 # A sale is on time if it is loaded by the next day.
 ON_TIME_DAYS = 1
@@ -26,13 +27,14 @@ def exclusion_audit(raw: DataFrame) -> DataFrame:
     rows = silver.clean_sales(raw).withColumn("row", F.monotonically_increasing_id())
     rows = materialize_dense(rows)
     survivor = F.min(F.struct(silver.sale_order().alias("details"), "row"))
-    copied = materialize(
+    copied = (
         group_by_wide_key(rows, SALE_KEY, "sale_date")
         .agg(survivor.alias("kept"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
         .select(*SALE_KEY, "kept.row", "kept.details.sale_id")
         .toDF(*SALE_KEY, "kept_row", "kept_id")
     )
+    copied = materialize(sized_for(copied, rows))
     is_duplicate = F.col("row") != F.col("kept_row")
     outcome = F.when(is_duplicate, "duplicate").when(F.col("is_valid_record"), "included")
     return silver.flag_sales(join_nulls_equal(rows, copied, SALE_KEY)).select(
@@ -100,7 +102,7 @@ def vendor_scorecard(raw: DataFrame, sales: DataFrame) -> DataFrame:
     )
     total, invalid, valid = F.col("total_rows"), F.col("invalid_rows"), F.col("valid_rows")
     return (
-        delivered.join(survived, ["vendor", "load_month"], "left")
+        delivered.join(sized_report(survived, raw), ["vendor", "load_month"], "left")
         .fillna(0)
         .select(
             "vendor",

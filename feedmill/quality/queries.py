@@ -89,12 +89,12 @@ def vendor_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of each vendor's valid and invalid sales, to check by hand."""
-    return audits.audit_sample(open_dataset(spark, data_dir).sales())
+    return open_dataset(spark, data_dir).sales_report(audits.audit_sample)
 
 
 def sale_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale ids that were sent with differing content and may be counted twice."""
-    return conflicts.sale_id_conflicts(open_dataset(spark, data_dir).sales())
+    return open_dataset(spark, data_dir).sales_report(conflicts.sale_id_conflicts)
 
 
 def inventory_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from feedmill.plans import queries as plans
 from feedmill.plans import silver
+from feedmill.quality import queries as quality
 from feedmill.sources.feeds import INVENTORY, SALES
 from tests.support import bronze_frame, report, values, write_dataset
 from tests.workload import many_sales, measured
@@ -91,3 +92,15 @@ def test_stock_reports_are_deduplicated_in_small_tasks(spark, lakehouse, in_smal
 )
 def test_sales_are_stored_in_small_tasks(spark, extracts, in_small_tasks, query, revenue):
     assert sum(in_small_tasks(lambda: query(spark, extracts), revenue)) == 10 * ROWS
+
+
+@pytest.mark.parametrize(
+    ("query", "column", "expected"),
+    [
+        (quality.vendor_quality_scorecard, "duplicate_rows", [100]),
+        (quality.sales_audit_sample, "stratum_rows", [ROWS] * 50),
+        (quality.sale_id_conflicts, "sale_id", []),
+    ],
+)
+def test_sales_are_audited_in_small_tasks(spark, extracts, in_small_tasks, query, column, expected):
+    assert in_small_tasks(lambda: query(spark, extracts), column) == expected
